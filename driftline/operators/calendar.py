@@ -12,27 +12,43 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftline.functions.times import DAY_MILLIS
 from driftline.operators.segments import number_rows
 from driftline.operators.series import BY_SYMBOL
-from driftline.session import shuffle_partitions
+from driftline.session import measure, shuffle_partitions
 
 # At 24 bytes a time, a calendar of this length is 12 MB. A longer one is joined by shuffling.
 MAX_BROADCAST_TIMES = 500_000
 
-_ROW = "_calendar_row"
-_SKIPPED = "_skipped_rows"
-
 
 class Calendar:
-    """Every distinct ``opentime`` of a panel. A day on which no symbol has a row is not part of it."""
+    """Every distinct ``opentime`` of a panel. A day on which no symbol has a row is not part of it.
+
+    A market that never closes has one time every day, and then times and row numbers convert by
+    arithmetic. Any other calendar is numbered once and joined.
+    """
 
     def __init__(self, panel: DataFrame) -> None:
-        times, self.length = number_rows(panel.select("opentime").distinct(), F.col("opentime"), _ROW)
-        self._times = F.broadcast(times) if self.length <= MAX_BROADCAST_TIMES else times
+        times = panel.select("opentime").distinct()
+        shape = measure(
+            times.selectExpr("unix_millis(opentime) AS millis"),
+            length=F.expr("count(*)"),
+            first=F.expr("min(millis)"),
+            is_daily=F.expr(
+                f"min(pmod(millis, {DAY_MILLIS})) = max(pmod(millis, {DAY_MILLIS})) "
+                f"AND max(millis) - min(millis) = (count(*) - 1) * {DAY_MILLIS}"
+            ),
+        )
+        self.length: int = shape["length"]
+        self._first_millis: int | None = shape["first"]
+        self._numbered: DataFrame | None = None
+        if not shape["is_daily"]:
+            numbered, _ = number_rows(times, F.col("opentime"), "_row")
+            self._numbered = F.broadcast(numbered) if self.length <= MAX_BROADCAST_TIMES else numbered
 
     def align(self, panel: DataFrame) -> DataFrame:
         """One row per symbol and calendar time. Added rows have null values and ``has_bar`` false."""
-        return self.pad(panel, lead_in=self.length).drop(_SKIPPED)
+        return self.pad(panel, lead_in=self.length).drop("_is_first")
 
     def pad(self, panel: DataFrame, lead_in: int = 0) -> DataFrame:
         """``align``, but with at most ``lead_in`` empty rows before each symbol's first bar.
@@ -41,26 +57,25 @@ class Calendar:
         ``lead_in`` rows from the start of a series gives the same result without the rest.
         Each bar expands into itself and the empty rows up to the next bar.
         """
-        values = [name for name in panel.columns if name not in ("symbol", "opentime")]
-        is_first = F.lag(_ROW).over(BY_SYMBOL.ordered).isNull()
+        values = [f"`{name}`" for name in panel.columns if name not in ("symbol", "opentime")]
         spans = (
-            panel.join(self._times, "opentime")
+            self._with_row(panel)
             .repartition(shuffle_partitions(panel.sparkSession), "symbol")
-            .select(
+            .selectExpr(
                 "symbol",
                 *values,
-                F.col(_ROW).alias("_bar_row"),
-                F.when(is_first, F.expr(f"greatest({_ROW} - {lead_in}, 1)")).alias("_start_row"),
-                F.lead(_ROW, 1, self.length + 1).over(BY_SYMBOL.ordered).alias("_next_bar_row"),
+                "_row AS _bar_row",
+                f"if(lag(_row) {BY_SYMBOL.over} IS NULL, greatest(_row - {lead_in}, 1), NULL) AS _start_row",
+                f"lead(_row, 1, {self.length + 1}) {BY_SYMBOL.over} AS _next_bar_row",
             )
         )
-        rows = spans.selectExpr("*", f"explode(sequence(coalesce(_start_row, _bar_row), _next_bar_row - 1)) AS {_ROW}")
-        return rows.join(self._times, _ROW).selectExpr(
+        rows = spans.selectExpr("*", "explode(sequence(coalesce(_start_row, _bar_row), _next_bar_row - 1)) AS _row")
+        return self._with_time(rows).selectExpr(
             "symbol",
             "opentime",
-            *(f"if({_ROW} = _bar_row, `{name}`, NULL) AS `{name}`" for name in values),
-            f"{_ROW} = _bar_row AS has_bar",
-            f"if({_ROW} = _start_row, _start_row - 1, 0) AS {_SKIPPED}",
+            *(f"if(_row = _bar_row, {value}, NULL) AS {value}" for value in values),
+            "_row = _bar_row AS has_bar",
+            "_row <=> _start_row AS _is_first",
         )
 
     def complete(self, padded: DataFrame, columns: Sequence[str], per_symbol: Sequence[str] = ()) -> DataFrame:
@@ -68,17 +83,23 @@ class Calendar:
 
         On those rows the columns are null, except the ones named in ``per_symbol``, which repeat.
         """
-        rows = padded.selectExpr(
+        rows = self._with_row(padded).selectExpr(
             "symbol",
-            "opentime AS _own_time",
             *(f"`{name}`" for name in columns),
-            f"explode_outer(if({_SKIPPED} > 0, sequence(0L, {_SKIPPED}), NULL)) AS {_ROW}",
-        )
-        return rows.join(self._times, _ROW, "left").selectExpr(
-            "symbol",
-            "coalesce(opentime, _own_time) AS opentime",
-            *(
-                f"`{name}`" if name in per_symbol else f"if(opentime IS NULL, `{name}`, NULL) AS `{name}`"
-                for name in columns
-            ),
+            "_row AS _own_row",
+            "explode(sequence(if(_is_first, 1, _row), _row)) AS _row",
         )
+        kept = (f"if(_row = _own_row OR {name in per_symbol}, `{name}`, NULL) AS `{name}`" for name in columns)
+        return self._with_time(rows).selectExpr("symbol", "opentime", *kept)
+
+    def _with_row(self, frame: DataFrame) -> DataFrame:
+        """Add ``_row``, the place of ``opentime`` in the calendar, counted from 1."""
+        if self._numbered is not None:
+            return frame.join(self._numbered, "opentime")
+        return frame.selectExpr("*", f"(unix_millis(opentime) - {self._first_millis}) DIV {DAY_MILLIS} + 1 AS _row")
+
+    def _with_time(self, frame: DataFrame) -> DataFrame:
+        """Add the ``opentime`` at the place ``_row``."""
+        if self._numbered is not None:
+            return frame.join(self._numbered, "_row")
+        return frame.selectExpr("*", f"timestamp_millis({self._first_millis} + (_row - 1) * {DAY_MILLIS}) AS opentime")

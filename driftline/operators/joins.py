@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftline.session import materialize, materialize_measured, segment_rows, shuffle_partitions
+from driftline.session import estimated_bytes, materialize, materialize_measured, segment_rows, shuffle_partitions
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -17,7 +17,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
     ``spark.sql.autoBroadcastJoinThreshold``. Otherwise both sides are shuffled, with hot keys salted.
     """
     limit = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = _estimated_bytes(dimension)
+    size = estimated_bytes(dimension)
     if size > limit:
         dimension, measured = materialize_measured(dimension, size=F.sum(_row_bytes(dimension)))
         size = measured["size"] or 0
@@ -26,10 +26,6 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
     return _salted_join(facts, dimension, list(on), how)
 
 
-def _estimated_bytes(frame: DataFrame) -> int:
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def _row_bytes(frame: DataFrame) -> Column:
     texts = [name for name, data_type in frame.dtypes if data_type == "string"]
     return F.octet_length(F.concat_ws("", *texts)) + 8 * (len(frame.columns) + 1)

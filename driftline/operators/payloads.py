@@ -3,7 +3,7 @@
 A page's ``body`` is a JSON array with one array of slots per bar: the open time, then open, high,
 low, close and volume as strings, then more. A valid bar has an integer and five strings in those
 places. Bad elements and bad pages give no rows and never stop a job; ``classify_pages`` finds them.
-All work on a page happens within its row, without a shuffle.
+All work on a page happens within its row, so the bars need no shuffle.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from driftline.functions import documents
 from driftline.schemas import BAR_VALUES
+from driftline.session import spread
 
 
 class UnusablePageError(ValueError):
@@ -24,7 +25,7 @@ def with_document(responses: DataFrame) -> DataFrame:
     # JSON allows an object to repeat a member, the last one counting. By default Spark rejects the document.
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body = F.col("body")
-    sealed = responses.withColumn("document", documents.parse_sealed(body))
+    sealed = spread(responses).withColumn("document", documents.parse_sealed(body))
     return sealed.withColumn("document", documents.unseal(F.col("document"), body))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from driftline.operators.joins import lookup
 from driftline.operators.segments import split
 from driftline.operators.series import Series
-from driftline.session import materialize_measured, segment_rows
+from driftline.session import materialize_measured, measure, segment_rows
 
 
 def with_bucket(
@@ -29,7 +29,7 @@ def with_bucket(
     frame, measured = materialize_measured(frame.withColumn("_all", F.lit(0)), rows=F.count("*"))
     limit, largest = segment_rows(frame.sparkSession), measured["rows"]
     if groups and largest > limit:
-        (largest,) = frame.groupBy(*groups).count().agg(F.max("count")).first()
+        largest = measure(frame.groupBy(*groups).count(), rows=F.max("count"))["rows"]
     groups = list(groups) or ["_all"]
     if largest <= limit:
         return with_bucket_by_rank(frame, value, groups, parts, name, merge_equal_edges=merge_equal_edges).drop("_all")

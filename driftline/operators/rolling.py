@@ -48,9 +48,8 @@ def with_rolling(frame: DataFrame, outputs: Mapping[str, Rolling], series: Serie
 
 def _with_merged(frame: DataFrame, outputs: Mapping[str, Rolling], block_rows: int, series: Series) -> DataFrame:
     """Compute ``outputs`` from columns that already summarize blocks of ``block_rows`` rows."""
-    window = f"(PARTITION BY {', '.join(f'`{key}`' for key in series.keys)} ORDER BY `{series.order}`)"
     lags = {
-        f"lag(`{_name(block)}`, {lag}) OVER {window} AS `{_name(block, lag)}`": None
+        f"lag(`{_name(block)}`, {lag}) {series.over} AS `{_name(block, lag)}`": None
         for rolling in outputs.values()
         for part, lag in _parts(rolling, block_rows)
         for block in _ingredients(part)

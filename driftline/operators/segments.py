@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftline.operators.series import Series, newest_rows
-from driftline.session import materialize, materialize_measured, segment_rows, shuffle_partitions
+from driftline.session import materialize, materialize_measured, measure, segment_rows, shuffle_partitions
 
 SEGMENT = "_segment"
 LAST_SEGMENT = "_last_segment"
@@ -126,7 +126,7 @@ def split(frame: DataFrame, series: Series, min_segment_rows: int = MIN_SEGMENT_
     spacing = max(segment_rows(frame.sparkSession) // min_segment_rows, 1)
     marks = materialize(frame.select(*keys, order).where(F.pmod(draw, F.lit(spacing)) == 0))
     long_series = marks.groupBy(*keys).count().where(F.col("count") > min_segment_rows)
-    total_marks, most_marks = long_series.agg(F.sum("count"), F.max("count")).first()
+    total_marks, most_marks = measure(long_series, total=F.sum("count"), most=F.max("count")).values()
     if not total_marks:
         return Segmented(frame, series)
 

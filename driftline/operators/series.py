@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -23,27 +24,32 @@ class Series:
         """These series, divided further by ``keys``."""
         return Series((*self.keys, *keys), self.order)
 
-    @property
+    @cached_property
     def ordered(self) -> WindowSpec:
         """The window for ranks, ``lag`` and ``lead``."""
         return Window.partitionBy(*self.keys).orderBy(self.order)
 
-    @property
+    @cached_property
+    def over(self) -> str:
+        """``ordered`` as an SQL clause."""
+        return f"OVER (PARTITION BY {', '.join(f'`{key}`' for key in self.keys)} ORDER BY `{self.order}`)"
+
+    @cached_property
     def newest_first(self) -> WindowSpec:
         """The window for ranks that count from the end."""
         return Window.partitionBy(*self.keys).orderBy(F.desc(self.order))
 
-    @property
+    @cached_property
     def earlier(self) -> WindowSpec:
         """The rows before the current one."""
         return self.ordered.rowsBetween(Window.unboundedPreceding, -1)
 
-    @property
+    @cached_property
     def so_far(self) -> WindowSpec:
         """The rows up to and including the current one."""
         return self.ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    @property
+    @cached_property
     def whole(self) -> WindowSpec:
         """All rows of the series, later ones included."""
         return self.ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

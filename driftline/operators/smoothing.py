@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from driftline.operators.segments import SEGMENT, Segmented
 from driftline.operators.series import BY_SYMBOL, Series
+from driftline.session import shuffle_partitions
 
 # The natural logarithm of the smallest positive double.
 _LOG_UNDERFLOW = -745
@@ -48,7 +49,9 @@ def with_emas(
     )
     smooth = _smoother()
     smoothed = gathered.withColumns({name: smooth(f"_row.{column}", F.lit(span), name) for name, span in spans.items()})
-    return smoothed.select(*series.keys, F.inline(F.arrays_zip("_row", *spans))).select(*series.keys, "_row.*", *spans)
+    # Spark forgets the partitioning across Python. Restoring it is cheapest while a series is one row.
+    regrouped = smoothed.repartition(shuffle_partitions(frame.sparkSession), *series.keys)
+    return regrouped.select(*series.keys, F.inline(F.arrays_zip("_row", *spans))).select(*series.keys, "_row.*", *spans)
 
 
 def with_segmented_emas(

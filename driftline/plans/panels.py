@@ -77,4 +77,4 @@ def pivot_closes(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     store = Store(spark, store_dir)
     header, matrix = panel.close_matrix(panel.close_panel(*universe(spark, data_dir)))
     store.publish("close_matrix_header", header.orderBy("position"))
-    return store.publish("close_matrix", matrix.orderBy("opentime"))
+    return store.publish("close_matrix", matrix.orderBy("opentime")).orderBy("opentime")

@@ -13,6 +13,10 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SEGMENT_ROWS_SETTING = "spark.driftline.segmentRows"
 DEFAULT_SEGMENT_ROWS = 40_000
 
+# Spark reads files in splits of at least 4 MiB, though far less compressed text can keep a core busy.
+_MIN_SPLIT_BYTES = 4 << 20
+_MIN_BYTES_PER_TASK = 128 << 10
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs, or return the running one.
@@ -24,6 +28,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # The jobs share most of their stages; these two let them share the compiled code as well.
+        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     builder = SparkSession.builder.appName("driftline").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
@@ -69,6 +76,30 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``frame`` and take the named aggregates in the same pass."""
-    observation = Observation()
-    observed = frame.observe(observation, *(value.alias(name) for name, value in measures.items()))
+    observed, observation = _observe(frame, measures)
     return materialize(observed), observation.get
+
+
+def measure(frame: DataFrame, **measures: Column) -> dict[str, Any]:
+    """Take the named aggregates of ``frame``, without the further shuffle that ``agg`` would need."""
+    observed, observation = _observe(frame, measures)
+    observed.write.format("noop").mode("append").save()
+    return observation.get
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's estimate of a frame's size, which for a scan comes from the size of its files."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread(frame: DataFrame) -> DataFrame:
+    """Deal an input that is too small to be read by all cores out to them, ahead of costly work per row."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(frame)
+    tasks = min(size // _MIN_BYTES_PER_TASK, cores)
+    return frame.repartition(tasks) if tasks > 2 * (size // _MIN_SPLIT_BYTES + 1) else frame
+
+
+def _observe(frame: DataFrame, measures: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    return frame.observe(observation, *(value.alias(name) for name, value in measures.items())), observation
