@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from driftline.session import SEGMENT_ROWS_SETTING, build_session
-from tests.support import session_settings
+from tests.market import awkward_tables
+from tests.support import session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -15,7 +16,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.codegen.cache.maxEntries": "5000",
+        # No test runs long enough to repay the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         # Far from UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
@@ -41,3 +43,8 @@ def short_segments(spark):
 @pytest.fixture
 def store_dir(tmp_path) -> str:
     return str(tmp_path / "store")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())

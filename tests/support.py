@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from driftline.schemas import SCHEMAS
+from driftline.sources import table
 
 
 @contextmanager
@@ -32,6 +36,20 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stopped_before_commit(table_name: str, after: int = 0) -> Iterator[None]:
+    """Let ``after`` writes to a table succeed, then stop the job with the next one written but not marked."""
+    create_marker, writes = table.create_marker, itertools.count()
+
+    def stopping(spark: SparkSession, location: str) -> None:
+        if f"/{table_name}/" in location and next(writes) >= after:
+            raise RuntimeError("stopped by the test")
+        create_marker(spark, location)
+
+    with mock.patch.object(table, "create_marker", stopping), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
     arrow_schema = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
     return pa.Table.from_pylist([dict(zip(arrow_schema.names, row, strict=True)) for row in rows], arrow_schema)
@@ -61,8 +79,8 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, in their order, with timestamps as naive UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    columns = (column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table)
+    arrow = result.toArrow() if isinstance(result, DataFrame) else result
+    columns = (column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in arrow)
     return list(zip(*(column.to_pylist() for column in columns)))
 
 
