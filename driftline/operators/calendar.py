@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from driftline.functions.times import DAY_MILLIS
 from driftline.operators.segments import number_rows
 from driftline.operators.series import BY_SYMBOL
-from driftline.session import measure, shuffle_partitions
+from driftline.session import measure
 
 # At 24 bytes a time, a calendar of this length is 12 MB. A longer one is joined by shuffling.
 MAX_BROADCAST_TIMES = 500_000
@@ -58,16 +58,12 @@ class Calendar:
         Each bar expands into itself and the empty rows up to the next bar.
         """
         values = [f"`{name}`" for name in panel.columns if name not in ("symbol", "opentime")]
-        spans = (
-            self._with_row(panel)
-            .repartition(shuffle_partitions(panel.sparkSession), "symbol")
-            .selectExpr(
-                "symbol",
-                *values,
-                "_row AS _bar_row",
-                f"if(lag(_row) {BY_SYMBOL.over} IS NULL, greatest(_row - {lead_in}, 1), NULL) AS _start_row",
-                f"lead(_row, 1, {self.length + 1}) {BY_SYMBOL.over} AS _next_bar_row",
-            )
+        spans = BY_SYMBOL.distribute(self._with_row(panel)).selectExpr(
+            "symbol",
+            *values,
+            "_row AS _bar_row",
+            f"if(lag(_row) {BY_SYMBOL.over} IS NULL, greatest(_row - {lead_in}, 1), NULL) AS _start_row",
+            f"lead(_row, 1, {self.length + 1}) {BY_SYMBOL.over} AS _next_bar_row",
         )
         rows = spans.selectExpr("*", "explode(sequence(coalesce(_start_row, _bar_row), _next_bar_row - 1)) AS _row")
         return self._with_time(rows).selectExpr(
@@ -92,6 +88,11 @@ class Calendar:
         kept = (f"if(_row = _own_row OR {name in per_symbol}, `{name}`, NULL) AS `{name}`" for name in columns)
         return self._with_time(rows).selectExpr("symbol", "opentime", *kept)
 
+    def with_inner_flag(self, frame: DataFrame, name: str, first: int, last: int) -> DataFrame:
+        """Add ``name``: whether a row's time is neither among the calendar's ``first`` nor its ``last`` times."""
+        is_inner = F.col("_row").between(first + 1, self.length - last)
+        return self._with_row(frame).withColumn(name, is_inner).drop("_row")
+
     def _with_row(self, frame: DataFrame) -> DataFrame:
         """Add ``_row``, the place of ``opentime`` in the calendar, counted from 1."""
         if self._numbered is not None:

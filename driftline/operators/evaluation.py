@@ -65,19 +65,23 @@ def segmented_performance(segmented: Segmented) -> DataFrame:
 
     The deepest fall lies either within one segment or between an earlier peak and a segment's trough.
     """
-    path = _with_drawdown(segmented.frame.where("pnl IS NOT NULL"), segmented.pieces)
-    pieces = path.groupBy(*segmented.pieces.keys).agg(
-        *moments("pnl"),
-        F.max("_peak").alias("peak"),
-        F.min("_equity").alias("trough"),
-        F.max("_drawdown").alias("drawdown"),
-    )
-    if segmented.is_split:
-        earlier = segmented.across_pieces.earlier
-        opening = F.col("opening")
+
+    def summarize(rows: DataFrame, series: Series) -> DataFrame:
+        path = _with_drawdown(rows.where("pnl IS NOT NULL"), series)
+        extremes = F.max("_peak").alias("peak"), F.min("_equity").alias("trough"), F.max("_drawdown").alias("drawdown")
+        return path.groupBy(*series.keys).agg(*moments("pnl"), *extremes)
+
+    def summarize_segments(rows: DataFrame) -> DataFrame:
+        earlier, opening = segmented.across_segments.earlier, F.col("opening")
         fall = F.max(opening + F.col("peak")).over(earlier) - (opening + F.col("trough"))
-        pieces = pieces.withColumn("opening", F.coalesce(F.sum("total").over(earlier), F.lit(0.0)))
-        pieces = pieces.withColumn("drawdown", F.greatest("drawdown", fall))
+        return (
+            summarize(rows, segmented.within_segments)
+            .withColumn("opening", F.coalesce(F.sum("total").over(earlier), F.lit(0.0)))
+            .withColumn("drawdown", F.greatest("drawdown", fall))
+            .drop("opening")
+        )
+
+    pieces = segmented.map(lambda rows: summarize(rows, segmented.series), summarize_segments).rows
     merged = pieces.groupBy(*segmented.series.keys).agg(
         *(aggregate.alias(name) for name, aggregate in merged_moments().items()),
         F.max("drawdown").alias("max_drawdown"),

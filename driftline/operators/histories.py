@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from driftline.operators.joins import lookup
 from driftline.operators.panel import name_bars
 from driftline.operators.payloads import decode_bars, decode_slots
-from driftline.operators.segments import split_materialized
+from driftline.operators.segments import split_once_computed
 from driftline.operators.series import Series
 from driftline.operators.versions import latest_per_key
 from driftline.schemas import BAR_VALUES
@@ -74,7 +74,7 @@ def advancing_bars(update_pages: DataFrame, hold_back: int = UPDATE_HOLD_BACK) -
     offers = decode_bars(update_pages.select("symbol", "fetched_at", "page_id", "body"), hold_back)
     offer = F.struct(F.struct("fetched_at", "page_id").alias("poll"), "element_index", *BAR_VALUES)
     first_offers = offers.groupBy("symbol", "opentime").agg(F.min(offer).alias("offer"))
-    newest_first = split_materialized(
+    newest_first, _ = split_once_computed(
         first_offers.select("symbol", "opentime", F.bitwise_not("opentime").alias("age"), "offer.*"),
         Series(("symbol",), "age"),
     )

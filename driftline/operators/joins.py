@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from driftline.session import estimated_bytes, materialize, materialize_measured, segment_rows, shuffle_partitions
 
+# Spark holds file sizes against its threshold. Rows in memory may be this much larger than in a file.
+_COMPRESSION = 4
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts`` to a ``dimension`` that has few rows per key; ``how`` is inner or a left join.
@@ -20,7 +23,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
     size = estimated_bytes(dimension)
     if size > limit:
         dimension, measured = materialize_measured(dimension, size=F.sum(_row_bytes(dimension)))
-        size = measured["size"] or 0
+        size = (measured["size"] or 0) / _COMPRESSION
     if size <= limit:
         return facts.join(F.broadcast(dimension), list(on), how)
     return _salted_join(facts, dimension, list(on), how)
@@ -28,7 +31,8 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
 
 def _row_bytes(frame: DataFrame) -> Column:
     texts = [name for name, data_type in frame.dtypes if data_type == "string"]
-    return F.octet_length(F.concat_ws("", *texts)) + 8 * (len(frame.columns) + 1)
+    elements = (F.array_size(name) for name, data_type in frame.dtypes if data_type.startswith("array"))
+    return F.octet_length(F.concat_ws("", *texts)) + 8 * sum(elements, len(frame.columns) + 1)
 
 
 def _salted_join(facts: DataFrame, dimension: DataFrame, on: list[str], how: str) -> DataFrame:

@@ -24,9 +24,7 @@ def average_quote_volume(traded: DataFrame, keys: Sequence[str] = ("symbol",)) -
 
 def liquidity_quartiles(traded: DataFrame, among: Sequence[str] = ()) -> DataFrame:
     """Tier the symbols from ``Q1``, the thinnest, to ``Q4``, comparing those equal in the ``among`` columns."""
-    keys = ["symbol", *among]
-    tiers = with_quartile(average_quote_volume(traded, keys), "avg_quote_volume", among)
-    return tiers.select(*keys, "bar_count", "avg_quote_volume", "quartile")
+    return with_quartile(average_quote_volume(traded, ["symbol", *among]), "avg_quote_volume", among)
 
 
 def point_in_time_universe(traded: DataFrame, min_rows: int = MIN_HISTORY_ROWS) -> DataFrame:
@@ -40,7 +38,7 @@ def point_in_time_universe(traded: DataFrame, min_rows: int = MIN_HISTORY_ROWS)
     members = so_far.rows.where(f"history_rows >= {min_rows} AND valued_rows > 0").selectExpr(
         "symbol", "opentime", "history_rows", "total_value / valued_rows AS avg_quote_volume"
     )
-    return with_quartile(members, "avg_quote_volume", ["opentime"]).select(*members.columns, "quartile")
+    return with_quartile(members, "avg_quote_volume", ["opentime"])
 
 
 def sharpe_by_tier(tiers: DataFrame, ratios: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from driftline.functions import documents
 from driftline.operators.payloads import with_document
-from driftline.operators.segments import split_materialized
+from driftline.operators.segments import split_once_computed
 from driftline.operators.series import Series
 from driftline.operators.versions import latest_per_key
 
@@ -47,8 +47,9 @@ def status_changes(futures_info: DataFrame) -> DataFrame:
     A symbol's last entry in a snapshot counts. Absence from a snapshot is no change.
     """
     observations = latest_per_key(perpetual_observations(futures_info), ["symbol", "snapshot_id"], ["entry_index"])
-    timeline = observations.withColumn("seen", F.struct("fetched_at", "snapshot_id"))
-    compared = split_materialized(timeline, Series(("symbol",), "seen")).with_overlap(
+    ordered = observations.withColumn("seen", F.struct("fetched_at", "snapshot_id"))
+    timelines, _ = split_once_computed(ordered, Series(("symbol",), "seen"))
+    compared = timelines.with_overlap(
         lambda frame, series: frame.withColumn("old_status", F.lag("status").over(series.ordered)), before=1
     )
     changes = compared.rows.where("old_status IS DISTINCT FROM status")

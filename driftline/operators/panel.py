@@ -76,7 +76,9 @@ def last_bars(named_bars: DataFrame, limit: int, end_time: int) -> DataFrame:
     """All rows at each symbol's newest ``limit`` distinct times up to ``end_time``, with their ``recency``."""
     eligible = named_bars.where(F.col("opentime") <= end_time)
     times = newest_rows(eligible.select("symbol", "opentime").distinct(), limit)
-    return lookup(eligible, times, ["symbol", "opentime"])
+    chosen = times.groupBy("symbol").agg(F.sort_array(F.collect_list("opentime"), asc=False).alias("times"))
+    recent = lookup(eligible, chosen, ["symbol"]).where("opentime >= element_at(times, -1)")
+    return recent.withColumn("recency", F.expr("int(array_position(times, opentime))")).drop("times")
 
 
 def close_matrix(panel: DataFrame) -> tuple[DataFrame, DataFrame]:

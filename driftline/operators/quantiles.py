@@ -26,21 +26,25 @@ def with_bucket(
     With ``merge_equal_edges``, ties leave fewer buckets and a constant group has none.
     Without, every edge counts, and a constant group is all in bucket 0.
     """
+    columns, groups = [*frame.columns, name], list(groups) or ["_all"]
+    limit = segment_rows(frame.sparkSession)
     frame, measured = materialize_measured(frame.withColumn("_all", F.lit(0)), rows=F.count("*"))
-    limit, largest = segment_rows(frame.sparkSession), measured["rows"]
-    if groups and largest > limit:
-        largest = measure(frame.groupBy(*groups).count(), rows=F.max("count"))["rows"]
-    groups = list(groups) or ["_all"]
-    if largest <= limit:
-        return with_bucket_by_rank(frame, value, groups, parts, name, merge_equal_edges=merge_equal_edges).drop("_all")
-
-    edges = quantile_edges(frame, value, groups, parts)
-    if merge_equal_edges:
-        edges = edges.withColumn("edges", F.array_distinct("edges"))
+    large_groups = frame.groupBy(*groups).count().where(F.col("count") > limit)
+
+    def by_rank(rows: DataFrame) -> DataFrame:
+        return with_bucket_by_rank(rows, value, groups, parts, name, merge_equal_edges=merge_equal_edges).select(*columns)
+
+    large_rows = measured["rows"] > limit and measure(large_groups, rows=F.sum("count"))["rows"]
+    if not large_rows:
+        return by_rank(frame)
+    all_large = large_rows == measured["rows"]
+    edges = quantile_edges(frame if all_large else lookup(frame, large_groups, groups, "left_semi"), value, groups, parts)
     bucket = " + ".join(f"if(get(edges, {j}) < `{value}`, 1, 0)" for j in range(1, parts + 1))
     if merge_equal_edges:
-        bucket = f"if(size(edges) > 1, {bucket}, NULL)"
-    return lookup(frame, edges, groups).withColumn(name, F.expr(bucket)).drop("edges", "_all")
+        edges, bucket = edges.withColumn("edges", F.array_distinct("edges")), f"if(size(edges) > 1, {bucket}, NULL)"
+    joined = lookup(frame, edges, groups, "left")
+    by_edges = joined.where("edges IS NOT NULL").withColumn(name, F.expr(bucket)).select(*columns)
+    return by_edges if all_large else by_edges.unionByName(by_rank(joined.where("edges IS NULL")))
 
 
 def with_bucket_by_rank(
@@ -74,16 +78,31 @@ def with_bucket_by_rank(
 def quantile_edges(frame: DataFrame, value: str, groups: Sequence[str], parts: int) -> DataFrame:
     """Per group, of any size, the array ``edges`` of its ``parts + 1`` edges from minimum to maximum.
 
-    Equal values are counted before they are ranked, so ties cause no skew. ``frame`` is read several
+    A large group is cut into ranges of values, which are only counted; just the few ranges that hold an
+    edge are sorted. Equal values are counted before that, so ties cause no skew. ``frame`` is read several
     times and has to give the same values each time: materialize it if it is computed.
     """
-    values = frame.where(F.col(value).isNotNull())
-    levels = values.groupBy(*groups, value).agg(F.count("*").alias("_copies"))
-    ranked = split(levels, Series(tuple(groups), value)).with_running(_not_greater=("sum", F.col("_copies"))).rows
-    sizes = values.groupBy(*groups).agg((F.count("*") - 1).alias("_last_rank"))
+    values = split(frame.select(*groups, value).dropna(subset=value), Series(tuple(groups), value), is_stored=True)
     # An edge is made of the one or two values whose ranks lie less than 1 away from its own.
-    is_near = f"_edge * _last_rank > {parts} * (_not_greater - _copies - 1) AND _edge * _last_rank < {parts} * _not_greater"
-    neighbours = lookup(ranked, sizes, groups).selectExpr("*", f"explode(sequence(0, {parts})) AS _edge").where(is_near)
+    holds_edge = (
+        f"_edge * _last_rank > {parts} * (_not_greater - _copies - 1) AND _edge * _last_rank < {parts} * _not_greater"
+    )
+
+    def ranked(rows: DataFrame, series: Series) -> DataFrame:
+        """One row per series and order value, with the ranks that its copies take."""
+        counted = rows.groupBy(*series.keys, series.order).agg(F.count("*").alias("_copies"))
+        copies = F.sum("_copies")
+        return counted.withColumns({"_not_greater": copies.over(series.so_far), "_last_rank": copies.over(series.whole) - 1})
+
+    def ranked_near_edges(rows: DataFrame) -> DataFrame:
+        segments = ranked(rows, values.across_segments).where(f"exists(sequence(0, {parts}), _edge -> {holds_edge})")
+        offsets = segments.selectExpr(*values.within_segments.keys, "_not_greater - _copies AS _offset", "_last_rank AS _end")
+        within = ranked(values.join_segments(rows, offsets), values.within_segments.by("_offset", "_end"))
+        overall = {"_not_greater": F.expr("_offset + _not_greater"), "_last_rank": F.col("_end")}
+        return within.withColumns(overall).drop("_offset", "_end")
+
+    levels = values.map(lambda rows: ranked(rows, values.series), ranked_near_edges).rows
+    neighbours = levels.selectExpr("*", f"explode(sequence(0, {parts})) AS _edge").where(holds_edge)
     fraction = f"(_edge * first(_last_rank) % {parts}) / {parts}"
     interpolated = F.expr(f"min(`{value}`) + (max(`{value}`) - min(`{value}`)) * ({fraction})")
     edges = neighbours.groupBy(*groups, "_edge").agg(interpolated.alias("edge"))

@@ -1,8 +1,9 @@
-"""Ordered computation on series that are too long for one task.
+"""Ordered computation on series of which some are too long for one task.
 
-``split`` cuts long series into consecutive segments of similar size. Windows then run within
-each segment, and the little that a segment needs from earlier ones is handed to it: their last
-rows for bounded frames, their totals for running aggregates. The results are those of unsplit windows.
+``split`` sets the long series apart and cuts them into consecutive segments of similar size. Windows
+then run within each segment, and the little that a segment needs from earlier ones is handed to it:
+their last rows for bounded frames, their totals for running aggregates. The results are those of
+uncut windows. Short series take one ordinary pass and pay for none of this.
 """
 
 from __future__ import annotations
@@ -15,14 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftline.operators.series import Series, newest_rows
-from driftline.session import materialize, materialize_measured, measure, segment_rows, shuffle_partitions
+from driftline.session import materialize, materialize_measured, measure, segment_rows
 
 SEGMENT = "_segment"
-LAST_SEGMENT = "_last_segment"
+_IS_LAST = "_is_last_segment"
 
 # A cut follows every 80th sampled row, so each segment but a series' last has at least 80 rows.
 MIN_SEGMENT_ROWS = 80
-# Segments grow rather than exceed this many cuts, which bounds all that is broadcast about them.
+# Segments grow rather than exceed about this many cuts, which bounds all that is broadcast about them.
 MAX_CUTS = 200_000
 
 # The running aggregates, each with the way to join an earlier result to a later one.
@@ -33,59 +34,57 @@ _RUNNING = {
     "max": (F.max, F.greatest),
 }
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Segmented:
-    """The rows of ``series``, with a ``SEGMENT`` number on each if any series had to be cut."""
+    """The rows of the ``short`` series and, if there are any, those of the ``long`` ones with their ``SEGMENT``."""
 
-    frame: DataFrame
     series: Series
-    is_split: bool = False
+    short: DataFrame
+    long: DataFrame | None = None
     min_segment_rows: int = MIN_SEGMENT_ROWS
 
     @property
-    def pieces(self) -> Series:
-        """The segments as series of their own, each small enough for one task."""
-        return self.series.by(SEGMENT) if self.is_split else self.series
+    def within_segments(self) -> Series:
+        """The segments as series of their own."""
+        return self.series.by(SEGMENT)
 
     @property
-    def across_pieces(self) -> Series:
+    def across_segments(self) -> Series:
         """The series formed by a table with one row per segment."""
         return Series(self.series.keys, SEGMENT)
 
     @property
     def rows(self) -> DataFrame:
-        """The rows without the segment numbers."""
-        return self.frame.drop(SEGMENT, LAST_SEGMENT) if self.is_split else self.frame
-
-    def map(self, transform: Callable[[DataFrame], DataFrame]) -> Segmented:
-        """Apply a transformation that needs nothing from other segments and keeps every row."""
-        return replace(self, frame=transform(self.frame))
+        """All rows as one frame."""
+        return self.short if self.long is None else self.short.unionByName(self.long.drop(SEGMENT, _IS_LAST))
 
-    def summarize_pieces(self, *aggregates: Column) -> DataFrame:
-        """One row of ``aggregates`` for each segment of the series that were cut."""
-        return self.frame.where(F.col(LAST_SEGMENT) > 0).groupBy(*self.pieces.keys).agg(*aggregates)
+    def map(self, transform: Transform, on_long: Transform | None = None) -> Segmented:
+        """Apply ``transform`` to the short series, and to the long ones unless ``on_long`` is given for them."""
+        long = None if self.long is None else (on_long or transform)(self.long)
+        return replace(self, short=transform(self.short), long=long)
 
-    def with_piece_values(self, per_piece: DataFrame) -> Segmented:
-        """Put the columns of a ``summarize_pieces`` table on the rows; null on uncut series."""
-        return self.map(lambda frame: frame.join(F.broadcast(per_piece), list(self.pieces.keys), "left"))
+    def join_segments(self, rows: DataFrame, per_segment: DataFrame) -> DataFrame:
+        """Join rows of long series to a table with at most one row per segment."""
+        return rows.join(F.broadcast(per_segment), list(self.within_segments.keys))
 
-    def with_overlap(
-        self, compute: Callable[[DataFrame, Series], DataFrame], before: int, after: int = 0
-    ) -> Segmented:
+    def with_overlap(self, compute: Callable[[DataFrame, Series], DataFrame], before: int, after: int = 0) -> Segmented:
         """Run windows that reach at most ``before`` rows back and ``after`` rows ahead."""
-        if not self.is_split:
-            return self.map(lambda frame: compute(self._by_piece(frame), self.series))
-        if before + after > self.min_segment_rows:
-            raise ValueError(f"Split with min_segment_rows of at least {before + after} for these windows.")
-        is_last = F.col(SEGMENT) == F.col(LAST_SEGMENT)
-        tails = newest_rows(self.frame.where(~is_last), before + after, self.pieces).drop("recency")
-        borrowed = tails.withColumns({SEGMENT: F.col(SEGMENT) + 1, "_own": F.lit(False)})
-        widened = self._by_piece(self.frame.withColumn("_own", F.lit(True)).unionByName(borrowed))
-        # A row is kept by the segment that owns the farthest row it looks ahead to.
-        kept = F.coalesce(F.lead("_own", after).over(self.pieces.ordered), is_last) if after else F.col("_own")
-        computed = compute(widened.withColumn("_kept", kept), self.pieces).where("_kept").drop("_own", "_kept")
-        return replace(self, frame=computed, min_segment_rows=self.min_segment_rows - after)
+        within = self.within_segments
+
+        def with_borrowed_rows(rows: DataFrame) -> DataFrame:
+            self.require_segment_rows(before + after)
+            tails = newest_rows(rows.where(~F.col(_IS_LAST)), before + after, within).drop("recency")
+            borrowed = tails.withColumns({SEGMENT: F.col(SEGMENT) + 1, "_own": F.lit(False)})
+            widened = within.distribute(rows.withColumn("_own", F.lit(True)).unionByName(borrowed))
+            # A row is kept by the segment that owns the farthest row it looks ahead to.
+            kept = F.coalesce(F.lead("_own", after).over(within.ordered), F.max(_IS_LAST).over(within.whole))
+            return compute(widened.withColumn("_kept", kept), within).where("_kept").drop("_own", "_kept")
+
+        computed = self.map(lambda rows: compute(self.series.distribute(rows), self.series), with_borrowed_rows)
+        return replace(computed, min_segment_rows=self.min_segment_rows - after)
 
     def with_running(self, **outputs: tuple[str, Column]) -> Segmented:
         """Add aggregates over each series up to the current row, given as ``name=(kind, column)``.
@@ -93,71 +92,72 @@ class Segmented:
         The kinds are ``sum``, ``count``, ``min`` and ``max``.
         """
         aggregates = {name: _RUNNING[kind][0](value) for name, (kind, value) in outputs.items()}
-        within = {name: aggregate.over(self.pieces.so_far) for name, aggregate in aggregates.items()}
-        if not self.is_split:
-            return self.map(lambda frame: frame.withColumns(within))
-        totals = self.summarize_pieces(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-        carried, merged = {}, {}
-        for name, (kind, _) in outputs.items():
-            aggregate, merge = _RUNNING[kind]
-            accumulate = F.sum if kind == "count" else aggregate
-            carried[f"_earlier_{name}"] = accumulate(name).over(self.across_pieces.earlier)
-            merged[name] = merge(F.col(f"_earlier_{name}"), F.col(name))
-        return (
-            self.map(lambda frame: frame.withColumns(within))
-            .with_piece_values(totals.withColumns(carried).drop(*outputs))
-            .map(lambda frame: frame.withColumns(merged).drop(*carried))
-        )
-
-    def _by_piece(self, frame: DataFrame) -> DataFrame:
-        # Windows cost far more than their input's size suggests, so the tasks are not coalesced.
-        return frame.repartition(shuffle_partitions(frame.sparkSession), *self.pieces.keys)
-
-
-def split(frame: DataFrame, series: Series, min_segment_rows: int = MIN_SEGMENT_ROWS) -> Segmented:
-    """Cut every long series into segments of about ``spark.driftline.segmentRows`` rows.
-
-    The order column must be unique within a series. The cuts are taken from rows picked by a hash,
-    so they follow the density of the data and come out the same when a task is retried. Picking
-    them reads ``frame`` once; use ``split_materialized`` if that is costly.
+
+        def running(rows: DataFrame, series: Series) -> DataFrame:
+            return rows.withColumns({name: aggregate.over(series.so_far) for name, aggregate in aggregates.items()})
+
+        def with_earlier_totals(rows: DataFrame) -> DataFrame:
+            earlier, merged = {}, {}
+            for name, (kind, _) in outputs.items():
+                aggregate, merge = _RUNNING[kind]
+                accumulate = F.sum if kind == "count" else aggregate
+                earlier[f"_earlier_{name}"] = accumulate(aggregates[name]).over(self.across_segments.earlier)
+                merged[name] = merge(F.col(f"_earlier_{name}"), F.col(name))
+            totals = rows.groupBy(*self.within_segments.keys).agg(*(earlier[name].alias(name) for name in earlier))
+            return self.join_segments(running(rows, self.within_segments), totals).withColumns(merged).drop(*earlier)
+
+        return self.map(lambda rows: running(rows, self.series), with_earlier_totals)
+
+    def require_segment_rows(self, rows: int) -> None:
+        """Raise unless every segment that has a successor is sure to hold ``rows`` rows."""
+        if rows > self.min_segment_rows:
+            raise ValueError(f"This needs a split with min_segment_rows of at least {rows}.")
+
+
+def split(
+    frame: DataFrame, series: Series, min_segment_rows: int = MIN_SEGMENT_ROWS, is_stored: bool = False
+) -> Segmented:
+    """Cut every long series into segments of about ``spark.driftline.segmentRows`` distinct order values.
+
+    The cuts are taken from rows picked by a hash, so they follow the density of the data and come out the
+    same when a task is retried. The optimizer applies that pick, like the parting of short from long series,
+    ahead of an aggregation by series and order. Long series are read several times later on, so they are
+    materialized unless ``frame`` already ``is_stored``.
     """
     keys, order = list(series.keys), series.order
     draw = F.xxhash64(*keys, order)
     spacing = max(segment_rows(frame.sparkSession) // min_segment_rows, 1)
-    marks = materialize(frame.select(*keys, order).where(F.pmod(draw, F.lit(spacing)) == 0))
+    marks = materialize(frame.select(*keys, order).where(F.pmod(draw, F.lit(spacing)) == 0).distinct())
     long_series = marks.groupBy(*keys).count().where(F.col("count") > min_segment_rows)
-    total_marks, most_marks = measure(long_series, total=F.sum("count"), most=F.max("count")).values()
-    if not total_marks:
-        return Segmented(frame, series)
+    counted = measure(long_series, marks=F.sum("count"), most=F.max("count"))
+    if not counted["marks"]:
+        return Segmented(series, frame)
 
-    thinning = math.ceil(total_marks / (MAX_CUTS * min_segment_rows))
-    cuts = (
+    thinning = math.ceil(counted["marks"] / (MAX_CUTS * min_segment_rows))
+    cuts = materialize(
         marks.where(F.pmod(draw, F.lit(spacing * thinning)) == 0)
         .withColumn("_marks_before", F.row_number().over(series.ordered) - 1)
         .where(f"_marks_before > 0 AND _marks_before % {min_segment_rows} = 0")
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(order)).alias("_cuts"))
     )
-    located = _with_segment(frame.join(F.broadcast(materialize(cuts)), keys, "left"), order, most_marks // min_segment_rows)
-    return Segmented(located, series, True, min_segment_rows)
+    short, long = (frame.join(F.broadcast(cuts), keys, how) for how in ("left_anti", "left_semi"))
+    long = _with_segment(long.join(F.broadcast(cuts), keys), order, counted["most"] // min_segment_rows)
+    return Segmented(series, short, long if is_stored else materialize(long), min_segment_rows)
 
 
-def split_materialized(frame: DataFrame, series: Series) -> Segmented:
-    """``split`` for a frame that should be computed only once."""
+def split_once_computed(frame: DataFrame, series: Series) -> tuple[Segmented, int]:
+    """``split`` a frame that is too costly to compute twice. Also returns its number of rows."""
     frame, measured = materialize_measured(frame, rows=F.count("*"))
-    return _split_counted(frame, series, measured["rows"])
+    fits_one_task = measured["rows"] <= segment_rows(frame.sparkSession)
+    return Segmented(series, frame) if fits_one_task else split(frame, series, is_stored=True), measured["rows"]
 
 
 def number_rows(frame: DataFrame, order: Column, name: str) -> tuple[DataFrame, int]:
     """Number all rows from 1 by the unique value ``order``. Also returns how many there are."""
     keyed = frame.withColumns({"_all": F.lit(0), "_order": order})
-    keyed, measured = materialize_measured(keyed, rows=F.count("*"))
-    numbered = _split_counted(keyed, Series(("_all",), "_order"), measured["rows"])
-    return numbered.with_running(**{name: ("count", F.lit(1))}).rows.drop("_all", "_order"), measured["rows"]
-
-
-def _split_counted(frame: DataFrame, series: Series, row_count: int) -> Segmented:
-    return split(frame, series) if row_count > segment_rows(frame.sparkSession) else Segmented(frame, series)
+    segmented, row_count = split_once_computed(keyed, Series(("_all",), "_order"))
+    return segmented.with_running(**{name: ("count", F.lit(1))}).rows.select(*frame.columns, name), row_count
 
 
 def _with_segment(frame: DataFrame, order: str, most_cuts: int) -> DataFrame:
@@ -166,4 +166,6 @@ def _with_segment(frame: DataFrame, order: str, most_cuts: int) -> DataFrame:
     for step in (1 << bit for bit in reversed(range(most_cuts.bit_length()))):
         reaches = f"get(_cuts, {SEGMENT} + {step - 1}) <= `{order}`"
         frame = frame.withColumn(SEGMENT, F.expr(f"{SEGMENT} + if({reaches}, {step}, 0)"))
-    return frame.withColumn(LAST_SEGMENT, F.expr("coalesce(array_size(_cuts), 0)")).drop("_cuts")
+    # A filter pushed down through the steps would double in size at each. None passes a generator.
+    located = frame.withColumn(SEGMENT, F.explode(F.array(SEGMENT)))
+    return located.withColumn(_IS_LAST, F.col(SEGMENT) == F.size("_cuts")).drop("_cuts")

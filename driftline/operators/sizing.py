@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from driftline.functions.signals import AVERAGE_FORECAST, forecast_pnl
 from driftline.functions.stats import ANNUAL_FACTOR, ROOT_DAYS_PER_YEAR, annualized_deviation, varies
-from driftline.operators.segments import split_materialized
+from driftline.operators.segments import split_once_computed
 from driftline.operators.series import BY_SYMBOL, Series
 
 # The capital, in the quote asset, and the share of it that a year's deviation should be.
@@ -65,8 +65,8 @@ def portfolio_returns(forecasts: DataFrame, target: float = VOLATILITY_TARGET) -
         .where("symbol_count > 0")
     )
     unscaled = F.col("unscaled_ret")
-    portfolio = split_materialized(days.withColumn("_all", F.lit(0)), Series(("_all",)))
-    risk = portfolio.frame.agg(F.when(varies(unscaled), annualized_deviation(unscaled))).scalar()
+    portfolio, _ = split_once_computed(days.withColumn("_all", F.lit(0)), Series(("_all",)))
+    risk = portfolio.rows.agg(F.when(varies(unscaled), annualized_deviation(unscaled))).scalar()
     return (
         portfolio.with_running(unscaled_equity=("sum", unscaled))
         .rows.withColumn("leverage", F.try_divide(F.lit(target), risk))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from driftline.operators.segments import SEGMENT, Segmented
 from driftline.operators.series import BY_SYMBOL, Series
-from driftline.session import shuffle_partitions
+from driftline.session import materialize
 
 # The natural logarithm of the smallest positive double.
 _LOG_UNDERFLOW = -745
@@ -50,7 +50,7 @@ def with_emas(
     smooth = _smoother()
     smoothed = gathered.withColumns({name: smooth(f"_row.{column}", F.lit(span), name) for name, span in spans.items()})
     # Spark forgets the partitioning across Python. Restoring it is cheapest while a series is one row.
-    regrouped = smoothed.repartition(shuffle_partitions(frame.sparkSession), *series.keys)
+    regrouped = series.distribute(smoothed)
     return regrouped.select(*series.keys, F.inline(F.arrays_zip("_row", *spans))).select(*series.keys, "_row.*", *spans)
 
 
@@ -60,44 +60,57 @@ def with_segmented_emas(
     column: str = "close",
     starts: Mapping[str, Column] | None = None,
 ) -> Segmented:
-    """``with_emas`` for series of any length. ``column`` must have no nulls.
-
-    An average is linear in its start. So every segment is first smoothed from a guess, its own first
-    value; a short pass over the segments' ends finds their true starts; and they are smoothed again.
-    """
-    pieces = segmented.pieces
-    if not segmented.is_split:
-        return segmented.map(lambda frame: with_emas(frame, spans, pieces, column, starts))
-    if max(spans.values()) > segmented.min_segment_rows:
-        raise ValueError(f"Split with min_segment_rows of at least {max(spans.values())} for these spans.")
+    """``with_emas`` for series of any length. ``column`` must have no nulls."""
     starts = starts or dict.fromkeys(spans, F.lit(None).cast("double"))
 
-    def smoothed_from(source: Segmented, later_start: Callable[[str], Column]) -> Segmented:
-        own = {name: F.when(F.col(SEGMENT) == 0, starts[name]).otherwise(later_start(name)) for name in spans}
-        return source.map(lambda frame: with_emas(frame, spans, pieces, column, own))
+    def from_carried_starts(rows: DataFrame) -> DataFrame:
+        segmented.require_segment_rows(max(spans.values()))
+        carried = {name: F.coalesce(f"_carried_{name}", starts[name]) for name in spans}
+        rows = segmented.join_segments(rows, materialize(_carried_averages(segmented, spans, column, starts)))
+        return with_emas(rows, spans, segmented.within_segments, column, carried).drop(*(f"_carried_{name}" for name in spans))
 
-    guessed = segmented.map(lambda frame: frame.withColumn("_guess", F.first(column).over(pieces.so_far)))
-    ends = smoothed_from(guessed, lambda _: F.col("_guess")).summarize_pieces(
-        F.count("*").alias("_length"),
-        F.first("_guess").alias("_guess"),
-        *(F.max_by(name, pieces.order).alias(name) for name in spans),
-    )
-    true_starts = {f"_start_{name}": _true_start(name, span, segmented) for name, span in spans.items()}
-    started = segmented.with_piece_values(ends.withColumns(true_starts).select(*pieces.keys, *true_starts))
-    return smoothed_from(started, lambda name: F.col(f"_start_{name}")).map(lambda frame: frame.drop(*true_starts))
+    return segmented.map(lambda rows: with_emas(rows, spans, segmented.series, column, starts), from_carried_starts)
 
 
-def _true_start(name: str, span: int, segmented: Segmented) -> Column:
-    """Fold the ends of earlier segments, as far back as a double can hold their weight."""
-    decay = 1 - 2 / (span + 1)
+def _carried_averages(
+    segmented: Segmented, spans: Mapping[str, int], column: str, starts: Mapping[str, Column]
+) -> DataFrame:
+    """Per segment, ``_carried_<name>``: each average at the end of the segment before.
+
+    An average at a segment's end is a weighted sum of the segment's values and of its start. The first
+    part is aggregated per segment, and a fold over those few rows adds the second. Both work on
+    distances from the segment's first value, which keeps the average of a constant series exact.
+    """
+    within = segmented.within_segments
+    placed = segmented.long.withColumns(
+        {
+            "_place": F.row_number().over(within.ordered),
+            "_length": F.count("*").over(within.whole),
+            "_base": F.first(column).over(within.so_far),
+        }
+    )
+    place, length, base = F.col("_place"), F.col("_length"), F.col("_base")
+    steps, carried = [], {}
+    for name, span in spans.items():
+        decay, start = 1 - 2 / (span + 1), F.when(F.col(SEGMENT) == 0, starts[name])
+        is_seed = (F.col(SEGMENT) == 0) & start.isNull() & (place <= span)
+        weight = F.when(is_seed, decay ** (length - span) / span).otherwise(decay ** (length - place) * (1 - decay))
+        rise = F.sum(weight * (F.col(column) - base)) + F.coalesce(F.max(decay**length * (start - base)), F.lit(0.0))
+        steps.append(F.struct(base, rise.alias("rise"), (decay**length).alias("decay")).alias(name))
+        carried[f"_carried_{name}"] = _fold_earlier(name, decay, segmented)
+    return placed.groupBy(*within.keys, length, base).agg(*steps).withColumns(carried).select(*within.keys, *carried)
+
+
+def _fold_earlier(steps: str, decay: float, segmented: Segmented) -> Column:
+    """Apply the steps of earlier segments in turn, from as far back as a double can hold their weight."""
     memory_rows = _LOG_UNDERFLOW / math.log(decay) if decay else 0
     reach = math.ceil(memory_rows / segmented.min_segment_rows) + 1
-    step = F.struct(F.col(name).alias("end"), "_guess", F.pow(F.lit(decay), "_length").alias("weight"))
-    return F.aggregate(
-        F.collect_list(step).over(segmented.across_pieces.ordered.rowsBetween(-reach, -1)),
-        F.lit(None).cast("double"),
-        lambda start, piece: piece["end"] + F.coalesce(piece["weight"] * (start - piece["_guess"]), F.lit(0.0)),
-    )
+
+    def apply(start: Column, step: Column) -> Column:
+        return step["_base"] + step["rise"] + F.coalesce(step["decay"] * (start - step["_base"]), F.lit(0.0))
+
+    earlier_steps = F.collect_list(steps).over(segmented.across_segments.ordered.rowsBetween(-reach, -1))
+    return F.aggregate(earlier_steps, F.lit(None).cast("double"), apply)
 
 
 def _smoother() -> Callable[..., Column]:

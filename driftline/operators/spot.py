@@ -6,50 +6,60 @@ unreadable, the bar is dropped rather than taken from an older version.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftline.functions.numbers import quote_volume, text_to_number
 from driftline.functions.times import epoch_to_date
 from driftline.operators.segments import Segmented, split
 from driftline.operators.series import BY_PAIR_AND_INTERVAL
+from driftline.schemas import BAR_VALUES
+
+NUMBERS = ("open", "high", "low", "close", "volume")
 
 _SERIES = BY_PAIR_AND_INTERVAL.keys
-_TEXT_COLUMNS = {"open": "openprice", "high": "highprice", "low": "lowprice", "close": "closeprice", "volume": "volume"}
+_TEXT_COLUMNS = dict(zip(NUMBERS, BAR_VALUES, strict=True))
 
 # 2^14 registers give a distinct count a standard error of 0.8%.
 _SKETCH_BITS = 14
 
 
-def latest_numbers(spot_bars: DataFrame, *names: str) -> DataFrame:
+def latest_numbers(spot_bars: DataFrame, names: Sequence[str] = NUMBERS) -> DataFrame:
     """One row per bar, with ``fetched_at`` and the named numbers of its latest version; null if unreadable.
 
     Parsing comes first, so that the versions are reduced by a hash aggregate and only doubles are shuffled.
     """
     parsed = spot_bars.withColumns({name: text_to_number(F.col(_TEXT_COLUMNS[name])) for name in names})
-    return parsed.groupBy(*_SERIES, "opentime").agg(
+    return latest_versions(parsed, names)
+
+
+def latest_versions(versions: DataFrame, names: Sequence[str] = NUMBERS) -> DataFrame:
+    """``latest_numbers`` for versions that are already parsed."""
+    return versions.groupBy(*_SERIES, "opentime").agg(
         F.max("fetched_at").alias("fetched_at"), *(F.max_by(name, "fetched_at").alias(name) for name in names)
     )
 
 
 def close_series(spot_bars: DataFrame) -> Segmented:
     """The readable ``close`` of every bar, with long series cut into segments."""
-    closes = latest_numbers(spot_bars, "close").drop("fetched_at").where("close IS NOT NULL")
+    closes = latest_numbers(spot_bars, ["close"]).drop("fetched_at").where("close IS NOT NULL")
     return split(closes, BY_PAIR_AND_INTERVAL)
 
 
 def traded_values(spot_bars: DataFrame) -> DataFrame:
     """The ``quote_volume`` of every bar; null unless its close and volume are readable."""
-    numbers = latest_numbers(spot_bars, "close", "volume")
+    numbers = latest_numbers(spot_bars, ["close", "volume"])
     return numbers.withColumn("quote_volume", quote_volume(F.col("close"), F.col("volume")))
 
 
-def daily_bars(spot_bars: DataFrame, keep_empty_days: bool = False) -> DataFrame:
-    """One bar per series and UTC ``bar_date``, made of the ``bar_count`` bars with five readable values.
+def daily_bars(bars: DataFrame) -> DataFrame:
+    """Roll ``latest_numbers`` up to one bar per series and UTC ``bar_date``.
 
-    With ``keep_empty_days``, a day that has only unreadable bars gets a row with a count of 0.
+    A day is made of its ``bar_count`` bars with five readable values, which may be none.
     """
-    usable = f"FILTER (WHERE {' AND '.join(f'{name} IS NOT NULL' for name in _TEXT_COLUMNS)})"
+    usable = f"FILTER (WHERE {' AND '.join(f'{name} IS NOT NULL' for name in NUMBERS)})"
     aggregates = {
         "open": "min_by(open, opentime)",
         "high": "max(high)",
@@ -58,18 +68,14 @@ def daily_bars(spot_bars: DataFrame, keep_empty_days: bool = False) -> DataFrame
         "volume": "sum(volume)",
         "bar_count": "count(*)",
     }
-    days = (
-        latest_numbers(spot_bars, *_TEXT_COLUMNS)
-        .groupBy(*_SERIES, epoch_to_date(F.col("opentime")).alias("bar_date"))
-        .agg(*(F.expr(f"{aggregate} {usable}").alias(name) for name, aggregate in aggregates.items()))
-    )
-    return days if keep_empty_days else days.where("bar_count > 0")
+    days = bars.groupBy(*_SERIES, epoch_to_date(F.col("opentime")).alias("bar_date"))
+    return days.agg(*(F.expr(f"{aggregate} {usable}").alias(name) for name, aggregate in aggregates.items()))
 
 
 def approximate_coverage(spot_bars: DataFrame) -> DataFrame:
     """Per interval and month: the exact ``row_count`` and sketched counts of distinct symbols and bars."""
 
-    def distinct(*columns: str):
+    def distinct(*columns: str) -> Column:
         return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*columns), _SKETCH_BITS))
 
     month = F.trunc(epoch_to_date(F.col("opentime")), "month").alias("month_start")

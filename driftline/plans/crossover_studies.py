@@ -30,11 +30,9 @@ def ema_study(
     It publishes ``crossover_days``, with forecasts, positions and equity curves, and ``crossover_deciles``.
     """
     store = Store(spark, store_dir)
-    closes, _ = padded_closes(spark, data_dir, lead_in=max(fast, slow, SKIPPED_FIRST))
     days = store.publish(
         "crossover_days",
-        with_crossover_strategy(closes, fast, slow)
-        .withColumn("settled", series.is_inner_row(SKIPPED_FIRST, SKIPPED_LAST))
+        _settled_days(spark, data_dir, fast, slow)
         .where("has_bar OR raw IS NOT NULL")
         .select(
             *("symbol", "opentime", "settled", "ret", "next_ret"),
@@ -60,8 +58,7 @@ def trim_rows(spark: SparkSession, data_dir: str, first: int = SKIPPED_FIRST, la
 
 def pearson_same_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's correlation of the uncapped crossover with the same day's return, and its p-value."""
-    closes, _ = padded_closes(spark, data_dir, lead_in=SKIPPED_FIRST)
-    days = with_crossover_strategy(closes).withColumn("settled", series.is_inner_row(SKIPPED_FIRST, SKIPPED_LAST))
+    days = _settled_days(spark, data_dir, FAST_SPAN, SLOW_SPAN)
     return evaluation.correlation_test(days, F.expr("if(settled, scaled, NULL)"), F.col("ret"))
 
 
@@ -119,3 +116,9 @@ def forecast_scalar_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def _crossover_days(spark: SparkSession, data_dir: str) -> DataFrame:
     closes, _ = padded_closes(spark, data_dir, lead_in=SLOW_SPAN)
     return with_crossover_strategy(closes)
+
+
+def _settled_days(spark: SparkSession, data_dir: str, fast: int, slow: int) -> DataFrame:
+    """The strategy's days, with those that enter the correlation marked as ``settled``."""
+    closes, calendar = padded_closes(spark, data_dir, lead_in=max(fast, slow))
+    return calendar.with_inner_flag(with_crossover_strategy(closes, fast, slow), "settled", SKIPPED_FIRST, SKIPPED_LAST)

@@ -9,7 +9,7 @@ from driftline.operators.forecasts import with_band_forecasts, with_segmented_cr
 from driftline.operators.indicators import BOLLINGER_LOOKBACK, BREAKOUT_LOOKBACK, with_returns
 from driftline.operators.liquidity import liquidity_quartiles
 from driftline.operators.panel import quoted_in
-from driftline.operators.quantiles import approximate_percentiles, with_bucket, with_bucket_by_rank
+from driftline.operators.quantiles import approximate_percentiles, with_bucket
 from driftline.operators.segments import Segmented
 from driftline.operators.series import BY_PAIR_AND_INTERVAL, Series
 from driftline.sources.store import read_table
@@ -25,7 +25,7 @@ def spot_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spot_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot bars of any interval rolled up to daily bars, the form that daily research takes."""
-    return spot.daily_bars(read_table(spark, data_dir, "spot_bars"))
+    return spot.daily_bars(spot.latest_numbers(read_table(spark, data_dir, "spot_bars"))).where("bar_count > 0")
 
 
 def spot_ema_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +49,11 @@ def spot_breakout_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def spot_decile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' mean next-bar return by exact decile of its crossover forecast."""
     crossover = with_segmented_crossover(_closes(spark, data_dir).with_overlap(with_returns, before=0, after=1))
-    forecasts = crossover.rows.select(*_SERIES, "forecast", "next_ret").where("forecast IS NOT NULL")
-    bucket = with_bucket if crossover.is_split else with_bucket_by_rank
-    deciles = bucket(forecasts, "forecast", _SERIES, 10, "decile", merge_equal_edges=True)
+    forecasts = crossover.map(lambda bars: bars.select(*_SERIES, "forecast", "next_ret").where("forecast IS NOT NULL"))
+    deciles = forecasts.map(
+        lambda bars: evaluation.with_decile(bars, BY_PAIR_AND_INTERVAL),
+        lambda bars: with_bucket(bars, "forecast", _SERIES, 10, "decile", merge_equal_edges=True),
+    ).rows
     return evaluation.decile_returns(deciles, _SERIES).select(*_SERIES, "decile", "row_count", "mean_next_ret")
 
 

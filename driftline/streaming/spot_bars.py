@@ -11,8 +11,7 @@ from driftline.operators import spot
 from driftline.operators.indicators import BREAKOUT_LOOKBACK
 from driftline.operators.joins import lookup
 from driftline.operators.series import BY_PAIR_AND_INTERVAL, newest_rows
-from driftline.schemas import SCHEMAS
-from driftline.session import materialize_measured
+from driftline.session import measure
 from driftline.sources.store import Store
 from driftline.streaming.runner import consume
 
@@ -22,9 +21,10 @@ _BREAKOUT_SCHEMA = (
     "symbol string, bar_interval string, opentime bigint, close double, rolling_low double, rolling_high double, "
     "forecast double, recent array<struct<opentime bigint, fetched_at timestamp, close double>>"
 )
-_DAILY_SCHEMA = (
-    "symbol string, bar_interval string, bar_date date, "
-    "open double, high double, low double, close double, volume double, bar_count bigint"
+_NUMBERS = ", ".join(f"{name} double" for name in spot.NUMBERS)
+_DAILY_SCHEMA = f"symbol string, bar_interval string, bar_date date, {_NUMBERS}, bar_count bigint"
+_LOG_SCHEMA = (
+    f"symbol string, bar_interval string, bar_date date, opentime bigint, fetched_at timestamp, {_NUMBERS}, month date"
 )
 
 
@@ -52,16 +52,16 @@ def stream_spot_daily_bars(spark: SparkSession, data_dir: str, store_dir: str |
     ``spot_bar_log``, of which only their months are read.
     """
     store = Store(spark, store_dir)
-    log = store.table("spot_bar_log", f"{SCHEMAS['spot_bars']}, bar_date date, month date", partition_by=["month"])
+    log = store.table("spot_bar_log", _LOG_SCHEMA, partition_by=["month"])
     daily = store.table("spot_daily_bars", _DAILY_SCHEMA, key=_DAY)
 
     def apply(spot_bars: DataFrame) -> None:
+        earlier = log.read() if log.exists() else None
         date = epoch_to_date(F.col("opentime"))
-        dated = spot_bars.withColumns({"bar_date": date, "month": F.trunc(date, "month")})
-        arrived = log.append(dated.hint("rebalance", "month"))
-        days, touched = materialize_measured(arrived.select(*_DAY, "month").distinct(), months=F.collect_set("month"))
-        bars = lookup(log.read().where(F.col("month").isin(touched["months"])), days, _DAY, "left_semi")
-        daily.upsert(spot.daily_bars(bars, keep_empty_days=True))
+        bars = log.append(spot.latest_numbers(spot_bars).withColumns({"bar_date": date, "month": F.trunc(date, "month")}))
+        if earlier is not None:
+            bars = spot.latest_versions(bars.unionByName(_on_same_days(earlier, bars)))
+        daily.upsert(spot.daily_bars(bars))
 
     consume(store, "spot_daily_bars", data_dir, "spot_bars", apply, **pace)
     return daily.read(missing_ok=True).where("bar_count > 0")
@@ -70,7 +70,7 @@ def stream_spot_daily_bars(spark: SparkSession, data_dir: str, store_dir: str |
 def advance_breakouts(current: DataFrame, spot_bars: DataFrame, lookback: int = BREAKOUT_LOOKBACK) -> DataFrame:
     """New rows of ``current`` for the series that have bars in ``spot_bars``."""
     arrived = (
-        newest_rows(spot.latest_numbers(spot_bars, "close"), lookback, BY_PAIR_AND_INTERVAL)
+        newest_rows(spot.latest_numbers(spot_bars, ["close"]), lookback, BY_PAIR_AND_INTERVAL)
         .groupBy(*_SERIES)
         .agg(F.collect_list(F.struct("opentime", "fetched_at", "close")).alias("arrived"))
     )
@@ -91,3 +91,9 @@ def advance_breakouts(current: DataFrame, spot_bars: DataFrame, lookback: int =
         )
         .withColumn("forecast", breakout_forecast(F.col("close"), F.col("rolling_low"), F.col("rolling_high")))
     )
+
+
+def _on_same_days(log: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The logged bars of the series and days that ``arrived`` touches."""
+    months = measure(arrived.select("month").distinct(), months=F.collect_set(F.unix_date("month")))["months"]
+    return lookup(log.where(F.unix_date("month").isin(months)), arrived.select(*_DAY).distinct(), _DAY, "left_semi")

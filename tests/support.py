@@ -84,6 +84,11 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in columns)))
 
 
+def written_rows(folder: str) -> list[tuple]:
+    """The rows of the Parquet files under ``folder``, in the order of the files' names."""
+    return [row for path in sorted(Path(folder).rglob("*.parquet")) for row in rows_of(pq.ParquetFile(path).read())]
+
+
 def column_of(frame: DataFrame, name: str, order: str = "opentime") -> list:
     return [value for (value,) in rows_of(frame.orderBy(order).select(name))]
 

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import logging
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from driftline.definitions import definition_of
@@ -14,7 +12,15 @@ from driftline.plans.panels import load_closes
 from driftline.sources.store import Store, read_table
 from driftline.sources.table import MissingTableError
 from tests.market import awkward_tables, bar, day, history, minute, page
-from tests.support import assert_same_rows, column_of, rows_of, run_sql, stopped_before_commit, write_tables
+from tests.support import (
+    assert_same_rows,
+    column_of,
+    rows_of,
+    run_sql,
+    stopped_before_commit,
+    write_tables,
+    written_rows,
+)
 
 
 def defined_rows(job, data_dir: str) -> list[tuple]:
@@ -74,7 +80,7 @@ def test_failed_spot_requests_are_reported(spark, awkward_dir, store_dir):
 
 def test_histories_are_written_in_time_order(spark, awkward_dir, store_dir):
     loading.backfill_perp(spark, awkward_dir, store_dir)
-    written = [row[:2] for path in sorted(Path(store_dir).rglob("*.parquet")) for row in rows_of(pq.read_table(path))]
+    written = written_rows(store_dir)
     assert written and written == sorted(written)
 
 

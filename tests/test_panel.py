@@ -8,7 +8,7 @@ from driftline.operators.forecasts import with_crossover
 from driftline.plans import panels
 from driftline.sources.store import Store
 from tests.market import bar, day, history, values
-from tests.support import assert_same_rows, column_of, frame_of, rows_of, session_settings
+from tests.support import assert_same_rows, column_of, frame_of, rows_of, session_settings, written_rows
 
 
 def closes_of(spark, bars: list, instruments=((1, "A"), (2, "B"))):
@@ -56,8 +56,10 @@ def test_chosen_symbols_become_columns(spark):
     assert rows_of(wide.orderBy("opentime").drop("opentime")) == [(6, None), (None, 7)]
 
 
-def test_the_matrix_has_a_header_in_code_point_order(spark, awkward_dir, store_dir):
-    matrix = rows_of(panels.pivot_closes(spark, awkward_dir, store_dir))
+def test_the_matrix_is_written_in_time_order_under_a_sorted_header(spark, awkward_dir, store_dir):
+    panels.pivot_closes(spark, awkward_dir, store_dir)
+    matrix = written_rows(f"{store_dir}/close_matrix")
+    assert [time for time, *_ in matrix] == sorted(time for time, *_ in matrix)
     header = column_of(Store(spark, store_dir).published("close_matrix_header"), "symbol", "position")
     assert header == sorted(header)
     assert header[-2:] == ["ｘUSDT", "𝒳USDT"]
@@ -66,7 +68,7 @@ def test_the_matrix_has_a_header_in_code_point_order(spark, awkward_dir, store_d
 
 @pytest.mark.parametrize(
     ("job", "newest_first"),
-    [(panels.load_closes, False), (panels.bars_by_time, False), (panels.pivot_closes, False), (panels.load_close_volume, True)],
+    [(panels.load_closes, False), (panels.bars_by_time, False), (panels.load_close_volume, True)],
 )
 def test_panels_arrive_in_time_order(spark, awkward_dir, job, newest_first):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -31,18 +31,18 @@ def closes(spark):
 @pytest.fixture
 def segmented(closes, short_segments) -> Segmented:
     result = split(closes, BY_SYMBOL)
-    assert result.is_split
+    assert result.long is not None
     return result
 
 
 def segment_sizes(spark, rows: int) -> list[int]:
     frame = spark.range(rows).selectExpr("if(id % 3 = 0, 'hot', string(id % 1000)) AS symbol", "id * id AS opentime")
-    sizes = split(frame, BY_SYMBOL).frame.where("symbol = 'hot'").groupBy(SEGMENT).count().orderBy(SEGMENT)
+    sizes = split(frame, BY_SYMBOL).long.groupBy(SEGMENT).count().orderBy(SEGMENT)
     return [size for _, size in rows_of(sizes)]
 
 
 def test_short_series_are_left_whole(closes):
-    assert not split(closes, BY_SYMBOL).is_split
+    assert split(closes, BY_SYMBOL).long is None
 
 
 def test_a_hot_series_is_cut_evenly_whatever_its_density(spark):
