@@ -7,16 +7,17 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal number in ASCII digits, with optional sign, exponent and surrounding spaces.
-DECIMAL_TEXT = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
-
 
 def text_to_number(text: Column) -> Column:
-    """The double that ``text`` spells, or null unless it is a finite decimal number.
+    """The double that ``text`` spells, or null unless it is a finite decimal number in ASCII digits.
 
-    A bare cast would also accept ``NaN``, ``Infinity``, ``1d`` and hexadecimal floats.
+    A sign, an exponent and surrounding spaces are allowed. A bare cast would accept more, and a regular
+    expression would double the cost. So the first character must start a number, an ``x`` betrays
+    hexadecimal, and the cast's own type suffix ``d`` is appended, which only a number's end can take.
     """
-    return finite(F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double")))
+    trimmed = F.trim(text)
+    may_be_decimal = trimmed.between("+", ":") & ~text.contains("x") & ~text.contains("X")
+    return finite(F.when(may_be_decimal, F.concat(trimmed, F.lit("d")).try_cast("double")))
 
 
 def finite(value: Column) -> Column:

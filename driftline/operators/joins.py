@@ -26,16 +26,10 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
         size = (measured["size"] or 0) / _COMPRESSION
     if size <= limit:
         return facts.join(F.broadcast(dimension), list(on), how)
-    return _salted_join(facts, dimension, list(on), how)
+    return salted_join(facts, dimension, list(on), how)
 
 
-def _row_bytes(frame: DataFrame) -> Column:
-    texts = [name for name, data_type in frame.dtypes if data_type == "string"]
-    elements = (F.array_size(name) for name, data_type in frame.dtypes if data_type.startswith("array"))
-    return F.octet_length(F.concat_ws("", *texts)) + 8 * sum(elements, len(frame.columns) + 1)
-
-
-def _salted_join(facts: DataFrame, dimension: DataFrame, on: list[str], how: str) -> DataFrame:
+def salted_join(facts: DataFrame, dimension: DataFrame, on: list[str], how: str) -> DataFrame:
     """Spread each hot key's facts over several tasks and give each of them the key's dimension rows.
 
     With ``n`` tasks, a key outside the ``n`` most frequent holds less than one task's share.
@@ -53,3 +47,9 @@ def _salted_join(facts: DataFrame, dimension: DataFrame, on: list[str], how: str
     spread = salted(facts, F.pmod(F.spark_partition_id(), fanout))
     copied = salted(dimension, F.explode(F.sequence(F.lit(0), fanout - 1)))
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def _row_bytes(frame: DataFrame) -> Column:
+    texts = [name for name, data_type in frame.dtypes if data_type == "string"]
+    elements = (F.array_size(name) for name, data_type in frame.dtypes if data_type.startswith("array"))
+    return F.octet_length(F.concat_ws("", *texts)) + 8 * sum(elements, len(frame.columns) + 1)

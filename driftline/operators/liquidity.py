@@ -29,10 +29,12 @@ def liquidity_quartiles(traded: DataFrame, among: Sequence[str] = ()) -> DataFra
 
 def point_in_time_universe(traded: DataFrame, min_rows: int = MIN_HISTORY_ROWS) -> DataFrame:
     """At each time, the symbols with ``min_rows`` rows so far, tiered by their mean traded value so far."""
-    days = traded.groupBy("symbol", "opentime").agg(
-        F.count("*").alias("rows"), F.count("quote_volume").alias("valued"), F.sum("quote_volume").alias("value")
-    )
-    so_far = split(days, BY_SYMBOL).with_running(
+
+    def daily_totals(rows: DataFrame) -> DataFrame:
+        totals = "count(*) AS rows", "count(quote_volume) AS valued", "sum(quote_volume) AS value"
+        return rows.groupBy("symbol", "opentime").agg(*map(F.expr, totals))
+
+    so_far = split(traded, BY_SYMBOL, daily_totals).with_running(
         history_rows=("sum", F.col("rows")), valued_rows=("sum", F.col("valued")), total_value=("sum", F.col("value"))
     )
     members = so_far.rows.where(f"history_rows >= {min_rows} AND valued_rows > 0").selectExpr(

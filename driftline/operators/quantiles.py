@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from driftline.operators.joins import lookup
 from driftline.operators.segments import split
 from driftline.operators.series import Series
-from driftline.session import materialize_measured, measure, segment_rows
+from driftline.session import materialize_measured, measure, task_rows
 
 
 def with_bucket(
@@ -27,8 +27,8 @@ def with_bucket(
     Without, every edge counts, and a constant group is all in bucket 0.
     """
     columns, groups = [*frame.columns, name], list(groups) or ["_all"]
-    limit = segment_rows(frame.sparkSession)
     frame, measured = materialize_measured(frame.withColumn("_all", F.lit(0)), rows=F.count("*"))
+    limit = task_rows(frame.sparkSession, measured["rows"])
     large_groups = frame.groupBy(*groups).count().where(F.col("count") > limit)
 
     def by_rank(rows: DataFrame) -> DataFrame:

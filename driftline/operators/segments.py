@@ -15,16 +15,19 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftline.operators.joins import salted_join
 from driftline.operators.series import Series, newest_rows
-from driftline.session import materialize, materialize_measured, measure, segment_rows
+from driftline.session import materialize, materialize_measured, measure, segment_rows, task_rows
 
 SEGMENT = "_segment"
 _IS_LAST = "_is_last_segment"
 
-# A cut follows every 80th sampled row, so each segment but a series' last has at least 80 rows.
+# A cut follows every 80th mark, so each segment but a series' last has at least 80 rows.
 MIN_SEGMENT_ROWS = 80
-# Segments grow rather than exceed about this many cuts, which bounds all that is broadcast about them.
-MAX_CUTS = 200_000
+# One task sorts a series' marks. Beyond about this many they are thinned out, and segments grow.
+MAX_MARKS_PER_SERIES = 16_000_000
+# A table with one row for each of this many segments is under 20 MB. A larger one is joined by shuffling.
+MAX_BROADCAST_SEGMENTS = 200_000
 
 # The running aggregates, each with the way to join an earlier result to a later one.
 _RUNNING = {
@@ -44,6 +47,7 @@ class Segmented:
     series: Series
     short: DataFrame
     long: DataFrame | None = None
+    segment_count: int = 0
     min_segment_rows: int = MIN_SEGMENT_ROWS
 
     @property
@@ -68,7 +72,8 @@ class Segmented:
 
     def join_segments(self, rows: DataFrame, per_segment: DataFrame) -> DataFrame:
         """Join rows of long series to a table with at most one row per segment."""
-        return rows.join(F.broadcast(per_segment), list(self.within_segments.keys))
+        is_small = self.segment_count <= MAX_BROADCAST_SEGMENTS
+        return rows.join(F.broadcast(per_segment) if is_small else per_segment, list(self.within_segments.keys))
 
     def with_overlap(self, compute: Callable[[DataFrame, Series], DataFrame], before: int, after: int = 0) -> Segmented:
         """Run windows that reach at most ``before`` rows back and ``after`` rows ahead."""
@@ -115,35 +120,47 @@ class Segmented:
 
 
 def split(
-    frame: DataFrame, series: Series, min_segment_rows: int = MIN_SEGMENT_ROWS, is_stored: bool = False
+    frame: DataFrame,
+    series: Series,
+    reduce: Transform = lambda rows: rows,
+    min_segment_rows: int = MIN_SEGMENT_ROWS,
+    is_stored: bool = False,
 ) -> Segmented:
-    """Cut every long series into segments of about ``spark.driftline.segmentRows`` distinct order values.
+    """Cut the long series into segments of about ``spark.driftline.segmentRows`` rows, if any overfills a task.
 
-    The cuts are taken from rows picked by a hash, so they follow the density of the data and come out the
-    same when a task is retried. The optimizer applies that pick, like the parting of short from long series,
-    ahead of an aggregation by series and order. Long series are read several times later on, so they are
-    materialized unless ``frame`` already ``is_stored``.
+    The cuts are taken from marks, rows picked by a hash, so they follow the density of the data and come out
+    the same when a task is retried. ``reduce`` may merge or drop the rows that share a series and order value;
+    it runs after the parting, so that no row is shuffled for a part that it is not in. Long series are read
+    several times later on, so they are materialized unless ``frame`` already ``is_stored``.
     """
-    keys, order = list(series.keys), series.order
-    draw = F.xxhash64(*keys, order)
-    spacing = max(segment_rows(frame.sparkSession) // min_segment_rows, 1)
-    marks = materialize(frame.select(*keys, order).where(F.pmod(draw, F.lit(spacing)) == 0).distinct())
-    long_series = marks.groupBy(*keys).count().where(F.col("count") > min_segment_rows)
-    counted = measure(long_series, marks=F.sum("count"), most=F.max("count"))
-    if not counted["marks"]:
-        return Segmented(series, frame)
-
-    thinning = math.ceil(counted["marks"] / (MAX_CUTS * min_segment_rows))
-    cuts = materialize(
-        marks.where(F.pmod(draw, F.lit(spacing * thinning)) == 0)
-        .withColumn("_marks_before", F.row_number().over(series.ordered) - 1)
+    spark, keys, order = frame.sparkSession, list(series.keys), series.order
+    draw, spacing = F.xxhash64(*keys, order), max(segment_rows(spark) // min_segment_rows, 1)
+    marks = reduce(frame.where(F.pmod(draw, spacing) == 0)).select(*keys, order).distinct()
+    marks, marked = materialize_measured(marks, count=F.count("*"))
+    limit = task_rows(spark, marked["count"] * spacing)
+    if marked["count"] > MAX_MARKS_PER_SERIES:
+        most_marks = measure(marks.groupBy(*keys).count(), most=F.max("count"))["most"]
+        spacing *= math.ceil(most_marks / MAX_MARKS_PER_SERIES)
+
+    cuts, counted = materialize_measured(
+        marks.where(F.pmod(draw, spacing) == 0)
+        .selectExpr("*", f"row_number() {series.over} - 1 AS _marks_before")
         .where(f"_marks_before > 0 AND _marks_before % {min_segment_rows} = 0")
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(order)).alias("_cuts"))
+        .agg(F.sort_array(F.collect_list(order)).alias("_cuts")),
+        segments=F.expr("sum(size(_cuts) + 1)"),
+        most_cuts=F.expr("max(size(_cuts))"),
     )
-    short, long = (frame.join(F.broadcast(cuts), keys, how) for how in ("left_anti", "left_semi"))
-    long = _with_segment(long.join(F.broadcast(cuts), keys), order, counted["most"] // min_segment_rows)
-    return Segmented(series, short, long if is_stored else materialize(long), min_segment_rows)
+    if not counted["segments"] or (counted["most_cuts"] + 1) * min_segment_rows * spacing <= limit:
+        return Segmented(series, reduce(frame))
+
+    def join_cuts(rows: DataFrame, how: str) -> DataFrame:
+        is_small = counted["segments"] <= MAX_BROADCAST_SEGMENTS
+        return rows.join(F.broadcast(cuts), keys, how) if is_small else salted_join(rows, cuts, keys, how)
+
+    short, long = (reduce(join_cuts(frame, how)) for how in ("left_anti", "left_semi"))
+    long = _with_segment(join_cuts(long, "inner"), order, counted["most_cuts"])
+    return Segmented(series, short, long if is_stored else materialize(long), counted["segments"], min_segment_rows)
 
 
 def split_once_computed(frame: DataFrame, series: Series) -> tuple[Segmented, int]:

@@ -44,8 +44,11 @@ def latest_versions(versions: DataFrame, names: Sequence[str] = NUMBERS) -> Data
 
 def close_series(spot_bars: DataFrame) -> Segmented:
     """The readable ``close`` of every bar, with long series cut into segments."""
-    closes = latest_numbers(spot_bars, ["close"]).drop("fetched_at").where("close IS NOT NULL")
-    return split(closes, BY_PAIR_AND_INTERVAL)
+
+    def readable_closes(versions: DataFrame) -> DataFrame:
+        return latest_numbers(versions, ["close"]).drop("fetched_at").where("close IS NOT NULL")
+
+    return split(spot_bars, BY_PAIR_AND_INTERVAL, readable_closes)
 
 
 def traded_values(spot_bars: DataFrame) -> DataFrame:

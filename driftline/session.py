@@ -13,6 +13,10 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SEGMENT_ROWS_SETTING = "spark.driftline.segmentRows"
 DEFAULT_SEGMENT_ROWS = 40_000
 
+# A key is always hot if it holds over an eighth of many rows, or over a dozen segments' worth.
+_MIN_TASKS = 8
+_MAX_SEGMENTS_LEFT_WHOLE = 12
+
 # Spark reads files in splits of at least 4 MiB, though far less compressed text can keep a core busy.
 _MIN_SPLIT_BYTES = 4 << 20
 _MIN_BYTES_PER_TASK = 128 << 10
@@ -37,10 +41,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def segment_rows(spark: SparkSession) -> int:
-    """About how many rows of one key a task takes before the key is spread over several tasks."""
+    """About how many rows of a hot key go to each of the tasks that share it."""
     return int(spark.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
 
 
+def task_rows(spark: SparkSession, total_rows: int) -> int:
+    """How many of ``total_rows`` one key may hold without being hot: a task's even share, within bounds."""
+    even_share = total_rows // max(shuffle_partitions(spark), _MIN_TASKS)
+    return min(max(even_share, segment_rows(spark)), _MAX_SEGMENTS_LEFT_WHOLE * segment_rows(spark))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session runs after a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

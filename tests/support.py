@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import itertools
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest import mock
 
@@ -89,6 +90,13 @@ def written_rows(folder: str) -> list[tuple]:
     return [row for path in sorted(Path(folder).rglob("*.parquet")) for row in rows_of(pq.ParquetFile(path).read())]
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def column_of(frame: DataFrame, name: str, order: str = "opentime") -> list:
     return [value for (value,) in rows_of(frame.orderBy(order).select(name))]
 

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import itertools
 import math
+import re
 from datetime import date, datetime
 
 import pytest
@@ -24,6 +26,14 @@ def test_only_finite_decimal_text_is_a_number(spark):
     assert set(evaluate(spark, text_to_number, "text string", None, ".", "1e", "1\n", "- 1", *UNREADABLE)) == {None}
 
 
+def test_every_short_text_is_read_as_the_grammar_says(spark):
+    grammar = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *")
+    texts = ["".join(text) for length in range(6) for text in itertools.product("07.-+E \tdxp", repeat=length)]
+    texts += ["-NaN", "+Infinity", "-inf", "1f", "0X1P1", "1_0", "1\0", "1\u00a0"]
+    expected = [float(text) if grammar.fullmatch(text) and math.isfinite(float(text)) else None for text in texts]
+    assert evaluate(spark, text_to_number, "text string", *texts) == expected
+
+
 def test_a_return_is_never_infinite(spark):
     returns = evaluate(spark, simple_return, "a double, b double", (3, 2), (1, 0), (1e300, 1e-300), (None, 1))
     assert returns == [0.5, None, None, None]

@@ -15,7 +15,7 @@ from driftline.operators.segments import SEGMENT, Segmented, number_rows, split
 from driftline.operators.series import BY_SYMBOL
 from driftline.session import SEGMENT_ROWS_SETTING
 from tests.market import random_walk
-from tests.support import assert_same_rows, frame_of, rows_of, session_settings
+from tests.support import assert_same_rows, frame_of, plan_of, rows_of, session_settings
 
 
 @pytest.fixture
@@ -52,8 +52,8 @@ def test_a_hot_series_is_cut_evenly_whatever_its_density(spark):
     assert all(2000 < size < 6000 for size in sizes[:-1])
 
 
-def test_segments_grow_to_keep_the_cuts_few(spark, short_segments, monkeypatch):
-    monkeypatch.setattr(segments, "MAX_CUTS", 10)
+def test_segments_grow_to_keep_the_marks_few(spark, short_segments, monkeypatch):
+    monkeypatch.setattr(segments, "MAX_MARKS_PER_SERIES", 10 * segments.MIN_SEGMENT_ROWS)
     sizes = segment_sizes(spark, 60_000)
     assert sum(sizes) == 20_000
     assert 8 <= len(sizes) <= 12
@@ -86,6 +86,15 @@ def test_averages_carry_across_cuts(closes, segmented):
     assert_same_rows(with_segmented_crossover(segmented).rows.select(*columns), expected)
 
 
+def test_many_segments_are_joined_without_a_broadcast(spark, closes, short_segments, monkeypatch):
+    monkeypatch.setattr(segments, "MAX_BROADCAST_SEGMENTS", 3)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        counted = split(closes, BY_SYMBOL, is_stored=True).with_running(place=("count", F.col("close"))).rows
+        assert_same_rows(counted, closes.withColumn("place", F.row_number().over(BY_SYMBOL.ordered)))
+        # The left joins fetch the list of hot keys, which has at most one row per task.
+        assert all("LeftOuter" in line for line in plan_of(counted).splitlines() if "BroadcastHashJoin" in line)
+
+
 def test_a_drawdown_may_span_many_segments(spark, short_segments):
     pnl = [1.0] * 200 + [-0.5, 0.25] * 600 + [2.0] * 300
     frame = frame_of(spark, [("A", time, value) for time, value in enumerate(pnl)], "symbol string, opentime int, pnl double")
