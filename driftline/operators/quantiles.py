@@ -90,7 +90,7 @@ def quantile_edges(frame: DataFrame, value: str, groups: Sequence[str], parts: i
 
     def ranked(rows: DataFrame, series: Series) -> DataFrame:
         """One row per series and order value, with the ranks that its copies take."""
-        counted = rows.groupBy(*series.keys, series.order).agg(F.count("*").alias("_copies"))
+        counted = series.distribute(rows.groupBy(*series.keys, series.order).agg(F.count("*").alias("_copies")))
         copies = F.sum("_copies")
         return counted.withColumns({"_not_greater": copies.over(series.so_far), "_last_rank": copies.over(series.whole) - 1})
 

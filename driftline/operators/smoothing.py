@@ -43,7 +43,7 @@ def with_emas(
         raise ValueError("A span needs at least one row.")
     starts = starts or dict.fromkeys(spans, F.lit(None).cast("double"))
     others = [name for name in frame.columns if name not in {*series.keys, series.order, *spans}]
-    gathered = frame.groupBy(*series.keys).agg(
+    gathered = series.distribute(frame).groupBy(*series.keys).agg(
         F.sort_array(F.collect_list(F.struct(series.order, *others))).alias("_row"),
         *(F.first(starts[name]).alias(name) for name in spans),
     )
@@ -82,7 +82,7 @@ def _carried_averages(
     distances from the segment's first value, which keeps the average of a constant series exact.
     """
     within = segmented.within_segments
-    placed = segmented.long.withColumns(
+    placed = within.distribute(segmented.long).withColumns(
         {
             "_place": F.row_number().over(within.ordered),
             "_length": F.count("*").over(within.whole),

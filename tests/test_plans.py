@@ -38,6 +38,11 @@ def test_research_shuffles_once_to_merge_repeats_and_once_by_series(spark, sampl
     assert "Python" not in plan
 
 
+def test_moving_averages_add_one_shuffle_of_whole_series(spark, sample_dir):
+    plan = plan_of(forecasts.combined_forecast(spark, sample_dir))
+    assert (shuffles(plan), plan.count("ArrowEvalPython")) == (3, 1)
+
+
 def test_pages_are_decoded_without_python_or_a_shuffle(spark, sample_dir):
     plan = plan_of(responses.drop_page_tail(spark, sample_dir))
     assert (shuffles(plan), plan.count("parseJson"), plan.count("Python")) == (0, 1, 0)
