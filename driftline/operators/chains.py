@@ -46,8 +46,8 @@ def resume_points(pages: DataFrame, keys: Sequence[str]) -> DataFrame:
     kept = latest_per_key(pages.where("usable"), [*keys, "end_time"], ["fetched_at", "page_id"])
     # A series' head is a link without a page or an end time of its own.
     heads = pages.groupBy(*keys).agg(F.max("end_time").alias("wanted"), F.expr("0L AS page_count"))
-    links = kept.selectExpr(*keys, "end_time", "wanted", "1L AS page_count").unionByName(heads, allowMissingColumns=True)
-    links = links.withColumn("settled", F.isnull("wanted"))
+    links = kept.selectExpr(*keys, "end_time", "wanted", "1L AS page_count")
+    links = links.unionByName(heads, allowMissingColumns=True).withColumn("settled", F.isnull("wanted"))
     open_chains = 1
     while open_chains:
         links, measured = materialize_measured(
@@ -66,7 +66,7 @@ def _skip_successors(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     advanced = (
         links.where("NOT settled")
-        .join(successors.hint("merge"), [*keys, "wanted"], "left")
+        .join(successors, [*keys, "wanted"], "left")
         .selectExpr(
             *keys,
             "end_time",
@@ -75,4 +75,5 @@ def _skip_successors(links: DataFrame, keys: Sequence[str]) -> DataFrame:
             "coalesce(successor.settled, true) AS settled",
         )
     )
+    # Without rebalancing, every pass would add its partitions to those of the last.
     return advanced.unionByName(links.where("settled")).hint("rebalance")

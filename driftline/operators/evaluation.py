@@ -11,7 +11,7 @@ from driftline.functions.numbers import simple_return
 from driftline.functions.signals import AVERAGE_FORECAST, forecast_pnl
 from driftline.functions.stats import pearson, pearson_p_value, sharpe_ratio
 from driftline.operators.indicators import running_total
-from driftline.operators.quantiles import with_bucket_by_rank
+from driftline.operators.quantiles import DECILES, with_bucket_by_rank
 from driftline.operators.segments import Segmented
 from driftline.operators.series import BY_SYMBOL, Series
 
@@ -120,8 +120,7 @@ def sharpe_of_moments() -> Column:
 
 def with_decile(frame: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
     """Keep the rows with a ``forecast`` and add its ``decile`` within the series; equal edges merge."""
-    forecasts = frame.where("forecast IS NOT NULL")
-    return with_bucket_by_rank(forecasts, "forecast", series.keys, 10, "decile", merge_equal_edges=True)
+    return with_bucket_by_rank(frame.where("forecast IS NOT NULL"), "forecast", series.keys, DECILES)
 
 
 def decile_returns(frame: DataFrame, groups: Sequence[str]) -> DataFrame:

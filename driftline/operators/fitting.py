@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftline.functions.signals import AVERAGE_FORECAST, FORECAST_CAP
@@ -42,7 +42,9 @@ def fit_forecast_scalar(frame: DataFrame, series: Series = BY_SYMBOL) -> DataFra
     plain = F.try_divide(F.lit(AVERAGE_FORECAST), F.avg("size"))
     fitted = F.greatest(F.expr(f"max(try_divide({wanted_sum}, uncapped_sum))"), plain)
     return ranked.groupBy(*series.keys).agg(
-        F.count("*").alias("row_count"), plain.alias("plain_scalar"), F.when(is_reachable, fitted).alias("fitted_scalar")
+        F.count("*").alias("row_count"),
+        plain.alias("plain_scalar"),
+        F.when(is_reachable, fitted).alias("fitted_scalar"),
     )
 
 
@@ -97,34 +99,14 @@ def learn_weights(
     which hold all that least squares needs; the rest works on four rows a year. A model without a
     unique solution has null weights.
     """
-    columns = [*features.values(), target]
     y = len(features)
-    pairs = list(combinations_with_replacement(range(y + 1), 2))
-    sums = {"n": "count(*)"}
-    sums |= {f"sum_{i}": f"sum(`{column}`)" for i, column in enumerate(columns)}
-    sums |= {f"sum_{i}_{j}": f"sum(`{columns[i]}` * `{columns[j]}`)" for i, j in pairs}
-    quarters = (
-        frame.dropna(subset=columns)
-        .groupBy(quarter_start(F.col("opentime")).alias("quarter_start"))
-        .agg(varies(F.col(target)).alias("target_varies"), *(F.expr(f"{sql} AS test_{name}") for name, sql in sums.items()))
-    )
-    earlier = Window.orderBy("quarter_start").rowsBetween(Window.unboundedPreceding, -1)
-    trained = quarters.withColumns({f"train_{name}": F.sum(f"test_{name}").over(earlier) for name in sums})
-    centred = trained.where(F.col("train_n") >= min_examples).selectExpr(
-        "*",
-        *(
-            f"{part}_sum_{i}_{j} - {part}_sum_{i} * {part}_sum_{j} / {part}_n AS {part}_{i}_{j}"
-            for part in ("train", "test")
-            for i, j in pairs
-        ),
-    )
-
+    quarters = _quarterly_sums(frame, [*features.values(), target]).where(F.col("train_n") >= min_examples)
     fitted_sum = " + ".join(f"w_{i} * train_sum_{i}" for i in range(y))
     covariation = " + ".join(f"w_{i} * test_{i}_{y}" for i in range(y))
-    variation = " + ".join(f"{1 if i == j else 2} * w_{i} * w_{j} * test_{i}_{j}" for i, j in pairs if j < y)
+    variation = " + ".join(f"{1 if i == j else 2} * w_{i} * w_{j} * test_{i}_{j}" for i, j in _triangle(y))
     magnitude = " + ".join(f"w_{i} * w_{i} * test_sum_{i}_{i}" for i in range(y))
     can_test = f"test_n >= {MIN_CORRELATION_PAIRS} AND target_varies AND {variation} > {_NEGLIGIBLE} * ({magnitude})"
-    return _with_solution(centred, y).selectExpr(
+    return _with_solution(quarters, y).selectExpr(
         "quarter_start",
         "train_n AS train_count",
         "test_n AS test_count",
@@ -134,6 +116,35 @@ def learn_weights(
     )
 
 
+def _quarterly_sums(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Sums over the complete rows of each quarter, prefixed ``test_``, and of all earlier ones, prefixed ``train_``.
+
+    With the columns numbered from 0, they are the count ``n``, ``sum_i``, the sums of products ``sum_i_j``,
+    and ``i_j``, the same about the means. ``target_varies`` tells whether the last column varies in the quarter.
+    """
+    pairs = _triangle(len(columns))
+    sums = {"n": "count(*)"}
+    sums |= {f"sum_{i}": f"sum(`{column}`)" for i, column in enumerate(columns)}
+    sums |= {f"sum_{i}_{j}": f"sum(`{columns[i]}` * `{columns[j]}`)" for i, j in pairs}
+    by_quarter = frame.dropna(subset=columns).groupBy(quarter_start(F.col("opentime")).alias("quarter_start"))
+    quarters = by_quarter.agg(
+        varies(F.col(columns[-1])).alias("target_varies"),
+        *(F.expr(f"{sql} AS test_{name}") for name, sql in sums.items()),
+    )
+    earlier = "OVER (ORDER BY quarter_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    trained = quarters.selectExpr("*", *(f"sum(test_{name}) {earlier} AS train_{name}" for name in sums))
+    centred = (
+        f"{part}_sum_{i}_{j} - {part}_sum_{i} * {part}_sum_{j} / {part}_n AS {part}_{i}_{j}"
+        for part in ("train", "test")
+        for i, j in pairs
+    )
+    return trained.selectExpr("*", *centred)
+
+
+def _triangle(size: int) -> list[tuple[int, int]]:
+    return list(combinations_with_replacement(range(size), 2))
+
+
 def _with_solution(frame: DataFrame, size: int) -> DataFrame:
     """Add ``w_i``, the solution of the normal equations ``train_i_j``, whose column ``size`` is the right side.
 

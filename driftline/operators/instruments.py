@@ -11,7 +11,7 @@ from driftline.operators.segments import number_rows
 
 def new_instruments(listed: DataFrame, instruments: DataFrame) -> DataFrame:
     """Instrument rows for the ``listed`` symbols that are not yet registered, with ids above all stored ones."""
-    unknown = listed.select("symbol").distinct().join(instruments, "symbol", "left_anti")
+    unknown = listed.select("symbol").distinct().join(instruments.select("symbol").distinct(), "symbol", "left_anti")
     numbered, _ = number_rows(unknown, F.col("symbol"), "position")
     greatest_id = instruments.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     return numbered.select((greatest_id + F.col("position")).alias("id"), "symbol")
@@ -27,4 +27,5 @@ def symbol_catalog(instruments: DataFrame) -> DataFrame:
 
     A single document suits a client that shows the list. For more symbols than fit one, read the table.
     """
-    return instruments.selectExpr("to_json(sort_array(collect_list(symbol))) AS symbols_json", "count(*) AS symbol_count")
+    document = F.to_json(F.sort_array(F.collect_list("symbol")))
+    return instruments.agg(document.alias("symbols_json"), F.count("*").alias("symbol_count"))

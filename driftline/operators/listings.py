@@ -37,7 +37,9 @@ def active_perpetuals(futures_info: DataFrame) -> DataFrame:
 
 def active_spot_pairs(spot_info: DataFrame) -> DataFrame:
     """The spot pairs that each snapshot lists as trading, with their base and quote asset."""
-    entries = listing_entries(spot_info, symbol="symbol", base_asset="baseAsset", quote_asset="quoteAsset", status="status")
+    entries = listing_entries(
+        spot_info, symbol="symbol", base_asset="baseAsset", quote_asset="quoteAsset", status="status"
+    )
     return entries.where(F.col("status") == TRADING).drop("fetched_at", "status")
 
 
@@ -58,5 +60,5 @@ def status_changes(futures_info: DataFrame) -> DataFrame:
 
 def current_status(futures_info: DataFrame) -> DataFrame:
     """The ``status`` in which each perpetual was last seen."""
-    observations = perpetual_observations(futures_info)
-    return latest_per_key(observations, ["symbol"], ["fetched_at", "snapshot_id", "entry_index"]).select("symbol", "status")
+    recency = ["fetched_at", "snapshot_id", "entry_index"]
+    return latest_per_key(perpetual_observations(futures_info), ["symbol"], recency).select("symbol", "status")

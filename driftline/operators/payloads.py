@@ -47,7 +47,7 @@ def decode_bars(pages: DataFrame, hold_back: int = 0) -> DataFrame:
 
     The last ``hold_back`` valid bars of each page are left out.
     """
-    indexed = F.transform("elements", lambda element, index: F.struct(index.alias("element_index"), element.alias("bar")))
+    indexed = F.expr("transform(elements, (bar, element_index) -> struct(element_index, bar))")
     valid = with_elements(pages).withColumn("elements", F.filter(indexed, lambda entry: is_valid_bar(entry["bar"])))
     return valid.select(*_envelope(pages), F.inline(_without_last(hold_back))).selectExpr(
         *_envelope(pages),

@@ -27,7 +27,9 @@ def rule_violations(instruments: DataFrame, bars: DataFrame, missing_tables: int
         F.expr(f"count_if({' OR '.join(f'{name} IS NULL' for name in ('opentime', *BAR_VALUES))}) AS with_null"),
     )
     coins = bar_times.groupBy("coin_id").agg(
-        F.sum("copies").alias("bar_count"), F.sum("with_null").alias("with_null"), F.expr("count_if(copies > 1) AS repeated")
+        F.sum("copies").alias("bar_count"),
+        F.sum("with_null").alias("with_null"),
+        F.count_if(F.col("copies") > 1).alias("repeated"),
     )
     ids, symbols = instruments.groupBy("id").count(), instruments.groupBy("symbol").count()
     reports = [
@@ -68,7 +70,8 @@ def faulty_bars(bars: DataFrame) -> DataFrame:
     reason = (
         F.when(F.expr(" OR ".join(f"_{name} IS NULL" for name in BAR_VALUES)), "unreadable")
         .when(F.expr("least(_openprice, _highprice, _lowprice, _closeprice) <= 0 OR _volume < 0"), "bad_sign")
-        .when(F.expr("greatest(_openprice, _closeprice) > _highprice OR least(_openprice, _closeprice) < _lowprice"), "bad_range")
+        .when(F.expr("greatest(_openprice, _closeprice) > _highprice"), "bad_range")
+        .when(F.expr("least(_openprice, _closeprice) < _lowprice"), "bad_range")
         .when(millis_of_day(F.col("opentime")) != 0, "off_midnight")
     )
     # A filter would be pushed below the parsing and repeat it for every mention of a value.
@@ -92,14 +95,13 @@ def bar_gaps(bars: DataFrame, instruments: DataFrame) -> DataFrame:
 
 def revised_values(fetched: DataFrame, bars: DataFrame, instruments: DataFrame) -> DataFrame:
     """Each distinct stored text that differs from the ``fetched`` text of the same bar and field."""
-    fresh = fetched.join(instruments, "symbol").selectExpr(
-        "id AS coin_id", "opentime", *(f"{name} AS fetched_{name}" for name in BAR_VALUES)
-    )
-    compared = lookup(bars, fresh, ["coin_id", "opentime"])
+    fresh = fetched.withColumnsRenamed({name: f"fetched_{name}" for name in BAR_VALUES})
+    compared = lookup(name_bars(bars, instruments), fresh, ["symbol", "opentime"])
     fields = ", ".join(f"'{name}', {name}, fetched_{name}" for name in BAR_VALUES)
+    one_per_field = f"stack({len(BAR_VALUES)}, {fields}) AS (field_name, stored_text, fetched_text)"
     return (
         compared.where(" OR ".join(f"{name} != fetched_{name}" for name in BAR_VALUES))
-        .selectExpr("coin_id", "opentime", f"stack({len(BAR_VALUES)}, {fields}) AS (field_name, stored_text, fetched_text)")
+        .selectExpr("coin_id", "opentime", one_per_field)
         .where("stored_text != fetched_text")
         .distinct()
     )
@@ -114,7 +116,7 @@ def stale_instruments(instruments: DataFrame, bars: DataFrame, statuses: DataFra
     )
     newest, store = materialize_measured(newest, day=F.max(F.unix_date("newest_date")))
     lagging = newest.withColumn("days_behind", F.lit(store["day"]).cast("int") - F.unix_date("newest_date"))
-    stale = lagging.where("days_behind IS NULL OR days_behind > 0").join(statuses, "symbol", "left")
+    stale = lookup(lagging.where("days_behind IS NULL OR days_behind > 0"), statuses, ["symbol"], "left")
     return stale.select(*lagging.columns, "status")
 
 

@@ -8,6 +8,7 @@ whole rank is exactly that value. Buckets are closed on the right and the minimu
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,45 +18,58 @@ from driftline.operators.segments import split
 from driftline.operators.series import Series
 from driftline.session import materialize_measured, measure, task_rows
 
+# Percentile sketches are off by at most this share of a group's rows.
+_SKETCH_RANK_ERROR = 0.0002
 
-def with_bucket(
-    frame: DataFrame, value: str, groups: Sequence[str], parts: int, name: str, *, merge_equal_edges: bool
-) -> DataFrame:
-    """Add each row's zero-based bucket among the non-null ``value`` of its group, of any size.
+
+@dataclass(frozen=True)
+class Buckets:
+    """A division into ``parts`` buckets, numbered from 0 in the column ``name``.
 
     With ``merge_equal_edges``, ties leave fewer buckets and a constant group has none.
     Without, every edge counts, and a constant group is all in bucket 0.
     """
-    columns, groups = [*frame.columns, name], list(groups) or ["_all"]
-    frame, measured = materialize_measured(frame.withColumn("_all", F.lit(0)), rows=F.count("*"))
-    limit = task_rows(frame.sparkSession, measured["rows"])
-    large_groups = frame.groupBy(*groups).count().where(F.col("count") > limit)
 
-    def by_rank(rows: DataFrame) -> DataFrame:
-        return with_bucket_by_rank(rows, value, groups, parts, name, merge_equal_edges=merge_equal_edges).select(*columns)
+    name: str
+    parts: int
+    merge_equal_edges: bool
+
+
+DECILES = Buckets("decile", 10, merge_equal_edges=True)
+QUARTILES = Buckets("quartile", 4, merge_equal_edges=False)
+
+
+def with_bucket(frame: DataFrame, value: str, groups: Sequence[str], buckets: Buckets) -> DataFrame:
+    """Add each row's bucket among the non-null ``value`` of its group, of any size.
+
+    Groups that fit a task are ranked there; the rows of larger ones are compared with their exact edges.
+    """
+    keys = list(groups) or ["_all"]
+    stored, measured = materialize_measured(frame.withColumn("_all", F.lit(0)), rows=F.count("*"))
+    limit = task_rows(frame.sparkSession, measured["rows"])
+    large_groups = stored.groupBy(*keys).count().where(F.col("count") > limit)
+    large_rows = measured["rows"] if measured["rows"] > limit else 0
+    if large_rows and groups:
+        large_rows = measure(large_groups, rows=F.sum("count"))["rows"]
 
-    large_rows = measured["rows"] > limit and measure(large_groups, rows=F.sum("count"))["rows"]
     if not large_rows:
-        return by_rank(frame)
-    all_large = large_rows == measured["rows"]
-    edges = quantile_edges(frame if all_large else lookup(frame, large_groups, groups, "left_semi"), value, groups, parts)
-    bucket = " + ".join(f"if(get(edges, {j}) < `{value}`, 1, 0)" for j in range(1, parts + 1))
-    if merge_equal_edges:
-        edges, bucket = edges.withColumn("edges", F.array_distinct("edges")), f"if(size(edges) > 1, {bucket}, NULL)"
-    joined = lookup(frame, edges, groups, "left")
-    by_edges = joined.where("edges IS NOT NULL").withColumn(name, F.expr(bucket)).select(*columns)
-    return by_edges if all_large else by_edges.unionByName(by_rank(joined.where("edges IS NULL")))
-
-
-def with_bucket_by_rank(
-    frame: DataFrame, value: str, groups: Sequence[str], parts: int, name: str, *, merge_equal_edges: bool
-) -> DataFrame:
+        bucketed = with_bucket_by_rank(stored, value, keys, buckets)
+    elif large_rows == measured["rows"]:
+        bucketed = _with_bucket_by_edges(stored, value, keys, buckets)
+    else:
+        small, large = (lookup(stored, large_groups, keys, how) for how in ("left_anti", "left_semi"))
+        by_rank = with_bucket_by_rank(small, value, keys, buckets)
+        bucketed = by_rank.unionByName(_with_bucket_by_edges(large, value, keys, buckets))
+    return bucketed.select(*frame.columns, buckets.name)
+
+
+def with_bucket_by_rank(frame: DataFrame, value: str, groups: Sequence[str], buckets: Buckets) -> DataFrame:
     """``with_bucket`` in one sort, for groups known to fit a task.
 
     An edge lies below a value exactly when its rank is less than the number of smaller values, and two
     edges are equal exactly when their ranks fall in the same run of ties. So no edge need be computed.
     """
-    series = Series(tuple(groups), value)
+    series, parts = Series(tuple(groups), value), buckets.parts
     through_ties = series.ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     counts = {
         "_place": F.row_number().over(series.ordered),
@@ -66,13 +80,18 @@ def with_bucket_by_rank(
     ranked = frame.withColumns(counts)
     edges_below = f"({parts} * _smaller + _last_rank - 1) DIV greatest(_last_rank, 1)"
     bucket = f"greatest({edges_below} - 1, 0)"
-    if merge_equal_edges:
+    if buckets.merge_equal_edges:
         repeats_here = f"greatest({parts} * (_not_greater - 1) DIV greatest(_last_rank, 1) - {edges_below}, 0)"
         once_per_value = F.expr(f"if(_place = _not_greater, {repeats_here}, 0)")
         ranked = ranked.withColumn("_repeats", F.sum(once_per_value).over(through_ties))
         is_constant = "_smaller = 0 AND _not_greater > _last_rank"
         bucket = f"if({is_constant}, NULL, greatest({edges_below} - (_repeats - {repeats_here}) - 1, 0))"
-    return ranked.withColumn(name, F.expr(f"int({bucket})")).drop(*counts, "_repeats")
+    return ranked.withColumn(buckets.name, F.expr(f"int({bucket})")).drop(*counts, "_repeats")
+
+
+def with_quartile(frame: DataFrame, value: str, groups: Sequence[str] = ()) -> DataFrame:
+    """Add ``quartile``, from ``Q1`` for the least values of a group to ``Q4`` for the greatest."""
+    return with_bucket(frame, value, groups, QUARTILES).withColumn("quartile", F.expr("'Q' || string(quartile + 1)"))
 
 
 def quantile_edges(frame: DataFrame, value: str, groups: Sequence[str], parts: int) -> DataFrame:
@@ -84,49 +103,52 @@ def quantile_edges(frame: DataFrame, value: str, groups: Sequence[str], parts: i
     """
     values = split(frame.select(*groups, value).dropna(subset=value), Series(tuple(groups), value), is_stored=True)
     # An edge is made of the one or two values whose ranks lie less than 1 away from its own.
-    holds_edge = (
-        f"_edge * _last_rank > {parts} * (_not_greater - _copies - 1) AND _edge * _last_rank < {parts} * _not_greater"
-    )
-
-    def ranked(rows: DataFrame, series: Series) -> DataFrame:
-        """One row per series and order value, with the ranks that its copies take."""
-        counted = series.distribute(rows.groupBy(*series.keys, series.order).agg(F.count("*").alias("_copies")))
-        copies = F.sum("_copies")
-        return counted.withColumns({"_not_greater": copies.over(series.so_far), "_last_rank": copies.over(series.whole) - 1})
-
-    def ranked_near_edges(rows: DataFrame) -> DataFrame:
-        segments = ranked(rows, values.across_segments).where(f"exists(sequence(0, {parts}), _edge -> {holds_edge})")
-        offsets = segments.selectExpr(*values.within_segments.keys, "_not_greater - _copies AS _offset", "_last_rank AS _end")
-        within = ranked(values.join_segments(rows, offsets), values.within_segments.by("_offset", "_end"))
-        overall = {"_not_greater": F.expr("_offset + _not_greater"), "_last_rank": F.col("_end")}
-        return within.withColumns(overall).drop("_offset", "_end")
-
-    levels = values.map(lambda rows: ranked(rows, values.series), ranked_near_edges).rows
-    neighbours = levels.selectExpr("*", f"explode(sequence(0, {parts})) AS _edge").where(holds_edge)
-    fraction = f"(_edge * first(_last_rank) % {parts}) / {parts}"
-    interpolated = F.expr(f"min(`{value}`) + (max(`{value}`) - min(`{value}`)) * ({fraction})")
+    holds_edge = f"_edge * _last_rank BETWEEN {parts} * (_smaller - 1) + 1 AND {parts} * (_smaller + _copies) - 1"
+
+    def ranks_near_edges(rows: DataFrame) -> DataFrame:
+        ranges = _ranks(rows, values.across_segments).where(f"exists(sequence(0, {parts}), _edge -> {holds_edge})")
+        within = values.within_segments
+        ranges = ranges.select(*within.keys, F.struct("_smaller", "_last_rank").alias("_range"))
+        overall = {"_smaller": F.expr("_range._smaller + _smaller"), "_last_rank": F.col("_range._last_rank")}
+        return _ranks(values.join_segments(rows, ranges), within.by("_range")).withColumns(overall).drop("_range")
+
+    ranks = values.map(lambda rows: _ranks(rows, values.series), ranks_near_edges).rows
+    neighbours = ranks.selectExpr("*", f"explode(sequence(0, {parts})) AS _edge").where(holds_edge)
+    fraction = F.expr(f"_edge * max(_last_rank) % {parts} / {parts}")
+    interpolated = F.min(value) + (F.max(value) - F.min(value)) * fraction
     edges = neighbours.groupBy(*groups, "_edge").agg(interpolated.alias("edge"))
     return edges.groupBy(*groups).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
 
 
-def with_quartile(frame: DataFrame, value: str, groups: Sequence[str] = ()) -> DataFrame:
-    """Add ``quartile``, from ``Q1`` for the least values of a group to ``Q4`` for the greatest."""
-    bucketed = with_bucket(frame, value, groups, 4, "quartile", merge_equal_edges=False)
-    return bucketed.withColumn("quartile", F.expr("'Q' || string(quartile + 1)"))
-
-
 def approximate_percentiles(
     frame: DataFrame, groups: Sequence[str], percents: Sequence[int], count: str, **values: str
 ) -> DataFrame:
     """One row per group and ``pct``, with the group's row ``count`` and a percentile of each named column.
 
-    The sketches are mergeable, so a group of any size costs one small sketch per task. The rank error is
-    at most 0.02% of the group's rows.
+    The sketches are mergeable, so a group of any size costs one small sketch per task.
     """
     fractions = F.expr(f"array({', '.join(f'{percent / 100}D' for percent in percents)})")
+    accuracy = int(1 / _SKETCH_RANK_ERROR)
     sketched = frame.groupBy(*groups).agg(
         F.count("*").alias(count),
         F.expr(f"array({', '.join(map(str, percents))}) AS pct"),
-        *(F.percentile_approx(column, fractions, 5_000).alias(name) for name, column in values.items()),
+        *(F.percentile_approx(column, fractions, accuracy).alias(name) for name, column in values.items()),
     )
-    return sketched.select(*groups, count, F.inline(F.arrays_zip("pct", *values))).select(*groups, "pct", count, *values)
+    points = sketched.select(*groups, count, F.inline(F.arrays_zip("pct", *values)))
+    return points.select(*groups, "pct", count, *values)
+
+
+def _with_bucket_by_edges(frame: DataFrame, value: str, groups: Sequence[str], buckets: Buckets) -> DataFrame:
+    edges = quantile_edges(frame, value, groups, buckets.parts)
+    bucket = " + ".join(f"if(get(edges, {j}) < `{value}`, 1, 0)" for j in range(1, buckets.parts + 1))
+    if buckets.merge_equal_edges:
+        edges = edges.withColumn("edges", F.array_distinct("edges"))
+        bucket = f"if(size(edges) > 1, {bucket}, NULL)"
+    return lookup(frame, edges, groups).withColumn(buckets.name, F.expr(bucket)).drop("edges")
+
+
+def _ranks(frame: DataFrame, series: Series) -> DataFrame:
+    """Per series and distinct order value: its ``_copies``, the ``_smaller`` rows, and the series' ``_last_rank``."""
+    counted = series.distribute(frame.groupBy(*series.keys, series.order).agg(F.count("*").alias("_copies")))
+    smaller = F.sum("_copies").over(series.so_far) - F.col("_copies")
+    return counted.withColumns({"_smaller": smaller, "_last_rank": F.sum("_copies").over(series.whole) - 1})

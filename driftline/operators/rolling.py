@@ -87,7 +87,8 @@ def _merge(rolling: Rolling, block_rows: int) -> str:
         return f"if({any_missing}, NULL, {pick}({', '.join(extremes)}))" if len(parts) > 1 else extremes[0]
 
     def average(terms: list[tuple[Rolling, str]]) -> str:
-        weighted = (term if part.length == block_rows else f"{term} * {part.length / block_rows}D" for part, term in terms)
+        weights = (part.length / block_rows for part, _ in terms)
+        weighted = (term if weight == 1 else f"{term} * {weight}D" for weight, (_, term) in zip(weights, terms))
         return f"(({' + '.join(weighted) or f'0D * {anchor}'}) / {rolling.length / block_rows}D)"
 
     # Distances from the newest block's mean are small, so squaring them loses no digits.

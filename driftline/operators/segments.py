@@ -99,7 +99,8 @@ class Segmented:
         aggregates = {name: _RUNNING[kind][0](value) for name, (kind, value) in outputs.items()}
 
         def running(rows: DataFrame, series: Series) -> DataFrame:
-            return rows.withColumns({name: aggregate.over(series.so_far) for name, aggregate in aggregates.items()})
+            so_far = {name: aggregate.over(series.so_far) for name, aggregate in aggregates.items()}
+            return series.distribute(rows).withColumns(so_far)
 
         def with_earlier_totals(rows: DataFrame) -> DataFrame:
             earlier, merged = {}, {}
@@ -126,7 +127,7 @@ def split(
     min_segment_rows: int = MIN_SEGMENT_ROWS,
     is_stored: bool = False,
 ) -> Segmented:
-    """Cut the long series into segments of about ``spark.driftline.segmentRows`` rows, if any overfills a task.
+    """Cut each series that would overfill a task into segments of about ``spark.driftline.segmentRows`` rows.
 
     The cuts are taken from marks, rows picked by a hash, so they follow the density of the data and come out
     the same when a task is retried. ``reduce`` may merge or drop the rows that share a series and order value;
@@ -147,11 +148,12 @@ def split(
         .selectExpr("*", f"row_number() {series.over} - 1 AS _marks_before")
         .where(f"_marks_before > 0 AND _marks_before % {min_segment_rows} = 0")
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(order)).alias("_cuts")),
+        .agg(F.sort_array(F.collect_list(order)).alias("_cuts"))
+        .where(F.size("_cuts") + 1 > limit / (min_segment_rows * spacing)),
         segments=F.expr("sum(size(_cuts) + 1)"),
         most_cuts=F.expr("max(size(_cuts))"),
     )
-    if not counted["segments"] or (counted["most_cuts"] + 1) * min_segment_rows * spacing <= limit:
+    if not counted["segments"]:
         return Segmented(series, reduce(frame))
 
     def join_cuts(rows: DataFrame, how: str) -> DataFrame:

@@ -1,17 +1,18 @@
 """Exponential moving averages.
 
-Each value depends on the one before, which no window function can express, so this is the one
-place where the library runs Python in tasks: one Arrow array per series or segment.
-
 For span ``n`` the weight is ``a = 2 / (n + 1)``. The first ``n - 1`` rows have no average. Row
 ``n`` starts it at the mean of the values so far or, if there are none, the first later value does.
 A row without a value repeats the average; a value after ``g`` rows weighs ``a / ((1 - a)^g + a)``.
+
+Each average depends on the one before, which no window function expresses, so this is the one place
+where the library runs Python in tasks. Sorted rows stream through it, one Arrow batch at a time.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -41,17 +42,9 @@ def with_emas(
     """
     if any(span < 1 for span in spans.values()):
         raise ValueError("A span needs at least one row.")
-    starts = starts or dict.fromkeys(spans, F.lit(None).cast("double"))
-    others = [name for name in frame.columns if name not in {*series.keys, series.order, *spans}]
-    gathered = series.distribute(frame).groupBy(*series.keys).agg(
-        F.sort_array(F.collect_list(F.struct(series.order, *others))).alias("_row"),
-        *(F.first(starts[name]).alias(name) for name in spans),
-    )
-    smooth = _smoother()
-    smoothed = gathered.withColumns({name: smooth(f"_row.{column}", F.lit(span), name) for name, span in spans.items()})
-    # Spark forgets the partitioning across Python. Restoring it is cheapest while a series is one row.
-    regrouped = series.distribute(smoothed)
-    return regrouped.select(*series.keys, F.inline(F.arrays_zip("_row", *spans))).select(*series.keys, "_row.*", *spans)
+    ordered = series.distribute(frame).sortWithinPartitions(*series.keys, series.order)
+    started = ordered.withColumns(dict(starts or _no_starts(spans)))
+    return started.mapInArrow(_smoother(series.keys, column, dict(spans)), started.schema.toNullable())
 
 
 def with_segmented_emas(
@@ -60,22 +53,26 @@ def with_segmented_emas(
     column: str = "close",
     starts: Mapping[str, Column] | None = None,
 ) -> Segmented:
-    """``with_emas`` for series of any length. ``column`` must have no nulls."""
-    starts = starts or dict.fromkeys(spans, F.lit(None).cast("double"))
+    """``with_emas`` with a long series spread over many tasks. ``column`` must have no nulls."""
+    starts = starts or _no_starts(spans)
 
-    def from_carried_starts(rows: DataFrame) -> DataFrame:
+    def from_carried_averages(rows: DataFrame) -> DataFrame:
         segmented.require_segment_rows(max(spans.values()))
-        carried = {name: F.coalesce(f"_carried_{name}", starts[name]) for name in spans}
-        rows = segmented.join_segments(rows, materialize(_carried_averages(segmented, spans, column, starts)))
-        return with_emas(rows, spans, segmented.within_segments, column, carried).drop(*(f"_carried_{name}" for name in spans))
+        carried = materialize(_carried_averages(segmented, spans, column, starts))
+        own_starts = {name: F.coalesce(name, starts[name]) for name in spans}
+        return with_emas(segmented.join_segments(rows, carried), spans, segmented.within_segments, column, own_starts)
+
+    return segmented.map(lambda rows: with_emas(rows, spans, segmented.series, column, starts), from_carried_averages)
 
-    return segmented.map(lambda rows: with_emas(rows, spans, segmented.series, column, starts), from_carried_starts)
+
+def _no_starts(spans: Mapping[str, int]) -> dict[str, Column]:
+    return dict.fromkeys(spans, F.expr("double(NULL)"))
 
 
 def _carried_averages(
     segmented: Segmented, spans: Mapping[str, int], column: str, starts: Mapping[str, Column]
 ) -> DataFrame:
-    """Per segment, ``_carried_<name>``: each average at the end of the segment before.
+    """Per segment, each average at the end of the segment before.
 
     An average at a segment's end is a weighted sum of the segment's values and of its start. The first
     part is aggregated per segment, and a fold over those few rows adds the second. Both work on
@@ -89,16 +86,16 @@ def _carried_averages(
             "_base": F.first(column).over(within.so_far),
         }
     )
-    place, length, base = F.col("_place"), F.col("_length"), F.col("_base")
-    steps, carried = [], {}
+    place, length, base, is_first = F.col("_place"), F.col("_length"), F.col("_base"), F.col(SEGMENT) == 0
+    steps, carried = [], []
     for name, span in spans.items():
-        decay, start = 1 - 2 / (span + 1), F.when(F.col(SEGMENT) == 0, starts[name])
-        is_seed = (F.col(SEGMENT) == 0) & start.isNull() & (place <= span)
+        decay, start = 1 - 2 / (span + 1), F.when(is_first, starts[name])
+        is_seed = is_first & start.isNull() & (place <= span)
         weight = F.when(is_seed, decay ** (length - span) / span).otherwise(decay ** (length - place) * (1 - decay))
         rise = F.sum(weight * (F.col(column) - base)) + F.coalesce(F.max(decay**length * (start - base)), F.lit(0.0))
         steps.append(F.struct(base, rise.alias("rise"), (decay**length).alias("decay")).alias(name))
-        carried[f"_carried_{name}"] = _fold_earlier(name, decay, segmented)
-    return placed.groupBy(*within.keys, length, base).agg(*steps).withColumns(carried).select(*within.keys, *carried)
+        carried.append(_fold_earlier(name, decay, segmented).alias(name))
+    return placed.groupBy(*within.keys, length, base).agg(*steps).select(*within.keys, *carried)
 
 
 def _fold_earlier(steps: str, decay: float, segmented: Segmented) -> Column:
@@ -110,25 +107,56 @@ def _fold_earlier(steps: str, decay: float, segmented: Segmented) -> Column:
         return step["_base"] + step["rise"] + F.coalesce(step["decay"] * (start - step["_base"]), F.lit(0.0))
 
     earlier_steps = F.collect_list(steps).over(segmented.across_segments.ordered.rowsBetween(-reach, -1))
-    return F.aggregate(earlier_steps, F.lit(None).cast("double"), apply)
-
+    return F.aggregate(earlier_steps, F.expr("double(NULL)"), apply)
 
-def _smoother() -> Callable[..., Column]:
-    """The task-side function. It is a closure so that executors need not have this package installed."""
 
-    def smooth_one(values: np.ndarray, span: int, start: float | None) -> np.ndarray:
-        sequence = np.concatenate(([np.nan if start is None else start], values))
-        if start is None:
-            sequence[: span + 1] = np.nan
-            present = values[:span][~np.isnan(values[:span])]
-            if len(values) >= span and len(present):
-                sequence[span] = present[0] + np.mean(present - present[0])
-        return pd.Series(sequence).ewm(span=span, adjust=False).mean().to_numpy()[1:]
+def _smoother(keys: Sequence[str], column: str, spans: Mapping[str, int]) -> Callable:
+    """The task-side function, which replaces the start in each column of ``spans`` with the average.
 
-    def smooth(series: pa.Array, spans: pa.Array, starts: pa.Array) -> pa.Array:
-        offsets = series.offsets.to_numpy() - series.offsets[0].as_py()
-        values = np.split(series.flatten().to_numpy(zero_copy_only=False), offsets[1:-1])
-        averages = np.concatenate(list(map(smooth_one, values, spans.to_pylist(), starts.to_pylist())))
-        return pa.ListArray.from_arrays(offsets, pa.array(averages, from_pandas=True))
+    It is a closure so that executors need not have this package installed.
+    """
 
-    return F.arrow_udf(smooth, "array<double>")
+    class Average:
+        """One average of one series, which may arrive in several runs of rows."""
+
+        def __init__(self, span: int, start: float | None) -> None:
+            self.span = span
+            self.rows_to_seed = span if start is None else 0
+            self.seed_values = np.empty(0)
+            # The latest average, followed by a NaN for every row since its last update.
+            self.history = np.array([] if start is None else [start])
+
+        def feed(self, values: np.ndarray) -> np.ndarray:
+            sequence = np.concatenate((self.history, self.seeded(values) if self.rows_to_seed else values))
+            averages = pd.Series(sequence).ewm(span=self.span, adjust=False).mean().to_numpy()
+            if len(updates := np.flatnonzero(~np.isnan(sequence))):
+                self.history = np.concatenate((averages[-1:], sequence[updates[-1] + 1 :]))
+            return averages[-len(values) :]
+
+        def seeded(self, values: np.ndarray) -> np.ndarray:
+            opening, rest = np.split(values, [self.rows_to_seed])
+            self.rows_to_seed -= len(opening)
+            seen = self.seed_values = np.concatenate((self.seed_values, opening[~np.isnan(opening)]))
+            blanks = np.full(len(opening), np.nan)
+            if not self.rows_to_seed and len(seen):
+                blanks[-1] = seen[0] + np.mean(seen - seen[0])
+            return np.concatenate((blanks, rest))
+
+    def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current_key, averages = None, {}
+        for batch in batches:
+            codes = [batch[key].dictionary_encode(null_encoding="encode").indices.to_numpy() for key in keys]
+            changes = np.flatnonzero(np.diff(codes).any(axis=0)) + 1
+            values = batch[column].to_numpy(zero_copy_only=False)
+            results = {name: np.empty(len(values)) for name in spans}
+            for first, end in pairwise([0, *changes, len(values)]):
+                if (key := [batch[name][first].as_py() for name in keys]) != current_key:
+                    current_key = key
+                    averages = {name: Average(span, batch[name][first].as_py()) for name, span in spans.items()}
+                for name, average in averages.items():
+                    results[name][first:end] = average.feed(values[first:end])
+            for name, result in results.items():
+                batch = batch.set_column(batch.schema.get_field_index(name), name, pa.array(result, from_pandas=True))
+            yield batch
+
+    return smooth

@@ -82,7 +82,8 @@ def pearson_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def breakout_returns(spark: SparkSession, data_dir: str, lookback: int = BREAKOUT_LOOKBACK) -> DataFrame:
     """The return and equity curve of the unscaled breakout, from each complete day to the next."""
     closes, _ = padded_closes(spark, data_dir)
-    return breakout_strategy(closes, lookback).select("symbol", "opentime", "unit_forecast", "step_ret", "pnl", "equity")
+    days = breakout_strategy(closes, lookback)
+    return days.select("symbol", "opentime", "unit_forecast", "step_ret", "pnl", "equity")
 
 
 def qq_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

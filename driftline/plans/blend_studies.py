@@ -61,7 +61,6 @@ def trading_cost_estimate(spark: SparkSession, data_dir: str, **model: float) ->
     """
     bars = range_panel(*universe(spark, data_dir))
     market = costs.with_market_conditions(with_returns(with_blend(Calendar(bars).pad(bars, lead_in=SLOW_SPAN))))
-    signals = stack_signals(
-        market.where("close IS NOT NULL"), ["symbol", "opentime", "next_ret", "half_spread", "volatility", "traded_value"]
-    )
+    kept = ["symbol", "opentime", "next_ret", "half_spread", "volatility", "traded_value"]
+    signals = stack_signals(market.where("close IS NOT NULL"), kept)
     return costs.cost_summary(costs.with_trading_costs(signals, costs.CostModel(**model), _BY_SIGNAL), _BY_SIGNAL)

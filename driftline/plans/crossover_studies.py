@@ -11,7 +11,7 @@ from driftline.functions.stats import sharpe_ratio
 from driftline.operators import evaluation, series
 from driftline.operators.fitting import fit_forecast_scalar
 from driftline.operators.indicators import FAST_SPAN, SLOW_SPAN
-from driftline.operators.quantiles import with_bucket
+from driftline.operators.quantiles import DECILES, with_bucket
 from driftline.operators.strategies import sweep_spans, with_crossover_strategy
 from driftline.plans.inputs import padded_closes
 from driftline.plans.panels import align_calendar
@@ -98,8 +98,7 @@ def decile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def pooled_decile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean next-day return by exact forecast decile over all symbols and days together."""
     pool = _crossover_days(spark, data_dir).select("close", "forecast", "next_ret").dropna().drop("close")
-    deciles = with_bucket(pool, "forecast", [], 10, "decile", merge_equal_edges=True)
-    return evaluation.decile_returns(deciles, []).drop("return_count")
+    return evaluation.decile_returns(with_bucket(pool, "forecast", [], DECILES), []).drop("return_count")
 
 
 def ema_span_sweep(spark: SparkSession, data_dir: str, spans: Sequence[tuple[int, int]] = SPAN_PAIRS) -> DataFrame:

@@ -35,7 +35,8 @@ def backfill_spot(spark: SparkSession, data_dir: str, store_dir: str | None = No
     Responses with a status other than 200 are reported in ``failed_spot_requests`` and read like the rest.
     """
     store, pages = Store(spark, store_dir), read_table(spark, data_dir, "spot_pages")
-    _report(store, "failed_spot_requests", pages.where("http_status IS DISTINCT FROM 200").drop("body"), logging.WARNING)
+    failed = pages.where("http_status IS DISTINCT FROM 200").drop("body")
+    _report(store, "failed_spot_requests", failed, logging.WARNING)
     return store.publish("spot_history", histories.stitch_spot(pages))
 
 
@@ -56,13 +57,15 @@ def initial_load(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     store = Store(spark, store_dir).setup()
     writes.register_listed(store, read_table(spark, data_dir, "futures_info"))
     writes.fill_bars(store, _history_by_id(store, data_dir))
-    stored = store.bars.read().groupBy(F.col("coin_id").alias("id")).agg(
+    by_id = store.bars.read().groupBy(F.col("coin_id").alias("id"))
+    stored = by_id.agg(
         F.count("*").alias("bar_count"),
         F.min("opentime").alias("first_opentime"),
         F.max("opentime").alias("last_opentime"),
         F.max_by("closeprice", "opentime").alias("last_closeprice"),
     )
-    return store.instruments.read().join(stored, "id", "left").select("symbol", *stored.columns).fillna({"bar_count": 0})
+    summary = store.instruments.read().join(stored, "id", "left")
+    return summary.select("symbol", *stored.columns).fillna({"bar_count": 0})
 
 
 def incremental_update(

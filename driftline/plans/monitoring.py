@@ -25,7 +25,8 @@ def audit_tables(spark: SparkSession, data_dir: str, production: bool = False) -
         require_tables(spark, data_dir)
     missing = [name for name in CORE_TABLES if not has_table(spark, data_dir, name)]
     instruments, bars = (
-        empty_frame(spark, SCHEMAS[name]) if name in missing else read_table(spark, data_dir, name) for name in CORE_TABLES
+        empty_frame(spark, SCHEMAS[name]) if name in missing else read_table(spark, data_dir, name)
+        for name in CORE_TABLES
     )
     return quality.rule_violations(instruments, bars, len(missing))
 

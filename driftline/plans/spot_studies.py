@@ -9,7 +9,7 @@ from driftline.operators.forecasts import with_band_forecasts, with_segmented_cr
 from driftline.operators.indicators import BOLLINGER_LOOKBACK, BREAKOUT_LOOKBACK, with_returns
 from driftline.operators.liquidity import liquidity_quartiles
 from driftline.operators.panel import quoted_in
-from driftline.operators.quantiles import approximate_percentiles, with_bucket
+from driftline.operators.quantiles import DECILES, approximate_percentiles, with_bucket
 from driftline.operators.segments import Segmented
 from driftline.operators.series import BY_PAIR_AND_INTERVAL, Series
 from driftline.sources.store import read_table
@@ -52,7 +52,7 @@ def spot_decile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     forecasts = crossover.map(lambda bars: bars.select(*_SERIES, "forecast", "next_ret").where("forecast IS NOT NULL"))
     deciles = forecasts.map(
         lambda bars: evaluation.with_decile(bars, BY_PAIR_AND_INTERVAL),
-        lambda bars: with_bucket(bars, "forecast", _SERIES, 10, "decile", merge_equal_edges=True),
+        lambda bars: with_bucket(bars, "forecast", _SERIES, DECILES),
     ).rows
     return evaluation.decile_returns(deciles, _SERIES).select(*_SERIES, "decile", "row_count", "mean_next_ret")
 
@@ -85,4 +85,5 @@ def _band_forecasts(spark: SparkSession, data_dir: str) -> Segmented:
         breakouts, bollingers = {"breakout_forecast": BREAKOUT_LOOKBACK}, {"bollinger_forecast": BOLLINGER_LOOKBACK}
         return with_band_forecasts(with_returns(closes, series), breakouts, bollingers, series)
 
-    return _closes(spark, data_dir).with_overlap(compute, before=max(BREAKOUT_LOOKBACK, BOLLINGER_LOOKBACK) - 1, after=1)
+    longest = max(BREAKOUT_LOOKBACK, BOLLINGER_LOOKBACK)
+    return _closes(spark, data_dir).with_overlap(compute, before=longest - 1, after=1)

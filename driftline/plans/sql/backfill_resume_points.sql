@@ -1,7 +1,8 @@
 WITH RECURSIVE kept AS (
     SELECT symbol, end_time, start
     FROM history_pages
-    JOIN (SELECT page_id, arg_min(opentime, element_index) AS start FROM ingest_perp_klines GROUP BY ALL) USING (page_id)
+    JOIN (SELECT page_id, arg_min(opentime, element_index) AS start FROM ingest_perp_klines GROUP BY ALL)
+        USING (page_id)
     WHERE start <= end_time
     QUALIFY row_number() OVER (PARTITION BY symbol, end_time ORDER BY fetched_at DESC, page_id DESC) = 1
 ), walk AS (

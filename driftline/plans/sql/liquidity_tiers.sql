@@ -12,6 +12,7 @@ WITH members AS (
 )
 SELECT * EXCLUDE (edges), 'Q' || (1 + len(list_filter(edges, lambda edge: edge < avg_quote_volume))) AS quartile
 FROM (
-    SELECT *, quantile_cont(avg_quote_volume, [0.25, 0.5, 0.75]) OVER (PARTITION BY market, opentime, bar_interval) AS edges
+    SELECT *, quantile_cont(avg_quote_volume, [0.25, 0.5, 0.75])
+                  OVER (PARTITION BY market, opentime, bar_interval) AS edges
     FROM members
 )

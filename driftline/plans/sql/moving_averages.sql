@@ -2,7 +2,8 @@
 WITH RECURSIVE numbered AS (
     SELECT *, unnest([2, 4, 8, 16, 32, 64, 128, 256]) AS span
     FROM (
-        SELECT symbol, opentime, close, row_number() OVER days AS place, first_value(close IGNORE NULLS) OVER days AS base
+        SELECT symbol, opentime, close, row_number() OVER days AS place,
+               first_value(close IGNORE NULLS) OVER days AS base
         FROM align_calendar WINDOW days AS (PARTITION BY symbol ORDER BY opentime)
     )
 ), steps AS (
@@ -21,5 +22,6 @@ WITH RECURSIVE numbered AS (
            average + 2 / (span + 1) / (pow(1 - 2 / (span + 1), gap) + 2 / (span + 1)) * (input - average)
     FROM walk JOIN steps USING (symbol, span) WHERE steps.step = walk.step + 1
 )
-SELECT symbol, span, opentime, last_value(average IGNORE NULLS) OVER (PARTITION BY symbol, span ORDER BY place) AS average
+SELECT symbol, span, opentime,
+       last_value(average IGNORE NULLS) OVER (PARTITION BY symbol, span ORDER BY place) AS average
 FROM numbered LEFT JOIN walk USING (symbol, span, place)

@@ -1 +1,2 @@
-SELECT symbol, opentime, bar_count AS history_rows, avg_quote_volume, quartile FROM liquidity_tiers WHERE market = 'so_far'
+SELECT symbol, opentime, bar_count AS history_rows, avg_quote_volume, quartile
+FROM liquidity_tiers WHERE market = 'so_far'

@@ -1,5 +1,6 @@
 WITH earned AS (
-    SELECT *, signal / 10 * next_ret AS pnl, sum(pnl) OVER days AS equity, abs(signal - lag(signal) OVER days) / 10 AS trade
+    SELECT *, signal / 10 * next_ret AS pnl, sum(pnl) OVER days AS equity,
+           abs(signal - lag(signal) OVER days) / 10 AS trade
     FROM signal_days WHERE next_ret IS NOT NULL WINDOW days AS (PARTITION BY symbol, signal_name ORDER BY opentime)
 )
 SELECT symbol, signal_name, count(*) AS day_count, sum(pnl) AS total_return,

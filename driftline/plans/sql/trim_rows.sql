@@ -1,2 +1,3 @@
 SELECT symbol, opentime, close FROM align_calendar
-QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY opentime) BETWEEN 251 AND count(*) OVER (PARTITION BY symbol) - 1
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY opentime)
+    BETWEEN 251 AND count(*) OVER (PARTITION BY symbol) - 1

@@ -8,7 +8,8 @@ WITH RECURSIVE numbered AS (
     )
     WINDOW earlier AS (PARTITION BY is_spot, symbol, bar_interval ORDER BY opentime)
 ), steps AS (
-    SELECT series, place, close, base + avg(close - base) OVER (PARTITION BY series ORDER BY place) AS mean FROM numbered
+    SELECT series, place, close, base + avg(close - base) OVER (PARTITION BY series ORDER BY place) AS mean
+    FROM numbered
 ), walk AS (
     SELECT series, place, NULL::DOUBLE AS ema_fast, NULL::DOUBLE AS ema_slow FROM steps WHERE place = 1
     UNION ALL

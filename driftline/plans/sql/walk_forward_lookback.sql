@@ -3,7 +3,8 @@ WITH days AS (
     FROM lookback_sweep
 )
 SELECT symbol, quarter_start, lookback,
-       19 * avg(pnl) FILTER (quarter < quarter_start) / stddev_samp(pnl) FILTER (quarter < quarter_start) AS train_sharpe,
+       19 * avg(pnl) FILTER (quarter < quarter_start)
+           / stddev_samp(pnl) FILTER (quarter < quarter_start) AS train_sharpe,
        count(*) FILTER (quarter = quarter_start) AS test_days, sum(pnl) FILTER (quarter = quarter_start) AS test_return
 FROM (SELECT DISTINCT symbol, quarter AS quarter_start FROM days) JOIN days USING (symbol)
 GROUP BY symbol, quarter_start, lookback

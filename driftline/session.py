@@ -13,9 +13,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SEGMENT_ROWS_SETTING = "spark.driftline.segmentRows"
 DEFAULT_SEGMENT_ROWS = 40_000
 
-# A key is always hot if it holds over an eighth of many rows, or over a dozen segments' worth.
+# A key is always hot if it holds over an eighth of many rows, or over a hundred segments' worth.
 _MIN_TASKS = 8
-_MAX_SEGMENTS_LEFT_WHOLE = 12
+_MAX_SEGMENTS_LEFT_WHOLE = 100
 
 # Spark reads files in splits of at least 4 MiB, though far less compressed text can keep a core busy.
 _MIN_SPLIT_BYTES = 4 << 20

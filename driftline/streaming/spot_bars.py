@@ -58,7 +58,8 @@ def stream_spot_daily_bars(spark: SparkSession, data_dir: str, store_dir: str |
     def apply(spot_bars: DataFrame) -> None:
         earlier = log.read() if log.exists() else None
         date = epoch_to_date(F.col("opentime"))
-        bars = log.append(spot.latest_numbers(spot_bars).withColumns({"bar_date": date, "month": F.trunc(date, "month")}))
+        dates = {"bar_date": date, "month": F.trunc(date, "month")}
+        bars = log.append(spot.latest_numbers(spot_bars).withColumns(dates))
         if earlier is not None:
             bars = spot.latest_versions(bars.unionByName(_on_same_days(earlier, bars)))
         daily.upsert(spot.daily_bars(bars))

@@ -25,7 +25,11 @@ def stream_update(
     """Top up the bar table as polls land, each symbol's in the order fetched; return all added to the store."""
     store = Store(spark, store_dir).seed(data_dir)
     marks = _HighWaterMarks(store.bars)
-    consume(store, "bars", data_dir, "update_pages", lambda pages: top_up_bars(store, pages, hold_back, marks.now()), **pace)
+
+    def apply(polls: DataFrame) -> None:
+        top_up_bars(store, polls, hold_back, marks.now())
+
+    consume(store, "bars", data_dir, "update_pages", apply, **pace)
     return _added_rows(store.bars)
 
 

@@ -52,7 +52,8 @@ def page(days: Iterable[int], close: object = "1") -> str:
 
 
 def listing(*symbols: str, status: str = "TRADING") -> str:
-    return json.dumps({"symbols": [{"symbol": name, "status": status, "contractType": "PERPETUAL"} for name in symbols]})
+    entries = [{"symbol": name, "status": status, "contractType": "PERPETUAL"} for name in symbols]
+    return json.dumps({"symbols": entries})
 
 
 def random_walk(seed: object, length: int, start: float = 100.0) -> list[float]:
@@ -126,7 +127,8 @@ def _bars() -> list[tuple]:
     rows += [bar(6, number, text) for number, text in enumerate(UNREADABLE)]
     rows += history(8, range(250)) + history(9, range(200, DAYS)) + history(10, range(200, 400)) * 2
     rows += history(12, range(66, DAYS - 12)) + [bar(12, DAYS - 12 + 2 * i, text) for i, text in enumerate(UNUSUAL)]
-    rows += [row[:5] + ({150: "0", 240: "n/a"}.get(i, row[5]), row[6]) for i, row in enumerate(history(13, range(DAYS)))]
+    rows += history(13, [number for number in range(DAYS) if number not in (150, 240)])
+    rows += [bar(13, 150, "0"), bar(13, 240, "n/a")]
     for coin_id in (20, 21, 22, 99, None):
         rows += history(coin_id, range(DAYS - 5, DAYS + (coin_id == 99) * 9))
     rows += [(1, day(0) + 999, *values(500)), (2, day(0) - DAY // 2, *values()), (22, -1500, *values())]
@@ -200,10 +202,11 @@ def _spot_pages() -> list[tuple]:
 
 def _listings() -> list[tuple]:
     generator = random.Random("listings")
-    sound = {"symbol": "ODDUSDT", "status": "TRADING", "contractType": "PERPETUAL", "baseAsset": "ODD", "quoteAsset": ""}
+    sound = {"symbol": "ODDUSDT", "status": "TRADING", "contractType": "PERPETUAL", "baseAsset": "O", "quoteAsset": ""}
     odd_entries = [None, 3, ["ODDUSDT"], {"Symbol": "CASEUSDT", "status": "TRADING", "contractType": "PERPETUAL"}]
     odd_entries += [sound | {member: value} for member in sound for value in (None, "", 5, "trading")]
     bodies = [*BAD_BODIES, json.dumps({"symbols": sound}), json.dumps({"symbols": odd_entries})]
-    bodies += [listing("NEWUSDT", "EMPTYUSDT", "GAPUSDT", "TWINUSDT", "NEWUSDT"), listing("GONEUSDT", status="SETTLING")]
+    bodies += [listing("NEWUSDT", "EMPTYUSDT", "GAPUSDT", "TWINUSDT", "NEWUSDT")]
+    bodies += [listing("GONEUSDT", status="SETTLING")]
     bodies += [listing("VOQULUSDT", status=generator.choice(["TRADING", "HALT"])) for _ in range(250)]
     return [(i, minute(generator.randrange(100)), 200, body) for i, body in enumerate(bodies)]

@@ -77,7 +77,8 @@ def test_coverage_is_near_the_true_counts(spark, awkward_dir):
 
 
 def test_coverage_sketches_stay_accurate_for_many_bars(spark):
-    bars = spark.range(400_000).selectExpr("string(id % 50000) AS symbol", "'1s' AS bar_interval", "id % 200000 AS opentime")
+    columns = "string(id % 50000) AS symbol", "'1s' AS bar_interval", "id % 200000 AS opentime"
+    bars = spark.range(400_000).selectExpr(*columns)
     assert rows_of(spot.approximate_coverage(bars))[0][2:] == pytest.approx((400_000, 50_000, 200_000), rel=0.03)
 
 
@@ -89,10 +90,12 @@ def test_learned_weights_match_least_squares(spark, awkward_dir):
             quarters[date(time.year, (time.month - 1) // 3 * 3 + 1, 1)].append(example)
     expected = []
     for quarter, examples in quarters.items():
-        train, test = np.array([row for earlier in quarters if earlier < quarter for row in quarters[earlier]]), np.array(examples)
+        train = np.array([row for earlier in quarters if earlier < quarter for row in quarters[earlier]])
+        test = np.array(examples)
         if len(train) >= 100:
             weights = np.linalg.lstsq(train[:, :4], train[:, 4])[0]
-            expected.append((quarter, len(train), len(test), *weights, np.corrcoef(test[:, :4] @ weights, test[:, 4])[0, 1]))
+            test_r = np.corrcoef(test[:, :4] @ weights, test[:, 4])[0, 1]
+            expected.append((quarter, len(train), len(test), *weights, test_r))
     assert len(expected) >= 3
     assert_same_rows(blend_studies.learned_signal_weights(spark, awkward_dir), expected)
 
@@ -111,17 +114,21 @@ def test_weights_are_found_only_if_they_are_unique(spark, second_feature, expect
     for hour in range(0, 24 * 120, 12):
         first = generator.uniform(-20, 20)
         second = second_feature(first, generator.uniform(-20, 20))
-        rows.append((datetime(2024, 1, 1, tzinfo=UTC) + timedelta(hours=hour), first, second, 1 + 2 * first - 3 * second))
+        time = datetime(2024, 1, 1, tzinfo=UTC) + timedelta(hours=hour)
+        rows.append((time, first, second, 1 + 2 * first - 3 * second))
     examples = frame_of(spark, rows, "opentime timestamp, a double, b double, next_ret double")
-    assert_same_rows(fitting.learn_weights(examples, {"w_a": "a", "w_b": "b"}), [(date(2024, 4, 1), 182, 58, *expected)])
+    models = fitting.learn_weights(examples, {"w_a": "a", "w_b": "b"})
+    assert_same_rows(models, [(date(2024, 4, 1), 182, 58, *expected)])
 
 
 def test_the_fitted_scalar_averages_ten_after_capping(spark):
     generator = random.Random(4)
     raws = {"heavy tails": [generator.gauss(0, 1) ** 5 for _ in range(200)], "half zero": [0, 0, 1, 2], "mild": [1, -2]}
-    frame = frame_of(spark, [(name, raw) for name, values in raws.items() for raw in values], "symbol string, raw double")
+    rows = [(name, raw) for name, values in raws.items() for raw in values]
+    frame = frame_of(spark, rows, "symbol string, raw double")
     fits = {name: scalars for name, _, *scalars in rows_of(fitting.fit_forecast_scalar(frame))}
-    assert statistics.fmean(min(20, abs(raw) * fits["heavy tails"][1]) for raw in raws["heavy tails"]) == pytest.approx(10)
+    capped = [min(20, abs(raw) * fits["heavy tails"][1]) for raw in raws["heavy tails"]]
+    assert statistics.fmean(capped) == pytest.approx(10)
     assert fits["half zero"][1] is None
     assert fits["mild"] == pytest.approx([10 / 1.5] * 2)
 
@@ -170,4 +177,5 @@ def test_a_known_spread_is_recovered(spark):
     trades = np.exp(efficient + 0.01 * generator.choice([-1, 1], efficient.shape))
     rows = [("A", time, day.max(), day.min(), day[-1], 1.0) for time, day in enumerate(trades)]
     bars = frame_of(spark, rows, "symbol string, opentime int, high double, low double, close double, volume double")
-    assert column_of(costs.with_market_conditions(with_returns(bars)), "half_spread")[-1] == pytest.approx(0.01, rel=0.1)
+    estimates = column_of(costs.with_market_conditions(with_returns(bars)), "half_spread")
+    assert estimates[-1] == pytest.approx(0.01, rel=0.1)

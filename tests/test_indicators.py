@@ -14,7 +14,7 @@ from driftline.operators.rolling import Rolling, with_rolling
 from driftline.operators.smoothing import with_emas
 from driftline.operators.strategies import with_crossover_strategy
 from tests.market import random_walk
-from tests.support import assert_same_rows, column_of, frame_of, rows_of
+from tests.support import assert_same_rows, column_of, frame_of, rows_of, session_settings
 
 WORKED = [10, 12, 14, 13, 17, 16, 12, 11]
 
@@ -63,7 +63,8 @@ def test_worked_crossovers(spark):
     causal = column_of(forecasts.with_crossover(panel, 2, 3, look_ahead=False), "forecast")
     assert causal == near(None, None, 10, 6.666667, 11.379310, 7.014218, -5.888502, -8.897022)
     days = with_crossover_strategy(panel, 2, 3)
-    assert column_of(days, "forecast") == near(None, None, 15.384311, 7.692156, 14.102285, 7.905826, -6.018399, -8.897022)
+    hindsight = column_of(days, "forecast")
+    assert hindsight == near(None, None, 15.384311, 7.692156, 14.102285, 7.905826, -6.018399, -8.897022)
     assert_same_rows(evaluation.performance(days, ["symbol"]), [("A", 5, -0.103653, -2.329018)], 1e-6)
 
 
@@ -72,7 +73,8 @@ def test_worked_position(spark):
     assert_same_rows(positions.where("opentime = 0").select("annual_risk", "coins"), [(3.773837, 529.964599)], 1e-6)
 
 
-def test_averages_match_the_recursion(spark):
+@pytest.mark.parametrize("batch_rows", [1, 7, 10_000])
+def test_averages_match_the_recursion_however_rows_are_batched(spark, batch_rows):
     series = {
         "dense": random_walk(1, 300),
         "sparse": with_gaps(random_walk(2, 300), 2, 0.6),
@@ -86,7 +88,9 @@ def test_averages_match_the_recursion(spark):
         for symbol, closes in series.items()
         for time, averages in enumerate(zip(*(ema_by_loop(closes, span) for span in spans.values())))
     ]
-    assert_same_rows(with_emas(panel_of(spark, **series), spans).drop("close"), expected, 1e-12)
+    settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows), "spark.sql.shuffle.partitions": "2"}
+    with session_settings(spark, settings):
+        assert_same_rows(with_emas(panel_of(spark, **series), spans).drop("close"), expected, 1e-12)
 
 
 @pytest.mark.parametrize("lengths", [(1, 2, 10), (11, 37, 60), (150,)])
@@ -99,12 +103,14 @@ def test_rolling_statistics_match_whole_frames(spark, lengths):
         frame = closes[max(end - rolling.length, 0) : end]
         return kinds[rolling.statistic](frame) if len(frame) == rolling.length and None not in frame else None
 
-    expected = [(time, *(whole_frame(rolling, time + 1) for rolling in outputs.values())) for time in range(len(closes))]
+    times = range(len(closes))
+    expected = [(time, *(whole_frame(rolling, time + 1) for rolling in outputs.values())) for time in times]
     assert_same_rows(with_rolling(panel_of(spark, A=closes), outputs).select("opentime", *outputs), expected)
 
 
 def test_a_channel_may_have_two_lengths(spark):
-    bars = frame_of(spark, [("A", 0, 5, 1), ("A", 1, 4, 2), ("A", 2, 3, 3)], "symbol string, opentime int, high double, low double")
+    rows = [("A", 0, 5, 1), ("A", 1, 4, 2), ("A", 2, 3, 3)]
+    bars = frame_of(spark, rows, "symbol string, opentime int, high double, low double")
     assert column_of(with_donchian_channel(bars, low_lookback=2, high_lookback=3), "channel_mid") == [None, None, 3.5]
 
 
@@ -119,7 +125,9 @@ def test_signals_are_bounded_blind_to_the_future_and_free_of_scale(spark):
     closes = with_gaps(random_walk(7, 400), 7, 0.005)
     panel = panel_of(spark, whole=closes, cut_short=closes[:250], rescaled=[close and close * 1e-7 for close in closes])
     rows = rows_of(forecasts.with_blend(panel).select("symbol", "opentime", *forecasts.ALL_SIGNALS.values()))
-    whole, cut_short, rescaled = ([row[1:] for row in rows if row[0] == name] for name in ("whole", "cut_short", "rescaled"))
+    whole, cut_short, rescaled = (
+        [row[1:] for row in rows if row[0] == name] for name in ("whole", "cut_short", "rescaled")
+    )
     assert_same_rows(cut_short, [row for row in whole if row[0] < 250])
     assert_same_rows(rescaled, whole)
     assert max(abs(value) for row in whole for value in row[1:] if value is not None) == 20

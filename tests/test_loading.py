@@ -37,7 +37,11 @@ def updated_dir(awkward_dir, tmp_path_factory) -> str:
 
 @pytest.mark.parametrize(
     ("job", "table"),
-    [(loading.register_instruments, "instruments"), (loading.append_bars, "bars"), (loading.incremental_update, "bars")],
+    [
+        (loading.register_instruments, "instruments"),
+        (loading.append_bars, "bars"),
+        (loading.incremental_update, "bars"),
+    ],
 )
 def test_appends_survive_a_stop_and_a_rerun(spark, awkward_dir, store_dir, job, table):
     with stopped_before_commit(table, after=1):
@@ -92,7 +96,8 @@ def test_quarantines_keep_the_evidence(spark, tmp_path, store_dir):
     monitoring.payload_audit(spark, data_dir, store_dir)
     monitoring.bar_quality(spark, data_dir, store_dir)
     store = Store(spark, store_dir)
-    assert rows_of(store.published("page_quarantine").select("page_id", "body", "outcome")) == [(1, "<html>", "invalid_json")]
+    pages = store.published("page_quarantine")
+    assert rows_of(pages.select("page_id", "body", "outcome")) == [(1, "<html>", "invalid_json")]
     assert rows_of(store.published("bar_quarantine")) == [(*bars[1], "unreadable")]
 
 
@@ -125,7 +130,7 @@ def test_a_missing_table_stops_production_but_not_the_check(spark, tmp_path):
 def test_target_positions_come_from_the_updated_history(spark, awkward_dir, updated_dir, store_dir):
     forecast = {row[:2]: row[-1] for row in defined_rows(forecasts.ema_cross, updated_dir)}
     coins = {row[:2]: row[2] for row in defined_rows(positions.forecast_position, updated_dir)}
-    newest = {row[0]: row for row in sorted(row for row in defined_rows(load_closes, updated_dir) if row[2] is not None)}
+    newest = {row[0]: row for row in sorted(defined_rows(load_closes, updated_dir)) if row[2] is not None}
     with stopped_before_commit("target_positions"):
         daily_run.update_and_size(spark, awkward_dir, store_dir)
     targets = daily_run.update_and_size(spark, awkward_dir, store_dir)

@@ -60,7 +60,8 @@ def test_slots_keep_everything(spark):
 
 def test_the_last_of_a_repeated_member_counts(spark):
     body = '{"symbols":[{"symbol":"A","status":"HALT","status":"TRADING","contractType":"PERPETUAL"}]}'
-    assert rows_of(listings.active_perpetuals(frame_of(spark, [(1, minute(0), 200, body)], "futures_info"))) == [(1, 0, "A")]
+    snapshots = frame_of(spark, [(1, minute(0), 200, body)], "futures_info")
+    assert rows_of(listings.active_perpetuals(snapshots)) == [(1, 0, "A")]
 
 
 def test_overlapping_pages_give_each_finished_day_once(spark):

@@ -38,9 +38,9 @@ def test_research_shuffles_once_to_merge_repeats_and_once_by_series(spark, sampl
     assert "Python" not in plan
 
 
-def test_moving_averages_add_one_shuffle_of_whole_series(spark, sample_dir):
+def test_moving_averages_add_one_shuffle(spark, sample_dir):
     plan = plan_of(forecasts.combined_forecast(spark, sample_dir))
-    assert (shuffles(plan), plan.count("ArrowEvalPython")) == (3, 1)
+    assert (shuffles(plan), plan.count("MapInArrow")) == (3, 1)
 
 
 def test_pages_are_decoded_without_python_or_a_shuffle(spark, sample_dir):
@@ -64,6 +64,7 @@ def test_a_large_dimension_is_not_broadcast_and_a_hot_key_is_spread(spark):
         "spark.sql.adaptive.enabled": "false",
     }
     with session_settings(spark, settings):
-        per_task = rows_of(lookup(copies, dimension, ["k"]).select(F.spark_partition_id().alias("task")).groupBy("task").count())
+        joined = lookup(copies, dimension, ["k"])
+        per_task = rows_of(joined.select(F.spark_partition_id().alias("task")).groupBy("task").count())
     assert 3 <= len(per_task) <= 8
     assert sum(count for _, count in per_task) == 6400

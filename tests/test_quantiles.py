@@ -6,7 +6,7 @@ from fractions import Fraction
 
 import pytest
 
-from driftline.operators.quantiles import quantile_edges, with_bucket, with_bucket_by_rank
+from driftline.operators.quantiles import Buckets, quantile_edges, with_bucket, with_bucket_by_rank
 from tests.support import assert_same_rows, frame_of
 
 _generator = random.Random(3)
@@ -23,7 +23,8 @@ GROUPS = {
 
 @pytest.fixture
 def grouped(spark):
-    return frame_of(spark, [(group, value) for group, values in GROUPS.items() for value in values], "g string, x double")
+    rows = [(group, value) for group, values in GROUPS.items() for value in values]
+    return frame_of(spark, rows, "g string, x double")
 
 
 def edges_by_sorting(values: list[float], parts: int) -> list[Fraction]:
@@ -41,9 +42,11 @@ def buckets_by_sorting(values: list[float], parts: int, merge: bool) -> list[int
 @pytest.mark.parametrize(("parts", "merge"), [(10, True), (4, False)])
 def test_buckets_follow_the_edges(grouped, short_segments, bucket, parts, merge):
     expected = [
-        (group, *pair) for group, values in GROUPS.items() for pair in zip(values, buckets_by_sorting(values, parts, merge))
+        (group, *pair)
+        for group, values in GROUPS.items()
+        for pair in zip(values, buckets_by_sorting(values, parts, merge))
     ]
-    assert_same_rows(bucket(grouped, "x", ["g"], parts, "bucket", merge_equal_edges=merge), expected)
+    assert_same_rows(bucket(grouped, "x", ["g"], Buckets("bucket", parts, merge)), expected)
 
 
 def test_edges_are_exact_across_segments(grouped, short_segments):
@@ -53,5 +56,5 @@ def test_edges_are_exact_across_segments(grouped, short_segments):
 
 def test_ties_at_the_caps_leave_fewer_buckets(spark):
     forecasts = frame_of(spark, zip([-20] * 4 + [0, 5] + [20] * 4), "x double")
-    buckets = with_bucket(forecasts, "x", [], 4, "bucket", merge_equal_edges=True)
+    buckets = with_bucket(forecasts, "x", [], Buckets("bucket", 4, merge_equal_edges=True))
     assert_same_rows(buckets.groupBy("bucket").count(), [(0, 5), (1, 5)])

@@ -97,7 +97,7 @@ def test_many_segments_are_joined_without_a_broadcast(spark, closes, short_segme
 
 def test_a_drawdown_may_span_many_segments(spark, short_segments):
     pnl = [1.0] * 200 + [-0.5, 0.25] * 600 + [2.0] * 300
-    frame = frame_of(spark, [("A", time, value) for time, value in enumerate(pnl)], "symbol string, opentime int, pnl double")
+    frame = frame_of(spark, [("A", *row) for row in enumerate(pnl)], "symbol string, opentime int, pnl double")
     summary = evaluation.segmented_performance(split(frame, BY_SYMBOL))
     equity = np.cumsum(pnl)
     sharpe, drawdown = np.mean(pnl) / np.std(pnl, ddof=1), np.max(np.maximum.accumulate(equity) - equity)

@@ -55,7 +55,8 @@ def test_upserts_replace_by_key_and_are_compacted_without_deleting(spark, store_
 
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings: dict):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(session({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -63,7 +64,9 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 @pytest.mark.parametrize(
-    "bars", [[], history(1, range(50)) * 2 + [bar(None, 3, ""), bar(-7, -9, " 1 "), bar(2**62, 1)]], ids=["empty", "odd"]
+    "bars",
+    [[], history(1, range(50)) * 2 + [bar(None, 3, ""), bar(-7, -9, " 1 "), bar(2**62, 1)]],
+    ids=["empty", "odd"],
 )
 def test_a_database_is_copied_verbatim(spark, store_dir, bars):
     # An embedded database lives inside the session's JVM and opens no port.

@@ -38,7 +38,9 @@ def test_listings_register_each_symbol_once_and_for_good(spark, awkward_dir, tmp
     write_tables(tmp_path, instruments=TABLES["instruments"])
     listings = sorted(TABLES["futures_info"])
     batches = [listings[:12], listings[12:], listings[:20]]
-    early, added = stream_in_batches(spark, stream_register_instruments, tmp_path, "futures_info", batches, "instruments")
+    early, added = stream_in_batches(
+        spark, stream_register_instruments, tmp_path, "futures_info", batches, stop_at="instruments"
+    )
     symbols, ids = zip(*added)
     assert sorted(symbols) == sorted(run_sql(definition_of(register_instruments), awkward_dir)["symbol"].to_pylist())
     assert len(set(ids)) == len(ids) and min(ids) > max(TABLES["instruments"])[0]
