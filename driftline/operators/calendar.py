@@ -58,7 +58,7 @@ class Calendar:
         Each bar expands into itself and the empty rows up to the next bar.
         """
         values = [f"`{name}`" for name in panel.columns if name not in ("symbol", "opentime")]
-        spans = BY_SYMBOL.distribute(self._with_row(panel)).selectExpr(
+        spans = self._with_row(panel).selectExpr(
             "symbol",
             *values,
             "_row AS _bar_row",

@@ -7,7 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftline.session import estimated_bytes, materialize, materialize_measured, segment_rows, shuffle_partitions
+from driftline.session import (
+    broadcast_limit,
+    estimated_bytes,
+    materialize,
+    materialize_measured,
+    segment_rows,
+    shuffle_partitions,
+)
 
 # Spark holds file sizes against its threshold. Rows in memory may be this much larger than in a file.
 _COMPRESSION = 4
@@ -19,7 +26,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
     The dimension is broadcast if its estimated size, or failing that its measured size, is within
     ``spark.sql.autoBroadcastJoinThreshold``. Otherwise both sides are shuffled, with hot keys salted.
     """
-    limit = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = broadcast_limit(facts.sparkSession)
     size = estimated_bytes(dimension)
     if size > limit:
         dimension, measured = materialize_measured(dimension, size=F.sum(_row_bytes(dimension)))

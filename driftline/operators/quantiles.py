@@ -149,6 +149,6 @@ def _with_bucket_by_edges(frame: DataFrame, value: str, groups: Sequence[str], b
 
 def _ranks(frame: DataFrame, series: Series) -> DataFrame:
     """Per series and distinct order value: its ``_copies``, the ``_smaller`` rows, and the series' ``_last_rank``."""
-    counted = series.distribute(frame.groupBy(*series.keys, series.order).agg(F.count("*").alias("_copies")))
+    counted = frame.groupBy(*series.keys, series.order).agg(F.count("*").alias("_copies"))
     smaller = F.sum("_copies").over(series.so_far) - F.col("_copies")
     return counted.withColumns({"_smaller": smaller, "_last_rank": F.sum("_copies").over(series.whole) - 1})

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from driftline.operators.joins import salted_join
 from driftline.operators.series import Series, newest_rows
-from driftline.session import materialize, materialize_measured, measure, segment_rows, task_rows
+from driftline.session import materialize, materialize_measured, measure, segment_rows, shuffle_partitions, task_rows
 
 SEGMENT = "_segment"
 _IS_LAST = "_is_last_segment"
@@ -70,6 +70,10 @@ class Segmented:
         long = None if self.long is None else (on_long or transform)(self.long)
         return replace(self, short=transform(self.short), long=long)
 
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows of long series by segment, into a fixed number of tasks that Spark will not merge again."""
+        return rows.repartition(shuffle_partitions(rows.sparkSession), *self.within_segments.keys)
+
     def join_segments(self, rows: DataFrame, per_segment: DataFrame) -> DataFrame:
         """Join rows of long series to a table with at most one row per segment."""
         is_small = self.segment_count <= MAX_BROADCAST_SEGMENTS
@@ -83,12 +87,12 @@ class Segmented:
             self.require_segment_rows(before + after)
             tails = newest_rows(rows.where(~F.col(_IS_LAST)), before + after, within).drop("recency")
             borrowed = tails.withColumns({SEGMENT: F.col(SEGMENT) + 1, "_own": F.lit(False)})
-            widened = within.distribute(rows.withColumn("_own", F.lit(True)).unionByName(borrowed))
+            widened = self.distribute(rows.withColumn("_own", F.lit(True)).unionByName(borrowed))
             # A row is kept by the segment that owns the farthest row it looks ahead to.
             kept = F.coalesce(F.lead("_own", after).over(within.ordered), F.max(_IS_LAST).over(within.whole))
             return compute(widened.withColumn("_kept", kept), within).where("_kept").drop("_own", "_kept")
 
-        computed = self.map(lambda rows: compute(self.series.distribute(rows), self.series), with_borrowed_rows)
+        computed = self.map(lambda rows: compute(rows, self.series), with_borrowed_rows)
         return replace(computed, min_segment_rows=self.min_segment_rows - after)
 
     def with_running(self, **outputs: tuple[str, Column]) -> Segmented:
@@ -99,8 +103,7 @@ class Segmented:
         aggregates = {name: _RUNNING[kind][0](value) for name, (kind, value) in outputs.items()}
 
         def running(rows: DataFrame, series: Series) -> DataFrame:
-            so_far = {name: aggregate.over(series.so_far) for name, aggregate in aggregates.items()}
-            return series.distribute(rows).withColumns(so_far)
+            return rows.withColumns({name: aggregate.over(series.so_far) for name, aggregate in aggregates.items()})
 
         def with_earlier_totals(rows: DataFrame) -> DataFrame:
             earlier, merged = {}, {}
@@ -110,7 +113,8 @@ class Segmented:
                 earlier[f"_earlier_{name}"] = accumulate(aggregates[name]).over(self.across_segments.earlier)
                 merged[name] = merge(F.col(f"_earlier_{name}"), F.col(name))
             totals = rows.groupBy(*self.within_segments.keys).agg(*(earlier[name].alias(name) for name in earlier))
-            return self.join_segments(running(rows, self.within_segments), totals).withColumns(merged).drop(*earlier)
+            within = running(self.distribute(rows), self.within_segments)
+            return self.join_segments(within, totals).withColumns(merged).drop(*earlier)
 
         return self.map(lambda rows: running(rows, self.series), with_earlier_totals)
 
@@ -138,6 +142,8 @@ def split(
     draw, spacing = F.xxhash64(*keys, order), max(segment_rows(spark) // min_segment_rows, 1)
     marks = reduce(frame.where(F.pmod(draw, spacing) == 0)).select(*keys, order).distinct()
     marks, marked = materialize_measured(marks, count=F.count("*"))
+    if marked["count"] <= min_segment_rows:
+        return Segmented(series, reduce(frame))
     limit = task_rows(spark, marked["count"] * spacing)
     if marked["count"] > MAX_MARKS_PER_SERIES:
         most_marks = measure(marks.groupBy(*keys).count(), most=F.max("count"))["most"]

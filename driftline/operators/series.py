@@ -8,8 +8,6 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from driftline.session import shuffle_partitions
-
 
 @dataclass(frozen=True)
 class Series:
@@ -26,13 +24,6 @@ class Series:
         """These series, divided further by ``keys``."""
         return Series((*self.keys, *keys), self.order)
 
-    def distribute(self, frame: DataFrame) -> DataFrame:
-        """Shuffle by series into the full number of tasks.
-
-        Left to itself, Spark would size the tasks by their input, and windows cost far more than that suggests.
-        """
-        return frame.repartition(shuffle_partitions(frame.sparkSession), *self.keys)
-
     @cached_property
     def ordered(self) -> WindowSpec:
         """The window for ranks, ``lag`` and ``lead``."""

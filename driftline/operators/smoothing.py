@@ -42,7 +42,7 @@ def with_emas(
     """
     if any(span < 1 for span in spans.values()):
         raise ValueError("A span needs at least one row.")
-    ordered = series.distribute(frame).sortWithinPartitions(*series.keys, series.order)
+    ordered = frame.repartition(*series.keys).sortWithinPartitions(*series.keys, series.order)
     started = ordered.withColumns(dict(starts or _no_starts(spans)))
     return started.mapInArrow(_smoother(series.keys, column, dict(spans)), started.schema.toNullable())
 
@@ -60,7 +60,8 @@ def with_segmented_emas(
         segmented.require_segment_rows(max(spans.values()))
         carried = materialize(_carried_averages(segmented, spans, column, starts))
         own_starts = {name: F.coalesce(name, starts[name]) for name in spans}
-        return with_emas(segmented.join_segments(rows, carried), spans, segmented.within_segments, column, own_starts)
+        rows = segmented.join_segments(segmented.distribute(rows), carried)
+        return with_emas(rows, spans, segmented.within_segments, column, own_starts)
 
     return segmented.map(lambda rows: with_emas(rows, spans, segmented.series, column, starts), from_carried_averages)
 
@@ -79,7 +80,7 @@ def _carried_averages(
     distances from the segment's first value, which keeps the average of a constant series exact.
     """
     within = segmented.within_segments
-    placed = within.distribute(segmented.long).withColumns(
+    placed = segmented.distribute(segmented.long).withColumns(
         {
             "_place": F.row_number().over(within.ordered),
             "_length": F.count("*").over(within.whole),

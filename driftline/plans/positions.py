@@ -43,9 +43,7 @@ def position_summary(
     target: float = VOLATILITY_TARGET,
 ) -> DataFrame:
     """Each symbol's risk, mean position and sized volatility. The days are published as ``vol_target_days``."""
-    closes, _ = padded_closes(spark, data_dir)
-    positions = sizing.with_vol_target_position(with_returns(closes), capital, target)
-    days = positions.select("symbol", "opentime", "annual_risk", "coins", "position_ret")
+    days = vol_target_position(spark, data_dir, capital, target)
     return sizing.position_summary(Store(spark, store_dir).publish("vol_target_days", days))
 
 

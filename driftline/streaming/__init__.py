@@ -1,8 +1,9 @@
 """Streaming jobs, which keep tables in a store current as Parquet files land in ``data_dir``.
 
 They are called like batch jobs. Each takes in all files that it has not yet seen, and returns its
-table as read back; with ``every``, such as ``"1 minute"``, it keeps watching instead. Progress is
-kept in the store, so a job that is given the same ``store_dir`` carries on where it stopped.
+table as read back; with ``every``, such as ``"1 minute"``, it keeps watching instead, and
+``files_per_batch`` limits the size of a batch. Progress is kept in the store, so a job that is given
+the same ``store_dir`` carries on where it stopped.
 
 Their state is in tables, not behind a watermark: a watermark is shared by all keys and would drop
 the bars of an instrument that lags. Applying a batch twice changes nothing, which makes restarts safe.
