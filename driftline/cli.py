@@ -21,7 +21,13 @@ from driftline.sources.table import MissingTableError
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    if arguments.command == "run":
+        try:
+            inspect.signature(all_jobs()[arguments.job]).bind(spark, arguments.data, **dict(arguments.parameters))
+        except TypeError as error:
+            parser.error(f"{arguments.job}: {error}")
     if arguments.command == "jobs":
         for name, job in all_jobs().items():
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")

@@ -10,7 +10,7 @@ from driftline.operators.panel import name_bars
 from driftline.operators.payloads import decode_bars, decode_slots
 from driftline.operators.segments import split_once_computed
 from driftline.operators.series import Series
-from driftline.operators.versions import latest_per_key
+from driftline.operators.versions import latest_per_key, near_and_far
 from driftline.schemas import BAR_VALUES
 
 # A poll ends in the unfinished bar; the finished one before it also waits for the next poll.
@@ -39,7 +39,7 @@ def stitch_spot(spot_pages: DataFrame) -> DataFrame:
 
 def missing_bars(fetched: DataFrame, bars: DataFrame) -> DataFrame:
     """The ``fetched`` bars whose ``coin_id`` and exact time are not in ``bars``."""
-    stored = lookup(bars.select(*_BAR_KEY), fetched.select("coin_id").distinct(), ["coin_id"], "left_semi")
+    stored, _ = near_and_far(bars.select(*_BAR_KEY), fetched, _BAR_KEY)
     return fetched.join(stored.distinct(), _BAR_KEY, "left_anti")
 
 
@@ -95,13 +95,8 @@ def listed_spot_bars(history: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def superseding_bars(scraped: DataFrame, archive: DataFrame) -> DataFrame:
-    """The scraped bars that change an archive with one version per bar: new ones, and different ones no older.
-
-    Only the archived bars within each scrape's time range are shuffled.
-    """
-    series = _SPOT_BAR_KEY[:-1]
-    ranges = scraped.groupBy(*series).agg(F.min("opentime").alias("first"), F.max("opentime").alias("last"))
-    stored = lookup(archive, ranges, series).where("opentime BETWEEN first AND last")
+    """The scraped bars that change an archive with one version per bar: new ones, and different ones no older."""
+    stored, _ = near_and_far(archive, scraped, _SPOT_BAR_KEY)
     same_bar = " AND ".join(f"new.{name} = old.{name}" for name in _SPOT_BAR_KEY)
     same_version = " AND ".join(f"new.{name} <=> old.{name}" for name in (*BAR_VALUES, "fetched_at"))
     stands = F.expr(f"{same_bar} AND (old.fetched_at > new.fetched_at OR {same_version})")

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftline.operators.joins import lookup
+from driftline.session import broadcast_limit, estimated_bytes
+
 
 def latest_per_key(frame: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """Per key, the row that is greatest in the ``precedence`` columns.
@@ -16,3 +19,28 @@ def latest_per_key(frame: DataFrame, keys: Sequence[str], precedence: Sequence[s
     others = [name for name in frame.columns if name not in {*keys, *precedence}]
     winners = frame.groupBy(*keys).agg(F.max(F.struct(*precedence, *others)).alias("_winner"))
     return winners.select(*(name if name in keys else f"_winner.{name}" for name in frame.columns))
+
+
+def overlay(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``changes``, and the ``stored`` rows whose key they do not have.
+
+    If the changed keys are too many to broadcast, only the stored rows near them are shuffled.
+    """
+    changed_keys = changes.select(*key)
+    if len(key) == 1 or estimated_bytes(changed_keys) <= broadcast_limit(stored.sparkSession):
+        return changes.unionByName(stored.join(changed_keys, list(key), "left_anti"))
+    near, far = near_and_far(stored, changed_keys, key)
+    return changes.unionByName(near.join(changed_keys, list(key), "left_anti")).unionByName(far)
+
+
+def near_and_far(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Part ``stored`` into the rows within the time range that ``changes`` covers in their series, and the rest.
+
+    The last column of ``key`` is the time and the others name the series. Changes tend to be recent, so
+    this leaves little of a long history to be joined with them.
+    """
+    *series, time = key
+    ranges = changes.groupBy(*series).agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
+    is_near = F.col(time).between(F.col("_first"), F.col("_last")).eqNullSafe(True)
+    ranged = lookup(stored, ranges, series, "left")
+    return ranged.where(is_near).select(*stored.columns), ranged.where(~is_near).select(*stored.columns)

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import pytest
+
 from driftline.cli import main
 from driftline.jobs import all_jobs
 from tests.support import column_of
@@ -22,3 +24,9 @@ def test_a_job_takes_parameters_and_writes_its_result(spark, awkward_dir, tmp_pa
     output = str(tmp_path / "sweep")
     assert main(["run", "lookback_sweep", awkward_dir, "lookbacks=[7,25]", "--output", output], spark) == 0
     assert set(column_of(spark.read.parquet(output), "lookback")) == {7, 25}
+
+
+def test_an_unknown_parameter_is_a_usage_error(capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["run", "breakout", "anywhere", "length=5"])
+    assert "length" in capsys.readouterr().err

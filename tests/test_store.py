@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from driftline.operators.versions import overlay
 from driftline.plans.tables import import_database
 from driftline.session import shared_folder
 from driftline.sources import table as table_module
@@ -13,7 +14,7 @@ from driftline.sources.database import Database
 from driftline.sources.store import Store, read_table
 from driftline.sources.table import MissingTableError
 from tests.market import bar, history
-from tests.support import assert_same_rows, frame_of, stopped_before_commit, write_tables
+from tests.support import assert_same_rows, frame_of, session_settings, stopped_before_commit, write_tables
 
 KEYED = "k string, v int"
 
@@ -53,6 +54,16 @@ def test_upserts_replace_by_key_and_are_compacted_without_deleting(spark, store_
     assert len(table.versions()) == 2
 
 
+def test_many_changes_are_laid_over_a_table_like_few(spark):
+    schema = "k string, t int, v string"
+    stored = {(series, time): "old" for series in "abc" for time in range(6)}
+    changes = {("a", 2): "new", ("a", 4): None, ("b", 9): "new", ("d", 0): "new"}
+    rows = [[(*key, value) for key, value in table.items()] for table in (stored, changes, stored | changes)]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merged = overlay(frame_of(spark, rows[0], schema), frame_of(spark, rows[1], schema), ["k", "t"])
+        assert_same_rows(merged, rows[2])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings: dict):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
