@@ -4,7 +4,7 @@ The layers, each built on the ones before it:
 
 * ``functions``: column expressions.
 * ``operators``: transformations from DataFrame to DataFrame.
-* ``sources``: declared schemas, input folders, the store and databases.
+* ``sources``: input folders, the store and databases.
 * ``plans`` and ``streaming``: runnable jobs, called as ``job(spark, data_dir)``.
 """
 

@@ -12,10 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftline.execution import measure
 from driftline.functions.times import DAY_MILLIS
 from driftline.operators.segments import number_rows
 from driftline.operators.series import BY_SYMBOL
-from driftline.session import measure
 
 # At 24 bytes a time, a calendar of this length is 12 MB. A longer one is joined by shuffling.
 MAX_BROADCAST_TIMES = 500_000

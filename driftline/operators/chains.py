@@ -11,10 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftline.execution import materialize, materialize_measured
 from driftline.functions.documents import integer_at
 from driftline.operators.payloads import is_valid_bar, with_elements
 from driftline.operators.versions import latest_per_key
-from driftline.session import materialize, materialize_measured
 
 # The number of bars that a spot request asks for. Any other number in the answer ends the scrape.
 SPOT_PAGE_BARS = 1000

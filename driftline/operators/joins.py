@@ -7,17 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftline.session import (
-    broadcast_limit,
-    estimated_bytes,
-    materialize,
-    materialize_measured,
-    segment_rows,
-    shuffle_partitions,
-)
+from driftline.execution import estimated_bytes, materialize, materialize_measured
+from driftline.session import broadcast_limit, segment_rows, shuffle_partitions
 
 # Spark holds file sizes against its threshold. Rows in memory may be this much larger than in a file.
 _COMPRESSION = 4
+# Salts land on tasks by hash, so it takes several per task to even the tasks out.
+_SALTS_PER_TASK = 8
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -40,18 +36,20 @@ def salted_join(facts: DataFrame, dimension: DataFrame, on: list[str], how: str)
     """Spread each hot key's facts over several tasks and give each of them the key's dimension rows.
 
     With ``n`` tasks, a key outside the ``n`` most frequent holds less than one task's share.
-    The salt comes from the input partition, so it also parts identical rows and is the same on a retry.
+    The salt is a hash of a row's integers and times, and of its input partition so as to part identical
+    rows too. Unlike a random salt, it is the same when a task is retried.
     """
     spark = facts.sparkSession
     tasks = shuffle_partitions(spark)
     fanouts = facts.groupBy(*on).agg(F.ceil(F.count("*") / segment_rows(spark)).alias("_fanout"))
     hot_keys = F.broadcast(materialize(fanouts.where("_fanout > 1").orderBy(F.desc("_fanout")).limit(tasks)))
-    fanout = F.least(F.coalesce("_fanout", F.lit(1)), F.lit(tasks)).cast("int")
+    fanout = F.least(F.coalesce("_fanout", F.lit(1)), F.lit(_SALTS_PER_TASK * tasks)).cast("int")
 
     def salted(frame: DataFrame, salt: Column) -> DataFrame:
         return frame.join(hot_keys, on, "left").withColumn("_salt", salt).drop("_fanout")
 
-    spread = salted(facts, F.pmod(F.spark_partition_id(), fanout))
+    exact = [name for name, data_type in facts.dtypes if data_type in ("int", "bigint", "timestamp")]
+    spread = salted(facts, F.pmod(F.hash(F.spark_partition_id(), *exact), fanout))
     copied = salted(dimension, F.explode(F.sequence(F.lit(0), fanout - 1)))
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")
 

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftline.execution import materialize
 from driftline.operators.panel import MIN_HISTORY_ROWS
 from driftline.operators.quantiles import quantile_edges, with_quartile
 from driftline.operators.segments import split
 from driftline.operators.series import BY_SYMBOL
-from driftline.session import materialize
 
 
 def average_quote_volume(traded: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftline.execution import spread
 from driftline.functions import documents
 from driftline.schemas import BAR_VALUES
-from driftline.session import spread
 
 
 class UnusablePageError(ValueError):

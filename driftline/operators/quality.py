@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftline.execution import materialize_measured
 from driftline.functions.numbers import text_to_number
 from driftline.functions.times import epoch_to_date, millis_of_day
 from driftline.operators.histories import high_water_marks
@@ -14,7 +15,6 @@ from driftline.operators.joins import lookup
 from driftline.operators.panel import name_bars
 from driftline.operators.series import Series
 from driftline.schemas import BAR_VALUES
-from driftline.session import materialize_measured
 
 
 def rule_violations(instruments: DataFrame, bars: DataFrame, missing_tables: int = 0) -> DataFrame:

@@ -13,10 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftline.execution import materialize_measured, measure
 from driftline.operators.joins import lookup
 from driftline.operators.segments import split
 from driftline.operators.series import Series
-from driftline.session import materialize_measured, measure, task_rows
+from driftline.session import task_rows
 
 # Percentile sketches are off by at most this share of a group's rows.
 _SKETCH_RANK_ERROR = 0.0002

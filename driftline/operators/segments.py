@@ -15,9 +15,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftline.execution import materialize, materialize_measured, measure
 from driftline.operators.joins import salted_join
 from driftline.operators.series import Series, newest_rows
-from driftline.session import materialize, materialize_measured, measure, segment_rows, shuffle_partitions, task_rows
+from driftline.session import segment_rows, shuffle_partitions, task_rows
 
 SEGMENT = "_segment"
 _IS_LAST = "_is_last_segment"

@@ -11,7 +11,7 @@ where the library runs Python in tasks. Sorted rows stream through it, one Arrow
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
 
 import numpy as np
@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftline.execution import materialize
 from driftline.operators.segments import SEGMENT, Segmented
 from driftline.operators.series import BY_SYMBOL, Series
-from driftline.session import materialize
 
 # The natural logarithm of the smallest positive double.
 _LOG_UNDERFLOW = -745
@@ -42,9 +42,10 @@ def with_emas(
     """
     if any(span < 1 for span in spans.values()):
         raise ValueError("A span needs at least one row.")
-    ordered = frame.repartition(*series.keys).sortWithinPartitions(*series.keys, series.order)
-    started = ordered.withColumns(dict(starts or _no_starts(spans)))
-    return started.mapInArrow(_smoother(series.keys, column, dict(spans)), started.schema.toNullable())
+    # The window obliges Spark to keep each series in one partition, which a repartition only requests.
+    placed = frame.withColumns({"_place": F.row_number().over(series.ordered), **(starts or _no_starts(spans))})
+    ordered = placed.sortWithinPartitions(*series.keys, series.order)
+    return ordered.mapInArrow(_smoother(column, dict(spans)), ordered.schema.toNullable()).drop("_place")
 
 
 def with_segmented_emas(
@@ -111,7 +112,7 @@ def _fold_earlier(steps: str, decay: float, segmented: Segmented) -> Column:
     return F.aggregate(earlier_steps, F.expr("double(NULL)"), apply)
 
 
-def _smoother(keys: Sequence[str], column: str, spans: Mapping[str, int]) -> Callable:
+def _smoother(column: str, spans: Mapping[str, int]) -> Callable:
     """The task-side function, which replaces the start in each column of ``spans`` with the average.
 
     It is a closure so that executors need not have this package installed.
@@ -144,15 +145,12 @@ def _smoother(keys: Sequence[str], column: str, spans: Mapping[str, int]) -> Cal
             return np.concatenate((blanks, rest))
 
     def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_key, averages = None, {}
+        averages = {}
         for batch in batches:
-            codes = [batch[key].dictionary_encode(null_encoding="encode").indices.to_numpy() for key in keys]
-            changes = np.flatnonzero(np.diff(codes).any(axis=0)) + 1
-            values = batch[column].to_numpy(zero_copy_only=False)
+            places, values = batch["_place"].to_numpy(), batch[column].to_numpy(zero_copy_only=False)
             results = {name: np.empty(len(values)) for name in spans}
-            for first, end in pairwise([0, *changes, len(values)]):
-                if (key := [batch[name][first].as_py() for name in keys]) != current_key:
-                    current_key = key
+            for first, end in pairwise(sorted({0, *np.flatnonzero(places == 1), len(values)})):
+                if places[first] == 1:
                     averages = {name: Average(span, batch[name][first].as_py()) for name, span in spans.items()}
                 for name, average in averages.items():
                     results[name][first:end] = average.feed(values[first:end])

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftline.execution import estimated_bytes
 from driftline.operators.joins import lookup
-from driftline.session import broadcast_limit, estimated_bytes
+from driftline.session import broadcast_limit
 
 
 def latest_per_key(frame: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftline.execution import materialize
 from driftline.operators.calendar import Calendar
 from driftline.operators.forecasts import with_blend
 from driftline.operators.indicators import SLOW_SPAN
@@ -13,7 +14,6 @@ from driftline.operators.panel import close_panel
 from driftline.operators.sizing import CAPITAL, VOLATILITY_TARGET
 from driftline.operators.strategies import with_crossover_strategy
 from driftline.plans.inputs import padded_closes, universe
-from driftline.session import materialize
 from driftline.sources.store import Store, read_table, require_tables
 from driftline.sources.writes import top_up_bars
 

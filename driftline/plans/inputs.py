@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from driftline.execution import materialize
 from driftline.operators import panel
 from driftline.operators.calendar import Calendar
 from driftline.operators.forecasts import with_blend
 from driftline.operators.indicators import SLOW_SPAN, with_returns
-from driftline.session import materialize
 from driftline.sources.store import read_table
 
 

@@ -7,10 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftline.execution import materialize
 from driftline.operators import histories, listings
 from driftline.operators.instruments import with_coin_id
 from driftline.operators.versions import latest_per_key
-from driftline.session import materialize
 from driftline.sources import writes
 from driftline.sources.store import Store, read_table
 

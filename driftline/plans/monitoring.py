@@ -7,11 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftline.execution import materialize
 from driftline.operators import chains, listings, quality
 from driftline.operators.histories import stitch_futures
 from driftline.operators.payloads import classify_pages
 from driftline.schemas import CORE_TABLES, SCHEMAS
-from driftline.session import materialize
 from driftline.sources.store import Store, has_table, read_table, require_tables
 from driftline.sources.table import empty_frame
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from driftline.operators.versions import latest_per_key
+from driftline.operators.versions import latest_per_key, overlay
 from driftline.sources.files import create_marker, matching_paths
 
 # The markers of a version that holds the whole table and of one that adds to the versions before it.
@@ -65,8 +65,7 @@ class Table:
         whole, *later = versions
         changes = self._scan(later, with_version=True)
         current = latest_per_key(changes, self.key, ["version"]) if len(later) > 1 else changes
-        unchanged = self._scan([whole]).join(changes, list(self.key), "left_anti")
-        return current.drop("version").unionByName(unchanged)
+        return overlay(self._scan([whole]), current.drop("version"), self.key)
 
     def read_added(self, after: int) -> DataFrame:
         """The rows written by the versions later than ``after``."""
@@ -101,7 +100,7 @@ class Table:
         if not versions:
             return empty_frame(self.spark, self.schema)
         schema = StructType.fromDDL(self.schema)
-        columns = schema.fieldNames() + ["version"] * with_version
+        columns = [*schema.fieldNames(), "version"] if with_version else schema.fieldNames()
         reader = self.spark.read.schema(schema.add("version", "integer")).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/version={version}" for version in versions)).select(*columns)
 

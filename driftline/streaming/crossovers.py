@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftline.execution import materialize
 from driftline.functions.signals import clip_forecast, scale_forecast
 from driftline.operators.indicators import FAST_SPAN, SLOW_SPAN
 from driftline.operators.joins import lookup
@@ -12,7 +13,6 @@ from driftline.operators.panel import close_panel, quoted_in
 from driftline.operators.segments import split
 from driftline.operators.series import BY_SYMBOL
 from driftline.operators.smoothing import with_segmented_emas
-from driftline.session import materialize
 from driftline.sources.store import Store, read_table
 from driftline.streaming.runner import consume
 

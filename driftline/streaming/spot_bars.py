@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftline.execution import measure
 from driftline.functions.signals import breakout_forecast
 from driftline.functions.times import epoch_to_date
 from driftline.operators import spot
 from driftline.operators.indicators import BREAKOUT_LOOKBACK
 from driftline.operators.joins import lookup
 from driftline.operators.series import BY_PAIR_AND_INTERVAL, newest_rows
-from driftline.session import measure
 from driftline.sources.store import Store
 from driftline.streaming.runner import consume
 

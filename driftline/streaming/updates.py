@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from driftline.execution import materialize
 from driftline.operators.histories import UPDATE_HOLD_BACK, high_water_marks
-from driftline.session import materialize
 from driftline.sources.store import Store
 from driftline.sources.table import Table, empty_frame
 from driftline.sources.writes import register_listed, top_up_bars

@@ -56,15 +56,20 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
         assert_same_rows(lookup(facts, dimension, ["k"], how), facts.join(dimension, "k", how))
 
 
-def test_a_large_dimension_is_not_broadcast_and_a_hot_key_is_spread(spark):
-    copies, dimension = spark.range(0, 6400, 1, 64).selectExpr("id * 0 AS k"), spark.range(5000).selectExpr("id AS k")
+@pytest.mark.parametrize(
+    ("partitions", "time"), [(1, "id"), (64, "0L")], ids=["distinct rows of one file", "copies in many files"]
+)
+def test_a_large_dimension_is_not_broadcast_and_a_hot_key_is_spread(spark, partitions, time):
+    facts = spark.range(0, 6400, 1, partitions).selectExpr("id * 0 AS k", f"{time} AS opentime")
+    dimension = spark.range(5000).selectExpr("id AS k")
     settings = {
         SEGMENT_ROWS_SETTING: "100",
         "spark.sql.autoBroadcastJoinThreshold": "1000",
         "spark.sql.adaptive.enabled": "false",
     }
     with session_settings(spark, settings):
-        joined = lookup(copies, dimension, ["k"])
+        joined = lookup(facts, dimension, ["k"])
         per_task = rows_of(joined.select(F.spark_partition_id().alias("task")).groupBy("task").count())
-    assert 3 <= len(per_task) <= 8
+    assert len(per_task) == 8
+    assert max(count for _, count in per_task) <= 6400 / 4
     assert sum(count for _, count in per_task) == 6400
