@@ -26,10 +26,23 @@ from driftline.plans import (
 from driftline.streaming import crossovers, spot_bars, updates
 
 _MODULES = (
-    *(tables, responses, loading, monitoring, daily_run),
-    *(panels, indicators, forecasts, positions),
-    *(crossover_studies, band_studies, blend_studies, liquidity_studies, spot_studies),
-    *(updates, crossovers, spot_bars),
+    tables,
+    responses,
+    loading,
+    monitoring,
+    daily_run,
+    panels,
+    indicators,
+    forecasts,
+    positions,
+    crossover_studies,
+    band_studies,
+    blend_studies,
+    liquidity_studies,
+    spot_studies,
+    updates,
+    crossovers,
+    spot_bars,
 )
 
 

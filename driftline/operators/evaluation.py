@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from driftline.functions.numbers import simple_return
 from driftline.functions.signals import AVERAGE_FORECAST, forecast_pnl
-from driftline.functions.stats import pearson, pearson_p_value, sharpe_ratio
+from driftline.functions.stats import merged_moments, moments, pearson, pearson_p_value, sharpe_of_moments, sharpe_ratio
 from driftline.operators.indicators import running_total
 from driftline.operators.quantiles import DECILES, with_bucket_by_rank
 from driftline.operators.segments import Segmented
@@ -95,29 +95,6 @@ def segmented_performance(segmented: Segmented) -> DataFrame:
     )
 
 
-def moments(column: str) -> list[Column]:
-    """Aggregates from which the Sharpe ratio of any union of groups can be had."""
-    return [
-        F.count(column).alias("count"),
-        F.sum(column).alias("total"),
-        F.sum(F.col(column) * F.col(column)).alias("squares"),
-        F.min(column).alias("least"),
-        F.max(column).alias("greatest"),
-    ]
-
-
-def merged_moments() -> dict[str, Column]:
-    """By name, the aggregates that combine rows of ``moments``."""
-    sums = {name: F.sum(name) for name in ("count", "total", "squares")}
-    return {**sums, "least": F.min("least"), "greatest": F.max("greatest")}
-
-
-def sharpe_of_moments() -> Column:
-    """Mean over sample deviation on a row of ``moments``; null unless the values differ."""
-    variance = "(squares - total * total / count) / (count - 1)"
-    return F.expr(f"CASE WHEN least < greatest THEN nanvl(try_divide(total / count, sqrt({variance})), NULL) END")
-
-
 def with_decile(frame: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
     """Keep the rows with a ``forecast`` and add its ``decile`` within the series; equal edges merge."""
     return with_bucket_by_rank(frame.where("forecast IS NOT NULL"), "forecast", series.keys, DECILES)

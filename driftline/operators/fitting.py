@@ -9,9 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftline.functions.signals import AVERAGE_FORECAST, FORECAST_CAP
-from driftline.functions.stats import ANNUAL_FACTOR, MIN_CORRELATION_PAIRS, pearson, varies
+from driftline.functions.stats import (
+    ANNUAL_FACTOR,
+    MIN_CORRELATION_PAIRS,
+    merged_moments,
+    moments,
+    pearson,
+    sharpe_of_moments,
+    varies,
+)
 from driftline.functions.times import quarter_start
-from driftline.operators.evaluation import merged_moments, moments, sharpe_of_moments
 from driftline.operators.series import BY_SYMBOL, Series
 
 MIN_TRAINING_EXAMPLES = 100

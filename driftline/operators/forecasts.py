@@ -78,10 +78,7 @@ def with_bollinger(
 
 
 def with_band_forecasts(
-    panel: DataFrame,
-    breakouts: Mapping[str, int] | None = None,
-    bollingers: Mapping[str, int] | None = None,
-    series: Series = BY_SYMBOL,
+    panel: DataFrame, breakouts: Mapping[str, int], bollingers: Mapping[str, int], series: Series = BY_SYMBOL
 ) -> DataFrame:
     """Add breakout and Bollinger momentum forecasts, given by name and lookback, in one shared pass."""
     close, statistics, forecasts = F.col("close"), {}, {}
@@ -90,9 +87,9 @@ def with_band_forecasts(
         statistics[f"_{kind}_{lookback}"] = Rolling(kind, "close", lookback)
         return F.col(f"_{kind}_{lookback}")
 
-    for name, lookback in (breakouts or {}).items():
+    for name, lookback in breakouts.items():
         forecasts[name] = signals.breakout_forecast(close, statistic("min", lookback), statistic("max", lookback))
-    for name, lookback in (bollingers or {}).items():
+    for name, lookback in bollingers.items():
         mean, deviation = statistic("mean", lookback), F.sqrt(statistic("variance", lookback))
         forecasts[name] = signals.bollinger_forecast(close, mean, deviation, BOLLINGER_WIDTH)
     return with_rolling(panel, statistics, series).withColumns(forecasts).drop(*statistics)

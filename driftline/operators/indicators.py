@@ -41,11 +41,18 @@ def with_rolling_extrema(panel: DataFrame, lookback: int = BREAKOUT_LOOKBACK, se
 
 
 def with_bollinger_bands(
-    panel: DataFrame, lookback: int = BOLLINGER_LOOKBACK, width: float = BOLLINGER_WIDTH, series: Series = BY_SYMBOL
+    panel: DataFrame,
+    lookback: int = BOLLINGER_LOOKBACK,
+    width: float = BOLLINGER_WIDTH,
+    series: Series = BY_SYMBOL,
+    ddof: int = 0,
 ) -> DataFrame:
-    """Add the rolling mean ``band_mid``, the population ``band_deviation``, and the bands around the mean."""
+    """Add the rolling mean ``band_mid``, the ``band_deviation``, and the bands around the mean.
+
+    The deviation is the population's; a ``ddof`` of 1 makes it the sample's.
+    """
     moments = {"band_mid": Rolling("mean", "close", lookback), "_variance": Rolling("variance", "close", lookback)}
-    mid, deviation = F.col("band_mid"), F.sqrt("_variance")
+    mid, deviation = F.col("band_mid"), F.expr(f"sqrt(_variance * {lookback / (lookback - ddof)}D)")
     bands = {"band_deviation": deviation, "band_low": mid - deviation * width, "band_high": mid + deviation * width}
     return with_rolling(panel, moments, series).withColumns(bands).drop("_variance")
 

@@ -17,9 +17,14 @@ def new_instruments(listed: DataFrame, instruments: DataFrame) -> DataFrame:
     return numbered.select((greatest_id + F.col("position")).alias("id"), "symbol")
 
 
-def with_coin_id(frame: DataFrame, instruments: DataFrame) -> DataFrame:
-    """Add ``coin_id``, the smallest id registered for exactly the row's symbol; null for an unknown symbol."""
-    return lookup(frame, instruments.groupBy("symbol").agg(F.min("id").alias("coin_id")), ["symbol"], "left")
+def with_coin_id(frame: DataFrame, instruments: DataFrame, strict: bool = False) -> DataFrame:
+    """Add ``coin_id``, the smallest id registered for exactly the row's symbol.
+
+    An unknown symbol gets null or, if ``strict``, fails the job.
+    """
+    resolved = lookup(frame, instruments.groupBy("symbol").agg(F.min("id").alias("coin_id")), ["symbol"], "left")
+    required = F.expr("coalesce(coin_id, raise_error('Unknown symbol: ' || symbol))")
+    return resolved.withColumn("coin_id", required) if strict else resolved
 
 
 def symbol_catalog(instruments: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftline.functions.numbers import quote_volume, text_to_number
@@ -109,7 +109,7 @@ def close_columns(panel: DataFrame, symbols: Sequence[str]) -> DataFrame:
     return panel.groupBy("opentime").agg(*columns)
 
 
-def _per_symbol_and_time(bars: DataFrame, instruments: DataFrame, **aggregates) -> DataFrame:
+def _per_symbol_and_time(bars: DataFrame, instruments: DataFrame, **aggregates: Column) -> DataFrame:
     second = epoch_to_timestamp(F.col("opentime")).alias("opentime")
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())
     return name_bars(bars, instruments).groupBy("symbol", second).agg(*named)

@@ -34,18 +34,20 @@ def with_emas(
     series: Series = BY_SYMBOL,
     column: str = "close",
     starts: Mapping[str, Column] | None = None,
+    seed_with_mean: bool = True,
 ) -> DataFrame:
     """Add an average of ``column`` for each name and span in ``spans``.
 
     To continue earlier work, ``starts`` gives per name the average just before a series' first row.
-    Where it is null the average starts afresh.
+    Where it is null the average starts afresh: without ``seed_with_mean``, right at the first value.
     """
     if any(span < 1 for span in spans.values()):
         raise ValueError("A span needs at least one row.")
     # The window obliges Spark to keep each series in one partition, which a repartition only requests.
     placed = frame.withColumns({"_place": F.row_number().over(series.ordered), **(starts or _no_starts(spans))})
     ordered = placed.sortWithinPartitions(*series.keys, series.order)
-    return ordered.mapInArrow(_smoother(column, dict(spans)), ordered.schema.toNullable()).drop("_place")
+    smooth = _smoother(column, dict(spans), seed_with_mean)
+    return ordered.mapInArrow(smooth, ordered.schema.toNullable()).drop("_place")
 
 
 def with_segmented_emas(
@@ -112,7 +114,7 @@ def _fold_earlier(steps: str, decay: float, segmented: Segmented) -> Column:
     return F.aggregate(earlier_steps, F.expr("double(NULL)"), apply)
 
 
-def _smoother(column: str, spans: Mapping[str, int]) -> Callable:
+def _smoother(column: str, spans: Mapping[str, int], seed_with_mean: bool) -> Callable:
     """The task-side function, which replaces the start in each column of ``spans`` with the average.
 
     It is a closure so that executors need not have this package installed.
@@ -123,7 +125,7 @@ def _smoother(column: str, spans: Mapping[str, int]) -> Callable:
 
         def __init__(self, span: int, start: float | None) -> None:
             self.span = span
-            self.rows_to_seed = span if start is None else 0
+            self.rows_to_seed = span if seed_with_mean and start is None else 0
             self.seed_values = np.empty(0)
             # The latest average, followed by a NaN for every row since its last update.
             self.history = np.array([] if start is None else [start])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from driftline.functions.numbers import quote_volume, text_to_number
 from driftline.functions.times import epoch_to_date
-from driftline.operators.segments import Segmented, split
+from driftline.operators.segments import MIN_SEGMENT_ROWS, Segmented, split
 from driftline.operators.series import BY_PAIR_AND_INTERVAL
 from driftline.schemas import BAR_VALUES
 
@@ -42,13 +42,13 @@ def latest_versions(versions: DataFrame, names: Sequence[str] = NUMBERS) -> Data
     )
 
 
-def close_series(spot_bars: DataFrame) -> Segmented:
-    """The readable ``close`` of every bar, with long series cut into segments."""
+def close_series(spot_bars: DataFrame, reach: int = 0) -> Segmented:
+    """The readable ``close`` of every bar, with long series cut to allow windows of ``reach`` rows."""
 
     def readable_closes(versions: DataFrame) -> DataFrame:
         return latest_numbers(versions, ["close"]).drop("fetched_at").where("close IS NOT NULL")
 
-    return split(spot_bars, BY_PAIR_AND_INTERVAL, readable_closes)
+    return split(spot_bars, BY_PAIR_AND_INTERVAL, readable_closes, max(reach, MIN_SEGMENT_ROWS))
 
 
 def traded_values(spot_bars: DataFrame) -> DataFrame:

@@ -44,7 +44,8 @@ def breakout_strategy(closes: DataFrame, lookback: int = BREAKOUT_LOOKBACK) -> D
 def sweep_lookbacks(closes: DataFrame, signal: Literal["breakout", "bollinger"], lookbacks: Sequence[int]) -> DataFrame:
     """One row per input row and ``lookback``, with that ``forecast`` and its ``pnl``."""
     named = {f"forecast_{lookback}": lookback for lookback in lookbacks}
-    wide = with_band_forecasts(with_returns(closes), **{f"{signal}s": named})
+    breakouts, bollingers = (named, {}) if signal == "breakout" else ({}, named)
+    wide = with_band_forecasts(with_returns(closes), breakouts, bollingers)
     labels = {name: {"lookback": lookback} for name, lookback in named.items()}
     return with_pnl(stack_forecasts(wide, labels, _SWEEP_COLUMNS))
 

@@ -42,13 +42,9 @@ def breakout_study(
     and ``breakout_equity``.
     """
     store = Store(spark, store_dir)
-    days = store.publish(
-        "breakout_days",
-        with_bollinger_bands(_breakout_days(spark, data_dir, lookback)).select(
-            *("symbol", "opentime", "close", "ret", "next_ret", "band_low", "band_mid", "band_high"),
-            *("rolling_low", "rolling_high", "unit_forecast"),
-        ),
-    )
+    days = with_bollinger_bands(_breakout_days(spark, data_dir, lookback))
+    results = ["band_low", "band_mid", "band_high", "rolling_low", "rolling_high", "unit_forecast"]
+    days = store.publish("breakout_days", days.select("symbol", "opentime", "close", "ret", "next_ret", *results))
     store.publish("breakout_quantile_pairs", evaluation.quantile_pairs(days, "unit_forecast", "next_ret"))
     curves = store.publish(
         "breakout_equity",

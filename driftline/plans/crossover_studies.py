@@ -30,15 +30,9 @@ def ema_study(
     It publishes ``crossover_days``, with forecasts, positions and equity curves, and ``crossover_deciles``.
     """
     store = Store(spark, store_dir)
-    days = store.publish(
-        "crossover_days",
-        _settled_days(spark, data_dir, fast, slow)
-        .where("has_bar OR raw IS NOT NULL")
-        .select(
-            *("symbol", "opentime", "settled", "ret", "next_ret"),
-            *("scaled", "forecast", "coins", "position_ret", "pnl", "equity"),
-        ),
-    )
+    days = _settled_days(spark, data_dir, fast, slow).where("has_bar OR raw IS NOT NULL")
+    results = ["scaled", "forecast", "coins", "position_ret", "pnl", "equity"]
+    days = store.publish("crossover_days", days.select("symbol", "opentime", "settled", "ret", "next_ret", *results))
     store.publish("crossover_deciles", evaluation.decile_returns(evaluation.with_decile(days), ["symbol"]))
     report = evaluation.correlation_test(
         days,
@@ -56,48 +50,53 @@ def trim_rows(spark: SparkSession, data_dir: str, first: int = SKIPPED_FIRST, la
     return series.trim_rows(align_calendar(spark, data_dir).drop("has_bar"), first, last)
 
 
-def pearson_same_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def pearson_same_day(spark: SparkSession, data_dir: str, fast: int = FAST_SPAN, slow: int = SLOW_SPAN) -> DataFrame:
     """Each symbol's correlation of the uncapped crossover with the same day's return, and its p-value."""
-    days = _settled_days(spark, data_dir, FAST_SPAN, SLOW_SPAN)
+    days = _settled_days(spark, data_dir, fast, slow)
     return evaluation.correlation_test(days, F.expr("if(settled, scaled, NULL)"), F.col("ret"))
 
 
-def equity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def equity_curve(spark: SparkSession, data_dir: str, fast: int = FAST_SPAN, slow: int = SLOW_SPAN) -> DataFrame:
     """The daily return of following the capped crossover, and its running sum."""
-    closes, calendar = padded_closes(spark, data_dir, lead_in=SLOW_SPAN)
-    return calendar.complete(with_crossover_strategy(closes), ["pnl", "equity"])
+    closes, calendar = padded_closes(spark, data_dir, lead_in=max(fast, slow))
+    return calendar.complete(with_crossover_strategy(closes, fast, slow), ["pnl", "equity"])
 
 
-def forecast_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_returns(spark: SparkSession, data_dir: str, fast: int = FAST_SPAN, slow: int = SLOW_SPAN) -> DataFrame:
     """The daily return of following the capped crossover."""
-    return equity_curve(spark, data_dir).drop("equity")
+    return equity_curve(spark, data_dir, fast, slow).drop("equity")
 
 
-def sharpe_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def sharpe_forecast(spark: SparkSession, data_dir: str, fast: int = FAST_SPAN, slow: int = SLOW_SPAN) -> DataFrame:
     """Each symbol's Sharpe ratio of following the capped crossover."""
-    return _crossover_days(spark, data_dir).groupBy("symbol").agg(sharpe_ratio(F.col("pnl")).alias("sharpe"))
+    days = _crossover_days(spark, data_dir, fast, slow)
+    return days.groupBy("symbol").agg(sharpe_ratio(F.col("pnl")).alias("sharpe"))
 
 
-def capped_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+def capped_forecasts(spark: SparkSession, data_dir: str, fast: int = FAST_SPAN, slow: int = SLOW_SPAN) -> DataFrame:
     """Every crossover forecast before and after the cap, and whether the cap changed it."""
-    days = _crossover_days(spark, data_dir).where("scaled IS NOT NULL")
+    days = _crossover_days(spark, data_dir, fast, slow).where("scaled IS NOT NULL")
     return days.selectExpr("symbol", "opentime", "scaled", "forecast", "scaled != forecast AS is_capped")
 
 
-def forecast_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_deciles(spark: SparkSession, data_dir: str, fast: int = FAST_SPAN, slow: int = SLOW_SPAN) -> DataFrame:
     """Every capped forecast with its decile in its own symbol's history. Ties at the caps merge deciles."""
-    return evaluation.with_decile(_crossover_days(spark, data_dir).select("symbol", "opentime", "forecast"))
+    days = _crossover_days(spark, data_dir, fast, slow)
+    return evaluation.with_decile(days.select("symbol", "opentime", "forecast"))
 
 
-def decile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def decile_returns(spark: SparkSession, data_dir: str, fast: int = FAST_SPAN, slow: int = SLOW_SPAN) -> DataFrame:
     """Each symbol's mean next-day return by forecast decile, which shows if stronger forecasts earn more."""
-    deciles = evaluation.with_decile(_crossover_days(spark, data_dir))
+    deciles = evaluation.with_decile(_crossover_days(spark, data_dir, fast, slow))
     return evaluation.decile_returns(deciles, ["symbol"]).drop("min_forecast", "max_forecast")
 
 
-def pooled_decile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def pooled_decile_returns(
+    spark: SparkSession, data_dir: str, fast: int = FAST_SPAN, slow: int = SLOW_SPAN
+) -> DataFrame:
     """The mean next-day return by exact forecast decile over all symbols and days together."""
-    pool = _crossover_days(spark, data_dir).select("close", "forecast", "next_ret").dropna().drop("close")
+    days = _crossover_days(spark, data_dir, fast, slow)
+    pool = days.select("close", "forecast", "next_ret").dropna().drop("close")
     return evaluation.decile_returns(with_bucket(pool, "forecast", [], DECILES), []).drop("return_count")
 
 
@@ -107,14 +106,14 @@ def ema_span_sweep(spark: SparkSession, data_dir: str, spans: Sequence[tuple[int
     return evaluation.performance(sweep_spans(closes, spans), ["symbol", "fast_span", "slow_span"])
 
 
-def forecast_scalar_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_scalar_fit(spark: SparkSession, data_dir: str, fast: int = FAST_SPAN, slow: int = SLOW_SPAN) -> DataFrame:
     """The multiplier at which each symbol's crossover averages 10 in size after capping, not before."""
-    return fit_forecast_scalar(_crossover_days(spark, data_dir))
+    return fit_forecast_scalar(_crossover_days(spark, data_dir, fast, slow))
 
 
-def _crossover_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    closes, _ = padded_closes(spark, data_dir, lead_in=SLOW_SPAN)
-    return with_crossover_strategy(closes)
+def _crossover_days(spark: SparkSession, data_dir: str, fast: int, slow: int) -> DataFrame:
+    closes, _ = padded_closes(spark, data_dir, lead_in=max(fast, slow))
+    return with_crossover_strategy(closes, fast, slow)
 
 
 def _settled_days(spark: SparkSession, data_dir: str, fast: int, slow: int) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from driftline.operators import evaluation, spot
-from driftline.operators.forecasts import with_band_forecasts, with_segmented_crossover
-from driftline.operators.indicators import BOLLINGER_LOOKBACK, BREAKOUT_LOOKBACK, with_returns
+from driftline.operators.forecasts import with_band_forecasts, with_breakout, with_segmented_crossover
+from driftline.operators.indicators import BOLLINGER_LOOKBACK, BREAKOUT_LOOKBACK, FAST_SPAN, SLOW_SPAN, with_returns
 from driftline.operators.liquidity import liquidity_quartiles
 from driftline.operators.panel import quoted_in
 from driftline.operators.quantiles import DECILES, approximate_percentiles, with_bucket
@@ -19,8 +19,8 @@ _SERIES = BY_PAIR_AND_INTERVAL.keys
 
 def spot_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series' clean closes with the return since the previous bar and to the next."""
-    returns = _closes(spark, data_dir).with_overlap(with_returns, before=1, after=1)
-    return returns.rows.select(*_SERIES, "opentime", "close", "ret", "next_ret")
+    closes = spot.close_series(read_table(spark, data_dir, "spot_bars"))
+    return closes.with_overlap(with_returns, before=1, after=1).rows
 
 
 def spot_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,33 +28,41 @@ def spot_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return spot.daily_bars(spot.latest_numbers(read_table(spark, data_dir, "spot_bars"))).where("bar_count > 0")
 
 
-def spot_ema_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def spot_ema_forecast(spark: SparkSession, data_dir: str, fast: int = FAST_SPAN, slow: int = SLOW_SPAN) -> DataFrame:
     """The moving-average crossover forecast of every bar, without look-ahead."""
-    crossover = with_segmented_crossover(_closes(spark, data_dir))
-    return crossover.rows.select(*_SERIES, "opentime", "ema_fast", "ema_slow", "forecast")
+    closes = spot.close_series(read_table(spark, data_dir, "spot_bars"), reach=max(fast, slow))
+    bars = with_segmented_crossover(closes, fast, slow).rows
+    return bars.select(*_SERIES, "opentime", "ema_fast", "ema_slow", "forecast")
 
 
-def spot_band_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The breakout and Bollinger momentum forecasts of every bar."""
-    bars = _band_forecasts(spark, data_dir).rows
-    return bars.select(*_SERIES, "opentime", "breakout_forecast", "bollinger_forecast")
+def spot_band_forecasts(
+    spark: SparkSession, data_dir: str, breakout: int = BREAKOUT_LOOKBACK, bollinger: int = BOLLINGER_LOOKBACK
+) -> DataFrame:
+    """The breakout and Bollinger momentum forecasts of every bar, each with its own lookback."""
+
+    def compute(closes: DataFrame, series: Series) -> DataFrame:
+        return with_band_forecasts(closes, {"breakout_forecast": breakout}, {"bollinger_forecast": bollinger}, series)
+
+    longest = max(breakout, bollinger)
+    closes = spot.close_series(read_table(spark, data_dir, "spot_bars"), reach=longest)
+    return closes.with_overlap(compute, before=longest - 1).rows.drop("close")
 
 
-def spot_breakout_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def spot_breakout_summary(spark: SparkSession, data_dir: str, lookback: int = BREAKOUT_LOOKBACK) -> DataFrame:
     """Each series' total return, Sharpe ratio per bar and deepest drawdown from following its breakouts."""
-    earned = _band_forecasts(spark, data_dir).map(lambda bars: evaluation.with_pnl(bars, "breakout_forecast"))
-    return evaluation.segmented_performance(earned)
+    return evaluation.segmented_performance(_breakout_bars(spark, data_dir, lookback).map(evaluation.with_pnl))
 
 
-def spot_decile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def spot_decile_returns(spark: SparkSession, data_dir: str, fast: int = FAST_SPAN, slow: int = SLOW_SPAN) -> DataFrame:
     """Each series' mean next-bar return by exact decile of its crossover forecast."""
-    crossover = with_segmented_crossover(_closes(spark, data_dir).with_overlap(with_returns, before=0, after=1))
+    closes = spot.close_series(read_table(spark, data_dir, "spot_bars"), reach=max(fast, slow) + 1)
+    crossover = with_segmented_crossover(closes.with_overlap(with_returns, before=1, after=1), fast, slow)
     forecasts = crossover.map(lambda bars: bars.select(*_SERIES, "forecast", "next_ret").where("forecast IS NOT NULL"))
     deciles = forecasts.map(
         lambda bars: evaluation.with_decile(bars, BY_PAIR_AND_INTERVAL),
-        lambda bars: with_bucket(bars, "forecast", _SERIES, DECILES),
-    ).rows
-    return evaluation.decile_returns(deciles, _SERIES).select(*_SERIES, "decile", "row_count", "mean_next_ret")
+        on_long=lambda bars: with_bucket(bars, "forecast", _SERIES, DECILES),
+    )
+    return evaluation.decile_returns(deciles.rows, _SERIES).select(*_SERIES, "decile", "row_count", "mean_next_ret")
 
 
 def spot_liquidity_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,11 +71,11 @@ def spot_liquidity_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return liquidity_quartiles(traded, among=["bar_interval"])
 
 
-def approx_spot_qq(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_spot_qq(spark: SparkSession, data_dir: str, lookback: int = BREAKOUT_LOOKBACK) -> DataFrame:
     """A 99-point quantile plot of breakout forecasts against next-bar returns, for series of any length."""
-    pairs = _band_forecasts(spark, data_dir).rows.dropna(subset=["breakout_forecast", "next_ret"])
+    pairs = _breakout_bars(spark, data_dir, lookback).rows.dropna(subset=["forecast", "next_ret"])
     return approximate_percentiles(
-        pairs, _SERIES, range(1, 100), "pair_count", forecast_quantile="breakout_forecast", return_quantile="next_ret"
+        pairs, _SERIES, range(1, 100), "pair_count", forecast_quantile="forecast", return_quantile="next_ret"
     )
 
 
@@ -76,14 +84,9 @@ def approx_spot_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return spot.approximate_coverage(read_table(spark, data_dir, "spot_bars"))
 
 
-def _closes(spark: SparkSession, data_dir: str) -> Segmented:
-    return spot.close_series(read_table(spark, data_dir, "spot_bars"))
-
-
-def _band_forecasts(spark: SparkSession, data_dir: str) -> Segmented:
+def _breakout_bars(spark: SparkSession, data_dir: str, lookback: int) -> Segmented:
     def compute(closes: DataFrame, series: Series) -> DataFrame:
-        breakouts, bollingers = {"breakout_forecast": BREAKOUT_LOOKBACK}, {"bollinger_forecast": BOLLINGER_LOOKBACK}
-        return with_band_forecasts(with_returns(closes, series), breakouts, bollingers, series)
+        return with_breakout(with_returns(closes, series), lookback, series)
 
-    longest = max(BREAKOUT_LOOKBACK, BOLLINGER_LOOKBACK)
-    return _closes(spark, data_dir).with_overlap(compute, before=longest - 1, after=1)
+    closes = spot.close_series(read_table(spark, data_dir, "spot_bars"), reach=lookback)
+    return closes.with_overlap(compute, before=lookback - 1, after=1)

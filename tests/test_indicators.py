@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from driftline.operators import evaluation, forecasts, sizing
-from driftline.operators.indicators import with_donchian_channel, with_returns
+from driftline.operators.indicators import with_bollinger_bands, with_donchian_channel, with_returns
 from driftline.operators.rolling import Rolling, with_rolling
 from driftline.operators.smoothing import with_emas
 from driftline.operators.strategies import with_crossover_strategy
@@ -108,6 +108,12 @@ def test_rolling_statistics_match_whole_frames(spark, lengths):
     assert_same_rows(with_rolling(panel_of(spark, A=closes), outputs).select("opentime", *outputs), expected)
 
 
+def test_seed_and_deviation_can_follow_other_conventions(spark):
+    panel = panel_of(spark, A=WORKED[:3])
+    assert column_of(with_emas(panel, {"ema": 3}, seed_with_mean=False), "ema") == near(10, 11, 12.5)
+    assert column_of(with_bollinger_bands(panel, 3, ddof=1), "band_high") == near(None, None, 16)
+
+
 def test_a_channel_may_have_two_lengths(spark):
     rows = [("A", 0, 5, 1), ("A", 1, 4, 2), ("A", 2, 3, 3)]
     bars = frame_of(spark, rows, "symbol string, opentime int, high double, low double")

@@ -9,6 +9,7 @@ import pytest
 from driftline.definitions import definition_of
 from driftline.plans import daily_run, forecasts, loading, monitoring, positions
 from driftline.plans.panels import load_closes
+from driftline.plans.tables import resolve_symbol_id
 from driftline.sources.store import Store, read_table
 from driftline.sources.table import MissingTableError
 from tests.market import awkward_tables, bar, day, history, minute, page
@@ -76,6 +77,11 @@ def test_unknown_symbols_are_reported_as_errors(spark, awkward_dir, store_dir, c
     assert [record.levelno for record in caplog.records if "unknown symbols" in record.message] == [logging.ERROR]
 
 
+def test_a_strict_lookup_fails_on_an_unknown_symbol(spark, awkward_dir):
+    with pytest.raises(Exception, match="Unknown symbol: (NEW|BROKEN)USDT"):
+        resolve_symbol_id(spark, awkward_dir, strict=True).collect()
+
+
 def test_failed_spot_requests_are_reported(spark, awkward_dir, store_dir):
     loading.backfill_spot(spark, awkward_dir, store_dir)
     failed = sorted(row[0] for row in awkward_tables()["spot_pages"] if row[5] != 200)

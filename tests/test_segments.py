@@ -13,6 +13,7 @@ from driftline.operators.forecasts import with_band_forecasts, with_crossover, w
 from driftline.operators.indicators import with_returns
 from driftline.operators.segments import SEGMENT, Segmented, number_rows, split
 from driftline.operators.series import BY_SYMBOL
+from driftline.plans import spot_studies
 from driftline.session import SEGMENT_ROWS_SETTING
 from tests.market import random_walk
 from tests.support import assert_same_rows, frame_of, plan_of, rows_of, session_settings
@@ -104,6 +105,16 @@ def test_a_drawdown_may_span_many_segments(spark, short_segments):
     assert_same_rows(summary, [("A", len(pnl), equity[-1], sharpe, drawdown)])
 
 
+@pytest.mark.parametrize(
+    ("job", "parameters"),
+    [(spot_studies.spot_breakout_summary, {"lookback": 130}), (spot_studies.spot_decile_returns, {"slow": 150})],
+)
+def test_jobs_cut_longer_segments_for_longer_lookbacks(spark, awkward_dir, job, parameters):
+    uncut = rows_of(job(spark, awkward_dir, **parameters))
+    with session_settings(spark, {SEGMENT_ROWS_SETTING: "100"}):
+        assert_same_rows(job(spark, awkward_dir, **parameters), uncut)
+
+
 def test_rows_are_numbered_without_holes(spark, short_segments):
     names = [f"name {number}" for number in random.Random(1).sample(range(10**6), 1000)]
     numbered, count = number_rows(frame_of(spark, zip(names), "name string"), F.col("name"), "position")

@@ -3,9 +3,11 @@ from __future__ import annotations
 import uuid
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
+from driftline.execution import materialize
 from driftline.operators.versions import overlay
 from driftline.plans.tables import import_database
 from driftline.session import shared_folder
@@ -64,6 +66,13 @@ def test_many_changes_are_laid_over_a_table_like_few(spark):
         assert_same_rows(merged, rows[2])
 
 
+def test_materialized_rows_live_in_the_shared_folder(spark, tmp_path):
+    stored = materialize(read_table(spark, write_tables(tmp_path, instruments=[(1, "A")]), "instruments"))
+    write_tables(tmp_path, instruments=[(2, "changed")])
+    assert_same_rows(stored, [(1, "A")])
+    assert any(Path(urlparse(spark.sparkContext.getCheckpointDir()).path).glob("rdd-*/part-*"))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings: dict):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
