@@ -8,16 +8,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def text_to_number(text: Column) -> Column:
-    """The double that ``text`` spells, or null unless it is a finite decimal number in ASCII digits.
+def text_to_number(column: str) -> Column:
+    """The double that the named column spells, or null unless it is a finite decimal number in ASCII digits.
 
     A sign, an exponent and surrounding spaces are allowed. A bare cast would accept more, and a regular
     expression would double the cost. So the first character must start a number, an ``x`` betrays
     hexadecimal, and the cast's own type suffix ``d`` is appended, which only a number's end can take.
     """
-    trimmed = F.trim(text)
-    may_be_decimal = trimmed.between("+", ":") & ~text.contains("x") & ~text.contains("X")
-    return finite(F.when(may_be_decimal, F.concat(trimmed, F.lit("d")).try_cast("double")))
+    text = f"trim(`{column}`)"
+    may_be_decimal = f"{text} >= '+' AND {text} < ':' AND NOT contains({text}, 'x') AND NOT contains({text}, 'X')"
+    return finite(F.expr(f"if({may_be_decimal}, try_cast({text} || 'd' AS double), NULL)"))
 
 
 def finite(value: Column) -> Column:

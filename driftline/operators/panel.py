@@ -40,7 +40,7 @@ def name_bars(bars: DataFrame, instruments: DataFrame) -> DataFrame:
 
 def close_panel(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     """One ``close`` per symbol and whole second: the greatest readable one, null if there is none."""
-    return _per_symbol_and_time(bars, instruments, close=F.max(text_to_number(F.col("closeprice"))))
+    return _per_symbol_and_time(bars, instruments, close=F.max(text_to_number("closeprice")))
 
 
 def range_panel(bars: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -48,10 +48,10 @@ def range_panel(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     return _per_symbol_and_time(
         bars,
         instruments,
-        high=F.max(text_to_number(F.col("highprice"))),
-        low=F.min(text_to_number(F.col("lowprice"))),
-        close=F.max(text_to_number(F.col("closeprice"))),
-        volume=F.max(text_to_number(F.col("volume"))),
+        high=F.max(text_to_number("highprice")),
+        low=F.min(text_to_number("lowprice")),
+        close=F.max(text_to_number("closeprice")),
+        volume=F.max(text_to_number("volume")),
     )
 
 
@@ -60,8 +60,8 @@ def traded_values(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     numbers = name_bars(bars, instruments).select(
         "symbol",
         epoch_to_timestamp(F.col("opentime")).alias("opentime"),
-        text_to_number(F.col("closeprice")).alias("close"),
-        text_to_number(F.col("volume")).alias("volume"),
+        text_to_number("closeprice").alias("close"),
+        text_to_number("volume").alias("volume"),
     )
     return numbers.withColumn("quote_volume", quote_volume(F.col("close"), F.col("volume")))
 

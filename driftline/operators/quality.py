@@ -66,7 +66,7 @@ def faulty_bars(bars: DataFrame) -> DataFrame:
 
     The reasons are ``unreadable``, ``bad_sign``, ``bad_range`` and ``off_midnight``.
     """
-    numbers = bars.withColumns({f"_{name}": text_to_number(F.col(name)) for name in BAR_VALUES})
+    numbers = bars.withColumns({f"_{name}": text_to_number(name) for name in BAR_VALUES})
     reason = (
         F.when(F.expr(" OR ".join(f"_{name} IS NULL" for name in BAR_VALUES)), "unreadable")
         .when(F.expr("least(_openprice, _highprice, _lowprice, _closeprice) <= 0 OR _volume < 0"), "bad_sign")

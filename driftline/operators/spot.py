@@ -31,7 +31,7 @@ def latest_numbers(spot_bars: DataFrame, names: Sequence[str] = NUMBERS) -> Data
 
     Parsing comes first, so that the versions are reduced by a hash aggregate and only doubles are shuffled.
     """
-    parsed = spot_bars.withColumns({name: text_to_number(F.col(_TEXT_COLUMNS[name])) for name in names})
+    parsed = spot_bars.withColumns({name: text_to_number(_TEXT_COLUMNS[name]) for name in names})
     return latest_versions(parsed, names)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftline.execution import materialize
+from driftline.execution import materialize, measure
 from driftline.operators.calendar import Calendar
 from driftline.operators.forecasts import with_blend
 from driftline.operators.indicators import SLOW_SPAN
@@ -41,16 +41,18 @@ def update_and_size(
 def refresh_forecasts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Top up the bars and bring the table ``blended_forecasts`` up to date with them; return all of it.
 
-    A store without that table first gets it from the bars that it has.
+    The table is first built whole if the store lacks it, or if the bars have been replaced since.
     """
     store = _ready_store(spark, data_dir, store_dir)
     forecasts = store.table("blended_forecasts", _FORECAST_SCHEMA, _FORECAST_KEY)
-    if not forecasts.exists():
+    seen = measure(forecasts.read(), version=F.max("bars_version"))["version"] if forecasts.exists() else None
+    if seen not in store.bars.versions():
         forecasts.replace(_blended_forecasts(store))
+        seen = store.bars.versions()[-1]
     top_up_bars(store, read_table(spark, data_dir, "update_pages"))
 
     stored = forecasts.read()
-    stale = materialize(_stale_symbols(store, stored))
+    stale = materialize(_stale_symbols(store, stored, store.bars.read_added(after=seen)))
     old = lookup(stored, stale, ["symbol"], "left_semi").selectExpr(*_FORECAST_KEY, "struct(forecast) AS old")
     compared = _blended_forecasts(store, stale).join(old, _FORECAST_KEY, "left")
     forecasts.upsert(compared.where("old IS NULL OR forecast IS DISTINCT FROM old.forecast"))
@@ -71,15 +73,14 @@ def _blended_forecasts(store: Store, symbols: DataFrame | None = None) -> DataFr
     return blend.select(*_FORECAST_KEY, "forecast", F.lit(store.bars.versions()[-1]).alias("bars_version"))
 
 
-def _stale_symbols(store: Store, stored: DataFrame) -> DataFrame:
-    """The symbols whose forecasts the bars added since ``stored`` was written can change.
+def _stale_symbols(store: Store, stored: DataFrame, new_bars: DataFrame) -> DataFrame:
+    """The symbols whose ``stored`` forecasts the ``new_bars`` can change or add to.
 
     Those are the symbols with new bars. But a new time in the middle of the calendar is a new gap in
     every other series, so it also makes stale all symbols that have a forecast after it.
     """
-    (seen,) = stored.agg(F.max("bars_version")).first()
     _, instruments = universe(store.spark, store.root)
-    added = materialize(close_panel(store.bars.read_added(after=seen or 0), instruments).drop("close"))
+    added = materialize(close_panel(new_bars, instruments).drop("close"))
     new_times = added.select("opentime").subtract(stored.select("opentime").distinct())
     shifted = stored.where(F.col("opentime") > new_times.agg(F.min("opentime")).scalar())
     return added.select("symbol").union(shifted.select("symbol")).distinct()

@@ -24,7 +24,7 @@ def bar_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored bar with its five values as numbers; null where the text is unreadable."""
-    return read_table(spark, data_dir, "bars").withColumns({name: text_to_number(F.col(name)) for name in BAR_VALUES})
+    return read_table(spark, data_dir, "bars").withColumns({name: text_to_number(name) for name in BAR_VALUES})
 
 
 def bar_quote_volumes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,9 +21,13 @@ def evaluate(spark, function, schema: str, *rows) -> list:
     return [value for (value,) in rows_of(frame.select(function(*map(F.col, frame.columns))))]
 
 
+def numbers_in(spark, *texts) -> list:
+    return evaluate(spark, lambda _: text_to_number("text"), "text string", *texts)
+
+
 def test_only_finite_decimal_text_is_a_number(spark):
-    assert evaluate(spark, text_to_number, "text string", *UNUSUAL) == [1.25, 1.25, 0.5, 7, -3, 0]
-    assert set(evaluate(spark, text_to_number, "text string", None, ".", "1e", "1\n", "- 1", *UNREADABLE)) == {None}
+    assert numbers_in(spark, *UNUSUAL) == [1.25, 1.25, 0.5, 7, -3, 0]
+    assert set(numbers_in(spark, None, ".", "1e", "1\n", "- 1", *UNREADABLE)) == {None}
 
 
 def test_every_short_text_is_read_as_the_grammar_says(spark):
@@ -31,7 +35,7 @@ def test_every_short_text_is_read_as_the_grammar_says(spark):
     texts = ["".join(text) for length in range(6) for text in itertools.product("07.-+E \tdxp", repeat=length)]
     texts += ["-NaN", "+Infinity", "-inf", "1f", "0X1P1", "1_0", "1\0", "1\u00a0"]
     expected = [float(text) if grammar.fullmatch(text) and math.isfinite(float(text)) else None for text in texts]
-    assert evaluate(spark, text_to_number, "text string", *texts) == expected
+    assert numbers_in(spark, *texts) == expected
 
 
 def test_a_return_is_never_infinite(spark):

@@ -16,6 +16,7 @@ from tests.market import awkward_tables, bar, day, history, minute, page
 from tests.support import (
     assert_same_rows,
     column_of,
+    frame_of,
     rows_of,
     run_sql,
     stopped_before_commit,
@@ -163,3 +164,10 @@ def test_a_lagging_symbol_can_change_the_forecasts_of_others(spark, tmp_path, st
     assert_same_rows(refreshed, forecasts.combined_forecast(spark, store_dir).select(*refreshed.columns))
     rewritten = spark.read.parquet(f"{store_dir}/blended_forecasts/version=2").groupBy("symbol").count()
     assert_same_rows(rewritten, [("AHEADUSDT", 47), ("BEHINDUSDT", 2)])
+
+
+def test_forecasts_are_rebuilt_when_the_bars_are_replaced(spark, tmp_path, store_dir):
+    data_dir = write_tables(tmp_path / "data", instruments=[(1, "AUSDT")], bars=history(1, range(9)), update_pages=[])
+    assert daily_run.refresh_forecasts(spark, data_dir, store_dir).count() == 9
+    Store(spark, store_dir).bars.replace(frame_of(spark, history(1, range(4)), "bars"))
+    assert daily_run.refresh_forecasts(spark, data_dir, store_dir).count() == 4
