@@ -2,12 +2,13 @@ from __future__ import annotations
 
 import os
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from driftline.session import SEGMENT_ROWS_SETTING, build_session
 from tests.market import awkward_tables
-from tests.support import session_settings, write_tables
+from tests.support import create_marker_unless_stopped, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,7 +28,8 @@ def spark():
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
-    yield session
+    with mock.patch("driftline.sources.table.create_marker", create_marker_unless_stopped):
+        yield session
     session.stop()
 
 

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import io
-import itertools
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
-from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -18,8 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from driftline.definitions import definition_of
 from driftline.schemas import SCHEMAS
-from driftline.sources import table
+from driftline.sources.files import create_marker
+
+_COMMITS_LEFT: dict[Path, int] = {}
 
 
 @contextmanager
@@ -38,17 +40,31 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 @contextmanager
-def stopped_before_commit(table_name: str, after: int = 0) -> Iterator[None]:
+def stopped_before_commit(store_dir: str, table: str, after: int = 0) -> Iterator[None]:
     """Let ``after`` writes to a table succeed, then stop the job with the next one written but not marked."""
-    create_marker, writes = table.create_marker, itertools.count()
+    path = Path(store_dir, table)
+    _COMMITS_LEFT[path] = after
+    try:
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+    finally:
+        del _COMMITS_LEFT[path]
+
 
-    def stopping(spark: SparkSession, location: str) -> None:
-        if f"/{table_name}/" in location and next(writes) >= after:
+def create_marker_unless_stopped(spark: SparkSession, location: str) -> None:
+    """Stands in for ``create_marker`` throughout the tests, so that several threads can each stop their own job."""
+    table = Path(location).parents[1]
+    if table in _COMMITS_LEFT:
+        if not _COMMITS_LEFT[table]:
             raise RuntimeError("stopped by the test")
-        create_marker(spark, location)
+        _COMMITS_LEFT[table] -= 1
+    create_marker(spark, location)
 
-    with mock.patch.object(table, "create_marker", stopping), pytest.raises(Exception, match="stopped by the test"):
-        yield
+
+def side_by_side(work: Callable, cases: Iterable) -> dict[object, Future]:
+    """The finished ``work`` on every case. Small jobs mostly wait for planning, so they overlap well."""
+    with ThreadPoolExecutor(7) as pool:
+        return {case: pool.submit(work, case) for case in cases}
 
 
 def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
@@ -85,6 +101,11 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in columns)))
 
 
+def defined_rows(job: Callable, data_dir: str) -> list[tuple]:
+    """The rows of a job's SQL definition."""
+    return rows_of(run_sql(definition_of(job), data_dir))
+
+
 def written_rows(folder: str) -> list[tuple]:
     """The rows of the Parquet files under ``folder``, in the order of the files' names."""
     return [row for path in sorted(Path(folder).rglob("*.parquet")) for row in rows_of(pq.ParquetFile(path).read())]

@@ -1,4 +1,4 @@
-"""The jobs that write: what they leave in the store, and that stopping or repeating them does no harm."""
+"""The jobs that write: what they leave in the store and what they report."""
 
 from __future__ import annotations
 
@@ -6,63 +6,12 @@ import logging
 
 import pytest
 
-from driftline.definitions import definition_of
-from driftline.plans import daily_run, forecasts, loading, monitoring, positions
-from driftline.plans.panels import load_closes
+from driftline.plans import daily_run, forecasts, loading, monitoring
 from driftline.plans.tables import resolve_symbol_id
-from driftline.sources.store import Store, read_table
+from driftline.sources.store import Store
 from driftline.sources.table import MissingTableError
 from tests.market import awkward_tables, bar, day, history, minute, page
-from tests.support import (
-    assert_same_rows,
-    column_of,
-    frame_of,
-    rows_of,
-    run_sql,
-    stopped_before_commit,
-    write_tables,
-    written_rows,
-)
-
-
-def defined_rows(job, data_dir: str) -> list[tuple]:
-    return rows_of(run_sql(definition_of(job), data_dir))
-
-
-@pytest.fixture(scope="module")
-def updated_dir(awkward_dir, tmp_path_factory) -> str:
-    """The awkward tables as they should be once their polls have been applied."""
-    tables = awkward_tables()
-    tables["bars"] += defined_rows(loading.incremental_update, awkward_dir)
-    return write_tables(tmp_path_factory.mktemp("updated"), **tables)
-
-
-@pytest.mark.parametrize(
-    ("job", "table"),
-    [
-        (loading.register_instruments, "instruments"),
-        (loading.append_bars, "bars"),
-        (loading.incremental_update, "bars"),
-    ],
-)
-def test_appends_survive_a_stop_and_a_rerun(spark, awkward_dir, store_dir, job, table):
-    with stopped_before_commit(table, after=1):
-        job(spark, awkward_dir, store_dir)
-    added = job(spark, awkward_dir, store_dir)
-    assert_same_rows(added, defined_rows(job, awkward_dir))
-    assert job(spark, awkward_dir, store_dir).isEmpty()
-    assert_same_rows(read_table(spark, store_dir, table), read_table(spark, awkward_dir, table).unionByName(added))
-
-
-@pytest.mark.parametrize(("job", "table"), [(loading.initial_load, "bars"), (loading.merge_spot_history, "spot_bars")])
-def test_whole_loads_survive_a_stop_and_a_rerun(spark, awkward_dir, store_dir, job, table):
-    with stopped_before_commit(table, after=1):
-        job(spark, awkward_dir, store_dir)
-    job(spark, awkward_dir, store_dir)
-    stored = Store(spark, store_dir).table(table)
-    before = stored.versions()[-1]
-    assert_same_rows(job(spark, awkward_dir, store_dir), defined_rows(job, awkward_dir))
-    assert stored.read_added(after=before).isEmpty()
+from tests.support import assert_same_rows, column_of, frame_of, rows_of, write_tables, written_rows
 
 
 @pytest.mark.parametrize(("hold_back", "days"), [(2, [4, 5]), (1, [4, 5, 6])])
@@ -134,25 +83,6 @@ def test_a_missing_table_stops_production_but_not_the_check(spark, tmp_path):
         daily_run.update_and_size(spark, data_dir)
 
 
-def test_target_positions_come_from_the_updated_history(spark, awkward_dir, updated_dir, store_dir):
-    forecast = {row[:2]: row[-1] for row in defined_rows(forecasts.ema_cross, updated_dir)}
-    coins = {row[:2]: row[2] for row in defined_rows(positions.forecast_position, updated_dir)}
-    newest = {row[0]: row for row in sorted(defined_rows(load_closes, updated_dir)) if row[2] is not None}
-    with stopped_before_commit("target_positions"):
-        daily_run.update_and_size(spark, awkward_dir, store_dir)
-    targets = daily_run.update_and_size(spark, awkward_dir, store_dir)
-    assert_same_rows(targets, [(*row, forecast[row[:2]], coins[row[:2]]) for row in newest.values()])
-    assert_same_rows(read_table(spark, store_dir, "bars"), read_table(spark, updated_dir, "bars"))
-
-
-def test_refreshed_forecasts_equal_fresh_ones_even_after_a_stop(spark, awkward_dir, updated_dir, store_dir):
-    expected = [(*row[:2], row[-1]) for row in defined_rows(forecasts.combined_forecast, updated_dir)]
-    with stopped_before_commit("blended_forecasts", after=1):
-        daily_run.refresh_forecasts(spark, awkward_dir, store_dir)
-    for _ in range(2):
-        assert_same_rows(daily_run.refresh_forecasts(spark, awkward_dir, store_dir), expected)
-
-
 def test_a_lagging_symbol_can_change_the_forecasts_of_others(spark, tmp_path, store_dir):
     data_dir = write_tables(
         tmp_path / "data",

@@ -39,7 +39,7 @@ def test_a_missing_table_is_an_error(spark, tmp_path, store_dir):
 def test_a_stopped_write_leaves_no_trace(spark, store_dir):
     table = Store(spark, store_dir).table("numbers", KEYED)
     table.append(frame_of(spark, [("a", 1)], KEYED))
-    with stopped_before_commit("numbers"):
+    with stopped_before_commit(store_dir, "numbers"):
         table.append(frame_of(spark, [("b", 2)], KEYED))
     table.append(frame_of(spark, [("c", 3)], KEYED))
     assert_same_rows(table.read(), [("a", 1), ("c", 3)])

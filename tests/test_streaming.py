@@ -2,67 +2,105 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from pathlib import Path
+from typing import NamedTuple
+
 import pytest
 
 from driftline.definitions import definition_of
 from driftline.plans.loading import register_instruments
+from driftline.schemas import CORE_TABLES
+from driftline.session import SEGMENT_ROWS_SETTING
 from driftline.streaming.crossovers import stream_ema_forecast
 from driftline.streaming.spot_bars import stream_spot_breakout, stream_spot_daily_bars
 from driftline.streaming.updates import stream_register_instruments, stream_update
 from tests.market import awkward_tables, day, minute, values
-from tests.support import assert_same_rows, rows_of, run_sql, stopped_before_commit, write_tables
+from tests.support import (
+    assert_same_rows,
+    rows_of,
+    run_sql,
+    session_settings,
+    side_by_side,
+    stopped_before_commit,
+    write_tables,
+)
+
+
+class Scenario(NamedTuple):
+    """A stream, the table that lands in ``batches``, the table that it maintains, and its fixed inputs."""
+
+    job: Callable
+    landed: str
+    batches: list[list]
+    maintained: str
+    fixed: tuple[str, ...] = ()
+
 
 TABLES = awkward_tables()
+POLLS = sorted(TABLES["update_pages"], key=lambda poll: (poll[3], poll[0]))
+LISTINGS = sorted(TABLES["futures_info"])
+SPOT_BATCHES = [TABLES["spot_bars"][:900], TABLES["spot_bars"][900:-30], TABLES["spot_bars"][-60:]]
 
 
-def stream_in_batches(spark, job, folder, table: str, batches: list[list], stop_at: str):
-    """Run ``job`` on a first batch; land the rest; stop it in the middle of the second; run it to the end."""
-    data_dir, store_dir = write_tables(folder, **{table: batches[0]}), str(folder / "store")
+def crossover_scenario(bars: list) -> Scenario:
+    batches = [bars[:600], bars[600:2500], bars[2500:]]
+    return Scenario(stream_ema_forecast, "bars", batches, "current_crossovers", ("instruments",))
+
+
+SCENARIOS = {
+    "polls": Scenario(
+        stream_update, "update_pages", [POLLS[:15], POLLS[15:40], POLLS[40:] + POLLS[:20]], "bars", CORE_TABLES
+    ),
+    "listings": Scenario(
+        stream_register_instruments,
+        "futures_info",
+        [LISTINGS[:12], LISTINGS[12:], LISTINGS[:20]],
+        "instruments",
+        ("instruments",),
+    ),
+    "bars in order": crossover_scenario(sorted(TABLES["bars"], key=lambda bar: bar[1])),
+    "bars shuffled": crossover_scenario(TABLES["bars"]),
+    "spot breakouts": Scenario(stream_spot_breakout, "spot_bars", SPOT_BATCHES, "current_spot_breakouts"),
+    "spot days": Scenario(stream_spot_daily_bars, "spot_bars", SPOT_BATCHES, "spot_daily_bars"),
+}
+
+
+def play(spark, scenario: Scenario, folder: Path) -> tuple[list, list]:
+    """Run a stream on its first batch; land the rest; stop it within the second; run it to the end.
+
+    Returns its rows after the first batch and at the end.
+    """
+    job, landed, batches, maintained, fixed = scenario
+    data_dir = write_tables(folder, **{landed: batches[0]}, **{name: TABLES[name] for name in fixed})
+    store_dir = f"{data_dir}/store"
     early = rows_of(job(spark, data_dir, store_dir))
     for number, batch in enumerate(batches[1:], 1):
-        write_tables(folder, f"part-{number}", **{table: batch})
-    with stopped_before_commit(stop_at):
+        write_tables(folder, f"part-{number}", **{landed: batch})
+    with stopped_before_commit(store_dir, maintained):
         job(spark, data_dir, store_dir, files_per_batch=1)
     return early, rows_of(job(spark, data_dir, store_dir, files_per_batch=1))
 
 
-def test_polls_add_the_same_bars_as_one_update(spark, awkward_dir, tmp_path):
-    write_tables(tmp_path, instruments=TABLES["instruments"], bars=TABLES["bars"])
-    polls = sorted(TABLES["update_pages"], key=lambda poll: (poll[3], poll[0]))
-    batches = [polls[:15], polls[15:40], polls[40:] + polls[:20]]
-    _, added = stream_in_batches(spark, stream_update, tmp_path, "update_pages", batches, stop_at="bars")
-    assert_same_rows(added, run_sql(definition_of(stream_update), awkward_dir))
+@pytest.fixture(scope="module")
+def outcomes(spark, tmp_path_factory):
+    folders = {name: tmp_path_factory.mktemp("stream") for name in SCENARIOS}
+    with session_settings(spark, {SEGMENT_ROWS_SETTING: "100"}):
+        return side_by_side(lambda name: play(spark, SCENARIOS[name], folders[name]), SCENARIOS)
 
 
-def test_listings_register_each_symbol_once_and_for_good(spark, awkward_dir, tmp_path):
-    write_tables(tmp_path, instruments=TABLES["instruments"])
-    listings = sorted(TABLES["futures_info"])
-    batches = [listings[:12], listings[12:], listings[:20]]
-    early, added = stream_in_batches(
-        spark, stream_register_instruments, tmp_path, "futures_info", batches, stop_at="instruments"
-    )
-    symbols, ids = zip(*added)
-    assert sorted(symbols) == sorted(run_sql(definition_of(register_instruments), awkward_dir)["symbol"].to_pylist())
-    assert len(set(ids)) == len(ids) and min(ids) > max(TABLES["instruments"])[0]
-    assert early and set(early) < set(added)
-
-
-@pytest.mark.parametrize("in_order", [True, False], ids=["in order", "shuffled"])
-def test_crossovers_do_not_depend_on_arrival_order(spark, awkward_dir, tmp_path, short_segments, in_order):
-    write_tables(tmp_path, instruments=TABLES["instruments"])
-    bars = sorted(TABLES["bars"], key=lambda bar: bar[1]) if in_order else TABLES["bars"]
-    batches = [bars[:600], bars[600:2500], bars[2500:]]
-    _, current = stream_in_batches(spark, stream_ema_forecast, tmp_path, "bars", batches, stop_at="current_crossovers")
-    assert_same_rows(current, run_sql(definition_of(stream_ema_forecast), awkward_dir))
+@pytest.mark.parametrize("name", [name for name, scenario in SCENARIOS.items() if definition_of(scenario.job)])
+def test_a_stream_ends_at_its_definition(outcomes, awkward_dir, name):
+    _, final = outcomes[name].result()
+    assert_same_rows(final, run_sql(definition_of(SCENARIOS[name].job), awkward_dir))
 
 
-@pytest.mark.parametrize(
-    ("job", "table"), [(stream_spot_breakout, "current_spot_breakouts"), (stream_spot_daily_bars, "spot_daily_bars")]
-)
-def test_spot_tables_do_not_depend_on_arrival_order(spark, awkward_dir, tmp_path, job, table):
-    bars = TABLES["spot_bars"]
-    _, rows = stream_in_batches(spark, job, tmp_path, "spot_bars", [bars[:900], bars[900:-30], bars[-60:]], table)
-    assert_same_rows(rows, run_sql(definition_of(job), awkward_dir))
+def test_listings_register_each_symbol_once_and_for_good(outcomes, awkward_dir):
+    early, final = outcomes["listings"].result()
+    symbols, ids = zip(*final)
+    assert sorted(symbols) == sorted(run_sql(definition_of(register_instruments), awkward_dir)["symbol"].to_pylist())
+    assert len(set(ids)) == len(ids) and min(ids) > max(TABLES["instruments"])[0]
+    assert early and set(early) < set(final)
 
 
 def test_a_revision_can_take_a_day_away(spark, tmp_path, store_dir):
