@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 
-from driftline.session import shared_folder
+from driftline.session import new_folder, shared_folder
 
 # Spark reads files in splits of at least 4 MiB, though far less compressed text can keep a core busy.
 _MIN_SPLIT_BYTES = 4 << 20
@@ -22,6 +22,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: compressed, of a known size, and read with pruning and pushed filters."""
+    path = new_folder(frame.sparkSession, "rows")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``frame`` and take the named aggregates in the same pass."""
     observed, observation = _observe(frame, measures)
