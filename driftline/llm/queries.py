@@ -4,25 +4,66 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftline.llm.class_lm import fit_class_model, score_documents
 from driftline.llm.decontamination import contamination, index_benchmark
+from driftline.llm.language import fit_languages, identify_language
 from driftline.llm.packing import pack
+from driftline.llm.quality import fit_quality, score_quality
 from driftline.llm.repeats import remove_repeats
+from driftline.llm.search import quantize, top_inner_products
 from driftline.llm.simhash import near_duplicate_groups
 from driftline.llm.tokens import token_pieces
+from driftline.llm.toxicity import fit_toxicity, tag_toxicity
+from driftline.llm.urls import ALLOW, BLOCK, fit_url_filter, judge_urls, starter_labels
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 
+URL_RULES = {
+    "com/": ALLOW,
+    "example.com/en/": BLOCK,
+    "www.example.com/en/": ALLOW,
+    "net/es/": BLOCK,
+    "net/fr/": BLOCK,
+}
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The file or folder ``<table>.parquet``."""
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def held_out(folds: int = 5, fold: int = 0) -> Column:
+    """Whether a document is kept from training, by a checksum of its id. One without an id is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
+
+
+def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    """``doc_id`` and, as ``label``, one column of the table ``labels``, for the documents that are not held out."""
+    return read(spark, data_dir, "labels").where(~held_out()).select("doc_id", F.col(column).alias("label"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is good, learned from four fifths of the labels."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    model = fit_quality(docs, training_labels(spark, data_dir, "quality"))
+    return score_quality(docs, model).select("doc_id", held_out(), "score", "predicted")
+
+
+def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a class bigram model of six sevenths of the corpus, and under unigrams."""
+    docs = read(spark, data_dir, "documents")
+    model = fit_class_model(docs.where(~held_out(7, 2)))
+    trained_on = F.lit(model.tokens).cast("long").alias("train_tokens")
+    return score_documents(docs, model).select(
+        "doc_id", held_out(7, 2), "n_tokens", "n_known", trained_on, "base_score", "score", "perplexity"
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 100 bytes from earlier in the corpus, and a digest of the rest."""
     nothing = F.lit(0).cast("long")
@@ -35,6 +76,20 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document's text, learned from four fifths of the documents."""
+    docs = read(spark, data_dir, "documents")
+    named = identify_language(docs.select("doc_id", "text"), fit_languages(docs.where(~held_out())))
+    return named.select("doc_id", held_out(), "lang_pred", "score", "ambiguous")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is toxic, and its offending spans, learned from four fifths of the labels."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    model = fit_toxicity(docs, training_labels(spark, data_dir, "toxic"))
+    return tag_toxicity(docs, model).select("doc_id", held_out(), "score", "predicted", "spans")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in 13-word passages of the benchmark, and a digest of the items hit."""
     found = contamination(read(spark, data_dir, "documents"), index_benchmark(read(spark, data_dir, "benchmark")))
@@ -64,3 +119,19 @@ def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = token_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT, word_by_word=True)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest inner product, in steps of a 64th."""
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", quantize("embedding", 64).alias("vector"))
+    return top_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, 20)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Whether each page's address is allowed or blocked: by the longest rule that fits, or else by the classifier.
+
+    The classifier learns from ``labelled``, a table of ``url`` and ``verdict``; by default the starter table.
+    """
+    pages = read(spark, data_dir, "pages").select("page_id", "url")
+    model = fit_url_filter(starter_labels(spark) if labelled is None else labelled)
+    return judge_urls(pages, URL_RULES, model).select("page_id", "host", "path", "rule", "verdict", "block_score")
