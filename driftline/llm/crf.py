@@ -56,7 +56,10 @@ def fit_chain(
     """Maximize the conditional likelihood of ``tags`` by AdaGrad, on randomly drawn runs of consecutive tokens."""
     model = ChainModel(np.zeros(width, np.float32), np.zeros((2, 2)))
     model.transitions[:, 1] = np.log((tags.sum() + 0.01) / (len(tags) - tags.sum() + 1))
-    weight_squares, transition_squares = np.ones(width), np.ones((2, 2))
+    # A feature of a single outside token would only memorize it. An infinite sum of squares keeps its weight at zero.
+    weight_squares = np.where(sum(np.bincount(row, minlength=width) for row in features) > 1, 1.0, np.inf)
+    weight_squares[features[:, tags]] = 1
+    transition_squares = np.ones((2, 2))
     gradient, chance = np.zeros(width), np.random.default_rng(0)
     for _ in range(steps if len(tags) else 0):
         count = min(runs_per_step, len(tags))
