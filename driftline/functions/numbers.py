@@ -21,8 +21,13 @@ def text_to_number(column: str) -> Column:
 
 
 def finite(value: Column) -> Column:
-    """``value``, or null where it overflowed."""
-    return F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf))
+    """``value``, or null where it overflowed or is not a number."""
+    return F.nullif(F.nullif(null_for_nan(value), F.lit(math.inf)), F.lit(-math.inf))
+
+
+def null_for_nan(value: Column) -> Column:
+    """``value``, or null where it is not a number."""
+    return F.nanvl(value, F.lit(None))
 
 
 def simple_return(price: Column, earlier_price: Column) -> Column:
@@ -33,14 +38,14 @@ def simple_return(price: Column, earlier_price: Column) -> Column:
 def clip(value: Column, limit: float) -> Column:
     """``value`` held between ``-limit`` and ``limit``.
 
-    Null stays null, where ``least`` and ``greatest`` would turn it into a limit.
+    Null and NaN give null, where ``least`` and ``greatest`` alone would turn them into a limit.
     """
-    return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)
+    return F.when(value <= math.inf, F.least(F.greatest(value, F.lit(-limit)), F.lit(limit)))
 
 
 def range_position(value: Column, low: Column, high: Column) -> Column:
     """Where ``value`` lies in a range: 0 at ``low``, 1 at ``high``, null if the range is empty."""
-    return F.try_divide(value - low, high - low)
+    return null_for_nan(F.try_divide(value - low, high - low))
 
 
 def quote_volume(close: Column, volume: Column) -> Column:

@@ -1,12 +1,15 @@
-"""Aggregate statistics that are null for too few or constant values."""
+"""Aggregate statistics that are null for too few or constant values, and where their squares overflow."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
+from driftline.functions.numbers import finite, null_for_nan
+
 # Crypto trades every day. Risk is annualised by the root of 365; Sharpe ratios and
 # forecast positions use the customary whole number next to it.
 ROOT_DAYS_PER_YEAR = math.sqrt(365)
@@ -25,7 +28,7 @@ def varies(value: Column) -> Column:
 
 def sharpe_ratio(pnl: Column, factor: float = ANNUAL_FACTOR) -> Column:
     """``factor`` times the mean over the sample deviation, with no risk-free rate."""
-    return F.when(varies(pnl), F.try_divide(F.avg(pnl), F.stddev_samp(pnl)) * factor)
+    return F.when(varies(pnl), F.try_divide(F.avg(pnl), finite(F.stddev_samp(pnl))) * factor)
 
 
 def moments(column: str) -> list[Column]:
@@ -33,33 +36,60 @@ def moments(column: str) -> list[Column]:
     return [
         F.count(column).alias("count"),
         F.sum(column).alias("total"),
-        F.sum(F.col(column) * F.col(column)).alias("squares"),
+        (F.var_pop(column) * F.count(column)).alias("spread"),
         F.min(column).alias("least"),
         F.max(column).alias("greatest"),
     ]
 
 
-def merged_moments() -> dict[str, Column]:
-    """By name, the aggregates that combine rows of ``moments``."""
-    sums = {name: F.sum(name) for name in ("count", "total", "squares")}
-    return {**sums, "least": F.min("least"), "greatest": F.max("greatest")}
+def mean_offset(mean: Column, so_far: WindowSpec) -> Column:
+    """How far a group's ``mean`` lies from that of the first group, as ``merged_spread`` needs it."""
+    return mean - F.first(mean, ignorenulls=True).over(so_far)
+
+
+def merged_spread(
+    count: Column, spread: Column, offset_x: Column, offset_y: Column, total: Callable[[Column], Column] = F.sum
+) -> Column:
+    """The sum of products of two variables about their means, over the groups that ``total`` adds up.
+
+    Each group brings that sum about its own means, and those means as offsets from a common point near them.
+    Plain sums of squares would cancel where the values are steady.
+    """
+    between = F.try_divide(total(count * offset_x) * total(count * offset_y), total(count))
+    return total(spread + count * offset_x * offset_y) - between
+
+
+def merged_moments(over: WindowSpec | None = None) -> dict[str, Column]:
+    """By name, what combines rows of ``moments`` that have an ``offset``: aggregates, or windows ``over`` a frame."""
+
+    def across(aggregate: Column) -> Column:
+        return aggregate.over(over) if over else aggregate
+
+    offset = F.col("offset")
+    return {
+        "count": across(F.sum("count")),
+        "total": across(F.sum("total")),
+        "spread": merged_spread(F.col("count"), F.col("spread"), offset, offset, lambda term: across(F.sum(term))),
+        "least": across(F.min("least")),
+        "greatest": across(F.max("greatest")),
+    }
 
 
 def sharpe_of_moments() -> Column:
     """Mean over sample deviation on a row of ``moments``; null unless the values differ."""
-    variance = "(squares - total * total / count) / (count - 1)"
-    return F.expr(f"CASE WHEN least < greatest THEN nanvl(try_divide(total / count, sqrt({variance})), NULL) END")
+    deviation = finite(F.expr("sqrt(spread / (count - 1))"))
+    return F.when(F.expr("least < greatest"), F.try_divide(F.expr("total / count"), deviation))
 
 
 def annualized_deviation(daily: Column) -> Column:
     """The sample deviation of daily values, scaled to a year."""
-    return F.stddev_samp(daily) * ROOT_DAYS_PER_YEAR
+    return finite(F.stddev_samp(daily)) * ROOT_DAYS_PER_YEAR
 
 
 def pearson(x: Column, y: Column) -> Column:
     """Pearson's r over the rows that have both values; null with under three or a constant side."""
     x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
-    r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    r = null_for_nan(F.try_divide(F.covar_pop(x, y), finite(F.stddev_pop(x) * F.stddev_pop(y))))
     bounded = F.when(F.abs(r) > 1, F.signum(r)).otherwise(r)
     return F.when((F.count(x) >= MIN_CORRELATION_PAIRS) & varies(x) & varies(y), bounded)
 

@@ -7,10 +7,18 @@ from pyspark.sql import functions as F
 
 DAY_MILLIS = 86_400_000
 
+# The first millisecond of the year 1 and the last of the year 9999.
+_FIRST_MILLIS, _LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
+
+
+def is_on_calendar(millis: Column) -> Column:
+    """Whether ``millis`` falls in the years 1 to 9999, the range of a timestamp."""
+    return millis.between(_FIRST_MILLIS, _LAST_MILLIS)
+
 
 def epoch_to_timestamp(millis: Column) -> Column:
-    """The instant of ``millis``, cut toward zero to whole seconds."""
-    return F.timestamp_millis(millis - millis % 1000)
+    """The instant of ``millis``, cut toward zero to whole seconds; null unless it ``is_on_calendar``."""
+    return F.when(is_on_calendar(millis), F.timestamp_millis(millis - millis % 1000))
 
 
 def millis_of_day(millis: Column) -> Column:
@@ -23,6 +31,12 @@ def epoch_to_date(millis: Column) -> Column:
     return F.date_from_unix_date(F.floor(millis / DAY_MILLIS).try_cast("int"))
 
 
+def month_number(millis: Column) -> Column:
+    """The UTC month of ``millis`` as a number like 202407; 0 unless it ``is_on_calendar``."""
+    date = epoch_to_date(millis)
+    return F.when(is_on_calendar(millis), F.year(date) * 100 + F.month(date)).otherwise(0)
+
+
 def quarter_start(instant: Column) -> Column:
     """The first day of the UTC calendar quarter of a timestamp."""
     return F.trunc(epoch_to_date(F.unix_millis(instant)), "quarter")

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftline.functions.numbers import finite
 from driftline.functions.signals import AVERAGE_FORECAST
 from driftline.functions.stats import sharpe_ratio
 from driftline.operators.series import BY_SYMBOL, Series
@@ -46,7 +47,7 @@ def with_market_conditions(returns: DataFrame, series: Series = BY_SYMBOL) -> Da
     squared_half_spread = F.avg(F.expr("(_last_close - _last_mid) * (_last_close - _mid)")).over(so_far)
     conditions = {
         "half_spread": F.sqrt(F.greatest(squared_half_spread, F.lit(0.0))),
-        "volatility": F.stddev_samp(F.expr(f"if({is_sound}, ret, NULL)")).over(so_far),
+        "volatility": finite(F.stddev_samp(F.expr(f"if({is_sound}, ret, NULL)")).over(so_far)),
         "traded_value": F.avg(F.expr(f"if({is_sound} AND volume >= 0, close * volume, NULL)")).over(so_far),
     }
     return paired.withColumns(conditions).drop("_mid", "_last_mid", "_last_close")

@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from driftline.functions.numbers import simple_return
 from driftline.functions.signals import AVERAGE_FORECAST, forecast_pnl
-from driftline.functions.stats import merged_moments, moments, pearson, pearson_p_value, sharpe_of_moments, sharpe_ratio
+from driftline.functions.stats import (
+    mean_offset,
+    merged_moments,
+    moments,
+    pearson,
+    pearson_p_value,
+    sharpe_of_moments,
+    sharpe_ratio,
+)
 from driftline.operators.indicators import running_total
 from driftline.operators.quantiles import DECILES, with_bucket_by_rank
 from driftline.operators.segments import Segmented
@@ -78,20 +86,18 @@ def segmented_performance(segmented: Segmented) -> DataFrame:
             summarize(rows, segmented.within_segments)
             .withColumn("opening", F.coalesce(F.sum("total").over(earlier), F.lit(0.0)))
             .withColumn("drawdown", F.greatest("drawdown", fall))
-            .drop("opening")
+            .withColumn("offset", mean_offset(F.expr("total / count"), segmented.across_segments.so_far))
+            .groupBy(*segmented.series.keys)
+            .agg(*(value.alias(name) for name, value in merged_moments().items()), F.max("drawdown").alias("drawdown"))
         )
 
-    pieces = segmented.map(lambda rows: summarize(rows, segmented.series), summarize_segments).rows
-    merged = pieces.groupBy(*segmented.series.keys).agg(
-        *(aggregate.alias(name) for name, aggregate in merged_moments().items()),
-        F.max("drawdown").alias("max_drawdown"),
-    )
-    return merged.select(
+    merged = segmented.map(lambda rows: summarize(rows, segmented.series).drop("peak", "trough"), summarize_segments)
+    return merged.rows.select(
         *segmented.series.keys,
         F.col("count").alias("bar_count"),
         F.col("total").alias("total_return"),
         sharpe_of_moments().alias("sharpe_per_bar"),
-        "max_drawdown",
+        F.col("drawdown").alias("max_drawdown"),
     )
 
 

@@ -5,14 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftline.functions.numbers import finite
 from driftline.functions.signals import AVERAGE_FORECAST, FORECAST_CAP
 from driftline.functions.stats import (
     ANNUAL_FACTOR,
     MIN_CORRELATION_PAIRS,
+    mean_offset,
     merged_moments,
+    merged_spread,
     moments,
     pearson,
     sharpe_of_moments,
@@ -80,13 +83,9 @@ def choose_lookbacks(sweep: DataFrame, min_days: int = MIN_TRAINING_DAYS) -> Dat
     """
     quarter = quarter_start(F.col("opentime")).alias("quarter_start")
     quarters = sweep.groupBy("symbol", "lookback", quarter).agg(*moments("pnl"))
-    earlier = Series(("symbol", "lookback"), "quarter_start").earlier
-    trained = quarters.withColumns(
-        {
-            "test_days": F.col("count"),
-            "test_return": F.col("total"),
-            **{name: aggregate.over(earlier) for name, aggregate in merged_moments().items()},
-        }
+    history = Series(("symbol", "lookback"), "quarter_start")
+    trained = quarters.withColumn("offset", mean_offset(F.try_divide("total", "count"), history.so_far)).withColumns(
+        {"test_days": F.col("count"), "test_return": F.col("total"), **merged_moments(history.earlier)}
     )
     scored = trained.withColumn("train_sharpe", F.when(F.col("count") >= min_days, sharpe_of_moments() * ANNUAL_FACTOR))
     outcome = F.struct("lookback", "train_sharpe", "test_days", "test_return")
@@ -111,9 +110,9 @@ def learn_weights(
     fitted_sum = " + ".join(f"w_{i} * train_sum_{i}" for i in range(y))
     covariation = " + ".join(f"w_{i} * test_{i}_{y}" for i in range(y))
     variation = " + ".join(f"{1 if i == j else 2} * w_{i} * w_{j} * test_{i}_{j}" for i, j in _triangle(y))
-    magnitude = " + ".join(f"w_{i} * w_{i} * test_sum_{i}_{i}" for i in range(y))
+    magnitude = " + ".join(f"w_{i} * w_{i} * test_squares_{i}" for i in range(y))
     can_test = f"test_n >= {MIN_CORRELATION_PAIRS} AND target_varies AND {variation} > {_NEGLIGIBLE} * ({magnitude})"
-    return _with_solution(quarters, y).selectExpr(
+    models = _with_solution(quarters, y).selectExpr(
         "quarter_start",
         "train_n AS train_count",
         "test_n AS test_count",
@@ -121,31 +120,35 @@ def learn_weights(
         *(f"w_{i} AS `{name}`" for i, name in enumerate(features)),
         f"if({can_test}, try_divide({covariation}, sqrt(({variation}) * test_{y}_{y})), NULL) AS test_r",
     )
+    return models.withColumn("test_r", finite(F.col("test_r")))
 
 
 def _quarterly_sums(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Sums over the complete rows of each quarter, prefixed ``test_``, and of all earlier ones, prefixed ``train_``.
 
-    With the columns numbered from 0, they are the count ``n``, ``sum_i``, the sums of products ``sum_i_j``,
-    and ``i_j``, the same about the means. ``target_varies`` tells whether the last column varies in the quarter.
+    With the columns numbered from 0, they are the count ``n``, ``sum_i``, ``squares_i``, and ``i_j``, the sum of
+    products about the means. ``target_varies`` tells whether the last column varies in the quarter.
     """
-    pairs = _triangle(len(columns))
+    pairs, timeline = _triangle(len(columns)), Series((), "quarter_start")
     sums = {"n": "count(*)"}
     sums |= {f"sum_{i}": f"sum(`{column}`)" for i, column in enumerate(columns)}
-    sums |= {f"sum_{i}_{j}": f"sum(`{columns[i]}` * `{columns[j]}`)" for i, j in pairs}
+    sums |= {f"squares_{i}": f"sum(`{column}` * `{column}`)" for i, column in enumerate(columns)}
     by_quarter = frame.dropna(subset=columns).groupBy(quarter_start(F.col("opentime")).alias("quarter_start"))
     quarters = by_quarter.agg(
         varies(F.col(columns[-1])).alias("target_varies"),
         *(F.expr(f"{sql} AS test_{name}") for name, sql in sums.items()),
+        *((F.covar_pop(columns[i], columns[j]) * F.count("*")).alias(f"test_{i}_{j}") for i, j in pairs),
     )
-    earlier = "OVER (ORDER BY quarter_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    trained = quarters.selectExpr("*", *(f"sum(test_{name}) {earlier} AS train_{name}" for name in sums))
-    centred = (
-        f"{part}_sum_{i}_{j} - {part}_sum_{i} * {part}_sum_{j} / {part}_n AS {part}_{i}_{j}"
-        for part in ("train", "test")
-        for i, j in pairs
-    )
-    return trained.selectExpr("*", *centred)
+
+    def earlier(term: Column) -> Column:
+        return F.sum(term).over(timeline.earlier)
+
+    offsets = {f"off_{i}": mean_offset(F.expr(f"test_sum_{i} / test_n"), timeline.so_far) for i in range(len(columns))}
+    trained = {f"train_{name}": earlier(F.col(f"test_{name}")) for name in sums}
+    for i, j in pairs:
+        parts = map(F.col, ("test_n", f"test_{i}_{j}", f"off_{i}", f"off_{j}"))
+        trained[f"train_{i}_{j}"] = merged_spread(*parts, earlier)
+    return quarters.withColumns(offsets).withColumns(trained)
 
 
 def _triangle(size: int) -> list[tuple[int, int]]:
@@ -165,7 +168,7 @@ def _with_solution(frame: DataFrame, size: int) -> DataFrame:
             for j in range(i, size + 1)
         }
         frame = frame.withColumns(reduced)
-    is_unique = " AND ".join(f"train_{k}_{k} > {_NEGLIGIBLE} * train_sum_{k}_{k}" for k in range(size))
+    is_unique = " AND ".join(f"train_{k}_{k} > {_NEGLIGIBLE} * train_squares_{k}" for k in range(size))
     for k in reversed(range(size)):
         unexplained = " - ".join([f"train_{k}_{size}", *(f"train_{k}_{j} * w_{j}" for j in range(k + 1, size))])
         frame = frame.withColumn(f"w_{k}", F.expr(f"if({is_unique}, try_divide({unexplained}, train_{k}_{k}), NULL)"))

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftline.execution import stored
 from driftline.functions import signals
 from driftline.operators.indicators import (
     BOLLINGER_LOOKBACK,
@@ -47,6 +48,8 @@ def with_segmented_crossover(closes: Segmented, fast: int = FAST_SPAN, slow: int
     means = {"raw": raw, "mean_abs_raw": F.try_divide("_abs_sum", "_raw_count")}
     return (
         with_segmented_emas(closes, {"ema_fast": fast, "ema_slow": slow})
+        # Running totals read the long series twice.
+        .map(lambda rows: rows, on_long=stored)
         .with_running(_abs_sum=("sum", F.abs(raw)), _raw_count=("count", raw))
         .map(lambda frame: _with_scaled(frame.withColumns(means).drop("_abs_sum", "_raw_count")))
     )
@@ -90,23 +93,26 @@ def with_band_forecasts(
     for name, lookback in breakouts.items():
         forecasts[name] = signals.breakout_forecast(close, statistic("min", lookback), statistic("max", lookback))
     for name, lookback in bollingers.items():
-        mean, deviation = statistic("mean", lookback), F.sqrt(statistic("variance", lookback))
+        mean, deviation = statistic("mean", lookback), statistic("deviation", lookback)
         forecasts[name] = signals.bollinger_forecast(close, mean, deviation, BOLLINGER_WIDTH)
     return with_rolling(panel, statistics, series).withColumns(forecasts).drop(*statistics)
 
 
 def with_blend(panel: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
-    """Add the three signals without look-ahead, their ``signal_count`` and their mean ``forecast``.
-
-    A missing signal is left out of the mean rather than counted as zero.
-    """
+    """Add the three signals without look-ahead, their ``signal_count`` and their mean ``forecast``."""
     crossover = with_crossover(panel, look_ahead=False, series=series)
-    all_three = with_band_forecasts(
-        crossover.select(*panel.columns, F.col("forecast").alias("ema_forecast")),
-        {"breakout_forecast": BREAKOUT_LOOKBACK},
-        {"bollinger_forecast": BOLLINGER_LOOKBACK},
-        series,
-    )
+    first_signal = crossover.select(*panel.columns, F.col("forecast").alias("ema_forecast"))
+    return with_mean_signal(with_blended_bands(first_signal, series))
+
+
+def with_blended_bands(panel: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
+    """Add the blend's ``breakout_forecast`` and ``bollinger_forecast``."""
+    lookbacks = {"breakout_forecast": BREAKOUT_LOOKBACK}, {"bollinger_forecast": BOLLINGER_LOOKBACK}
+    return with_band_forecasts(panel, *lookbacks, series)
+
+
+def with_mean_signal(all_three: DataFrame) -> DataFrame:
+    """Add ``signal_count`` and the mean ``forecast``. A missing signal is left out rather than counted as zero."""
     count = " + ".join(f"int({name} IS NOT NULL)" for name in BASE_SIGNALS.values())
     total = " + ".join(f"coalesce({name}, 0D)" for name in BASE_SIGNALS.values())
     return all_three.selectExpr("*", f"{count} AS signal_count", f"try_divide({total}, {count}) AS forecast")

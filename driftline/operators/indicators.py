@@ -51,10 +51,10 @@ def with_bollinger_bands(
 
     The deviation is the population's; a ``ddof`` of 1 makes it the sample's.
     """
-    moments = {"band_mid": Rolling("mean", "close", lookback), "_variance": Rolling("variance", "close", lookback)}
-    mid, deviation = F.col("band_mid"), F.expr(f"sqrt(_variance * {lookback / (lookback - ddof)}D)")
+    moments = {"band_mid": Rolling("mean", "close", lookback), "_deviation": Rolling("deviation", "close", lookback)}
+    mid, deviation = F.col("band_mid"), F.col("_deviation") * (lookback / (lookback - ddof)) ** 0.5
     bands = {"band_deviation": deviation, "band_low": mid - deviation * width, "band_high": mid + deviation * width}
-    return with_rolling(panel, moments, series).withColumns(bands).drop("_variance")
+    return with_rolling(panel, moments, series).withColumns(bands).drop("_deviation")
 
 
 def with_donchian_channel(

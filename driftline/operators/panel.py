@@ -1,4 +1,7 @@
-"""From stored text bars to the long panel: one row of numbers per symbol and time."""
+"""From stored text bars to the long panel: one row of numbers per symbol and time.
+
+A bar whose time lies outside the years 1 to 9999, as one in nanoseconds does, is in no panel.
+"""
 
 from __future__ import annotations
 
@@ -8,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftline.functions.numbers import quote_volume, text_to_number
-from driftline.functions.times import epoch_to_timestamp
+from driftline.functions.times import epoch_to_timestamp, is_on_calendar
 from driftline.operators.joins import lookup
 from driftline.operators.segments import number_rows
-from driftline.operators.series import newest_rows
+from driftline.operators.series import BY_SYMBOL
+from driftline.session import segment_rows, shuffle_partitions
 
 QUOTE_ASSET = "USDT"
 MIN_HISTORY_ROWS = 365
@@ -38,6 +42,12 @@ def name_bars(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     return lookup(bars, instruments.selectExpr("id AS coin_id", "symbol"), ["coin_id"])
 
 
+def panel_rows(bars: DataFrame, instruments: DataFrame) -> DataFrame:
+    """``name_bars`` with ``opentime`` as a timestamp in whole seconds."""
+    millis = F.col("opentime")
+    return name_bars(bars.where(is_on_calendar(millis)), instruments).withColumn("opentime", epoch_to_timestamp(millis))
+
+
 def close_panel(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     """One ``close`` per symbol and whole second: the greatest readable one, null if there is none."""
     return _per_symbol_and_time(bars, instruments, close=F.max(text_to_number("closeprice")))
@@ -55,13 +65,18 @@ def range_panel(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     )
 
 
+def trading_panel(bars: DataFrame, instruments: DataFrame) -> DataFrame:
+    """``close_panel`` with the stored ``row_count``, and the ``valued_count`` and sum of their ``traded_value``."""
+    close = text_to_number("closeprice")
+    value = quote_volume(close, text_to_number("volume"))
+    totals = {"row_count": F.count("*"), "valued_count": F.count(value), "traded_value": F.sum(value)}
+    return _per_symbol_and_time(bars, instruments, close=F.max(close), **totals)
+
+
 def traded_values(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     """``close``, ``volume`` and their product ``quote_volume`` for every stored row, repeats kept."""
-    numbers = name_bars(bars, instruments).select(
-        "symbol",
-        epoch_to_timestamp(F.col("opentime")).alias("opentime"),
-        text_to_number("closeprice").alias("close"),
-        text_to_number("volume").alias("volume"),
+    numbers = panel_rows(bars, instruments).select(
+        "symbol", "opentime", text_to_number("closeprice").alias("close"), text_to_number("volume").alias("volume")
     )
     return numbers.withColumn("quote_volume", quote_volume(F.col("close"), F.col("volume")))
 
@@ -73,12 +88,17 @@ def order_by_time(frame: DataFrame, newest_first: bool = False) -> DataFrame:
 
 
 def last_bars(named_bars: DataFrame, limit: int, end_time: int) -> DataFrame:
-    """All rows at each symbol's newest ``limit`` distinct times up to ``end_time``, with their ``recency``."""
-    eligible = named_bars.where(F.col("opentime") <= end_time)
-    times = newest_rows(eligible.select("symbol", "opentime").distinct(), limit)
-    chosen = times.groupBy("symbol").agg(F.sort_array(F.collect_list("opentime"), asc=False).alias("times"))
-    recent = lookup(eligible, chosen, ["symbol"]).where("opentime >= element_at(times, -1)")
-    return recent.withColumn("recency", F.expr("int(array_position(times, opentime))")).drop("times")
+    """All rows at each symbol's newest ``limit`` distinct times up to ``end_time``, with their ``recency``.
+
+    Equal rows are ranked as one, and their copies are put back in batches that go to different tasks.
+    """
+    spark, batch = named_bars.sparkSession, segment_rows(named_bars.sparkSession)
+    distinct = named_bars.where(F.col("opentime") <= end_time).groupBy(*named_bars.columns).count()
+    recent = distinct.withColumn("recency", F.dense_rank().over(BY_SYMBOL.newest_first)).where(f"recency <= {limit}")
+    batches = recent.selectExpr("*", f"explode(sequence(1, count, {batch})) AS _first")
+    dealt = batches.repartition(shuffle_partitions(spark), "symbol", "opentime", "_first")
+    copies = dealt.selectExpr("*", f"explode(sequence(_first, least(_first + {batch - 1}, count)))")
+    return copies.select(*named_bars.columns, "recency")
 
 
 def close_matrix(panel: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -110,6 +130,5 @@ def close_columns(panel: DataFrame, symbols: Sequence[str]) -> DataFrame:
 
 
 def _per_symbol_and_time(bars: DataFrame, instruments: DataFrame, **aggregates: Column) -> DataFrame:
-    second = epoch_to_timestamp(F.col("opentime")).alias("opentime")
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    return name_bars(bars, instruments).groupBy("symbol", second).agg(*named)
+    return panel_rows(bars, instruments).groupBy("symbol", "opentime").agg(*named)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftline.functions.numbers import finite
 from driftline.functions.signals import AVERAGE_FORECAST, forecast_pnl
 from driftline.functions.stats import ANNUAL_FACTOR, ROOT_DAYS_PER_YEAR, annualized_deviation, varies
 from driftline.operators.segments import split_once_computed
@@ -17,7 +18,7 @@ VOLATILITY_TARGET = 0.2
 
 def with_annual_risk(returns: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
     """Add ``annual_risk``, the annualised sample deviation of all the series' ``ret`` values."""
-    return returns.withColumn("annual_risk", F.stddev_samp("ret").over(series.whole) * ROOT_DAYS_PER_YEAR)
+    return returns.withColumn("annual_risk", finite(F.stddev_samp("ret").over(series.whole)) * ROOT_DAYS_PER_YEAR)
 
 
 def with_vol_target_position(
@@ -38,7 +39,7 @@ def with_forecast_position(
 
     ``position_ret`` is the position times the next row's return, in coins.
     """
-    coin_risk = F.col("close") * F.stddev_samp("ret").over(series.whole) * ANNUAL_FACTOR
+    coin_risk = F.col("close") * finite(F.stddev_samp("ret").over(series.whole)) * ANNUAL_FACTOR
     sized = frame.withColumn("coins", F.try_divide(F.col("scaled") * (capital * target / AVERAGE_FORECAST), coin_risk))
     return sized.withColumn("position_ret", F.col("coins") * F.col("next_ret"))
 

@@ -13,8 +13,9 @@ from driftline.operators.indicators import with_bollinger_bands, with_donchian_c
 from driftline.operators.rolling import Rolling, with_rolling
 from driftline.operators.smoothing import with_emas
 from driftline.operators.strategies import with_crossover_strategy
+from driftline.session import session_settings
 from tests.market import random_walk
-from tests.support import assert_same_rows, column_of, frame_of, rows_of, session_settings
+from tests.support import assert_same_rows, column_of, frame_of, rows_of
 
 WORKED = [10, 12, 14, 13, 17, 16, 12, 11]
 
@@ -96,7 +97,7 @@ def test_averages_match_the_recursion_however_rows_are_batched(spark, batch_rows
 @pytest.mark.parametrize("lengths", [(1, 2, 10), (11, 37, 60), (150,)])
 def test_rolling_statistics_match_whole_frames(spark, lengths):
     closes = [1e6 + close for close in random_walk(5, 200)] + with_gaps(random_walk(6, 200), 6, 0.02)
-    kinds = {"min": min, "max": max, "mean": statistics.fmean, "variance": statistics.pvariance}
+    kinds = {"min": min, "max": max, "mean": statistics.fmean, "deviation": statistics.pstdev}
     outputs = {f"{kind}_{length}": Rolling(kind, "close", length) for kind in kinds for length in lengths}
 
     def whole_frame(rolling: Rolling, end: int):
