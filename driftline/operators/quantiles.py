@@ -41,7 +41,7 @@ QUARTILES = Buckets("quartile", 4, merge_equal_edges=False)
 
 
 def with_bucket(frame: DataFrame, value: str, groups: Sequence[str], buckets: Buckets) -> DataFrame:
-    """Add each row's bucket among the non-null ``value`` of its group, of any size.
+    """Add each row's bucket among the non-null ``value`` of its group, of any size; null for a null value.
 
     Groups that fit a task are ranked there; the rows of larger ones are compared with their exact edges.
     """
@@ -70,7 +70,7 @@ def with_bucket_by_rank(frame: DataFrame, value: str, groups: Sequence[str], buc
     An edge lies below a value exactly when its rank is less than the number of smaller values, and two
     edges are equal exactly when their ranks fall in the same run of ties. So no edge need be computed.
     """
-    series, parts = Series(tuple(groups), value), buckets.parts
+    series, parts = Series((*groups, "_has_value"), value), buckets.parts
     through_ties = series.ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     counts = {
         "_place": F.row_number().over(series.ordered),
@@ -78,7 +78,7 @@ def with_bucket_by_rank(frame: DataFrame, value: str, groups: Sequence[str], buc
         "_not_greater": F.count("*").over(through_ties),
         "_last_rank": F.count("*").over(series.whole) - 1,
     }
-    ranked = frame.withColumns(counts)
+    ranked = frame.withColumn("_has_value", F.col(value).isNotNull()).withColumns(counts)
     edges_below = f"({parts} * _smaller + _last_rank - 1) DIV greatest(_last_rank, 1)"
     bucket = f"greatest({edges_below} - 1, 0)"
     if buckets.merge_equal_edges:
@@ -87,7 +87,8 @@ def with_bucket_by_rank(frame: DataFrame, value: str, groups: Sequence[str], buc
         ranked = ranked.withColumn("_repeats", F.sum(once_per_value).over(through_ties))
         is_constant = "_smaller = 0 AND _not_greater > _last_rank"
         bucket = f"if({is_constant}, NULL, greatest({edges_below} - (_repeats - {repeats_here}) - 1, 0))"
-    return ranked.withColumn(buckets.name, F.expr(f"int({bucket})")).drop(*counts, "_repeats")
+    bucketed = ranked.withColumn(buckets.name, F.expr(f"if(_has_value, int({bucket}), NULL)"))
+    return bucketed.drop(*counts, "_has_value", "_repeats")
 
 
 def with_quartile(frame: DataFrame, value: str, groups: Sequence[str] = ()) -> DataFrame:
@@ -102,6 +103,13 @@ def quantile_edges(frame: DataFrame, value: str, groups: Sequence[str], parts: i
     edge are sorted. Equal values are counted before that, so ties cause no skew. ``frame`` is read several
     times and has to give the same values each time: materialize it if it is computed.
     """
+    edge = F.expr("if(_lower = _upper, _lower, _lower + (_upper - _lower) * _fraction)")
+    neighbours = _edge_neighbours(frame, value, groups, parts)
+    return neighbours.groupBy(*groups).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+
+
+def _edge_neighbours(frame: DataFrame, value: str, groups: Sequence[str], parts: int) -> DataFrame:
+    """Per group and ``_edge``: the ``_lower`` and ``_upper`` value next to its rank, and its ``_fraction`` between."""
     values = split(frame.select(*groups, value).dropna(subset=value), Series(tuple(groups), value), is_stored=True)
     # An edge is made of the one or two values whose ranks lie less than 1 away from its own.
     holds_edge = f"_edge * _last_rank BETWEEN {parts} * (_smaller - 1) + 1 AND {parts} * (_smaller + _copies) - 1"
@@ -116,9 +124,8 @@ def quantile_edges(frame: DataFrame, value: str, groups: Sequence[str], parts: i
     ranks = values.map(lambda rows: _ranks(rows, values.series), ranks_near_edges).rows
     neighbours = ranks.selectExpr("*", f"explode(sequence(0, {parts})) AS _edge").where(holds_edge)
     fraction = F.expr(f"_edge * max(_last_rank) % {parts} / {parts}")
-    interpolated = F.min(value) + (F.max(value) - F.min(value)) * fraction
-    edges = neighbours.groupBy(*groups, "_edge").agg(interpolated.alias("edge"))
-    return edges.groupBy(*groups).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+    sides = F.min(value).alias("_lower"), F.max(value).alias("_upper"), fraction.alias("_fraction")
+    return neighbours.groupBy(*groups, "_edge").agg(*sides)
 
 
 def approximate_percentiles(
@@ -140,12 +147,14 @@ def approximate_percentiles(
 
 
 def _with_bucket_by_edges(frame: DataFrame, value: str, groups: Sequence[str], buckets: Buckets) -> DataFrame:
-    edges = quantile_edges(frame, value, groups, buckets.parts)
-    bucket = " + ".join(f"if(get(edges, {j}) < `{value}`, 1, 0)" for j in range(1, buckets.parts + 1))
-    if buckets.merge_equal_edges:
-        edges = edges.withColumn("edges", F.array_distinct("edges"))
-        bucket = f"if(size(edges) > 1, {bucket}, NULL)"
-    return lookup(frame, edges, groups).withColumn(buckets.name, F.expr(bucket)).drop("edges")
+    """No value lies between an edge's neighbours, so the lower one decides as the edge would without rounding."""
+    # Two edges can only be equal where each is a value itself.
+    marks = F.collect_list(F.expr("struct(_lower, if(_lower < _upper, _edge, -1))"))
+    lowers = F.sort_array(F.array_distinct(marks) if buckets.merge_equal_edges else marks)["_lower"]
+    edges = _edge_neighbours(frame, value, groups, buckets.parts).groupBy(*groups).agg(lowers.alias("_lowers"))
+    below = " + ".join(f"if(get(_lowers, {j}) < `{value}`, 1, 0)" for j in range(1, buckets.parts + 1))
+    bucket = F.expr(f"if(`{value}` IS NOT NULL AND size(_lowers) > 1, {below}, NULL)")
+    return lookup(frame, edges, groups, "left").withColumn(buckets.name, bucket).drop("_lowers")
 
 
 def _ranks(frame: DataFrame, series: Series) -> DataFrame:

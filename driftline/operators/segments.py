@@ -3,7 +3,7 @@
 ``split`` sets the long series apart and cuts them into consecutive segments of similar size. Windows
 then run within each segment, and the little that a segment needs from earlier ones is handed to it:
 their last rows for bounded frames, their totals for running aggregates. The results are those of
-uncut windows. Short series take one ordinary pass and pay for none of this.
+uncut windows, but for the rounding of sums. Short series take one ordinary pass and pay for none of this.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftline.execution import materialize, materialize_measured, measure
+from driftline.execution import materialize, materialize_measured, measure, stored
 from driftline.operators.joins import salted_join
 from driftline.operators.series import Series, newest_rows
 from driftline.session import segment_rows, shuffle_partitions, task_rows
@@ -29,6 +29,8 @@ MIN_SEGMENT_ROWS = 80
 MAX_MARKS_PER_SERIES = 16_000_000
 # A table with one row for each of this many segments is under 20 MB. A larger one is joined by shuffling.
 MAX_BROADCAST_SEGMENTS = 200_000
+# Cuts that are joined by shuffling travel in pages of this many, about the root of the most that a series has.
+CUTS_PER_PAGE = 512
 
 # The running aggregates, each with the way to join an earlier result to a later one.
 _RUNNING = {
@@ -155,20 +157,20 @@ def split(
         .selectExpr("*", f"row_number() {series.over} - 1 AS _marks_before")
         .where(f"_marks_before > 0 AND _marks_before % {min_segment_rows} = 0")
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(order)).alias("_cuts"))
-        .where(F.size("_cuts") + 1 > limit / (min_segment_rows * spacing)),
+        .agg(F.sort_array(F.collect_list(order)).alias("_cuts"), F.count("*").alias("_cut_count"))
+        .where(F.col("_cut_count") + 1 > limit / (min_segment_rows * spacing)),
         segments=F.expr("sum(size(_cuts) + 1)"),
         most_cuts=F.expr("max(size(_cuts))"),
     )
     if not counted["segments"]:
         return Segmented(series, reduce(frame))
 
-    def join_cuts(rows: DataFrame, how: str) -> DataFrame:
-        is_small = counted["segments"] <= MAX_BROADCAST_SEGMENTS
-        return rows.join(F.broadcast(cuts), keys, how) if is_small else salted_join(rows, cuts, keys, how)
-
-    short, long = (reduce(join_cuts(frame, how)) for how in ("left_anti", "left_semi"))
-    long = _with_segment(join_cuts(long, "inner"), order, counted["most_cuts"])
+    if counted["segments"] <= MAX_BROADCAST_SEGMENTS:
+        short, long = (reduce(frame.join(F.broadcast(cuts), keys, how)) for how in ("left_anti", "left_semi"))
+        long = _count_cuts(long.join(F.broadcast(cuts), keys), order, counted["most_cuts"], SEGMENT)
+    else:
+        short, long = _part_by_pages(reduce(frame), cuts, series, counted["most_cuts"])
+    long = long.withColumn(_IS_LAST, F.col(SEGMENT) == F.col("_cut_count")).drop("_cut_count")
     return Segmented(series, short, long if is_stored else materialize(long), counted["segments"], min_segment_rows)
 
 
@@ -186,12 +188,24 @@ def number_rows(frame: DataFrame, order: Column, name: str) -> tuple[DataFrame,
     return segmented.with_running(**{name: ("count", F.lit(1))}).rows.select(*frame.columns, name), row_count
 
 
-def _with_segment(frame: DataFrame, order: str, most_cuts: int) -> DataFrame:
+def _part_by_pages(frame: DataFrame, cuts: DataFrame, series: Series, most_cuts: int) -> tuple[DataFrame, DataFrame]:
+    """The short and the long rows. A row meets the last cut of every page of its series, and then one whole page."""
+    keys, size = list(series.keys), CUTS_PER_PAGE
+    index = cuts.selectExpr(*keys, "_cut_count", f"filter(_cuts, (cut, i) -> i % {size} = {size - 1}) AS _cuts")
+    sliced = f"transform(sequence(0, size(_cuts), {size}), first -> slice(_cuts, first + 1, {size}))"
+    pages = cuts.selectExpr(*keys, f"posexplode({sliced}) AS (_page, _cuts)")
+
+    paged = stored(_count_cuts(salted_join(frame, index, keys, "left"), series.order, most_cuts // size, "_page"))
+    long = salted_join(paged.where("_cut_count IS NOT NULL"), pages, [*keys, "_page"], "inner")
+    long = _count_cuts(long, series.order, size, SEGMENT).withColumn(SEGMENT, F.expr(f"_page * {size} + {SEGMENT}"))
+    return paged.where("_cut_count IS NULL").drop("_cut_count", "_page"), stored(long.drop("_page"))
+
+
+def _count_cuts(frame: DataFrame, order: str, most_cuts: int, name: str) -> DataFrame:
     """Count the ``_cuts`` at or before each row by bisection, unrolled so that it stays in generated code."""
-    frame = frame.withColumn(SEGMENT, F.lit(0))
+    frame = frame.withColumn(name, F.lit(0))
     for step in (1 << bit for bit in reversed(range(most_cuts.bit_length()))):
-        reaches = f"get(_cuts, {SEGMENT} + {step - 1}) <= `{order}`"
-        frame = frame.withColumn(SEGMENT, F.expr(f"{SEGMENT} + if({reaches}, {step}, 0)"))
+        reaches = f"get(_cuts, {name} + {step - 1}) <= `{order}`"
+        frame = frame.withColumn(name, F.expr(f"{name} + if({reaches}, {step}, 0)"))
     # A filter pushed down through the steps would double in size at each. None passes a generator.
-    located = frame.withColumn(SEGMENT, F.explode(F.array(SEGMENT)))
-    return located.withColumn(_IS_LAST, F.col(SEGMENT) == F.size("_cuts")).drop("_cuts")
+    return frame.withColumn(name, F.explode(F.array(name))).drop("_cuts")

@@ -5,12 +5,11 @@ For span ``n`` the weight is ``a = 2 / (n + 1)``. The first ``n - 1`` rows have
 A row without a value repeats the average; a value after ``g`` rows weighs ``a / ((1 - a)^g + a)``.
 
 Each average depends on the one before, which no window function expresses, so this is the one place
-where the library runs Python in tasks. Sorted rows stream through it, one Arrow batch at a time.
+where market research runs Python in tasks. Sorted rows stream through it, one Arrow batch at a time.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
 
@@ -24,9 +23,6 @@ from driftline.execution import materialize
 from driftline.operators.segments import SEGMENT, Segmented
 from driftline.operators.series import BY_SYMBOL, Series
 
-# The natural logarithm of the smallest positive double.
-_LOG_UNDERFLOW = -745
-
 
 def with_emas(
     frame: DataFrame,
@@ -78,40 +74,48 @@ def _carried_averages(
 ) -> DataFrame:
     """Per segment, each average at the end of the segment before.
 
-    An average at a segment's end is a weighted sum of the segment's values and of its start. The first
-    part is aggregated per segment, and a fold over those few rows adds the second. Both work on
-    distances from the segment's first value, which keeps the average of a constant series exact.
+    A first pass runs every later segment from its own first value. Then the few rows that sum up the segments are
+    taken in turn: an end moves with the true start by the weight that the start still has, which is usually none.
+    A flat segment is run again instead. There the recursion comes to rest a few doubles short of the value, on the
+    side that it came from, and no formula gives that.
     """
-    within = segmented.within_segments
-    placed = segmented.distribute(segmented.long).withColumns(
-        {
-            "_place": F.row_number().over(within.ordered),
-            "_length": F.count("*").over(within.whole),
-            "_base": F.first(column).over(within.so_far),
-        }
+    within, is_first = segmented.within_segments, F.col(SEGMENT) == 0
+    opening = F.first(column).over(within.so_far)
+    guesses = {name: F.when(is_first, starts[name]).otherwise(opening) for name in spans}
+    rows = segmented.distribute(segmented.long).withColumns(guesses).select(*within.keys, within.order, column, *spans)
+    guessed = with_emas(rows, spans, within, column, {name: F.col(name) for name in spans})
+    summaries = guessed.groupBy(*within.keys).agg(
+        F.count("*").alias("_length"),
+        F.min_by(column, within.order).alias("_opening"),
+        (F.min(column) == F.max(column)).alias("_is_flat"),
+        *(F.max_by(name, within.order).alias(name) for name in spans),
     )
-    place, length, base, is_first = F.col("_place"), F.col("_length"), F.col("_base"), F.col(SEGMENT) == 0
-    steps, carried = [], []
-    for name, span in spans.items():
-        decay, start = 1 - 2 / (span + 1), F.when(is_first, starts[name])
-        is_seed = is_first & start.isNull() & (place <= span)
-        weight = F.when(is_seed, decay ** (length - span) / span).otherwise(decay ** (length - place) * (1 - decay))
-        rise = F.sum(weight * (F.col(column) - base)) + F.coalesce(F.max(decay**length * (start - base)), F.lit(0.0))
-        steps.append(F.struct(base, rise.alias("rise"), (decay**length).alias("decay")).alias(name))
-        carried.append(_fold_earlier(name, decay, segmented).alias(name))
-    return placed.groupBy(*within.keys, length, base).agg(*steps).select(*within.keys, *carried)
-
-
-def _fold_earlier(steps: str, decay: float, segmented: Segmented) -> Column:
-    """Apply the steps of earlier segments in turn, from as far back as a double can hold their weight."""
-    memory_rows = _LOG_UNDERFLOW / math.log(decay) if decay else 0
-    reach = math.ceil(memory_rows / segmented.min_segment_rows) + 1
-
-    def apply(start: Column, step: Column) -> Column:
-        return step["_base"] + step["rise"] + F.coalesce(step["decay"] * (start - step["_base"]), F.lit(0.0))
-
-    earlier_steps = F.collect_list(steps).over(segmented.across_segments.ordered.rowsBetween(-reach, -1))
-    return F.aggregate(earlier_steps, F.expr("double(NULL)"), apply)
+    schema = summaries.select(*within.keys, *spans).schema.toNullable()
+    return summaries.groupBy(*segmented.series.keys).applyInArrow(_carrier(within.keys, dict(spans)), schema)
+
+
+def _carrier(keys: tuple[str, ...], spans: Mapping[str, int]) -> Callable:
+    """The task-side function that turns one series' guessed ends into true starts. A closure, like ``_smoother``."""
+
+    def carry(summaries: pa.Table) -> pa.Table:
+        summaries = summaries.sort_by(SEGMENT)
+        carried, segments = summaries.select(keys), summaries.to_pylist()
+        for name, span in spans.items():
+            averages, at_rest = [None, segments[0][name]], None
+            for segment in segments[1:-1]:
+                start, opening, length = averages[-1], segment["_opening"], segment["_length"]
+                if not segment["_is_flat"]:
+                    end = segment[name] + (1 - 2 / (span + 1)) ** length * (start - opening)
+                elif at_rest == (start, opening):
+                    end = start
+                else:
+                    end = pd.Series(np.r_[start, np.full(length, opening)]).ewm(span=span, adjust=False).mean().iat[-1]
+                    at_rest = (start, opening) if end == start else None
+                averages.append(end)
+            carried = carried.append_column(name, pa.array(averages[: len(segments)], pa.float64()))
+        return carried
+
+    return carry
 
 
 def _smoother(column: str, spans: Mapping[str, int], seed_with_mean: bool) -> Callable:

@@ -11,10 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftline.execution import stored
 from driftline.functions.numbers import quote_volume, text_to_number
 from driftline.functions.times import epoch_to_date
 from driftline.operators.segments import MIN_SEGMENT_ROWS, Segmented, split
-from driftline.operators.series import BY_PAIR_AND_INTERVAL
+from driftline.operators.series import BY_PAIR_AND_INTERVAL, newest_rows
+from driftline.operators.versions import latest_per_key
 from driftline.schemas import BAR_VALUES
 
 NUMBERS = ("open", "high", "low", "close", "volume")
@@ -43,12 +45,18 @@ def latest_versions(versions: DataFrame, names: Sequence[str] = NUMBERS) -> Data
 
 
 def close_series(spot_bars: DataFrame, reach: int = 0) -> Segmented:
-    """The readable ``close`` of every bar, with long series cut to allow windows of ``reach`` rows."""
+    """The readable ``close`` of every bar, with long series cut to allow windows of ``reach`` rows.
+
+    The archive is scanned once, into a narrow table of closes that all later steps read.
+    """
+    closes = stored(latest_numbers(spot_bars, ["close"]).drop("fetched_at").where("close IS NOT NULL"))
+    return split(closes, BY_PAIR_AND_INTERVAL, min_segment_rows=max(reach, MIN_SEGMENT_ROWS), is_stored=True)
 
-    def readable_closes(versions: DataFrame) -> DataFrame:
-        return latest_numbers(versions, ["close"]).drop("fetched_at").where("close IS NOT NULL")
 
-    return split(spot_bars, BY_PAIR_AND_INTERVAL, readable_closes, max(reach, MIN_SEGMENT_ROWS))
+def last_bars(spot_bars: DataFrame, limit: int, end_time: int) -> DataFrame:
+    """Each series' newest ``limit`` bars up to ``end_time``, verbatim in their latest version, with ``recency``."""
+    eligible = spot_bars.where(F.col("opentime") <= end_time)
+    return newest_rows(latest_per_key(eligible, [*_SERIES, "opentime"], ["fetched_at"]), limit, BY_PAIR_AND_INTERVAL)
 
 
 def traded_values(spot_bars: DataFrame) -> DataFrame:

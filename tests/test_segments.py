@@ -14,9 +14,9 @@ from driftline.operators.indicators import with_returns
 from driftline.operators.segments import SEGMENT, Segmented, number_rows, split
 from driftline.operators.series import BY_SYMBOL
 from driftline.plans import spot_studies
-from driftline.session import SEGMENT_ROWS_SETTING
+from driftline.session import SEGMENT_ROWS_SETTING, session_settings
 from tests.market import random_walk
-from tests.support import assert_same_rows, frame_of, plan_of, rows_of, session_settings
+from tests.support import assert_same_rows, frame_of, plan_of, rows_of
 
 
 @pytest.fixture
@@ -89,6 +89,7 @@ def test_averages_carry_across_cuts(closes, segmented):
 
 def test_many_segments_are_joined_without_a_broadcast(spark, closes, short_segments, monkeypatch):
     monkeypatch.setattr(segments, "MAX_BROADCAST_SEGMENTS", 3)
+    monkeypatch.setattr(segments, "CUTS_PER_PAGE", 3)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         counted = split(closes, BY_SYMBOL, is_stored=True).with_running(place=("count", F.col("close"))).rows
         assert_same_rows(counted, closes.withColumn("place", F.row_number().over(BY_SYMBOL.ordered)))
