@@ -5,6 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?(?=\s*+(?:[,\]}]|$))"
+# More digits than a variant's decimals have, or an exponent that a double may not reach.
+_OVERSIZED = r"[-.\d]{39}|[-.\d]++[eE][-+]?\d{3}"
+# All up to the next oversized number that is outside strings, and that number.
+_NEXT_OVERSIZED = rf'\G((?:{_STRING}|[^"\d-]++|(?!{_OVERSIZED})[-\d][-+.\deE]*+)*+)({_NUMBER})'
+_TOKEN = rf'[\[\]{{}}]|(?:{_STRING}|[^\[\]{{}}])++'
+# The parser follows 1,000 levels of nesting.
+_LEVELS_PER_PART = 500
+
 
 def parse_sealed(text: Column) -> Column:
     """Parse ``text`` as the first element of a two-element array, for ``unseal`` to check.
@@ -21,6 +31,44 @@ def unseal(sealed: Column, text: Column) -> Column:
     return F.when(intact, F.try_variant_get(sealed, "$[0]", "variant"))
 
 
+def quote_oversized_numbers(text: Column) -> Column:
+    """``text`` with the numbers that a variant would round or refuse turned into strings of the same spelling."""
+    return F.regexp_replace(text, _NEXT_OVERSIZED, '$1"$2"')
+
+
+def within_parser_limits(text: Column) -> Column:
+    """``text`` cut down to what the parser takes: JSON if and only if ``text`` is.
+
+    An oversized number becomes a fraction. Of a very deep document, every part nested 500 levels down is checked
+    on its own and becomes null. This is slow, and meant for texts that have been refused.
+    """
+
+    def step(state: Column, token: Column) -> Column:
+        depth, part, outer = state["depth"], state["part"], state["outer"]
+        opens, closes = token.isin("[", "{"), token.isin("]", "}")
+        deeper, longer = depth + opens.cast("int") - closes.cast("int"), F.concat(part, token)
+        checked = F.concat(F.get(outer, 0), F.when(F.try_parse_json(longer).isNotNull(), " null "))
+        return (
+            F.when(opens & (deeper % _LEVELS_PER_PART == 0), state_of(deeper, token, F.array_prepend(outer, part)))
+            .when(closes & (depth % _LEVELS_PER_PART == 0), state_of(deeper, checked, F.slice(outer, 2, F.size(outer))))
+            .otherwise(state_of(deeper, longer, outer))
+        )
+
+    def state_of(depth: Column, part: Column, outer: Column) -> Column:
+        return F.struct(depth.alias("depth"), part.alias("part"), outer.alias("outer"))
+
+    tokens = F.regexp_extract_all(F.regexp_replace(text, _NEXT_OVERSIZED, "$1 0.5"), F.lit(_TOKEN), 0)
+    start = state_of(F.lit(0), F.lit(""), F.array().cast("array<string>"))
+    return F.aggregate(tokens, start, step, lambda state: F.when(state["depth"] == 0, state["part"]))
+
+
+def may_exceed_parser_limits(text: Column) -> Column:
+    """False for the texts that are refused for plainer reasons: short ones, and most that are cut off."""
+    trimmed = F.btrim(text, F.lit(" \t\r\n"))
+    ends = F.concat(F.substring(trimmed, 1, 1), F.substring(trimmed, -1, 1))
+    return (F.octet_length(text) > 2 * _LEVELS_PER_PART) & ends.rlike(r"\[\]|\{\}|[-\d]\d")
+
+
 def elements_at(document: Column, path: str = "$") -> Column:
     """The elements of the array at ``path``; null where there is no array."""
     return F.try_variant_get(document, path, "array<variant>")

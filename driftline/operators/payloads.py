@@ -24,9 +24,16 @@ def with_document(responses: DataFrame) -> DataFrame:
     """Add ``document``, the parsed ``body``; null unless the body is valid JSON as a whole."""
     # JSON allows an object to repeat a member, the last one counting. By default Spark rejects the document.
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    body = F.col("body")
-    sealed = spread(responses).withColumn("document", documents.parse_sealed(body))
-    return sealed.withColumn("document", documents.unseal(F.col("document"), body))
+    body, document, retry = F.col("body"), F.col("document"), F.col("_retry")
+    deserves_retry = document.isNull() & documents.may_exceed_parser_limits(body)
+    return (
+        spread(responses)
+        .withColumn("document", documents.parse_sealed(body))
+        .withColumn("_retry", F.when(deserves_retry, documents.within_parser_limits(body)))
+        .withColumn("document", F.coalesce(document, documents.parse_sealed(retry)))
+        .withColumn("document", documents.unseal(document, F.coalesce(retry, body)))
+        .drop("_retry")
+    )
 
 
 def with_elements(pages: DataFrame) -> DataFrame:
@@ -66,7 +73,8 @@ def decode_slots(pages: DataFrame, hold_back: int = 0) -> DataFrame:
     exploded = F.posexplode(_without_last(hold_back)).alias("element_index", "element")
     element = F.col("element")
     decoded = {"opentime": documents.integer_at(element, "$[0]"), "slots": element.try_cast("array<string>")}
-    return with_elements(pages).select(*_envelope(pages), exploded).withColumns(decoded).drop("element")
+    verbatim = spread(pages).withColumn("body", documents.quote_oversized_numbers(F.col("body")))
+    return with_elements(verbatim).select(*_envelope(pages), exploded).withColumns(decoded).drop("element")
 
 
 def classify_pages(pages: DataFrame) -> DataFrame:

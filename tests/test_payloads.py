@@ -58,6 +58,28 @@ def test_slots_keep_everything(spark):
     assert column_of(slots, "slots", "element_index") == [["1", 'a"b', None, "true", "[2]"], [], None, None]
 
 
+def test_long_numbers_keep_their_spelling(spark):
+    numbers = ["1" + "0" * 40, "-" + "7" * 1100, "1e999", "0." + "3" * 50]
+    pages = history_pages(spark, f'[[5, "{"9" * 45},", {", ".join(numbers)}]]')
+    assert rows_of(payloads.decode_slots(pages).select("opentime", "slots")) == [(5, ["5", "9" * 45 + ",", *numbers])]
+
+
+def test_huge_numbers_and_deep_nesting_do_not_cost_a_page(spark):
+    # Made-up later slots that lie beyond the parser's limits; the last three are also corrupted on purpose.
+    outcomes = {
+        "9" * 1100: "ok",
+        "[" * 1100 + '"]["' + "]" * 1100: "ok",
+        '{"a":[[],' * 1300 + "9" * 1100 + "]}" * 1300: "ok",
+        "0" + "9" * 1100: "invalid_json",
+        "[" * 1100 + "1 2" + "]" * 1100: "invalid_json",
+        "[" * 1100 + "]" * 599: "invalid_json",
+    }
+    pages = history_pages(spark, *(f'[[7,"1","1","1","1","1",{slot}]]' for slot in outcomes))
+    assert column_of(payloads.classify_pages(pages), "outcome", "page_id") == list(outcomes.values())
+    assert column_of(payloads.decode_bars(pages), "opentime") == [7, 7, 7]
+    assert payloads.decode_bars(history_pages(spark, f'[[7,"1","1","1","1",{"9" * 1100}]]')).count() == 0
+
+
 def test_the_last_of_a_repeated_member_counts(spark):
     body = '{"symbols":[{"symbol":"A","status":"HALT","status":"TRADING","contractType":"PERPETUAL"}]}'
     snapshots = frame_of(spark, [(1, minute(0), 200, body)], "futures_info")
