@@ -5,20 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftline.execution import materialize, measure
+from driftline.execution import stored
+from driftline.functions.times import month_number
+from driftline.operators import continuation
 from driftline.operators.calendar import Calendar
-from driftline.operators.forecasts import with_blend
 from driftline.operators.indicators import SLOW_SPAN
-from driftline.operators.joins import lookup
 from driftline.operators.panel import close_panel
 from driftline.operators.sizing import CAPITAL, VOLATILITY_TARGET
 from driftline.operators.strategies import with_crossover_strategy
 from driftline.plans.inputs import padded_closes, universe
 from driftline.sources.store import Store, read_table, require_tables
+from driftline.sources.table import Table, empty_frame
 from driftline.sources.writes import top_up_bars
 
-# bars_version is the version of the bar table from which a row was computed.
-_FORECAST_SCHEMA = "symbol string, opentime timestamp, forecast double, bars_version int"
+_FORECAST_SCHEMA = "symbol string, opentime timestamp, forecast double"
 _FORECAST_KEY = ["symbol", "opentime"]
 
 
@@ -41,22 +41,17 @@ def update_and_size(
 def refresh_forecasts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Top up the bars and bring the table ``blended_forecasts`` up to date with them; return all of it.
 
-    The table is first built whole if the store lacks it, or if the bars have been replaced since.
+    The table is first built whole if the store lacks it, or if the bars have been replaced since. After that, symbols
+    go on from their rows in ``blend_states``, and older bars are read only for one whose past has changed.
     """
     store = _ready_store(spark, data_dir, store_dir)
-    forecasts = store.table("blended_forecasts", _FORECAST_SCHEMA, _FORECAST_KEY)
-    seen = measure(forecasts.read(), version=F.max("bars_version"))["version"] if forecasts.exists() else None
-    if seen not in store.bars.versions():
-        forecasts.replace(_blended_forecasts(store))
-        seen = store.bars.versions()[-1]
+    forecasts = store.table("blended_forecasts", _FORECAST_SCHEMA, _FORECAST_KEY, month_number(F.unix_millis("opentime")))
+    times = store.table("blend_calendar", "opentime timestamp")
+    if not times.progress_in(store.bars):
+        _take_in_new_bars(store, forecasts, times)
     top_up_bars(store, read_table(spark, data_dir, "update_pages"))
-
-    stored = forecasts.read()
-    stale = materialize(_stale_symbols(store, stored, store.bars.read_added(after=seen)))
-    old = lookup(stored, stale, ["symbol"], "left_semi").selectExpr(*_FORECAST_KEY, "struct(forecast) AS old")
-    compared = _blended_forecasts(store, stale).join(old, _FORECAST_KEY, "left")
-    forecasts.upsert(compared.where("old IS NULL OR forecast IS DISTINCT FROM old.forecast"))
-    return forecasts.read().drop("bars_version")
+    _take_in_new_bars(store, forecasts, times)
+    return forecasts.read()
 
 
 def _ready_store(spark: SparkSession, data_dir: str, store_dir: str | None) -> Store:
@@ -64,23 +59,26 @@ def _ready_store(spark: SparkSession, data_dir: str, store_dir: str | None) -> S
     return Store(spark, store_dir).seed(data_dir)
 
 
-def _blended_forecasts(store: Store, symbols: DataFrame | None = None) -> DataFrame:
-    """The blend of all symbols, or of the given ones, on the calendar of all."""
-    bars, instruments = universe(store.spark, store.root)
-    calendar = Calendar(close_panel(bars, instruments))
-    chosen = instruments if symbols is None else instruments.join(symbols, "symbol", "left_semi")
-    blend = with_blend(calendar.pad(close_panel(bars, chosen), lead_in=SLOW_SPAN)).where("close IS NOT NULL")
-    return blend.select(*_FORECAST_KEY, "forecast", F.lit(store.bars.versions()[-1]).alias("bars_version"))
-
-
-def _stale_symbols(store: Store, stored: DataFrame, new_bars: DataFrame) -> DataFrame:
-    """The symbols whose ``stored`` forecasts the ``new_bars`` can change or add to.
+def _take_in_new_bars(store: Store, forecasts: Table, times: Table) -> None:
+    """Extend the forecasts, then the states, and last the calendar ``times``, whose write records the progress.
 
-    Those are the symbols with new bars. But a new time in the middle of the calendar is a new gap in
-    every other series, so it also makes stale all symbols that have a forecast after it.
+    After a stop in between, the same bars come again. They no longer follow the states, so their symbols are replayed.
     """
-    _, instruments = universe(store.spark, store.root)
-    added = materialize(close_panel(new_bars, instruments).drop("close"))
-    new_times = added.select("opentime").subtract(stored.select("opentime").distinct())
-    shifted = stored.where(F.col("opentime") > new_times.agg(F.min("opentime")).scalar())
-    return added.select("symbol").union(shifted.select("symbol")).distinct()
+    states = store.table("blend_states", continuation.STATE_SCHEMA, ["symbol"])
+    seen, newest = times.progress_in(store.bars), store.bars.versions()[-1]
+    old_states, old_times = (table.read() if seen else empty_frame(store.spark, table.schema) for table in (states, times))
+    bars, instruments = universe(store.spark, store.root)
+
+    closes = stored(close_panel(store.bars.read_added(after=seen), instruments))
+    all_times = old_times.union(closes.select("opentime")).distinct()
+    affected = stored(continuation.affected_symbols(old_states, closes, old_times))
+    replayed = affected.where("replay").select("symbol")
+    if not replayed.isEmpty():
+        histories = close_panel(bars, instruments.join(replayed, "symbol", "left_semi"))
+        closes = closes.join(replayed, "symbol", "left_anti").unionByName(histories)
+
+    blend = stored(continuation.continue_blend(closes, affected, Calendar(all_times)))
+    write = Table.upsert if seen else Table.replace
+    write(forecasts, blend.where("is_changed"))
+    write(states, continuation.end_states(blend, affected))
+    times.noted(newest).replace(all_times)

@@ -12,9 +12,14 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def create_marker(spark: SparkSession, location: str) -> None:
-    """Create an empty file; fail if it exists."""
+    """Create a file of one byte, all at once. A stream over files would pass over one that it saw empty."""
     file_system, path = _resolve(spark, location)
-    file_system.create(path, False).close()
+    _, draft = _resolve(spark, f"{path.getParent().toString()}/_{path.getName()}")
+    stream = file_system.create(draft, False)
+    stream.write(ord("\n"))
+    stream.close()
+    if not file_system.rename(draft, path):
+        raise OSError(f"Could not create {location}.")
 
 
 def _resolve(spark: SparkSession, location: str):

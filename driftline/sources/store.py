@@ -4,32 +4,37 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from driftline.functions.times import month_number
 from driftline.schemas import CORE_TABLES, SCHEMAS
 from driftline.session import new_folder
 from driftline.sources.files import matching_paths
 from driftline.sources.table import MissingTableError, Table, live_versions
 
-_KEYS = {"spot_bars": ("symbol", "bar_interval", "opentime")}
+_SPOT_BAR_KEY = ("symbol", "bar_interval", "opentime")
 
 
 class Store:
-    """The tables under ``root``. Without a root it is a new, empty store in the cluster's shared folder."""
+    """The tables under ``root``. Without a root it is a new, empty store in the cluster's shared folder.
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+    Every write through it is recorded with the ``note``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, note: str = Table.note) -> None:
         self.spark = spark
         self.root = (root or new_folder(spark, "store")).rstrip("/")
+        self.note = note
         self.instruments = self.table("instruments")
         self.bars = self.table("bars")
         self.spot_bars = self.table("spot_bars")
 
-    def table(
-        self, name: str, schema: str | None = None, key: Sequence[str] = (), partition_by: Sequence[str] = ()
-    ) -> Table:
+    def table(self, name: str, schema: str | None = None, key: Sequence[str] = (), part: Column | None = None) -> Table:
         """One of the declared tables, or a job's own table with the given layout."""
-        key = tuple(key) or _KEYS.get(name, ())
-        return Table(self.spark, f"{self.root}/{name}", schema or SCHEMAS[name], key, tuple(partition_by))
+        if name == "spot_bars":
+            key, part = _SPOT_BAR_KEY, month_number(F.col("opentime"))
+        return Table(self.spark, f"{self.root}/{name}", schema or SCHEMAS[name], tuple(key), part, self.note)
 
     def setup(self) -> Store:
         """Create the instrument and bar tables where they are absent. Existing ones are left alone."""
@@ -83,12 +88,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema, from a store or from the file or folder ``<name>.parquet``."""
     stored = Store(spark, data_dir).table(name)
     return stored.read() if stored.exists() else spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-
-
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that land at ``<name>.parquet``, oldest first, as a stream with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # Written as a glob, the path may be a single file as well as a folder.
-    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")

@@ -1,25 +1,29 @@
 """A Parquet table that a stopped job cannot leave half written.
 
-Every write goes to a folder of its own, ``version=N``, and counts only once a marker file has been
-put into it. Nothing is overwritten or deleted, so a job can read a table while it replaces it.
-One job at a time may write to a table.
+Every write goes to a folder of its own, ``version=N``, and counts only once it has a marker file in ``commits``.
+Nothing is overwritten or deleted, so a job can read a table while it replaces it. One job at a time may write to
+a table.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import re
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from driftline.execution import measure
 from driftline.operators.versions import latest_per_key, overlay
 from driftline.sources.files import create_marker, matching_paths
 
-# The markers of a version that holds the whole table and of one that adds to the versions before it.
-_WHOLE, _CHANGES = "_WHOLE", "_CHANGES"
+# A version holds the whole table, the whole of some of its parts, or changes to the versions before it.
+_WHOLE, _PARTS, _CHANGES = "whole", "parts", "changes"
 
-# A keyed table is rewritten whole after this many upserts, to keep reading it cheap.
+# After this many upserts, the parts that they touched are rewritten, to keep reading them cheap.
 MAX_PENDING_UPSERTS = 16
 
 
@@ -27,50 +31,90 @@ class MissingTableError(RuntimeError):
     """A table that a job needs does not exist."""
 
 
+class Commit(NamedTuple):
+    """A completed write, as the name of its marker describes it."""
+
+    version: int
+    kind: str
+    note: str
+
+    @classmethod
+    def of(cls, marker: str) -> Commit:
+        version, kind, note = marker.rpartition("/")[2].split("-", 2)
+        return cls(int(version), kind, note)
+
+
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins with it cost nothing."""
     return spark.createDataFrame([], schema).limit(0)
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True, eq=False)
 class Table:
-    """The table at ``path``. With a ``key``, a later row replaces an earlier one that has the same key."""
+    """The table at ``path``. With a ``key``, a later row replaces an earlier one that has the same key.
+
+    ``part`` is an integer, such as the month, by which rows are put into folders; with a key, it must follow from
+    the key. ``note`` is recorded with every write.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     key: tuple[str, ...] = ()
-    partition_by: tuple[str, ...] = ()
+    part: Column | None = None
+    note: str = "batch"
+
+    def noted(self, note: object) -> Table:
+        """The same table, recording ``note`` with its writes."""
+        return dataclasses.replace(self, note=str(note))
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
         return bool(self.versions())
 
     def versions(self) -> list[int]:
-        """The versions that make up the table: its last whole one, then the changes since."""
+        """The versions that make up the table: its last whole one, then those since."""
         return live_versions(self.spark, self.path)
 
+    def progress_in(self, source: Table) -> int:
+        """The version of ``source`` that the last write was ``noted`` with; 0 if none, or if it has been replaced."""
+        notes = [commit.note for commit in live_commits(self.spark, self.path)]
+        return int(notes[-1]) if notes and notes[-1] in map(str, source.versions()) else 0
+
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
         if not self.exists():
             self.replace(empty_frame(self.spark, self.schema))
 
-    def read(self, missing_ok: bool = False) -> DataFrame:
-        """The rows as they are now; later writes do not change the frame."""
-        versions = self.versions()
-        if not versions and not missing_ok:
+    def read(self, missing_ok: bool = False, near: DataFrame | None = None) -> DataFrame:
+        """The rows as they are now, or only the parts that the rows ``near`` fall in. Later writes change nothing."""
+        settled, pending = self._settled_and_pending()
+        if not settled and not missing_ok:
             raise MissingTableError(f"There is no table at {self.path}.")
-        if not self.key or len(versions) < 2:
-            return self._scan(versions)
-        whole, *later = versions
-        changes = self._scan(later, with_version=True)
-        current = latest_per_key(changes, self.key, ["version"]) if len(later) > 1 else changes
-        return overlay(self._scan([whole]), current.drop("version"), self.key)
+        wanted = F.lit(True)
+        if near is not None and self.part is not None:
+            wanted = F.col("part").isin(measure(near, parts=F.collect_set(self.part))["parts"])
+        if not self.key:
+            return self._scan(settled + pending, wanted)
+        base = self._scan(settled, wanted & self._is_newest_of_part(settled))
+        if not pending:
+            return base
+        changes = self._scan(pending, wanted, "version")
+        current = latest_per_key(changes, self.key, ["version"]) if len(pending) > 1 else changes
+        return overlay(base, current.drop("version"), self.key)
 
     def read_added(self, after: int) -> DataFrame:
         """The rows written by the versions later than ``after``."""
         return self._scan([version for version in self.versions() if version > after])
 
+    def read_own(self) -> DataFrame:
+        """The rows written under this table's ``note``."""
+        return self._scan([commit.version for commit in live_commits(self.spark, self.path) if commit.note == self.note])
+
+    def read_marked(self, markers: Iterable[str]) -> DataFrame:
+        """The rows that the given marker files stand for, unless the table has been replaced since."""
+        return self._scan(sorted({Commit.of(marker).version for marker in markers} & set(self.versions())))
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
         return self._write(rows, _WHOLE)
@@ -84,33 +128,50 @@ class Table:
         if not self.key:
             raise ValueError(f"The table at {self.path} has no key to upsert by.")
         written = self.append(rows)
-        if len(self.versions()) > MAX_PENDING_UPSERTS:
-            self.replace(self.read())
+        _, pending = self._settled_and_pending()
+        if len(pending) >= MAX_PENDING_UPSERTS:
+            self._write(self.read(near=self._scan(pending)), _WHOLE if self.part is None else _PARTS)
         return written
 
-    def _write(self, rows: DataFrame, marker: str) -> DataFrame:
+    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
         started = matching_paths(self.spark, f"{self.path}/version=*")
-        version = max(map(_version_of, started), default=0) + 1
-        folder = f"{self.path}/version={version}"
-        rows.to(StructType.fromDDL(self.schema)).write.partitionBy(*self.partition_by).parquet(folder)
-        create_marker(self.spark, f"{folder}/{marker}")
+        version = max((int(folder.rpartition("=")[2]) for folder in started), default=0) + 1
+        rows, folders = rows.to(StructType.fromDDL(self.schema)), []
+        if self.part is not None:
+            rows, folders = rows.withColumn("part", self.part).hint("rebalance", "part"), ["part"]
+        rows.write.partitionBy(*folders).parquet(f"{self.path}/version={version}")
+        create_marker(self.spark, f"{self.path}/commits/{version}-{kind}-{self.note}")
         return self._scan([version])
 
-    def _scan(self, versions: list[int], with_version: bool = False) -> DataFrame:
-        if not versions:
-            return empty_frame(self.spark, self.schema)
-        schema = StructType.fromDDL(self.schema)
-        columns = [*schema.fieldNames(), "version"] if with_version else schema.fieldNames()
-        reader = self.spark.read.schema(schema.add("version", "integer")).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/version={version}" for version in versions)).select(*columns)
+    def _settled_and_pending(self) -> tuple[list[int], list[int]]:
+        """The versions that hold whole parts, and the changes since the last of them."""
+        commits = live_commits(self.spark, self.path)
+        settled = [commit.version for commit in commits if commit.kind != _CHANGES]
+        return settled, [commit.version for commit in commits if commit.version > settled[-1]]
 
+    def _is_newest_of_part(self, settled: Sequence[int]) -> Column:
+        if len(settled) < 2:
+            return F.lit(True)
+        folders = matching_paths(self.spark, f"{self.path}/version={{{','.join(map(str, settled))}}}/part=*")
+        places = sorted((int(v), p) for v, p in re.findall(r"version=(\d+)/part=(\d+)$", "\n".join(folders), re.M))
+        newest = {part: f"{version}/{part}" for version, part in places}
+        return F.concat_ws("/", "version", "part").isin(list(newest.values()))
 
-def live_versions(spark: SparkSession, path: str) -> list[int]:
-    """The completed versions at ``path``, from the last whole one on."""
-    markers = matching_paths(spark, f"{path}/version=*/{{{_WHOLE},{_CHANGES}}}")
-    first = max((_version_of(marker) for marker in markers if marker.endswith(_WHOLE)), default=0)
-    return sorted(version for version in map(_version_of, markers) if version >= first)
+    def _scan(self, versions: Sequence[int], wanted: Column | str = "true", *also: str) -> DataFrame:
+        schema = f"{self.schema}, version int" + ("" if self.part is None else ", part int")
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        folders = [f"{self.path}/version={version}" for version in versions]
+        rows = reader.parquet(*folders) if folders else empty_frame(self.spark, schema)
+        return rows.where(wanted).select(*StructType.fromDDL(self.schema).fieldNames(), *also)
 
 
-def _version_of(path: str) -> int:
-    return int(re.findall(r"/version=(\d+)", path)[-1])
+def live_commits(spark: SparkSession, path: str) -> list[Commit]:
+    """The completed writes at ``path``, from the last whole one on."""
+    commits = sorted(map(Commit.of, matching_paths(spark, f"{path}/commits/[0-9]*")))
+    first = max((commit.version for commit in commits if commit.kind == _WHOLE), default=0)
+    return [commit for commit in commits if commit.version >= first]
+
+
+def live_versions(spark: SparkSession, path: str) -> list[int]:
+    """The versions of the ``live_commits``."""
+    return [commit.version for commit in live_commits(spark, path)]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from driftline.operators import histories
 from driftline.operators.instruments import new_instruments
 from driftline.operators.listings import active_perpetuals
+from driftline.operators.panel import name_bars
 from driftline.sources.store import Store
 
 
@@ -23,17 +24,20 @@ def fill_bars(store: Store, fetched: DataFrame) -> DataFrame:
     return _append_bars(store, histories.missing_bars(fetched.where("coin_id IS NOT NULL"), store.bars.read()))
 
 
-def top_up_bars(
-    store: Store, update_pages: DataFrame, hold_back: int = histories.UPDATE_HOLD_BACK, marks: DataFrame | None = None
-) -> DataFrame:
-    """Store the polled bars that are newer than their instrument's newest.
-
-    A caller that knows the table's ``high_water_marks`` can pass them as ``marks`` to save scanning it.
-    """
-    starts = histories.cursors(store.bars.read() if marks is None else marks, store.instruments.read())
+def top_up_bars(store: Store, update_pages: DataFrame, hold_back: int = histories.UPDATE_HOLD_BACK) -> DataFrame:
+    """Store the polled bars that are newer than their instrument's newest."""
+    starts = name_bars(_high_water_marks(store), store.instruments.read())
     return _append_bars(store, histories.new_bars(update_pages, starts, hold_back))
 
 
+def _high_water_marks(store: Store) -> DataFrame:
+    """The newest time of every id, kept in ``bar_marks``. Only the bars added since the last call are read."""
+    marks = store.table("bar_marks", "coin_id bigint, opentime bigint")
+    seen, newest = marks.progress_in(store.bars), store.bars.versions()[-1]
+    unseen = store.bars.read_added(after=seen).select("coin_id", "opentime")
+    return marks.noted(newest).replace(histories.high_water_marks(marks.read().union(unseen) if seen else unseen))
+
+
 def _append_bars(store: Store, bars: DataFrame) -> DataFrame:
     # Sorted files compress well and let readers skip row groups by id.
     return store.bars.append(bars.sortWithinPartitions("coin_id", "opentime"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftline.execution import materialize
+from driftline.execution import materialize, stored
 from driftline.functions.signals import clip_forecast, scale_forecast
 from driftline.operators.indicators import FAST_SPAN, SLOW_SPAN
 from driftline.operators.joins import lookup
@@ -14,9 +14,11 @@ from driftline.operators.segments import split
 from driftline.operators.series import BY_SYMBOL
 from driftline.operators.smoothing import with_segmented_emas
 from driftline.sources.store import Store, read_table
+from driftline.sources.table import Table
 from driftline.streaming.runner import consume
 
 _SPANS = {"ema_fast": FAST_SPAN, "ema_slow": SLOW_SPAN}
+_LOG_PARTS = 32
 _CLOSE_SCHEMA = "symbol string, opentime timestamp, close double"
 _FORECAST_SCHEMA = (
     "symbol string, opentime timestamp, bar_count bigint, ema_fast double, ema_slow double, "
@@ -28,22 +30,23 @@ def stream_ema_forecast(spark: SparkSession, data_dir: str, store_dir: str | Non
     """Maintain ``current_crossovers``, each symbol's newest forecast, as daily bars arrive in any order.
 
     A symbol whose new bars all follow its newest is continued from its stored averages. One that gets
-    a late or repeated bar is recomputed from ``close_log``, to which every batch adds its closes.
+    a late or repeated bar is recomputed from ``close_log``, to which every batch adds its closes. The log is
+    divided by a hash of the symbol, and only the parts of such symbols are read.
     """
     store = Store(spark, store_dir)
     instruments = quoted_in(read_table(spark, data_dir, "instruments"))
-    log = store.table("close_log", _CLOSE_SCHEMA)
+    log = store.table("close_log", _CLOSE_SCHEMA, part=F.pmod(F.hash("symbol"), F.lit(_LOG_PARTS)))
     current = store.table("current_crossovers", _FORECAST_SCHEMA, key=["symbol"])
 
     def apply(bars: DataFrame) -> None:
         arrived = log.append(close_panel(bars, instruments).where("close IS NOT NULL"))
-        current.upsert(advance_crossovers(current.read(missing_ok=True), arrived, log.read()))
+        current.upsert(advance_crossovers(current.read(missing_ok=True), arrived, log))
 
     consume(store, "current_crossovers", data_dir, "bars", apply, **pace)
     return current.read(missing_ok=True).drop("abs_raw_sum")
 
 
-def advance_crossovers(current: DataFrame, arrived: DataFrame, log: DataFrame) -> DataFrame:
+def advance_crossovers(current: DataFrame, arrived: DataFrame, log: Table) -> DataFrame:
     """New rows of ``current`` for the symbols with ``arrived`` closes, which ``log`` already includes."""
     can_continue = F.expr("first_new > opentime AND ema_slow IS NOT NULL")
     touched = materialize(
@@ -53,13 +56,14 @@ def advance_crossovers(current: DataFrame, arrived: DataFrame, log: DataFrame) -
         .select("symbol", F.when(can_continue, F.struct("bar_count", "abs_raw_sum", *_SPANS)).alias("before"))
     )
     continued = lookup(arrived, touched.where("before IS NOT NULL"), ["symbol"])
-    replayed = lookup(log, touched.where("before IS NULL"), ["symbol"], "left_semi")
+    restarting = touched.where("before IS NULL")
+    replayed = lookup(log.read(near=restarting), restarting, ["symbol"], "left_semi")
     closes = continued.unionByName(
         replayed.groupBy("symbol", "opentime").agg(F.max("close").alias("close")), allowMissingColumns=True
     )
 
     starts = {name: F.col(f"before.{name}") for name in _SPANS}
-    smoothed = with_segmented_emas(split(closes, BY_SYMBOL), _SPANS, starts=starts).rows
+    smoothed = with_segmented_emas(split(stored(closes), BY_SYMBOL, is_stored=True), _SPANS, starts=starts).rows
     newest = smoothed.groupBy("symbol").agg(
         *(F.max_by(name, "opentime").alias(name) for name in ("opentime", *_SPANS)),
         F.expr("count(*) + coalesce(max(before.bar_count), 0) AS bar_count"),

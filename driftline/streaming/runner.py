@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from driftline.sources.store import Store, stream_table
+from driftline.schemas import SCHEMAS
+from driftline.sources.store import Store, require_tables
 
 
 def consume(
@@ -20,12 +21,27 @@ def consume(
 ) -> None:
     """Run the stream ``name``, passing each batch of the landed ``table`` to ``apply``.
 
-    It returns when no unseen file is left or, with an interval ``every``, when the query is stopped.
+    It returns when no unseen file is left or, with an interval ``every``, when the query is stopped. If ``data_dir``
+    is a store, the stream follows the table's commit markers, so it never sees an unfinished write, and
+    ``files_per_batch`` counts writes. Raises ``MissingTableError`` if there is no such table.
     """
+    spark = store.spark
+    require_tables(spark, data_dir, [table])
+    source, reader = Store(spark, data_dir).table(table), spark.readStream
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if in_store := source.exists():
+        arrivals = reader.schema("value string").text(f"{source.path}/commits").select("_metadata.file_name")
+    else:
+        # Written as a glob, the path may be a single file as well as a folder.
+        arrivals = reader.schema(SCHEMAS[table]).parquet(f"{data_dir}/{{{table}}}.parquet")
+
+    def take(batch: DataFrame, _: int) -> None:
+        apply(source.read_marked(marker for (marker,) in batch.collect()) if in_store else batch)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
-        stream_table(store.spark, data_dir, table, files_per_batch)
-        .writeStream.foreachBatch(lambda batch, _: apply(batch))
+        arrivals.writeStream.foreachBatch(take)
         .option("checkpointLocation", store.progress_folder(name))
         .trigger(**trigger)
         .start()

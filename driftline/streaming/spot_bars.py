@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftline.execution import measure
 from driftline.functions.signals import breakout_forecast
-from driftline.functions.times import epoch_to_date
+from driftline.functions.times import DAY_MILLIS, epoch_to_date, month_number
 from driftline.operators import spot
 from driftline.operators.indicators import BREAKOUT_LOOKBACK
 from driftline.operators.joins import lookup
@@ -23,9 +22,7 @@ _BREAKOUT_SCHEMA = (
 )
 _NUMBERS = ", ".join(f"{name} double" for name in spot.NUMBERS)
 _DAILY_SCHEMA = f"symbol string, bar_interval string, bar_date date, {_NUMBERS}, bar_count bigint"
-_LOG_SCHEMA = (
-    f"symbol string, bar_interval string, bar_date date, opentime bigint, fetched_at timestamp, {_NUMBERS}, month date"
-)
+_LOG_SCHEMA = f"symbol string, bar_interval string, bar_date date, opentime bigint, fetched_at timestamp, {_NUMBERS}"
 
 
 def stream_spot_breakout(
@@ -52,16 +49,15 @@ def stream_spot_daily_bars(spark: SparkSession, data_dir: str, store_dir: str |
     ``spot_bar_log``, of which only their months are read.
     """
     store = Store(spark, store_dir)
-    log = store.table("spot_bar_log", _LOG_SCHEMA, partition_by=["month"])
-    daily = store.table("spot_daily_bars", _DAILY_SCHEMA, key=_DAY)
+    month = month_number(F.unix_date("bar_date").cast("long") * DAY_MILLIS)
+    log = store.table("spot_bar_log", _LOG_SCHEMA, part=month)
+    daily = store.table("spot_daily_bars", _DAILY_SCHEMA, _DAY, month)
 
     def apply(spot_bars: DataFrame) -> None:
-        earlier = log.read() if log.exists() else None
-        date = epoch_to_date(F.col("opentime"))
-        dates = {"bar_date": date, "month": F.trunc(date, "month")}
-        bars = log.append(spot.latest_numbers(spot_bars).withColumns(dates))
-        if earlier is not None:
-            bars = spot.latest_versions(bars.unionByName(_on_same_days(earlier, bars)))
+        is_first = not log.exists()
+        bars = log.append(spot.latest_numbers(spot_bars).withColumn("bar_date", epoch_to_date(F.col("opentime"))))
+        if not is_first:
+            bars = spot.latest_versions(lookup(log.read(near=bars), bars.select(*_DAY).distinct(), _DAY, "left_semi"))
         daily.upsert(spot.daily_bars(bars))
 
     consume(store, "spot_daily_bars", data_dir, "spot_bars", apply, **pace)
@@ -92,9 +88,3 @@ def advance_breakouts(current: DataFrame, spot_bars: DataFrame, lookback: int =
         )
         .withColumn("forecast", breakout_forecast(F.col("close"), F.col("rolling_low"), F.col("rolling_high")))
     )
-
-
-def _on_same_days(log: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The logged bars of the series and days that ``arrived`` touches."""
-    months = measure(arrived.select("month").distinct(), months=F.collect_set(F.unix_date("month")))["months"]
-    return lookup(log.where(F.unix_date("month").isin(months)), arrived.select(*_DAY).distinct(), _DAY, "left_semi")

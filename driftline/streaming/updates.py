@@ -4,49 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftline.execution import materialize
-from driftline.operators.histories import UPDATE_HOLD_BACK, high_water_marks
+from driftline.operators.histories import UPDATE_HOLD_BACK
 from driftline.sources.store import Store
-from driftline.sources.table import Table, empty_frame
 from driftline.sources.writes import register_listed, top_up_bars
 from driftline.streaming.runner import consume
 
+# The streams' writes carry this note, which tells their rows from those of other jobs.
+_NOTE = "stream"
+
 
 def stream_register_instruments(spark: SparkSession, data_dir: str, store_dir: str | None = None, **pace) -> DataFrame:
-    """Register perpetual futures as listings that show them trading land; return all added to the store."""
-    store = Store(spark, store_dir).seed(data_dir, ["instruments"])
+    """Register perpetual futures as listings that show them trading land; return all that it has added."""
+    store = Store(spark, Store(spark, store_dir).seed(data_dir, ["instruments"]).root, _NOTE)
     consume(store, "instruments", data_dir, "futures_info", lambda listings: register_listed(store, listings), **pace)
-    return _added_rows(store.instruments).select("symbol", "id")
+    return store.instruments.read_own().select("symbol", "id")
 
 
 def stream_update(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, hold_back: int = UPDATE_HOLD_BACK, **pace
 ) -> DataFrame:
-    """Top up the bar table as polls land, each symbol's in the order fetched; return all added to the store."""
-    store = Store(spark, store_dir).seed(data_dir)
-    marks = _HighWaterMarks(store.bars)
-
-    def apply(polls: DataFrame) -> None:
-        top_up_bars(store, polls, hold_back, marks.now())
-
-    consume(store, "bars", data_dir, "update_pages", apply, **pace)
-    return _added_rows(store.bars)
-
-
-class _HighWaterMarks:
-    """A bar table's newest time per id. Only the first batch scans the table; later ones read what was added."""
-
-    def __init__(self, bars: Table) -> None:
-        self._bars = bars
-        self._seen = 0
-        self._marks = empty_frame(bars.spark, "coin_id bigint, opentime bigint")
-
-    def now(self) -> DataFrame:
-        newest = self._bars.versions()[-1]
-        added = self._bars.read_added(after=self._seen).select(*self._marks.columns)
-        self._marks, self._seen = materialize(high_water_marks(self._marks.union(added))), newest
-        return self._marks
-
-
-def _added_rows(table: Table) -> DataFrame:
-    return table.read_added(after=table.versions()[0])
+    """Top up the bar table as polls land, each symbol's in the order fetched; return all that it has added."""
+    store = Store(spark, Store(spark, store_dir).seed(data_dir).root, _NOTE)
+    consume(store, "bars", data_dir, "update_pages", lambda polls: top_up_bars(store, polls, hold_back), **pace)
+    return store.bars.read_own()

@@ -10,13 +10,13 @@ import pytest
 from driftline.execution import materialize
 from driftline.operators.versions import overlay
 from driftline.plans.tables import import_database
-from driftline.session import shared_folder
+from driftline.session import shared_folder, session_settings
 from driftline.sources import table as table_module
 from driftline.sources.database import Database
 from driftline.sources.store import Store, read_table
 from driftline.sources.table import MissingTableError
-from tests.market import bar, history
-from tests.support import assert_same_rows, frame_of, session_settings, stopped_before_commit, write_tables
+from tests.market import bar, day, history, minute, values
+from tests.support import assert_same_rows, frame_of, stopped_before_commit, write_tables
 
 KEYED = "k string, v int"
 
@@ -56,6 +56,19 @@ def test_upserts_replace_by_key_and_are_compacted_without_deleting(spark, store_
     assert len(table.versions()) == 2
 
 
+def test_a_new_day_rewrites_no_older_month(spark, store_dir, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_PENDING_UPSERTS", 2)
+    archive, expected = Store(spark, store_dir).spot_bars, {}
+    for turn, days in enumerate([range(70), [70], [69], [3], [], [71]]):
+        rows = [("A", "1d", day(number), *values(turn), minute(0)) for number in days]
+        written = archive.upsert(frame_of(spark, rows, "spot_bars"))
+        expected |= {day(number): str(turn) for number in days}
+        assert_same_rows(archive.read().select("opentime", "closeprice"), list(expected.items()))
+    folders = sorted(f"{folder.parent.name[-1]}/{folder.name[-2:]}" for folder in Path(store_dir).rglob("part=*"))
+    assert folders == ["1/01", "1/02", "1/03", "2/03", "3/03", "4/03", "5/01", "7/01", "8/03"]
+    assert archive.read(near=written).count() == 13
+
+
 def test_many_changes_are_laid_over_a_table_like_few(spark):
     schema = "k string, t int, v string"
     stored = {(series, time): "old" for series in "abc" for time in range(6)}

@@ -9,18 +9,21 @@ from typing import NamedTuple
 import pytest
 
 from driftline.definitions import definition_of
-from driftline.plans.loading import register_instruments
+from driftline.plans.loading import incremental_update, initial_load, register_instruments
 from driftline.schemas import CORE_TABLES
-from driftline.session import SEGMENT_ROWS_SETTING
+from driftline.session import SEGMENT_ROWS_SETTING, session_settings
+from driftline.sources.store import Store, read_table
+from driftline.sources.table import MissingTableError
 from driftline.streaming.crossovers import stream_ema_forecast
 from driftline.streaming.spot_bars import stream_spot_breakout, stream_spot_daily_bars
 from driftline.streaming.updates import stream_register_instruments, stream_update
-from tests.market import awkward_tables, day, minute, values
+from tests.market import awkward_tables, bar, day, listing, minute, page, values
 from tests.support import (
     assert_same_rows,
+    defined_rows,
+    frame_of,
     rows_of,
     run_sql,
-    session_settings,
     side_by_side,
     stopped_before_commit,
     write_tables,
@@ -108,3 +111,35 @@ def test_a_revision_can_take_a_day_away(spark, tmp_path, store_dir):
     assert stream_spot_daily_bars(spark, data_dir, store_dir).count() == 1
     write_tables(tmp_path, "part-1", spot_bars=[("A", "1h", day(0), *values("n/a"), minute(1))])
     assert stream_spot_daily_bars(spark, data_dir, store_dir).count() == 0
+
+
+def test_streams_follow_a_loaded_store_and_report_only_their_own_rows(spark, tmp_path, store_dir):
+    landed = {
+        **dict.fromkeys(TABLES, ()),
+        "futures_info": [(1, minute(0), 200, listing("AUSDT"))],
+        "history_pages": [(1, "AUSDT", day(80), minute(0), 200, page(range(81)))],
+        "update_pages": [(1, "AUSDT", day(79), minute(1), 200, page(range(79, 86)))],
+    }
+
+    def as_files(name: str) -> str:
+        core = {table: rows_of(read_table(spark, store_dir, table)) for table in CORE_TABLES}
+        return write_tables(tmp_path / name, **{**landed, **core})
+
+    data_dir = write_tables(tmp_path / "landed", **landed)
+    initial_load(spark, data_dir, store_dir)
+    loaded = as_files("loaded")
+    assert_same_rows(stream_ema_forecast(spark, store_dir, store_dir), defined_rows(stream_ema_forecast, loaded))
+    assert stream_register_instruments(spark, data_dir, store_dir).count() == 0
+    with stopped_before_commit(store_dir, "bars"):
+        Store(spark, store_dir).bars.append(frame_of(spark, [bar(1, 99, "123")], "bars"))
+    with stopped_before_commit(store_dir, "bars"):
+        stream_update(spark, data_dir, store_dir)
+    assert_same_rows(stream_update(spark, data_dir, store_dir), defined_rows(incremental_update, loaded))
+    forecasts = rows_of(stream_ema_forecast(spark, store_dir, store_dir))
+    assert forecasts[0][2] == 84
+    assert_same_rows(forecasts, defined_rows(stream_ema_forecast, as_files("updated")))
+
+
+def test_a_stream_needs_its_table(spark, tmp_path):
+    with pytest.raises(MissingTableError, match="bars"):
+        stream_ema_forecast(spark, write_tables(tmp_path, instruments=[]))
