@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from driftline.plans import (
+    backtests,
     band_studies,
     blend_studies,
     crossover_studies,
@@ -21,6 +22,7 @@ from driftline.plans import (
     positions,
     responses,
     spot_studies,
+    symbol_studies,
     tables,
 )
 from driftline.streaming import crossovers, spot_bars, updates
@@ -39,6 +41,8 @@ _MODULES = (
     band_studies,
     blend_studies,
     liquidity_studies,
+    symbol_studies,
+    backtests,
     spot_studies,
     updates,
     crossovers,

@@ -11,9 +11,11 @@ from driftline.execution import materialize_measured
 from driftline.functions.numbers import text_to_number
 from driftline.functions.times import epoch_to_date, millis_of_day
 from driftline.operators.histories import high_water_marks
+from driftline.operators.instruments import with_coin_id
 from driftline.operators.joins import lookup
 from driftline.operators.panel import name_bars
 from driftline.operators.series import Series
+from driftline.operators.versions import latest_per_key
 from driftline.schemas import BAR_VALUES
 
 
@@ -62,7 +64,13 @@ def duplicate_bars(bars: DataFrame) -> DataFrame:
 
 
 def faulty_bars(bars: DataFrame) -> DataFrame:
-    """The rows that would break or distort research, each with the first ``reason`` that applies.
+    """The rows that would break or distort research, each with its ``reason`` from ``with_fault``."""
+    # A filter would be pushed below the parsing and repeat it for every mention of a value.
+    return with_fault(bars).selectExpr(*bars.columns, "explode(if(reason IS NULL, NULL, array(reason))) AS reason")
+
+
+def with_fault(bars: DataFrame) -> DataFrame:
+    """Add the first ``reason`` to distrust a bar, or null.
 
     The reasons are ``unreadable``, ``bad_sign``, ``bad_range`` and ``off_midnight``.
     """
@@ -74,9 +82,34 @@ def faulty_bars(bars: DataFrame) -> DataFrame:
         .when(F.expr("least(_openprice, _closeprice) < _lowprice"), "bad_range")
         .when(millis_of_day(F.col("opentime")) != 0, "off_midnight")
     )
-    # A filter would be pushed below the parsing and repeat it for every mention of a value.
-    judged = numbers.withColumn("reason", reason)
-    return judged.selectExpr(*bars.columns, "explode(if(reason IS NULL, NULL, array(reason))) AS reason")
+    return numbers.select(*bars.columns, reason.alias("reason"))
+
+
+def repair_candidates(bars: DataFrame, fetched: DataFrame, instruments: DataFrame) -> DataFrame:
+    """All stored and ``fetched`` bars with their ``source`` and, for the unusable ones, a ``reason``.
+
+    ``coin_id`` becomes the smallest id of the symbol. A bar without an instrument keeps the id or ``symbol`` that it
+    came with. A time off midnight is no reason, as it can be rounded.
+    """
+    smallest = with_coin_id(instruments, instruments).selectExpr("id AS coin_id", "symbol", "coin_id AS _smallest")
+    old = lookup(bars, smallest, ["coin_id"], "left").withColumn("source", F.lit("stored"))
+    new = with_coin_id(fetched, instruments).withColumns({"_smallest": F.col("coin_id"), "source": F.lit("fetched")})
+    return with_fault(old.unionByName(new)).selectExpr(
+        "coalesce(_smallest, coin_id) AS coin_id",
+        "symbol",
+        "opentime",
+        *BAR_VALUES,
+        "source",
+        "if(_smallest IS NULL, 'no_instrument', nullif(reason, 'off_midnight')) AS reason",
+    )
+
+
+def best_of_each_day(candidates: DataFrame) -> DataFrame:
+    """One bar per ``coin_id`` and UTC day, at midnight: fetched before stored, then by volume, then by the texts."""
+    merits = {"_is_fetched": F.expr("source = 'fetched'"), "_volume": text_to_number("volume")}
+    midnight = F.try_subtract("opentime", millis_of_day(F.col("opentime"))).alias("opentime")
+    days = candidates.select("coin_id", midnight, *BAR_VALUES, "source").where("opentime IS NOT NULL")
+    return latest_per_key(days.withColumns(merits), ["coin_id", "opentime"], [*merits, *BAR_VALUES]).drop(*merits)
 
 
 def bar_gaps(bars: DataFrame, instruments: DataFrame) -> DataFrame:

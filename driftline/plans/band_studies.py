@@ -34,15 +34,24 @@ def breakout_sharpe_ranking(spark: SparkSession, data_dir: str, lookback: int =
 
 
 def breakout_study(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, lookback: int = BREAKOUT_LOOKBACK
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    lookback: int = BREAKOUT_LOOKBACK,
+    symbols: Sequence[str] | None = None,
 ) -> DataFrame:
     """The whole breakout study: per symbol, how well it predicts the next day's return and what it earns.
 
     It publishes ``breakout_days``, with bands, channels and forecasts, ``breakout_quantile_pairs``
     and ``breakout_equity``.
     """
-    store = Store(spark, store_dir)
-    days = with_bollinger_bands(_breakout_days(spark, data_dir, lookback))
+    closes, _ = padded_closes(spark, data_dir, symbols=symbols)
+    return report_breakouts(Store(spark, store_dir), closes, lookback)
+
+
+def report_breakouts(store: Store, closes: DataFrame, lookback: int = BREAKOUT_LOOKBACK) -> DataFrame:
+    """``breakout_study`` of the given padded closes."""
+    days = with_bollinger_bands(with_breakout(with_returns(closes), lookback))
     results = ["band_low", "band_mid", "band_high", "rolling_low", "rolling_high", "unit_forecast"]
     days = store.publish("breakout_days", days.select("symbol", "opentime", "close", "ret", "next_ret", *results))
     store.publish("breakout_quantile_pairs", evaluation.quantile_pairs(days, "unit_forecast", "next_ret"))
@@ -95,9 +104,11 @@ def breakout_lookback_sweep(spark: SparkSession, data_dir: str, lookbacks: Seque
     return evaluation.performance(sweep, ["symbol", "lookback"], r).drop("total_return")
 
 
-def lookback_sweep(spark: SparkSession, data_dir: str, lookbacks: Sequence[int] = LOOKBACKS) -> DataFrame:
+def lookback_sweep(
+    spark: SparkSession, data_dir: str, lookbacks: Sequence[int] = LOOKBACKS, symbols: Sequence[str] | None = None
+) -> DataFrame:
     """Every Bollinger forecast at several lookbacks beside the next day's return, given a year of history."""
-    sweep = _bollinger_sweep(spark, data_dir, lookbacks)
+    sweep = _bollinger_sweep(spark, data_dir, lookbacks, symbols)
     return sweep.select("symbol", "lookback", "opentime", "forecast", "next_ret").dropna()
 
 
@@ -106,9 +117,12 @@ def forecast_outcomes(spark: SparkSession, data_dir: str, lookback: int = BOLLIN
     return lookback_sweep(spark, data_dir, [lookback]).drop("lookback")
 
 
-def buy_and_hold_curve(spark: SparkSession, data_dir: str, lookback: int = BOLLINGER_LOOKBACK) -> DataFrame:
+def buy_and_hold_curve(
+    spark: SparkSession, data_dir: str, lookback: int = BOLLINGER_LOOKBACK, symbols: Sequence[str] | None = None
+) -> DataFrame:
     """The benchmark to beat: the running sum of next-day returns over the days with a Bollinger forecast."""
-    return evaluation.with_equity(forecast_outcomes(spark, data_dir, lookback).drop("forecast"), of="next_ret")
+    days = lookback_sweep(spark, data_dir, [lookback], symbols).drop("lookback", "forecast")
+    return evaluation.with_equity(days, of="next_ret")
 
 
 def walk_forward_lookback(spark: SparkSession, data_dir: str, lookbacks: Sequence[int] = LOOKBACKS) -> DataFrame:
@@ -121,6 +135,8 @@ def _breakout_days(spark: SparkSession, data_dir: str, lookback: int = BREAKOUT_
     return with_breakout(with_returns(closes), lookback)
 
 
-def _bollinger_sweep(spark: SparkSession, data_dir: str, lookbacks: Sequence[int]) -> DataFrame:
-    closes, _ = padded_closes(spark, data_dir, min_history=MIN_HISTORY_ROWS)
+def _bollinger_sweep(
+    spark: SparkSession, data_dir: str, lookbacks: Sequence[int], symbols: Sequence[str] | None = None
+) -> DataFrame:
+    closes, _ = padded_closes(spark, data_dir, min_history=MIN_HISTORY_ROWS, symbols=symbols)
     return sweep_lookbacks(closes, "bollinger", lookbacks)

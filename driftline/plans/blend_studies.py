@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from driftline.functions.stats import pearson
 from driftline.operators import costs, evaluation, fitting
-from driftline.operators.calendar import Calendar
 from driftline.operators.forecasts import BASE_SIGNALS, stack_signals, with_blend
 from driftline.operators.indicators import SLOW_SPAN, with_returns
 from driftline.operators.panel import range_panel
 from driftline.operators.quantiles import approximate_percentiles
 from driftline.operators.series import BY_SYMBOL
-from driftline.plans.inputs import blended_signals, universe
+from driftline.plans.inputs import blended_signals, daily_panel
 
 _BY_SIGNAL = BY_SYMBOL.by("signal_name")
 
@@ -59,8 +58,8 @@ def trading_cost_estimate(spark: SparkSession, data_dir: str, **model: float) ->
 
     ``model`` overrides fields of ``CostModel``.
     """
-    bars = range_panel(*universe(spark, data_dir))
-    market = costs.with_market_conditions(with_returns(with_blend(Calendar(bars).pad(bars, lead_in=SLOW_SPAN))))
+    bars, calendar = daily_panel(spark, data_dir, range_panel)
+    market = costs.with_market_conditions(with_returns(with_blend(calendar.pad(bars, lead_in=SLOW_SPAN))))
     kept = ["symbol", "opentime", "next_ret", "half_spread", "volatility", "traded_value"]
     signals = stack_signals(market.where("close IS NOT NULL"), kept)
     return costs.cost_summary(costs.with_trading_costs(signals, costs.CostModel(**model), _BY_SIGNAL), _BY_SIGNAL)

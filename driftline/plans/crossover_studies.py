@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from driftline.functions.stats import sharpe_ratio
 from driftline.operators import evaluation, series
+from driftline.operators.calendar import Calendar
 from driftline.operators.fitting import fit_forecast_scalar
 from driftline.operators.indicators import FAST_SPAN, SLOW_SPAN
 from driftline.operators.quantiles import DECILES, with_bucket
@@ -23,14 +24,26 @@ SPAN_PAIRS = ((2, 16), (4, 32), (8, 64), (16, 128), (32, 256))
 
 
 def ema_study(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, fast: int = FAST_SPAN, slow: int = SLOW_SPAN
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    fast: int = FAST_SPAN,
+    slow: int = SLOW_SPAN,
+    symbols: Sequence[str] | None = None,
 ) -> DataFrame:
     """The whole crossover study: per symbol, its correlation with same-day returns, Sharpe ratios and return.
 
     It publishes ``crossover_days``, with forecasts, positions and equity curves, and ``crossover_deciles``.
     """
-    store = Store(spark, store_dir)
-    days = _settled_days(spark, data_dir, fast, slow).where("has_bar OR raw IS NOT NULL")
+    closes, calendar = padded_closes(spark, data_dir, lead_in=max(fast, slow), symbols=symbols)
+    return report_crossover(Store(spark, store_dir), closes, calendar, fast, slow)
+
+
+def report_crossover(
+    store: Store, closes: DataFrame, calendar: Calendar, fast: int = FAST_SPAN, slow: int = SLOW_SPAN
+) -> DataFrame:
+    """``ema_study`` of the given padded closes."""
+    days = _settled_days(closes, calendar, fast, slow).where("has_bar OR raw IS NOT NULL")
     results = ["scaled", "forecast", "coins", "position_ret", "pnl", "equity"]
     days = store.publish("crossover_days", days.select("symbol", "opentime", "settled", "ret", "next_ret", *results))
     store.publish("crossover_deciles", evaluation.decile_returns(evaluation.with_decile(days), ["symbol"]))
@@ -52,7 +65,7 @@ def trim_rows(spark: SparkSession, data_dir: str, first: int = SKIPPED_FIRST, la
 
 def pearson_same_day(spark: SparkSession, data_dir: str, fast: int = FAST_SPAN, slow: int = SLOW_SPAN) -> DataFrame:
     """Each symbol's correlation of the uncapped crossover with the same day's return, and its p-value."""
-    days = _settled_days(spark, data_dir, fast, slow)
+    days = _settled_days(*padded_closes(spark, data_dir, lead_in=max(fast, slow)), fast, slow)
     return evaluation.correlation_test(days, F.expr("if(settled, scaled, NULL)"), F.col("ret"))
 
 
@@ -116,7 +129,6 @@ def _crossover_days(spark: SparkSession, data_dir: str, fast: int, slow: int) ->
     return with_crossover_strategy(closes, fast, slow)
 
 
-def _settled_days(spark: SparkSession, data_dir: str, fast: int, slow: int) -> DataFrame:
+def _settled_days(closes: DataFrame, calendar: Calendar, fast: int, slow: int) -> DataFrame:
     """The strategy's days, with those that enter the correlation marked as ``settled``."""
-    closes, calendar = padded_closes(spark, data_dir, lead_in=max(fast, slow))
     return calendar.with_inner_flag(with_crossover_strategy(closes, fast, slow), "settled", SKIPPED_FIRST, SKIPPED_LAST)

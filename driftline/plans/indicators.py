@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from driftline.operators import indicators
-from driftline.operators.calendar import Calendar
 from driftline.operators.forecasts import with_bollinger
 from driftline.operators.indicators import BOLLINGER_LOOKBACK, BOLLINGER_WIDTH, FAST_SPAN, SLOW_SPAN
 from driftline.operators.panel import MIN_HISTORY_ROWS, range_panel
 from driftline.operators.smoothing import with_emas
-from driftline.plans.inputs import padded_closes, universe
+from driftline.plans.inputs import daily_panel, padded_closes
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +52,6 @@ def bollinger_bands(
 
 def donchian_channel(spark: SparkSession, data_dir: str, lookback: int = indicators.DONCHIAN_LOOKBACK) -> DataFrame:
     """The channel of lowest low and highest high with its midpoint, for symbols with a year of history."""
-    ranges = range_panel(*universe(spark, data_dir, MIN_HISTORY_ROWS)).select("symbol", "opentime", "high", "low")
-    calendar = Calendar(ranges)
+    ranges, calendar = daily_panel(spark, data_dir, range_panel, MIN_HISTORY_ROWS)
     channel = indicators.with_donchian_channel(calendar.pad(ranges), lookback, lookback)
     return calendar.complete(channel, ["channel_low", "channel_mid", "channel_high"])

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from driftline.execution import materialize
+from driftline.execution import stored
 from driftline.operators import panel
 from driftline.operators.calendar import Calendar
 from driftline.operators.forecasts import with_blend
@@ -17,16 +20,35 @@ def universe(spark: SparkSession, data_dir: str, min_history: int = 0) -> tuple[
     bars = read_table(spark, data_dir, "bars")
     instruments = panel.quoted_in(read_table(spark, data_dir, "instruments"))
     if min_history:
-        instruments = materialize(panel.having_history(instruments, bars, min_history))
+        instruments = stored(panel.having_history(instruments, bars, min_history))
     return bars, instruments
 
 
+def daily_panel(
+    spark: SparkSession,
+    data_dir: str,
+    build: Callable[[DataFrame, DataFrame], DataFrame] = panel.close_panel,
+    min_history: int = 0,
+    symbols: Sequence[str] | None = None,
+) -> tuple[DataFrame, Calendar]:
+    """A panel of the universe, or of some of its ``symbols``, and the calendar of the whole universe.
+
+    The bars are scanned and joined once, and the calendar and all later steps read the stored panel. With
+    ``symbols``, the calendar takes a scan of its own that reads only ids and times.
+    """
+    bars, instruments = universe(spark, data_dir, min_history)
+    if symbols is None:
+        whole = stored(build(bars, instruments))
+        return whole, Calendar(whole)
+    chosen = stored(build(bars, instruments.where(F.col("symbol").isin(list(symbols)))))
+    return chosen, Calendar(panel.panel_rows(bars, instruments))
+
+
 def padded_closes(
-    spark: SparkSession, data_dir: str, lead_in: int = 0, min_history: int = 0
+    spark: SparkSession, data_dir: str, lead_in: int = 0, min_history: int = 0, symbols: Sequence[str] | None = None
 ) -> tuple[DataFrame, Calendar]:
-    """The universe's closes after ``Calendar.pad``, and their calendar."""
-    closes = panel.close_panel(*universe(spark, data_dir, min_history))
-    calendar = Calendar(closes)
+    """The closes of a ``daily_panel`` after ``Calendar.pad``, and their calendar."""
+    closes, calendar = daily_panel(spark, data_dir, min_history=min_history, symbols=symbols)
     return calendar.pad(closes, lead_in), calendar
 
 

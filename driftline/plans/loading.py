@@ -7,8 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftline.execution import materialize
-from driftline.operators import histories, listings
+from driftline.execution import materialize, stored
+from driftline.operators import histories, listings, quality
 from driftline.operators.instruments import with_coin_id
 from driftline.operators.versions import latest_per_key
 from driftline.sources import writes
@@ -83,6 +83,7 @@ def merge_spot_history(spark: SparkSession, data_dir: str, store_dir: str | None
     """Upsert the scraped bars of trading pairs into the spot archive, and return the whole archive.
 
     It has one version of each bar: the one fetched last, and of two fetched together the newly scraped.
+    The merge reads and writes only the months that have scraped bars.
     """
     archive = Store(spark, store_dir).spot_bars
     if not archive.exists():
@@ -90,10 +91,23 @@ def merge_spot_history(spark: SparkSession, data_dir: str, store_dir: str | None
     history = histories.stitch_spot(read_table(spark, data_dir, "spot_pages"))
     pairs = listings.active_spot_pairs(read_table(spark, data_dir, "spot_info"))
     scraped = materialize(histories.listed_spot_bars(history, pairs))
-    archive.upsert(histories.superseding_bars(scraped, archive.read()))
+    archive.upsert(histories.superseding_bars(scraped, archive.read(near=scraped)))
     return archive.read()
 
 
+def repair_bars(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Rebuild the bars from stored and freshly fetched ones, with one sound bar per symbol and day.
+
+    It publishes the result as ``repaired_bars``, and what is unusable, with the reason, as ``repair_quarantine``.
+    The given tables stay as they are.
+    """
+    store, fetched = Store(spark, store_dir), histories.stitch_futures(read_table(spark, data_dir, "history_pages"))
+    bars, instruments = (read_table(spark, data_dir, name) for name in ("bars", "instruments"))
+    candidates = stored(quality.repair_candidates(bars, fetched, instruments))
+    store.publish("repair_quarantine", candidates.where("reason IS NOT NULL"))
+    return store.publish("repaired_bars", quality.best_of_each_day(candidates.where("reason IS NULL")))
+
+
 def _history_by_id(store: Store, data_dir: str) -> DataFrame:
     history = histories.stitch_futures(read_table(store.spark, data_dir, "history_pages"))
     return materialize(with_coin_id(history, store.instruments.read()))

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from driftline.functions.numbers import quote_volume, range_position, text_to_number
 from driftline.functions.times import epoch_to_timestamp
 from driftline.operators import panel
-from driftline.operators.calendar import Calendar
-from driftline.plans.inputs import universe
+from driftline.plans.inputs import daily_panel, universe
 from driftline.schemas import BAR_VALUES
 from driftline.sources.store import Store, read_table
 
@@ -62,14 +61,14 @@ def load_close_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every USDT future's closes padded to the common calendar, the series that daily research runs on."""
-    closes = panel.close_panel(*universe(spark, data_dir))
-    return Calendar(closes).align(closes)
+    closes, calendar = daily_panel(spark, data_dir)
+    return calendar.align(closes)
 
 
 def select_series(spark: SparkSession, data_dir: str, symbol: str = DEFAULT_SYMBOL) -> DataFrame:
     """One symbol's closes on the common calendar, for closer study."""
-    closes = panel.close_panel(*universe(spark, data_dir))
-    return Calendar(closes).align(closes.where(F.col("symbol") == symbol)).drop("has_bar")
+    closes, calendar = daily_panel(spark, data_dir, symbols=[symbol])
+    return calendar.align(closes).drop("has_bar")
 
 
 def pivot_closes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,10 +43,20 @@ def position_summary(
     store_dir: str | None = None,
     capital: float = CAPITAL,
     target: float = VOLATILITY_TARGET,
+    symbols: Sequence[str] | None = None,
 ) -> DataFrame:
     """Each symbol's risk, mean position and sized volatility. The days are published as ``vol_target_days``."""
-    days = vol_target_position(spark, data_dir, capital, target)
-    return sizing.position_summary(Store(spark, store_dir).publish("vol_target_days", days))
+    closes, _ = padded_closes(spark, data_dir, symbols=symbols)
+    return report_positions(Store(spark, store_dir), closes, capital, target)
+
+
+def report_positions(
+    store: Store, closes: DataFrame, capital: float = CAPITAL, target: float = VOLATILITY_TARGET
+) -> DataFrame:
+    """``position_summary`` of the given padded closes."""
+    days = sizing.with_vol_target_position(with_returns(closes), capital, target)
+    columns = "symbol", "opentime", "annual_risk", "coins", "position_ret"
+    return sizing.position_summary(store.publish("vol_target_days", days.select(*columns)))
 
 
 def forecast_position(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from driftline.operators import evaluation, spot
 from driftline.operators.forecasts import with_band_forecasts, with_breakout, with_segmented_crossover
@@ -12,11 +13,30 @@ from driftline.operators.panel import quoted_in
 from driftline.operators.quantiles import DECILES, approximate_percentiles, with_bucket
 from driftline.operators.segments import Segmented
 from driftline.operators.series import BY_PAIR_AND_INTERVAL, Series
+from driftline.schemas import BAR_VALUES
 from driftline.sources.store import read_table
 
+# 2024-07-01 UTC.
+DEFAULT_END_TIME = 1_719_792_000_000
+
 _SERIES = BY_PAIR_AND_INTERVAL.keys
 
 
+def spot_last_n_bars(
+    spark: SparkSession,
+    data_dir: str,
+    limit: int = 1000,
+    end_time: int = DEFAULT_END_TIME,
+    symbol: str | None = None,
+    interval: str | None = None,
+) -> DataFrame:
+    """The newest ``limit`` bars at or before ``end_time`` of every series, or of one pair or interval."""
+    bars = read_table(spark, data_dir, "spot_bars")
+    for name, wanted in zip(_SERIES, (symbol, interval)):
+        bars = bars if wanted is None else bars.where(F.col(name) == wanted)
+    return spot.last_bars(bars, limit, end_time).select(*_SERIES, "opentime", "recency", *BAR_VALUES, "fetched_at")
+
+
 def spot_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series' clean closes with the return since the previous bar and to the next."""
     closes = spot.close_series(read_table(spark, data_dir, "spot_bars"))

@@ -6,9 +6,9 @@ from unittest import mock
 
 import pytest
 
-from driftline.session import SEGMENT_ROWS_SETTING, build_session
+from driftline.session import SEGMENT_ROWS_SETTING, build_session, session_settings
 from tests.market import awkward_tables
-from tests.support import create_marker_unless_stopped, session_settings, write_tables
+from tests.support import create_marker_unless_stopped, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +36,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -113,6 +113,8 @@ _INSTRUMENTS = {
     11: "EMPTYUSDT",
     12: "𝒳USDT",
     13: "ｘUSDT",
+    14: "KWGJHKUSDT",
+    15: "GJNNQZUSDT",
     20: "lowerusdt",
     21: "SPACEUSDT ",
     22: "USDTBTC",
@@ -129,6 +131,7 @@ def _bars() -> list[tuple]:
     rows += history(12, range(66, DAYS - 12)) + [bar(12, DAYS - 12 + 2 * i, text) for i, text in enumerate(UNUSUAL)]
     rows += history(13, [number for number in range(DAYS) if number not in (150, 240)])
     rows += [bar(13, 150, "0"), bar(13, 240, "n/a")]
+    rows += history(14, [number for number in range(40, DAYS - 9) if number != 300]) + history(15, range(400, 420))
     for coin_id in (20, 21, 22, 99, None):
         rows += history(coin_id, range(DAYS - 5, DAYS + (coin_id == 99) * 9))
     rows += [(1, day(0) + 999, *values(500)), (2, day(0) - DAY // 2, *values()), (22, -1500, *values())]

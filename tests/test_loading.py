@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import logging
+from pathlib import Path
 
 import pytest
 
@@ -11,7 +13,7 @@ from driftline.plans.tables import resolve_symbol_id
 from driftline.sources.store import Store
 from driftline.sources.table import MissingTableError
 from tests.market import awkward_tables, bar, day, history, minute, page
-from tests.support import assert_same_rows, column_of, frame_of, rows_of, write_tables, written_rows
+from tests.support import assert_same_rows, column_of, frame_of, rows_of, stopped_before_commit, write_tables, written_rows
 
 
 @pytest.mark.parametrize(("hold_back", "days"), [(2, [4, 5]), (1, [4, 5, 6])])
@@ -96,6 +98,51 @@ def test_a_lagging_symbol_can_change_the_forecasts_of_others(spark, tmp_path, st
     assert_same_rows(rewritten, [("AHEADUSDT", 47), ("BEHINDUSDT", 2)])
 
 
+@pytest.mark.parametrize("stop_at", [None, "blend_states", "blend_calendar"])
+def test_forecasts_go_on_from_their_states(spark, tmp_path, store_dir, stop_at):
+    instruments = [(1, "AUSDT"), (2, "GAPUSDT"), (3, "YOUNGUSDT")]
+    bars = history(1, range(160)) + history(2, [*range(138), *range(143, 160)]) + history(3, range(120, 160))
+
+    def land_polls(first: int, last: int, **others: list) -> str:
+        polled = ([row[1:] for row in bars if row[0] == coin and day(first) <= row[1] <= day(last)] for coin in (1, 2, 3))
+        bodies = (json.dumps(rows + rows[-1:] * 2) for rows in polled)
+        polls = [(first + coin, name, 0, minute(first), 200, body) for (coin, name), body in zip(instruments, bodies)]
+        return write_tables(tmp_path / str(first), update_pages=polls, **others)
+
+    early = [row for row in bars if row[1] < day(140)]
+    daily_run.refresh_forecasts(spark, land_polls(140, 149, instruments=instruments, bars=early), store_dir)
+    data_dir = land_polls(150, 159)
+    if stop_at:
+        with stopped_before_commit(store_dir, stop_at):
+            daily_run.refresh_forecasts(spark, data_dir, store_dir)
+    else:
+        # The first 140 days are corrupted on purpose: reading them would fail.
+        for file in Path(store_dir, "bars", "version=1").glob("*.parquet"):
+            file.write_text("unreadable")
+    refreshed = daily_run.refresh_forecasts(spark, data_dir, store_dir)
+    fresh = forecasts.combined_forecast(spark, write_tables(tmp_path / "all", instruments=instruments, bars=bars))
+    assert_same_rows(refreshed, fresh.select(*refreshed.columns))
+
+
+def test_a_repair_keeps_the_best_sound_bar_of_each_day(spark, tmp_path, store_dir):
+    instruments = [(5, "A"), (2, "A")]
+    busy = (5, day(0) + 7, "1", "2", "0.5", "1.5", "1e2")
+    # The last four are deliberately unusable.
+    bars = [bar(2, 0), busy, bar(2, 1, "1.25"), bar(2, 1, "1.3"), bar(5, 2, "2")]
+    bars += [bar(2, 3, "n/a"), bar(2, 4, "9"), bar(2, 5, "0"), bar(8, 0)]
+    pages = [(1, "A", 0, minute(0), 200, page([2, 3])), (2, "B", 0, minute(0), 200, page([2, 3]))]
+    data_dir = write_tables(tmp_path / "first", instruments=instruments, bars=bars, history_pages=pages)
+    expected = [(2, day(0), *busy[2:], "stored"), (*bar(2, 1, "1.3"), "stored"), (*bar(2, 2), "fetched")]
+    assert_same_rows(loading.repair_bars(spark, data_dir, store_dir), expected)
+    assert_same_rows(
+        Store(spark, store_dir).published("repair_quarantine").select("coin_id", "reason"),
+        [(2, "unreadable"), (2, "bad_range"), (2, "bad_sign"), (8, "no_instrument"), (None, "no_instrument")],
+    )
+    repaired = [row[:-1] for row in expected]
+    again = write_tables(tmp_path / "again", instruments=instruments, bars=repaired, history_pages=pages)
+    assert_same_rows(loading.repair_bars(spark, again), expected)
+
+
 def test_forecasts_are_rebuilt_when_the_bars_are_replaced(spark, tmp_path, store_dir):
     data_dir = write_tables(tmp_path / "data", instruments=[(1, "AUSDT")], bars=history(1, range(9)), update_pages=[])
     assert daily_run.refresh_forecasts(spark, data_dir, store_dir).count() == 9

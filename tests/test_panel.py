@@ -6,9 +6,10 @@ from driftline.operators import calendar, panel
 from driftline.operators.calendar import Calendar
 from driftline.operators.forecasts import with_crossover
 from driftline.plans import panels
+from driftline.session import session_settings
 from driftline.sources.store import Store
 from tests.market import bar, day, history, values
-from tests.support import assert_same_rows, column_of, frame_of, rows_of, session_settings, written_rows
+from tests.support import assert_same_rows, column_of, frame_of, rows_of, written_rows
 
 
 def closes_of(spark, bars: list, instruments=((1, "A"), (2, "B"))):

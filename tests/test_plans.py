@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from driftline.operators.joins import lookup
-from driftline.plans import band_studies, forecasts, panels, responses, spot_studies
-from driftline.session import SEGMENT_ROWS_SETTING
-from tests.support import assert_same_rows, plan_of, rows_of, session_settings
+from driftline.plans import band_studies, crossover_studies, forecasts, panels, responses, spot_studies, tables
+from driftline.session import SEGMENT_ROWS_SETTING, session_settings
+from tests.support import assert_same_rows, plan_of, rows_of
 
 
 @pytest.fixture
@@ -22,6 +23,33 @@ def shuffles(plan: str) -> int:
     return len(re.findall(r"\bExchange ", plan))
 
 
+def plans_run_by(job, spark, data_dir: str) -> list[str]:
+    """The plans of all that a job writes, measures or checkpoints, and of its result."""
+    plans, frames = [], type(spark.range(0))
+    write, checkpoint = frames.write.fget, frames.checkpoint
+    with (
+        session_settings(spark, {"spark.sql.maxMetadataStringLength": "500"}),
+        mock.patch.object(frames, "write", property(lambda frame: plans.append(plan_of(frame)) or write(frame))),
+        mock.patch.object(frames, "checkpoint", lambda frame: plans.append(plan_of(frame)) or checkpoint(frame)),
+    ):
+        plans.append(plan_of(job(spark, data_dir)))
+    return plans
+
+
+@pytest.mark.parametrize(
+    ("job", "scans"),
+    [(forecasts.breakout, 1), (crossover_studies.ema_study, 1), (tables.last_n_bars, 1), (band_studies.lookback_sweep, 2)],
+)
+def test_the_bars_are_scanned_once_and_once_more_for_a_minimum_history(spark, sample_dir, job, scans):
+    assert "".join(plans_run_by(job, spark, sample_dir)).count("/bars.parquet") == scans
+
+
+def test_the_spot_archive_is_scanned_once_even_if_series_are_cut(spark, awkward_dir, short_segments):
+    plans = "".join(plans_run_by(spot_studies.spot_decile_returns, spark, awkward_dir))
+    # The short series take one pass of the averages; the long ones take one for their starts and one for their rows.
+    assert (plans.count("/spot_bars.parquet"), plans.count("MapInArrow smooth")) == (1, 3)
+
+
 def test_scans_read_only_what_is_needed(spark, sample_dir):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "500"}):
         plan = plan_of(panels.load_closes(spark, sample_dir))
@@ -33,19 +61,20 @@ def test_scans_read_only_what_is_needed(spark, sample_dir):
     "job", [forecasts.breakout, band_studies.lookback_sweep, band_studies.qq_pairs, spot_studies.spot_breakout_summary]
 )
 def test_research_shuffles_once_to_merge_repeats_and_once_by_series(spark, sample_dir, job):
-    plan = plan_of(job(spark, sample_dir))
-    assert shuffles(plan) == 2
-    assert "Python" not in plan
+    plans = plans_run_by(job, spark, sample_dir)
+    assert [shuffles(plan) for plan in plans if "closeprice" in plan] + [shuffles(plans[-1])] == [1, 1]
+    assert "Python" not in "".join(plans)
 
 
 def test_moving_averages_add_one_shuffle(spark, sample_dir):
     plan = plan_of(forecasts.combined_forecast(spark, sample_dir))
-    assert (shuffles(plan), plan.count("MapInArrow")) == (3, 1)
+    assert (shuffles(plan), plan.count("MapInArrow")) == (2, 1)
 
 
 def test_pages_are_decoded_without_python_or_a_shuffle(spark, sample_dir):
     plan = plan_of(responses.drop_page_tail(spark, sample_dir))
-    assert (shuffles(plan), plan.count("parseJson"), plan.count("Python")) == (0, 1, 0)
+    # One parse is of every body; the other two see only the bodies that it refuses.
+    assert (shuffles(plan), plan.count("parseJson"), plan.count("Python")) == (0, 3, 0)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

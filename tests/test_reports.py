@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
+
 from driftline.definitions import definition_of
-from driftline.plans import band_studies, crossover_studies, forecasts, indicators, positions
+from driftline.plans import band_studies, crossover_studies, forecasts, indicators, panels, positions
 from driftline.sources.store import Store
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, defined_rows, rows_of, run_sql
 
 
 def assert_published(store: Store, name: str, job, data_dir: str) -> None:
@@ -19,9 +21,11 @@ def assert_published(store: Store, name: str, job, data_dir: str) -> None:
     assert_same_rows(found, wanted)
 
 
-def test_the_volatility_study_publishes_its_days(spark, awkward_dir, store_dir):
+def test_the_volatility_study_publishes_its_days_from_the_first_bar_on(spark, awkward_dir, store_dir):
     positions.position_summary(spark, awkward_dir, store_dir)
-    assert_published(Store(spark, store_dir), "vol_target_days", positions.vol_target_position, awkward_dir)
+    listed = {symbol: time for symbol, time, _ in sorted(defined_rows(panels.load_closes, awkward_dir), reverse=True)}
+    expected = [row for row in defined_rows(positions.vol_target_position, awkward_dir) if row[1] >= listed[row[0]]]
+    assert_same_rows(Store(spark, store_dir).published("vol_target_days"), expected)
 
 
 def test_the_crossover_study_publishes_days_and_deciles(spark, awkward_dir, store_dir):
@@ -46,3 +50,9 @@ def test_the_breakout_study_publishes_days_quantile_pairs_and_equity(spark, awkw
     bands = ["symbol", "opentime", "band_low", "band_mid", "band_high"]
     expected = run_sql(definition_of(indicators.bollinger_bands), awkward_dir).select(bands).drop_null()
     assert_same_rows(Store(spark, store_dir).published("breakout_days").select(bands).dropna(), expected)
+
+
+@pytest.mark.parametrize("job", [positions.position_summary, crossover_studies.ema_study, band_studies.breakout_study])
+def test_a_study_of_one_symbol_is_its_row_of_the_whole_study(spark, awkward_dir, job):
+    expected = [row for row in defined_rows(job, awkward_dir) if row[0] == "GONEUSDT"]
+    assert_same_rows(job(spark, awkward_dir, symbols=["GONEUSDT", "GONEUSDT", "EMPTYUSDT", "USDTBTC"]), expected)
