@@ -40,6 +40,12 @@ def runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[:-1], edges[1:] - edges[:-1]
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """``np.unique`` by sorting, which for integers is several times faster."""
+    values = np.sort(values)
+    return values[runs(values)[0]]
+
+
 def reduce_each(operation: np.ufunc, values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Reduce every sequence along the first axis; an empty one gives zero."""
     filled = offsets[1:] > offsets[:-1]

@@ -30,6 +30,8 @@ from driftline.llm.texts import Texts, Words
 # Much of the work is per distinct word of a chunk, so chunks are large.
 _CHUNK_BYTES = 1 << 22
 _MAX_UNKNOWN_COUNT = 0.5
+# A longer word is looked up like a rare one, which bounds the head in bytes as well as in words.
+_MAX_HEAD_WORD_BYTES = 128
 
 
 @dataclass(frozen=True)
@@ -100,7 +102,7 @@ def fit_class_model(
     spectrum = vocabulary.groupBy(F.col("count").alias("times")).count().toArrow().sort_by([("times", "descending")])
     times, words = spectrum["times"].to_numpy(), spectrum["count"].to_numpy()
     too_rare = int(times[words.cumsum() > head_words].max(initial=0))
-    head = vocabulary.where(F.col("count") > too_rare).toArrow()
+    head = vocabulary.where((F.col("count") > too_rare) & (F.length("word") <= _MAX_HEAD_WORD_BYTES)).toArrow()
     head = head.sort_by([("count", "descending"), ("word", "ascending")])
     lexicon = Lexicon(head["word"].combine_chunks(), head["count"].to_numpy(), min(word_units, len(head)), ending_bits)
 
@@ -198,9 +200,9 @@ def _totals(frame: DataFrame, cells_of: partial, size: int) -> np.ndarray:
         cells = np.flatnonzero(counts)
         yield pa.record_batch([cells.astype(np.int32), counts[cells]], ["cell", "count"])
 
-    summed = frame.mapInArrow(tally, "cell int, count long").groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
+    summed = frame.mapInArrow(tally, "cell int, count long").groupBy("cell").agg(F.sum("count").alias("count"))
     totals = np.zeros(size)
-    for batch in summed.to_batches():
+    for batch in summed.toArrow().to_batches():
         totals[batch["cell"].to_numpy()] = batch["count"].to_numpy()
     return totals
 

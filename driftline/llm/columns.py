@@ -25,10 +25,11 @@ _LARGEST_LONG = (1 << 63) - 1
 def document_key() -> list[Column]:
     """Two columns, never null, that name and order documents even if ids are missing or repeated.
 
-    A missing id sorts last, and different texts under one id sort by a checksum. Rows that are equal
-    in id and text are the same document.
+    Missing ids sort last. Among them, and under a repeated id, different texts sort by checksums. Rows that are
+    equal in id and text are the same document.
     """
-    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(_LARGEST_LONG)).alias("doc"), F.hash("text").alias("variant")]
+    stand_in = _LARGEST_LONG - F.shiftrightunsigned(F.xxhash64("text"), 16)
+    return [F.coalesce(F.col("doc_id").cast("long"), stand_in).alias("doc"), F.hash("text").alias("variant")]
 
 
 def keyed(docs: DataFrame) -> DataFrame:

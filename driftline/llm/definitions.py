@@ -5,14 +5,16 @@ WITH texts AS (
     SELECT is_item, id,
            regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
                               '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)
 ), grams AS (
     SELECT id AS item_id, least(len(words), 13) AS width,
            unnest(list_transform(range(1, greatest(len(words) - 11, 2)),
                                  lambda first: array_to_string(words[first:first + 12], ' '))) AS gram
     FROM texts WHERE is_item AND len(words) > 0
 ), passages AS (
-    SELECT id, place, list(word) OVER (PARTITION BY id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS words
+    SELECT id, place,
+           list(word) OVER (PARTITION BY id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS words
     FROM (SELECT id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts WHERE NOT is_item)
 ), hits AS (
     SELECT id, item_id, unnest(range(place, place + width)) AS place

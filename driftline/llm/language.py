@@ -108,8 +108,7 @@ def codewords(count: int) -> np.ndarray:
 
 
 def _features(texts: Texts) -> SparseRows:
-    lowered = texts.lower()
-    return SparseRows.indicators(len(texts), map(lowered.ngrams, _NGRAM_BYTES), _HASH_BITS).normalized()
+    return SparseRows.indicators(len(texts), texts.lower().ngrams(_NGRAM_BYTES), _HASH_BITS).normalized()
 
 
 def _excerpts(texts: Texts, size: int, chance: np.random.Generator) -> Texts:

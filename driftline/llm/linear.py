@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from driftline.llm.arrays import buckets, offsets_of, ranges, reduce_each, runs
+from driftline.llm.arrays import buckets, distinct, offsets_of, ranges, reduce_each
 
 
 @dataclass(frozen=True)
@@ -21,8 +21,7 @@ class SparseRows:
     @classmethod
     def indicators(cls, count: int, features: Iterable[tuple[np.ndarray, np.ndarray]], bits: int) -> SparseRows:
         """``count`` rows of ``2**bits`` columns, with a one wherever a pair of arrays (row, hash) puts a feature."""
-        cells = np.sort(np.concatenate([rows << bits | buckets(hashes, bits) for rows, hashes in features]))
-        cells = cells[runs(cells)[0]]
+        cells = distinct(np.concatenate([distinct(rows << bits | buckets(hashes, bits)) for rows, hashes in features]))
         offsets = np.searchsorted(cells, np.arange(count + 1) << bits)
         return cls(offsets, (cells & (1 << bits) - 1).astype(np.int32), np.ones(len(cells), np.float32))
 
@@ -102,7 +101,9 @@ def fit_hinge(
     return LinearModel(weights, biases)
 
 
-def fit_logistic(rows: SparseRows, labels: np.ndarray, width: int, ridge: float = 1e-4, steps: int = 200) -> LinearModel:
+def fit_logistic(
+    rows: SparseRows, labels: np.ndarray, width: int, ridge: float = 1e-4, steps: int = 200
+) -> LinearModel:
     """Logistic regression by accelerated gradient descent, for rows no longer than one.
 
     It minimizes the mean log loss plus ``ridge`` times half the squared weights, bias included.

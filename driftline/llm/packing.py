@@ -47,7 +47,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         columns = [first_sequences[steps] + sequence, offsets[steps] + turn * lengths[steps]]
         return pa.StructArray.from_arrays(columns, ["sequence_id", "offset"])
 
-    placed = _ranked(rows, counts, capacity).withColumn("at", F.arrow_udf(place, "sequence_id long, offset long")("rank"))
+    at = F.arrow_udf(place, "sequence_id long, offset long")("rank")
+    placed = _ranked(rows, counts, capacity).withColumn("at", at)
     return unpacked(placed, sequence_id=F.col("at.sequence_id"), offset=F.col("at.offset"))
 
 
@@ -55,11 +56,8 @@ def assemble(packed: DataFrame) -> DataFrame:
     """One row for each ``sequence_id``: its ``ids`` end to end, and the ``doc_ids`` and ``offsets`` of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     ids = F.aggregate("parts.ids", F.lit(b""), lambda before, part: F.concat(before, part))
-    return (
-        packed.groupBy("sequence_id")
-        .agg(parts)
-        .select("sequence_id", ids.alias("ids"), F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets"))
-    )
+    contents = ids.alias("ids"), F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets")
+    return packed.groupBy("sequence_id").agg(parts).select("sequence_id", *contents)
 
 
 def best_fit_plan(counts: Mapping[int, int], capacity: int) -> np.ndarray:
@@ -124,5 +122,6 @@ def _ranked(rows: DataFrame, counts: Mapping[int, int], capacity: int) -> DataFr
     sizes = laned.groupBy("length", "lane").count().toArrow().sort_by([("length", "descending"), ("lane", "ascending")])
     before = sizes.select(["length", "lane"]).append_column("before", [offsets_of(sizes["count"].to_numpy())[:-1]])
     turn = F.row_number().over(Window.partitionBy("length", "lane").orderBy("mark")) - 1
-    numbered = laned.withColumn("turn", turn).join(F.broadcast(rows.sparkSession.createDataFrame(before)), ["length", "lane"])
+    lane_starts = F.broadcast(rows.sparkSession.createDataFrame(before))
+    numbered = laned.withColumn("turn", turn).join(lane_starts, ["length", "lane"])
     return numbered.select("row", (F.col("before") + F.col("turn")).alias("rank"))

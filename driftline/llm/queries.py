@@ -55,7 +55,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log10 probability under a class bigram model of six sevenths of the corpus, and under unigrams."""
+    """Each document's log10 probability under class bigrams and under unigrams, from six sevenths of the corpus."""
     docs = read(spark, data_dir, "documents")
     model = fit_class_model(docs.where(~held_out(7, 2)))
     trained_on = F.lit(model.tokens).cast("long").alias("train_tokens")

@@ -39,6 +39,7 @@ _PIECE_COLUMNS = "doc long, variant int, origin int"
 # The windows of a piece that begin from ``start`` up to ``stop`` bytes into the document.
 _WINDOWS = f"{_PIECE_COLUMNS}, start int, stop int"
 
+_PIECE_WINDOWS = 1 << 18
 _FRAGMENT_WINDOWS = 128
 _HASHED_BYTES = 1 << 16
 _SORTED_BYTES = 1 << 19
@@ -62,10 +63,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, gram_bytes: int = 24,
     one document, and each gets its result; different texts under one id are ordered by a checksum. A text of any
     length is searched whole, and no rows give no rows.
     """
-    data = F.col("text").cast("binary")
-    pieces = docs.select(*document_key(), F.lit(0).alias("origin"), data.alias("data"))
     with session_settings(docs.sparkSession, _RELEASE_SHUFFLES):
-        unique, fragments = _sift(pieces, _Anchoring(min_bytes, min(gram_bytes, min_bytes)))
+        unique, fragments = _sift(_pieces(docs, min_bytes), _Anchoring(min_bytes, min(gram_bytes, min_bytes)))
         crowded = stored(fragments.groupBy("anchor").count().where(F.col("count") > shard_fragments).select("anchor"))
         crowds = lookup(fragments, crowded, ["anchor"], "left_semi").select(*_PIECE_KEY, "data")
         unique_in_crowds, split = _sift(crowds, _Anchoring(min_bytes, min_bytes))
@@ -75,6 +74,14 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, gram_bytes: int = 24,
     return _cut(keyed(docs).join(originals, DOCUMENT_KEY, "left"), min_bytes)
 
 
+def _pieces(docs: DataFrame, min_bytes: int) -> DataFrame:
+    """The documents in pieces of bounded size, which overlap so that each window lies in exactly one."""
+    whole = docs.select(*document_key(), F.col("text").cast("binary").alias("data"))
+    origins = F.sequence(F.lit(0), F.length("data") - min_bytes, F.lit(_PIECE_WINDOWS))
+    placed = whole.where(F.length("data") >= min_bytes).withColumn("origin", F.explode(origins))
+    return placed.withColumn("data", F.substring("data", F.col("origin") + 1, _PIECE_WINDOWS + min_bytes - 1))
+
+
 def _sift(pieces: DataFrame, anchoring: _Anchoring) -> tuple[DataFrame, DataFrame]:
     """The windows whose anchor occurs only once, and the earliest copy of each fragment that holds the others."""
     place = [*_PIECE_KEY, "start", "stop"]
@@ -155,10 +162,7 @@ class _Anchoring:
 
     def _fragments(self, texts: Texts) -> np.ndarray:
         """Five rows: each fragment's text, first window, number of windows, anchor and occurrences of it."""
-        found = [np.empty((5, 0), np.int64)]
-        for rows in chunks(texts.lengths, _HASHED_BYTES):
-            if texts[rows].lengths.max() >= self.window:
-                found.append(self._chunk_fragments(texts[rows], rows.start))
+        found = [self._chunk_fragments(texts[rows], rows.start) for rows in chunks(texts.lengths, _HASHED_BYTES)]
         return np.concatenate(found, axis=1)
 
     def _chunk_fragments(self, texts: Texts, first_row: int) -> np.ndarray:

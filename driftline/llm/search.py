@@ -51,7 +51,8 @@ def top_inner_products(
     A repeated candidate is listed each time, a repeated query is answered once, and different queries under one id are
     each answered. If either input has no rows, neither has the result.
     """
-    queries, candidates = stored(_usable(queries).distinct()), stored(_usable(candidates).groupBy("vec_id", "vector").count())
+    queries = stored(_usable(queries).distinct())
+    candidates = stored(_usable(candidates).groupBy("vec_id", "vector").count())
     blocks, shards = queries.count() // block_rows + 1, candidates.count() // shard_rows + 1
 
     def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:

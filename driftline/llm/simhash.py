@@ -91,7 +91,8 @@ def fingerprint_links(fingerprints: DataFrame, radius: int, cell_size: int, tile
     visits = tiles.select("mask", "cell", home, F.col("members").alias("visitors"), within_radius)
     visits = lookup(visits, tall, _STACK, "left").withColumn("tile", F.explode(F.sequence(F.lit(0), height - 1)))
     pairs = visits.where(F.col("home") <= F.struct("ones", "tile")).join(tiles, [*_STACK, "tile"])
-    return pairs.select("mask", "visitors", "members").mapInArrow(partial(_compare, masks, radius), "high long, low long")
+    compare = partial(_compare, masks, radius)
+    return pairs.select("mask", "visitors", "members").mapInArrow(compare, "high long, low long")
 
 
 def _grouped(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -71,11 +71,16 @@ class Texts:
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
         return np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))[starts] & _LOW_BYTES[lengths]
 
-    def ngrams(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """The text and the hash of every ``size`` consecutive bytes, for a size of up to seven."""
-        counts = np.maximum(self.lengths - size + 1, 0)
-        grams = self.packed(ranges(self.offsets[:-1], counts), size) | np.uint64(size << 56)
-        return np.repeat(np.arange(len(self)), counts), grams
+    def ngrams(self, sizes: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The text and the hash of every run of bytes with one of the ``sizes``, at most seven, a chunk at a time."""
+        for first in range(0, max(len(self.data), 1), CHUNK_BYTES):
+            data = self.data[first : first + CHUNK_BYTES + max(sizes) - 1]
+            part = Texts(data, (self.offsets - first).clip(0, len(data)))
+            for size in sizes:
+                stops = np.minimum(part.offsets[1:] - size + 1, CHUNK_BYTES)
+                counts = np.maximum(stops - part.offsets[:-1], 0)
+                grams = part.packed(ranges(part.offsets[:-1], counts), size) | np.uint64(size << 56)
+                yield np.repeat(np.arange(len(self)), counts), grams
 
     def words(self, separators: bytes = WHITESPACE) -> Words:
         """The longest stretches that hold no separator."""

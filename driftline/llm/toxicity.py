@@ -119,8 +119,9 @@ def _tag(model: ChainModel, threshold: float, texts: Texts) -> list:
     heads, counts = runs(tagged - np.arange(len(tagged)), owners[tagged])
     first, last = tagged[heads], tagged[heads + counts - 1]
     edges = np.stack([words.starts[first], words.starts[last] + words.lengths[last]])
+    starts, ends = _characters_before(texts, edges, owners[first])
     peaks = reduce_each(np.maximum, marginals[tagged], offsets_of(counts))
-    spans = pa.StructArray.from_arrays([*_characters_before(texts, edges, owners[first]), peaks], ["start", "end", "score"])
+    spans = pa.StructArray.from_arrays([starts, ends, peaks], ["start", "end", "score"])
     offsets = np.searchsorted(first, words.offsets).astype(np.int32)
     return [reduce_each(np.maximum, marginals, words.offsets), pa.ListArray.from_arrays(offsets, spans)]
 

@@ -94,5 +94,5 @@ def _features(marked: Texts) -> SparseRows:
     """The hashed n-grams of hosts and paths. The same n-gram is one feature in a host and another in a path."""
     path_starts = np.flatnonzero(marked.data == ord(_PATH_EDGE))[::2]
     parts = Texts(marked.data, np.sort(np.concatenate([marked.offsets, path_starts]))).lower()
-    features = ((part >> 1, mix(grams) + (part & 1).view(np.uint64)) for part, grams in map(parts.ngrams, _NGRAM_BYTES))
+    features = ((part >> 1, mix(grams) + (part & 1).view(np.uint64)) for part, grams in parts.ngrams(_NGRAM_BYTES))
     return SparseRows.indicators(len(marked), features, _HASH_BITS).normalized()

@@ -67,8 +67,8 @@ def test_many_languages_share_a_random_code(spark):
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
     rows = rows_of(identify_language(documents(spark, odd_rows()), model).select("doc_id", "lang_pred", "score"))
     assert len(rows) == len(odd_rows())
-    for doc_id, language, score in rows:
-        assert (language, score) == ("und", 0) if doc_id in range(9001, 9005) else language in SYLLABLES and 0 < score <= 1
+    assert {row for row in rows if row[1] not in SYLLABLES} == {(doc_id, "und", 0) for doc_id in range(9001, 9005)}
+    assert all(0 < score <= 1 for _, language, score in rows if language in SYLLABLES)
 
 
 def test_too_little_to_learn_from(spark, model):

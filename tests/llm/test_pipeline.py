@@ -30,7 +30,7 @@ ROWS = [
 
 def write_corpus(folder, rows: list) -> str:
     tables = {
-        "documents": arrow_table([(doc_id, text, None, "test", text and len(text) or 0) for doc_id, text in rows], DOCUMENTS),
+        "documents": arrow_table([(doc_id, text, None, "test", len(text or "")) for doc_id, text in rows], DOCUMENTS),
         "labels": arrow_table([(number, int(number < 100)) for number in range(140)], "doc_id bigint, quality int"),
         "benchmark": arrow_table([(1, QUESTION)], "item_id bigint, text string"),
     }
@@ -52,7 +52,8 @@ def test_each_stage_does_its_own_work_and_no_other(spark, tmp_path):
     remainder = f"\n{prose(502, 200)}"
     changed = set(rows_of(frames[4])) - set(rows_of(frames[0]))
     assert [row[:5] for row in changed if row[0] < 2000] == [(QUOTING, remainder, None, "test", len(remainder))]
-    assert_same_rows(corpus_pipeline.run(spark, data_dir).drop("sequence_id", "offset"), frames[5].drop("sequence_id", "offset"))
+    pieces = corpus_pipeline.run(spark, data_dir).drop("sequence_id", "offset")
+    assert_same_rows(pieces, frames[5].select(pieces.columns))
 
 
 @pytest.mark.parametrize(("rows", "pieces"), [([], 0), ([(None, None)] * 2, 1)])

@@ -64,7 +64,8 @@ def test_copies_shared_passages_and_odd_rows(spark):
 
 
 @pytest.mark.parametrize(("min_bytes", "gram_bytes", "shard_fragments"), [(12, 3, 1000), (14, 9, 2), (1, 24, 1)])
-def test_tuning_never_changes_the_result(spark, min_bytes, gram_bytes, shard_fragments):
+def test_tuning_never_changes_the_result(spark, monkeypatch, min_bytes, gram_bytes, shard_fragments):
+    monkeypatch.setattr("driftline.llm.repeats._PIECE_WINDOWS", 37)
     chance = random.Random(min_bytes)
     rows = [(number, "".join(chance.choices("ab\0", [5, 5, 1], k=chance.randrange(120)))) for number in range(80)]
     assert_exact(spark, rows, min_bytes, gram_bytes=gram_bytes, shard_fragments=shard_fragments)

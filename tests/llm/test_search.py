@@ -47,7 +47,7 @@ def test_both_kinds_of_pruning_save_products():
 
 
 def test_blocks_and_shards_with_odd_rows(spark):
-    usable = [*enumerate(SPACES["many ties"][:60].tolist()), (70, []), (71, [5]), (72, [1, 1, 1, 9]), (72, [1, 1, 1, 9])]
+    usable = [*enumerate(SPACES["many ties"][:60].tolist()), (70, []), (71, [5]), *[(72, [1, 1, 1, 9])] * 2]
     rows = with_clashes(frame_of(spark, [*usable, (80, None), (81, [1, None]), (None, [9]), (82, [2**40])], VECTORS))
     expected = []
     for query_id, query in usable[:-1]:
@@ -68,6 +68,6 @@ def test_components_are_rounded_down(spark):
 
 
 def test_the_query_matches_its_sql(spark, data_root):
-    result, expected = nearest_vectors(spark, str(data_root / "sf0.01")), run_sql(NEAREST_VECTORS_SQL, data_root / "sf0.01")
+    result = nearest_vectors(spark, str(data_root / "sf0.01"))
     assert result.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "bigint")]
-    assert_same_rows(result, expected)
+    assert_same_rows(result, run_sql(NEAREST_VECTORS_SQL, data_root / "sf0.01"))
