@@ -47,7 +47,7 @@ def affected_symbols(states: DataFrame, added: DataFrame, known_times: DataFrame
 
 
 def continue_blend(closes: DataFrame, affected: DataFrame, calendar: Calendar) -> DataFrame:
-    """The ``forecast`` at each of the ``closes`` that follow the states of ``affected``, and whether it ``is_changed``."""
+    """The ``forecast`` at the ``closes`` that follow the states of ``affected``, and whether it ``is_changed``."""
     remembered = affected.select("symbol", F.inline("recent"))
     days = with_blended_bands(calendar.pad(closes.unionByName(remembered), lead_in=SLOW_SPAN))
     days = days.join(affected.drop("recent"), "symbol").where("before IS NULL OR opentime > before.opentime")

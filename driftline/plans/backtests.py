@@ -42,7 +42,8 @@ def portfolio_backtest(
     store.publish("backtest_universe", members)
     costed = portfolio.with_order_costs(portfolio.orders(days), portfolio.CostRates(**rates))
     costed = store.publish("backtest_orders", costed.select(*_ORDER, "traded_value", "cost", "gross_pnl"))
-    results = store.publish("backtest_days", portfolio.daily_results(costed, days.select("opentime").distinct(), capital))
+    times = days.select("opentime").distinct()
+    results = store.publish("backtest_days", portfolio.daily_results(costed, times, capital))
     store.publish("backtest_summary", portfolio.summary(results, capital))
     return results
 
@@ -55,7 +56,8 @@ def portfolio_risk_monitor(
     lookback: int = RISK_LOOKBACK,
 ) -> DataFrame:
     """Each day's portfolio risk against the target, and its worst loss, had it been held through the past year."""
-    return portfolio.historical_risk(_trading_days(spark, data_dir, capital, target, lookback), lookback, capital, target)
+    days = _trading_days(spark, data_dir, capital, target, lookback)
+    return portfolio.historical_risk(days, lookback, capital, target)
 
 
 def _trading_days(spark: SparkSession, data_dir: str, capital: float, target: float, lead_in: int = 0) -> DataFrame:

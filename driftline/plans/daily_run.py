@@ -45,7 +45,8 @@ def refresh_forecasts(spark: SparkSession, data_dir: str, store_dir: str | None
     go on from their rows in ``blend_states``, and older bars are read only for one whose past has changed.
     """
     store = _ready_store(spark, data_dir, store_dir)
-    forecasts = store.table("blended_forecasts", _FORECAST_SCHEMA, _FORECAST_KEY, month_number(F.unix_millis("opentime")))
+    month = month_number(F.unix_millis("opentime"))
+    forecasts = store.table("blended_forecasts", _FORECAST_SCHEMA, _FORECAST_KEY, month)
     times = store.table("blend_calendar", "opentime timestamp")
     if not times.progress_in(store.bars):
         _take_in_new_bars(store, forecasts, times)
@@ -66,7 +67,7 @@ def _take_in_new_bars(store: Store, forecasts: Table, times: Table) -> None:
     """
     states = store.table("blend_states", continuation.STATE_SCHEMA, ["symbol"])
     seen, newest = times.progress_in(store.bars), store.bars.versions()[-1]
-    old_states, old_times = (table.read() if seen else empty_frame(store.spark, table.schema) for table in (states, times))
+    old_states, old_times = (old.read() if seen else empty_frame(store.spark, old.schema) for old in (states, times))
     bars, instruments = universe(store.spark, store.root)
 
     closes = stored(close_panel(store.bars.read_added(after=seen), instruments))

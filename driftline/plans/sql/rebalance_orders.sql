@@ -8,7 +8,8 @@ WITH known AS (
 ), sized AS (
     SELECT symbol, opentime, member, price,
            if(member, forecast * 100000 * 0.2 / (10 * close * 19 * deviation * count_if(member) OVER today), 0) AS coins
-    FROM (SELECT *, (history_rows > 0 AND close > 0 AND forecast IS NOT NULL AND deviation > 0) IS TRUE AS member FROM known)
+    FROM (SELECT *, (history_rows > 0 AND close > 0 AND forecast IS NOT NULL AND deviation > 0) IS TRUE AS member
+          FROM known)
     WINDOW today AS (PARTITION BY opentime)
 )
 SELECT *, coins - lag(coins, 1, 0) OVER days AS order_coins

@@ -109,7 +109,8 @@ class Table:
 
     def read_own(self) -> DataFrame:
         """The rows written under this table's ``note``."""
-        return self._scan([commit.version for commit in live_commits(self.spark, self.path) if commit.note == self.note])
+        commits = live_commits(self.spark, self.path)
+        return self._scan([commit.version for commit in commits if commit.note == self.note])
 
     def read_marked(self, markers: Iterable[str]) -> DataFrame:
         """The rows that the given marker files stand for, unless the table has been replaced since."""

@@ -13,7 +13,15 @@ from driftline.plans.tables import resolve_symbol_id
 from driftline.sources.store import Store
 from driftline.sources.table import MissingTableError
 from tests.market import awkward_tables, bar, day, history, minute, page
-from tests.support import assert_same_rows, column_of, frame_of, rows_of, stopped_before_commit, write_tables, written_rows
+from tests.support import (
+    assert_same_rows,
+    column_of,
+    frame_of,
+    rows_of,
+    stopped_before_commit,
+    write_tables,
+    written_rows,
+)
 
 
 @pytest.mark.parametrize(("hold_back", "days"), [(2, [4, 5]), (1, [4, 5, 6])])
@@ -104,7 +112,8 @@ def test_forecasts_go_on_from_their_states(spark, tmp_path, store_dir, stop_at):
     bars = history(1, range(160)) + history(2, [*range(138), *range(143, 160)]) + history(3, range(120, 160))
 
     def land_polls(first: int, last: int, **others: list) -> str:
-        polled = ([row[1:] for row in bars if row[0] == coin and day(first) <= row[1] <= day(last)] for coin in (1, 2, 3))
+        due = [row for row in bars if day(first) <= row[1] <= day(last)]
+        polled = ([row[1:] for row in due if row[0] == coin] for coin, _ in instruments)
         bodies = (json.dumps(rows + rows[-1:] * 2) for rows in polled)
         polls = [(first + coin, name, 0, minute(first), 200, body) for (coin, name), body in zip(instruments, bodies)]
         return write_tables(tmp_path / str(first), update_pages=polls, **others)

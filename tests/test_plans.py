@@ -38,7 +38,12 @@ def plans_run_by(job, spark, data_dir: str) -> list[str]:
 
 @pytest.mark.parametrize(
     ("job", "scans"),
-    [(forecasts.breakout, 1), (crossover_studies.ema_study, 1), (tables.last_n_bars, 1), (band_studies.lookback_sweep, 2)],
+    [
+        (forecasts.breakout, 1),
+        (crossover_studies.ema_study, 1),
+        (tables.last_n_bars, 1),
+        (band_studies.lookback_sweep, 2),
+    ],
 )
 def test_the_bars_are_scanned_once_and_once_more_for_a_minimum_history(spark, sample_dir, job, scans):
     assert "".join(plans_run_by(job, spark, sample_dir)).count("/bars.parquet") == scans

@@ -62,7 +62,8 @@ def test_each_contradicted_text_is_reported_once(run):
 def test_unknown_ids_do_not_set_the_date_that_instruments_lag(run):
     snapshots = [(2, minute(0), 200, listing("A", status="HALT")), (1, minute(0), 200, listing("A"))]
     bars = [bar(1, 5), bar(2, 3), bar(2, 3), bar(9, 20), bar(None, 20)]
-    stale = run(monitoring.stale_instruments, instruments=[(1, "A"), (2, "A"), (3, "B")], bars=bars, futures_info=snapshots)
+    instruments = [(1, "A"), (2, "A"), (3, "B")]
+    stale = run(monitoring.stale_instruments, instruments=instruments, bars=bars, futures_info=snapshots)
     assert_same_rows(stale, [(2, "A", date(2023, 1, 4), 2, "HALT"), (3, "B", None, None, None)])
 
 
@@ -97,7 +98,8 @@ def test_the_later_fetch_wins_a_merge_and_the_new_bar_a_tie(run):
     archive = [("A", "1d", day(number), *values("old"), minute(number)) for number in (0, 1, 2, 2)]
     archive.append(("B", "1d", day(0), *[None] * 5, minute(0)))
     pages = [(number, symbol, "1d", 0, minute(1), 200, page(range(5), "new")) for number, symbol in enumerate("AB")]
-    merged = run(loading.merge_spot_history, spot_bars=archive, spot_pages=pages, spot_info=[(1, minute(0), 200, listing("A"))])
+    listed = [(1, minute(0), 200, listing("A"))]
+    merged = run(loading.merge_spot_history, spot_bars=archive, spot_pages=pages, spot_info=listed)
     assert_same_rows(
         merged.select("symbol", "opentime", "closeprice"),
         [("A", day(0), "new"), ("A", day(1), "new"), ("A", day(2), "old"), ("A", day(3), "new"), ("B", day(0), None)],
@@ -108,7 +110,8 @@ def test_versions_of_a_spot_bar_do_not_use_up_the_limit(run):
     versions = [(1, "a", 0), (2, "b", 0), (3, "c", 0), (3, "c", 0), (3, "n/a", 1), (4, "late", 0)]
     archive = [(name, "1s", time, *values(close), minute(at)) for name in "AB" for time, close, at in versions]
     newest = run(spot_studies.spot_last_n_bars, 2, 3, "A", spot_bars=archive)
-    assert_same_rows(newest.select("symbol", "opentime", "recency", "closeprice"), [("A", 3, 1, "n/a"), ("A", 2, 2, "b")])
+    expected = [("A", 3, 1, "n/a"), ("A", 2, 2, "b")]
+    assert_same_rows(newest.select("symbol", "opentime", "recency", "closeprice"), expected)
 
 
 def test_quantile_pairs_sort_each_side_alone(run):
@@ -163,7 +166,8 @@ def test_a_line_needs_three_pairs_and_a_signal_that_moves(spark):
 
 
 def test_the_scoreboard_skips_unused_days_and_falls_from_zero(spark):
-    rows = [("A", 0, 10, -3), ("A", 1, None, 5), ("A", 2, -10, -1), ("A", 3, -10, 1), ("A", 4, 20, None), ("B", 0, 5, 2)]
+    rows = [("A", 0, 10, -3), ("A", 1, None, 5), ("A", 2, -10, -1), ("A", 3, -10, 1), ("A", 4, 20, None)]
+    rows.append(("B", 0, 5, 2))
     days = frame_of(spark, rows, "symbol string, opentime int, forecast double, next_ret double")
     expected = [("A", 3, -3.0, -9.5, 3.0, 1.0), ("B", 1, 1.0, None, 0.0, None)]
     assert_same_rows(evaluation.scoreboard(evaluation.with_pnl(days)), expected)
