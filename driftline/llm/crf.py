@@ -59,7 +59,7 @@ def fit_chain(
     # A feature of a single outside token would only memorize it. An infinite sum of squares keeps its weight at zero.
     weight_squares = np.where(sum(np.bincount(row, minlength=width) for row in features) > 1, 1.0, np.inf)
     weight_squares[features[:, tags]] = 1
-    transition_squares = np.ones((2, 2))
+    transition_squares = np.ones(2)
     gradient, chance = np.zeros(width), np.random.default_rng(0)
     for _ in range(steps if len(tags) else 0):
         count = min(runs_per_step, len(tags))
@@ -70,10 +70,11 @@ def fit_chain(
         begins = firsts[tokens] | (np.diff(tokens, prepend=-2) != 1)
         expected = model.pair_marginals(active, begins)
 
-        seen = np.bincount(2 * np.where(begins, 0, np.roll(truth, 1)) + truth, minlength=4).reshape(2, 2)
-        surplus = seen - expected.sum(axis=2)
+        # Steps to the outside stay at zero. Otherwise a span that ends its sequence would be spared their score.
+        seen = np.bincount(np.where(begins, 0, np.roll(truth, 1)), truth, 2)
+        surplus = seen - expected[:, 1].sum(axis=1)
         transition_squares += surplus**2
-        model.transitions[:] += rate * surplus / np.sqrt(transition_squares)
+        model.transitions[:, 1] += rate * surplus / np.sqrt(transition_squares)
 
         active = active.ravel()
         np.add.at(gradient, active, np.tile(truth - expected[:, 1].sum(axis=0), len(features)))
