@@ -48,6 +48,8 @@ def token_pieces(
             for rows, ids, offsets in encode(tokenizer, batch["text"]):
                 ended = np.insert(ids, offsets[1:], end_id)
                 yield _pieces(batch["doc_id"][rows], ended, np.diff(offsets) + 1, capacity)
+            # The worker outlives the task, and would keep what its largest batch took.
+            pa.default_memory_pool().release_unused()
 
     text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, piece int, start long, length long, ids binary"
@@ -73,13 +75,15 @@ def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[_Encoded]
     split = pc.ascii_split_whitespace(texts)
     bounds, words = offsets_of(split.value_lengths().to_numpy()), split.flatten().dictionary_encode()
     del split
+    pa.default_memory_pool().release_unused()
 
     ids, counts = [np.empty(0, _ID)], [np.empty(0, np.int64)]
     for first in range(0, len(words.dictionary), _WORDS_PER_CALL):
-        some = words.dictionary[first : first + _WORDS_PER_CALL].to_pylist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        some = words.dictionary[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False)
+        encoding = tokenizer.encode(" ".join(some), add_special_tokens=False)
+        word_starts = offsets_of([len(word) + 1 for word in some])
         ids.append(np.array(encoding.ids, _ID))
-        counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
+        counts.append(np.diff(np.searchsorted([start for start, _ in encoding.offsets], word_starts)))
     ids, counts = np.concatenate(ids), np.concatenate(counts)
 
     starts, numbers = offsets_of(counts), words.indices.to_numpy()

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import random
 import struct
 import zlib
 from collections import Counter, defaultdict
@@ -78,6 +79,15 @@ def test_pieces_hold_the_ids_of_whole_texts(spark, name, word_by_word):
     assert_same_rows(pieces, pieces_one_by_one(rows, tokenizer_file(name), 64))
 
 
+def test_words_stay_apart_whatever_normalizing_does_to_them(spark):
+    # Deliberately garbled text: marks that compose, reorder or decompose, and letters that lengthen in lower case.
+    chance = random.Random(0)
+    awkward = "aJİΣ's1. \n\x1c\x85\u2000\u0301\u0323\u030c\u0344\u0958\u1100\u1161\u11a8\ufb2c🙂"
+    rows = [(number, "".join(chance.choices(awkward, k=40))) for number in range(3000)]
+    pieces = token_pieces(documents(spark, rows), tokenizer_file(), 4096, 1, word_by_word=True)
+    assert_same_rows(pieces, pieces_one_by_one(rows, tokenizer_file(), 4096))
+
+
 def test_a_frequent_length_and_repeated_rows_are_packed_like_any_others(spark):
     rows = [(number, 0, 1 + number * number % 50) for number in range(400)] + [(None, 0, 7)] * 300
     packed = pack(with_clashes(frame_of(spark, rows, PIECES)), 50)
