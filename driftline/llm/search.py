@@ -23,6 +23,7 @@ from driftline.llm.arrays import ranges, runs
 _LONG_LIMIT, _DOUBLE_LIMIT = 2.0**62, 2.0**52
 _LOWEST, _HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
+_QUERIES_AT_A_TIME = 1024
 _BUCKET_LENGTH_RATIO, _MIN_BUCKET, _MAX_BUCKET = 0.9, 32, 512
 # From this local threshold on, the bound from a query's largest coordinates rules out enough to repay its cost.
 _COORDINATE_COSINE, _FOCUS_COORDINATES = 0.75, 4
@@ -41,7 +42,7 @@ def quantize(vector: Column | str, scale: int) -> Column:
 
 
 def top_inner_products(
-    queries: DataFrame, candidates: DataFrame, k: int, shard_rows: int = 16_384, block_rows: int = 2048
+    queries: DataFrame, candidates: DataFrame, k: int, shard_rows: int = 16_384, block_rows: int = 8192
 ) -> DataFrame:
     """Each query's ``k`` best candidates, or all if fewer: ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
 
@@ -83,7 +84,9 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     shard = shard.sort_by("vec_id")
     vectors = _matrix(pa.chunked_array([*block["vector"].chunks, *shard["vector"].chunks], block["vector"].type))
     query_ids, ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
-    scores, places = best_products(vectors[: len(block)], query_ids, vectors[len(block) :], ids, k)
+    turns = np.array_split(np.arange(len(block)), len(block) // _QUERIES_AT_A_TIME + 1)
+    found = (best_products(vectors[some], query_ids[some], vectors[len(block) :], ids, k) for some in turns)
+    scores, places = map(np.concatenate, zip(*found))
     rows, ranks = np.nonzero(scores > _LOWEST)
     copies = np.minimum(shard["count"].to_numpy()[places[rows, ranks]], k - ranks)
     rows, ranks = rows.repeat(copies), ranks.repeat(copies)
