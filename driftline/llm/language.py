@@ -56,8 +56,7 @@ def fit_languages(docs: DataFrame, max_rows: int = 1600, max_bytes: int = 4 << 2
     Rows without a language or without a letter teach nothing. If none is left, the model calls every text ``und``.
     """
     named = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    named = named.select(F.xxhash64("text").alias("doc_id"), "text", F.col("lang").alias("label"))
-    sample = labelled_sample(named, named, max_rows, max_bytes)
+    sample = labelled_sample(named.select("text", F.col("lang").alias("label")), None, max_rows, max_bytes)
     languages, truth = np.unique(sample.labels, return_inverse=True)
     if not len(languages):
         languages = np.array([UNDETERMINED], object)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from driftline.execution import stored
 from driftline.llm.texts import Texts
-from driftline.operators.joins import lookup
 
 
 @dataclass(frozen=True)
@@ -23,17 +22,19 @@ class Sample:
     weights: np.ndarray
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> Sample:
+def labelled_sample(docs: DataFrame, labels: DataFrame | None, max_rows: int, max_bytes: int) -> Sample:
     """At most ``max_rows`` whole texts of at most ``max_bytes`` in all, with an equal allowance for each label.
 
-    ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and ``label``. Rows with a null in any of these
-    take no part, and copies of a text count once. The choice follows from a hash of the texts alone. Only ids and
-    sizes are shuffled; the chosen texts are fetched in a second scan.
+    ``docs`` has a ``text``. Its ``label`` comes from ``labels`` by ``doc_id`` or, without that table, from ``docs``
+    itself. Rows with a null in any of these take no part, and copies of a text count once. The choice follows from a
+    hash of the texts alone. Only hashes and sizes are shuffled; the chosen texts are fetched in a second scan.
     """
-    draw = F.xxhash64("text").alias("draw")
-    sizes = docs.where(F.col("text").isNotNull()).select("doc_id", draw, F.octet_length("text").alias("size"))
-    labelled = lookup(sizes, labels.select("doc_id", "label").dropna().distinct(), ["doc_id"])
-    pool = stored(labelled.where(F.col("size") <= max_bytes).select("draw", "size", "label").distinct())
+    draw, size = F.xxhash64("text").alias("draw"), F.octet_length("text").alias("size")
+    if labels is None:
+        pool = docs.select(draw, size, "label")
+    else:
+        pool = docs.select("doc_id", draw, size).join(labels.select("doc_id", "label").distinct(), "doc_id")
+    pool = stored(pool.where(f"label IS NOT NULL AND size <= {max_bytes}").select("draw", "size", "label").distinct())
 
     totals = pool.groupBy("label").agg(F.count("*").alias("rows"), F.sum("size").alias("bytes"))
     totals = totals.limit(max_rows + 1).toArrow()

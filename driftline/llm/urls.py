@@ -60,8 +60,7 @@ def fit_url_filter(labelled: DataFrame, max_rows: int = 5000, max_bytes: int = 1
     Rows whose verdict is neither ``allow`` nor ``block`` teach nothing. If none is left, everything is allowed.
     """
     known = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select("url", F.col("verdict").alias("label"))
-    known = apply_rules(known, {}).select(F.xxhash64(_marked()).alias("doc_id"), _marked().alias("text"), "label")
-    sample = labelled_sample(known, known, max_rows, max_bytes)
+    sample = labelled_sample(apply_rules(known, {}).withColumn("text", _marked()), None, max_rows, max_bytes)
     return fit_logistic(_features(sample.texts), sample.labels == BLOCK, 1 << _HASH_BITS)
 
 
