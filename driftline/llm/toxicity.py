@@ -14,13 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftline.llm.arrays import buckets, mix, offsets_of, owners_of, reduce_each, runs
+from driftline.llm.arrays import buckets, distinct, mix, offsets_of, reduce_each, runs
 from driftline.llm.columns import annotate
 from driftline.llm.crf import ChainModel, fit_chain
 from driftline.llm.sampling import labelled_sample
 from driftline.llm.texts import NOT_ALPHANUMERIC, Texts, Words
 
-_HASH_BITS = 21
+_HASH_BITS, _CAUSE_BITS = 21, 23
 _STEM_BYTES = 5
 # The noisy-or model behind inferred labels: its rounds, the chance of a toxic label without any cause in the text,
 # the clean documents credited to every word in advance, and the strength from which a word counts as toxic.
@@ -34,9 +34,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 6000, max_b
     """
     sample = labelled_sample(docs, labels.where(F.col("label").isin(0, 1)), max_rows, max_bytes)
     parts = [_words(chunk) for chunk in sample.texts.chunks()]
-    owners = owners_of(offsets_of(np.concatenate([np.diff(words.offsets) for words in parts])))
-    causes = np.hstack([np.stack([words.hashes(), words.prefixes(_STEM_BYTES)]) for words in parts])
-    return _fit(parts, blame_tokens(causes, owners, sample.labels == 1))
+    strengths = _cause_strengths(parts, sample.labels == 1)
+    blamed = np.concatenate([strengths[_causes(words)].sum(axis=0) >= _TOXIC_STRENGTH for words in parts])
+    word_counts = np.concatenate([np.diff(words.offsets) for words in parts])
+    return _fit(parts, blamed & np.repeat(sample.labels == 1, word_counts))
 
 
 def fit_toxic_spans(examples: Sequence[tuple[str, Sequence[tuple[int, int]]]]) -> ChainModel:
@@ -63,29 +64,35 @@ def tag_toxicity(docs: DataFrame, model: ChainModel, threshold: float = 0.5) ->
     return tagged.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def blame_tokens(causes: np.ndarray, owners: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Label tokens, given for each a column of ``causes`` (its word and stem) and whether its owner is ``toxic``.
+def _cause_strengths(parts: list[Words], toxic: np.ndarray) -> np.ndarray:
+    """For every one of the ``_causes``, the chance that it alone makes a document toxic.
 
-    Each cause makes a document toxic with a strength of its own, fitted by expectation-maximization. One that merely
-    keeps company with stronger ones is explained away, however often the document was copied.
+    The chances are fitted by expectation-maximization. A cause that merely keeps company with stronger ones is
+    explained away, however often the document was copied.
     """
-    in_toxic = toxic[owners]
-    suspects = np.unique(causes[:, in_toxic])
-    if not len(suspects):
-        return in_toxic
-    numbers = np.searchsorted(suspects, causes).clip(max=len(suspects) - 1)
-    cells = np.sort((numbers << 32 | owners)[suspects[numbers] == causes])
-    cause, document = np.divmod(cells[runs(cells)[0]], 1 << 32)
-    documents, toxic_documents = np.bincount(cause), np.bincount(cause, toxic[document])
-    possible = (toxic_documents > 1) & (toxic_documents > toxic.mean() * documents)
-    cause, document = (side[toxic[document] & possible[cause]] for side in (cause, document))
+    firsts = offsets_of([len(words.texts) for words in parts])
+    cells = [distinct((_causes(words) << 32 | first + words.owners).ravel()) for first, words in zip(firsts, parts)]
+    document, cause = np.concatenate(cells).astype("<i8", copy=False).view("<u4").reshape(-1, 2).T
+    suspects, toxic_documents = np.unique(cause[toxic[document]], return_counts=True)
+    documents = np.diff(np.searchsorted(np.sort(cause), [suspects, suspects + 1]), axis=0)[0]
+    possible = (toxic_documents > 1) & (toxic_documents * len(toxic) > toxic.sum() * documents)
+    suspects, documents = suspects[possible], documents[possible]
+    present = toxic[document] & np.isin(cause, suspects)
+    document, cause = document[present].astype(np.int64), np.searchsorted(suspects, cause[present])
 
     strengths = np.full(len(suspects), _LEAK)
     for _ in range(_ROUNDS):
         spared = np.log1p(-_LEAK) + np.bincount(document, np.log1p(-strengths)[cause], len(toxic))
         blamed = strengths * np.bincount(cause, (-1 / np.expm1(spared))[document], len(suspects))
         strengths = blamed / (documents + _CLEAN_CREDIT)
-    return in_toxic & (strengths[numbers].sum(axis=0) >= _TOXIC_STRENGTH)
+    of_cause = np.zeros(1 << _CAUSE_BITS, np.float32)
+    of_cause[suspects] = strengths
+    return of_cause
+
+
+def _causes(words: Words) -> np.ndarray:
+    """For each word, two hashed reasons why it might be toxic: the word itself, and its stem."""
+    return buckets(np.stack([words.hashes(), mix(words.prefixes(_STEM_BYTES))]), _CAUSE_BITS)
 
 
 def _fit(parts: list[Words], tags: np.ndarray) -> ChainModel:
