@@ -23,6 +23,8 @@ UNDETERMINED = "und"
 
 _HASH_BITS = 17
 _NGRAM_BYTES = (1, 2, 3, 4)
+# Within a passage an n-gram counts once. Margins are averaged over passages, so that most of a long text decides.
+_PASSAGE_BYTES = 1024
 _MOST_LANGUAGES_WITH_ALL_SPLITS = 6
 _RANDOM_CODES_TRIED = 50
 # Short texts are the hard ones, so the machines also see an excerpt of each of these sizes from every document.
@@ -42,7 +44,7 @@ class LanguageModel:
     sharpness: float = 1.0
 
     def margins(self, texts: Texts) -> np.ndarray:
-        return self.machines.margins(_features(texts))
+        return texts.mean_over_passages(lambda passages: self.machines.margins(_features(passages)), _PASSAGE_BYTES)
 
     def distances(self, margins: np.ndarray) -> np.ndarray:
         """For each text and language, the weighted loss of the margins against the codeword."""
@@ -107,7 +109,7 @@ def codewords(count: int) -> np.ndarray:
 
 
 def _features(texts: Texts) -> SparseRows:
-    return SparseRows.indicators(len(texts), texts.lower().ngrams(_NGRAM_BYTES), _HASH_BITS).normalized()
+    return SparseRows.indicators(len(texts), map(texts.lower().ngrams, _NGRAM_BYTES), _HASH_BITS).normalized()
 
 
 def _excerpts(texts: Texts, size: int, chance: np.random.Generator) -> Texts:

@@ -21,7 +21,7 @@ class SparseRows:
     @classmethod
     def indicators(cls, count: int, features: Iterable[tuple[np.ndarray, np.ndarray]], bits: int) -> SparseRows:
         """``count`` rows of ``2**bits`` columns, with a one wherever a pair of arrays (row, hash) puts a feature."""
-        cells = distinct(np.concatenate([distinct(rows << bits | buckets(hashes, bits)) for rows, hashes in features]))
+        cells = distinct(np.concatenate([rows << bits | buckets(hashes, bits) for rows, hashes in features]))
         offsets = np.searchsorted(cells, np.arange(count + 1) << bits)
         return cls(offsets, (cells & (1 << bits) - 1).astype(np.int32), np.ones(len(cells), np.float32))
 

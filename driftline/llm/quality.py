@@ -26,6 +26,8 @@ _WORD_ORDER, _SHAPE_ORDER = 2, 4
 # An n-gram of fewer training documents only names them, and says nothing about others.
 _MIN_DOCUMENTS = 3
 _FOLDS = 3
+# An indicator does not say how much of a text is junk, so a long text gets the mean margin of passages of this size.
+_PASSAGE_BYTES = 4096
 
 _KINDS = {string.ascii_lowercase: "a", string.ascii_uppercase: "A", string.digits: "0"}
 _KIND_OF_BYTE = np.array(
@@ -45,10 +47,11 @@ class QualityModel:
     intercept: float = 0.0
 
     def margins(self, rows: SparseRows) -> np.ndarray:
-        return self.machine.margins(rows.scaled(self.ratios).normalized())[:, 0]
+        return self.machine.margins(rows.scaled(self.ratios).normalized())
 
     def scores(self, texts: Texts) -> np.ndarray:
-        return sigmoid(self.slope * self.margins(ngram_indicators(texts)) + self.intercept)
+        margins = texts.mean_over_passages(lambda passages: self.margins(ngram_indicators(passages)), _PASSAGE_BYTES)
+        return sigmoid(self.slope * margins[:, 0] + self.intercept)
 
 
 def fit_quality(
@@ -68,7 +71,7 @@ def fit_quality(
         folds = np.where(good, good.cumsum(), (~good).cumsum()) % _FOLDS
         for aside in (folds == fold for fold in range(_FOLDS)):
             margins[aside] = _fit(rows[~aside], good[~aside], cost).margins(rows[aside])
-    return QualityModel(model.ratios, model.machine, *fit_sigmoid(margins, good, sample.weights))
+    return QualityModel(model.ratios, model.machine, *fit_sigmoid(margins[:, 0], good, sample.weights))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:

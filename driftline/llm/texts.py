@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -54,6 +54,18 @@ class Texts:
         """Whole texts, about ``target`` bytes at a time. There is always a chunk, if only an empty one."""
         return (self[rows] for rows in chunks(self.lengths + 1, target)) if len(self) else iter([self])
 
+    def passages(self, size: int) -> tuple[Texts, np.ndarray]:
+        """Every text cut into equal passages of at most ``size`` bytes, at least one, and how many each text has."""
+        counts = np.maximum(-(-self.lengths // size), 1)
+        skipped = ranges(np.zeros_like(counts), counts) * self.lengths.repeat(counts) // counts.repeat(counts)
+        return Texts(self.data, np.append(self.offsets[:-1].repeat(counts) + skipped, len(self.data))), counts
+
+    def mean_over_passages(self, judge: Callable[[Texts], np.ndarray], size: int) -> np.ndarray:
+        """For every text, the mean of the rows that ``judge`` gives its ``passages``."""
+        passages, counts = self.passages(size)
+        rows = np.concatenate([judge(chunk) for chunk in passages.chunks()])
+        return reduce_each(np.add, rows, offsets_of(counts)) / counts[:, None]
+
     def to_arrow(self) -> pa.Array:
         buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.data)]
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).cast(pa.binary())
@@ -71,16 +83,11 @@ class Texts:
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
         return np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))[starts] & _LOW_BYTES[lengths]
 
-    def ngrams(self, sizes: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The text and the hash of every run of bytes with one of the ``sizes``, at most seven, a chunk at a time."""
-        for first in range(0, max(len(self.data), 1), CHUNK_BYTES):
-            data = self.data[first : first + CHUNK_BYTES + max(sizes) - 1]
-            part = Texts(data, (self.offsets - first).clip(0, len(data)))
-            for size in sizes:
-                stops = np.minimum(part.offsets[1:] - size + 1, CHUNK_BYTES)
-                counts = np.maximum(stops - part.offsets[:-1], 0)
-                grams = part.packed(ranges(part.offsets[:-1], counts), size) | np.uint64(size << 56)
-                yield np.repeat(np.arange(len(self)), counts), grams
+    def ngrams(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The text and the hash of every ``size`` consecutive bytes, for a size of up to seven."""
+        counts = np.maximum(self.lengths - size + 1, 0)
+        grams = self.packed(ranges(self.offsets[:-1], counts), size) | np.uint64(size << 56)
+        return np.repeat(np.arange(len(self)), counts), grams
 
     def words(self, separators: bytes = WHITESPACE) -> Words:
         """The longest stretches that hold no separator."""

@@ -54,6 +54,12 @@ def test_a_blend_of_two_languages_turns_ambiguous(spark, model):
     assert any(ambiguous for *_, ambiguous in found)
 
 
+def test_most_of_a_long_text_decides(spark, model):
+    pairs = list(itertools.permutations(["north", "south", "west"], 2))
+    found = identified(spark, model, [f"{prose(1, 2000, first)} {prose(1, 4000, most)}" for first, most in pairs])
+    assert [language for language, *_ in found] == [most for _, most in pairs]
+
+
 def test_many_languages_share_a_random_code(spark):
     def text(language: int, seed: int) -> str:
         letters = random.Random(language).sample(string.ascii_lowercase, 6)

@@ -37,15 +37,11 @@ def test_words_end_with_their_text_and_hash_by_their_bytes(values):
     assert len(set(zip(spelled, words.hashes()))) == len(set(spelled)) == len(set(words.hashes()))
 
 
-def test_ngrams_cross_chunks_but_not_texts(monkeypatch):
-    monkeypatch.setattr("driftline.llm.texts.CHUNK_BYTES", 5)
-    values = [b"abcdefghijklm", b"", b"no", b"pqrstu"]
-    found = [(row, gram) for part in texts_of(values).ngrams([1, 3]) for row, gram in zip(*map(list, part))]
-    spelled = [(row, int(gram).to_bytes(8, "little")[: int(gram) >> 56]) for row, gram in found]
-    expected = [
-        (row, text[i : i + n]) for row, text in enumerate(values) for n in (1, 3) for i in range(len(text) - n + 1)
-    ]
-    assert sorted(spelled) == sorted(expected)
+def test_passages_cover_their_texts_evenly_and_ngrams_stay_inside_them():
+    passages, counts = texts_of([b"abcdefg", None, b"hi"]).passages(3)
+    assert (passages.to_arrow().to_pylist(), counts.tolist()) == ([b"ab", b"cd", b"efg", b"", b"hi"], [3, 1, 1])
+    rows, grams = passages.ngrams(2)
+    assert rows.tolist() == [0, 1, 2, 2, 4] and len(set(grams)) == 5
 
 
 def test_dual_descent_minimizes_the_hinge_objective(noisy):

@@ -34,9 +34,9 @@ def test_unseen_junk_goes_and_the_rest_stays_whole(spark, model):
     assert_same_rows(drop_low_quality(docs, model), [row for row in rows_of(docs) if row[0] % 4])
 
 
-def test_the_end_of_a_text_counts(model):
-    clean, spoiled = model.scores(texts_of([prose(1, 5000), f"{prose(1, 5000)} {junk(0, 5000)}"]))
-    assert spoiled < clean
+def test_most_of_a_long_text_decides(model):
+    mixed = [f"{prose(1, clean)} {junk(kind, 6000 - clean)}" for clean in (500, 5500) for kind in range(3)]
+    assert (model.scores(texts_of(mixed)) >= 0.3).tolist() == [False] * 3 + [True] * 3
 
 
 def test_odd_rows_score_as_they_would_alone(spark, model):
