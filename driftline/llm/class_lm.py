@@ -1,12 +1,13 @@
 """Scoring documents with a class-based bigram model (Brown and others, 1992).
 
-The chance of a token is that of its class after the class before, times that of the token within its class. Tokens
-are words between ASCII white space, with A to Z in lower case, and one end for each text.
+The chance of a token is that of its class after the class before, times that of the token within its class.
 
-Classes are assigned to *units*. Each of the most frequent words is a unit of its own. All other words, seen or not,
-form units by their last two bytes, so every token has a class and takes part in the clustering, while the table of
-unit bigrams has a fixed size. Word counts are exact and complete: they stay in a table that grows with the corpus.
-Tasks hold its frequent *head*, so frequent words are never shuffled, and the rare ones are looked up by a join.
+Classes come from exchange clustering in two steps, both on counts of the whole corpus. First the most frequent words,
+and groups of all other words by their endings, are exchanged one by one until they settle; their table of bigrams has
+a fixed size. Then every further word that has been seen often enough makes its own exchange, in parallel over the
+cluster (Uszkoreit and Brants, 2008). The rest, seen or not, keep the class of their ending.
+
+In scoring, frequent words are looked up in the tasks and never shuffled. The counts of rare ones come by a join.
 """
 
 from __future__ import annotations
@@ -17,104 +18,83 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftline.execution import stored
-from driftline.llm.arrays import buckets, offsets_of, reduce_each
+from driftline.llm.arrays import offsets_of, reduce_each, runs
 from driftline.llm.columns import annotate
-from driftline.llm.exchange import class_bigrams, exchange_classes
-from driftline.llm.texts import Texts, Words
+from driftline.llm.exchange import class_bigrams, exchange_classes, move_to_best_class
+from driftline.llm.lexicon import TOKENIZED_BYTES, Lexicon, Vocabulary, tokenize
+from driftline.llm.texts import Texts
+from driftline.session import shuffle_partitions
 
-# Much of the work is per distinct word of a chunk, so chunks are large.
-_CHUNK_BYTES = 1 << 22
 _MAX_UNKNOWN_COUNT = 0.5
-# A longer word is looked up like a rare one, which bounds the head in bytes as well as in words.
-_MAX_HEAD_WORD_BYTES = 128
-
-
-@dataclass(frozen=True)
-class Lexicon:
-    """The head of the vocabulary, most frequent first, and the rule that gives any word its unit."""
-
-    words: pa.Array
-    counts: np.ndarray
-    word_units: int
-    ending_bits: int
-
-    @property
-    def size(self) -> int:
-        """The number of units: the end, the words with their own, and the groups by ending."""
-        return 1 + self.word_units + (1 << self.ending_bits)
-
-    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's unit, and its count if it is in the head, or else 0."""
-        ranks = pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
-        spelling = Texts.of(words)
-        endings = Words(spelling, spelling.offsets[:-1], spelling.lengths, np.arange(len(words) + 1)).suffixes(2)
-        units = 1 + np.where(ranks < self.word_units, ranks, self.word_units + buckets(endings, self.ending_bits))
-        return units * (spelling.lengths > 0), np.append(self.counts, 0)[ranks]
+_WORDS_PER_BLOCK = 256
 
 
 @dataclass(frozen=True)
 class Classes:
-    """The class of each unit, and for each class what may follow it and how its tokens are shared out.
+    """The class of each lexicon entry, and for each class what may follow it and how its tokens are shared out.
 
     A word seen ``n`` times has the chance ``n / mass`` within its class. The mass is the class's tokens plus, as
     Good-Turing's allowance for unknown words, one more than the number of its words that were seen once.
     """
 
-    of_unit: np.ndarray
+    of_entry: np.ndarray
     transitions: np.ndarray
     mass: np.ndarray
 
 
 @dataclass(frozen=True)
 class ClassBigramModel:
-    """``vocabulary`` has the ``count`` of every ``word``, as bytes; the end is the empty word.
-
-    A word that it lacks is scored as if seen ``unknown_count`` times, which is less than once.
-    """
+    """All word counts, the head of them that tasks hold, and the classes."""
 
-    vocabulary: DataFrame
-    tokens: int
-    distinct: int
-    unknown_count: float
+    vocabulary: Vocabulary
     lexicon: Lexicon
     classes: Classes
 
+    @property
+    def unknown_count(self) -> float:
+        """What an unknown word counts for: the allowance for them, over Chao's estimate of their number."""
+        return min((2 * self.vocabulary.seen(2) + 1) / (self.vocabulary.seen(1) + 1), _MAX_UNKNOWN_COUNT)
+
 
 def fit_class_model(
-    docs: DataFrame, classes: int = 64, word_units: int = 1536, ending_bits: int = 9, head_words: int = 200_000
+    docs: DataFrame,
+    classes: int = 64,
+    first_words: int = 1024,
+    ending_bits: int = 9,
+    head_words: int = 200_000,
+    min_exchange_count: int = 3,
 ) -> ClassBigramModel:
-    """Count every token and every pair of neighbouring units of all ``text``, and cluster the units into ``classes``.
+    """Count every token and every bigram of all ``text``, and cluster the words into ``classes``.
 
-    What reaches the submitting process is bounded by the parameters: at most ``head_words`` words, and the square of
-    ``word_units + 2**ending_bits + 1`` bigram counts. A null text is an end alone, and repeated rows count each time.
-    Without any rows, all words are unknown.
+    The first step clusters ``first_words`` words and ``2**ending_bits`` endings. The second moves the other head words
+    seen at least ``min_exchange_count`` times. The submitting process gets at most ``head_words`` words and the first
+    step's table. A null text is an end alone, and repeated rows count each time. Without rows, all words are unknown.
     """
-    texts = docs.select("text")
-    tallies = texts.mapInArrow(_count_words, "word binary, count long")
-    vocabulary = stored(tallies.groupBy("word").agg(F.sum("count").alias("count")))
-
-    # N tokens have fewer than the square root of 2N different counts.
-    spectrum = vocabulary.groupBy(F.col("count").alias("times")).count().toArrow().sort_by([("times", "descending")])
-    times, words = spectrum["times"].to_numpy(), spectrum["count"].to_numpy()
-    too_rare = int(times[words.cumsum() > head_words].max(initial=0))
-    head = vocabulary.where((F.col("count") > too_rare) & (F.length("word") <= _MAX_HEAD_WORD_BYTES)).toArrow()
-    head = head.sort_by([("count", "descending"), ("word", "ascending")])
-    lexicon = Lexicon(head["word"].combine_chunks(), head["count"].to_numpy(), min(word_units, len(head)), ending_bits)
-
-    own = slice(lexicon.word_units)
-    units = Lexicon(pa.concat_arrays([lexicon.words[own]]), lexicon.counts[own], lexicon.word_units, ending_bits)
-    bigrams = _totals(texts, partial(_bigram_cells, units), units.size**2).reshape(units.size, units.size)
-    singles = _totals(vocabulary.where("count = 1").select("word"), partial(_unit_cells, units), units.size)
-    # The allowance for unknown words is shared among Chao's estimate of their number, once**2 / (2 * twice).
-    once, twice = (int(words[times == seen].sum()) for seen in (1, 2))
-    unknown_count = min((2 * twice + 1) / (once + 1), _MAX_UNKNOWN_COUNT)
-    clustered = _cluster(bigrams, singles, classes)
-    return ClassBigramModel(vocabulary, int(times @ words), int(words.sum()), unknown_count, lexicon, clustered)
+    texts, vocabulary = docs.select("text"), Vocabulary.of(docs)
+    lexicon = vocabulary.lexicon(head_words, ending_bits)
+
+    own = min(first_words + 1, len(lexicon.words))
+    units = np.concatenate([range(own), own + lexicon.ending_of(lexicon.words[own:]), own + np.arange(lexicon.endings)])
+    bigrams = _count_bigrams(texts, lexicon, units, own + lexicon.endings)
+    of_unit = exchange_classes(bigrams, classes)
+    of_entry, pairs = of_unit[units], class_bigrams(bigrams, of_unit, classes)
+
+    if movers := range(own, own + np.count_nonzero(lexicon.counts[own:] >= min_exchange_count)):
+        of_entry = _exchange_in_parallel(texts, lexicon, of_entry, pairs, movers)
+        pairs = _count_bigrams(texts, lexicon, of_entry, classes)
+
+    sizes = pairs.sum(axis=1)
+    # Witten-Bell: the more kinds of class have followed a class, the more is left for the classes' overall shares.
+    spare = np.maximum((pairs > 0).sum(axis=1), 1)
+    transitions = (pairs + np.outer(spare, (sizes + 1) / (sizes + 1).sum())) / (sizes + spare)[:, None]
+    # Read as a text of its own, each word that was seen once follows the boundary.
+    singles = vocabulary.table.where("count = 1").select(F.col("word").alias("text"))
+    mass = sizes + _count_bigrams(singles, lexicon, of_entry, classes)[0] + 1
+    return ClassBigramModel(vocabulary, lexicon, Classes(of_entry, transitions, mass))
 
 
 def score_documents(docs: DataFrame, model: ClassBigramModel) -> DataFrame:
@@ -127,96 +107,96 @@ def score_documents(docs: DataFrame, model: ClassBigramModel) -> DataFrame:
     """
     schema = "n_tokens long, n_known long, base double, score double, rare array<binary>"
     kernel = partial(_score, model.lexicon, model.classes)
-    scored = annotate(docs.select("doc_id", "text"), kernel, schema, chunk_bytes=_CHUNK_BYTES)
+    scored = annotate(docs.select("doc_id", "text"), kernel, schema, chunk_bytes=TOKENIZED_BYTES)
     # Once stored, the numbers of the rows cannot change with a retry.
     rows = stored(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
 
-    count = F.col("count")
+    count, vocabulary = F.col("count"), model.vocabulary
     # A word outside the head is rare in training. Should it be frequent elsewhere, Spark splits the skewed join.
-    rare = rows.select("row", F.explode("rare").alias("word")).join(model.vocabulary, "word", "left")
+    rare = rows.select("row", F.explode("rare").alias("word")).join(vocabulary.table, "word", "left")
     rest = rare.groupBy("row").agg(
         F.count(count).alias("rare_n_known"),
         F.sum(F.log10(count + 1)).alias("rare_base"),
         F.sum(F.log10(F.coalesce(count, F.lit(model.unknown_count)))).alias("rare_score"),
     )
     total = {name: F.col(name) + F.coalesce(f"rare_{name}", F.lit(0)) for name in ("n_known", "base", "score")}
+    unigram_mass = F.log10(F.lit(vocabulary.tokens + vocabulary.size + 1))
     return rows.join(rest, "row", "left").select(
         "doc_id",
         "n_tokens",
         total["n_known"].alias("n_known"),
-        (total["base"] - F.col("n_tokens") * float(np.log10(model.tokens + model.distinct + 1))).alias("base_score"),
+        (total["base"] - F.col("n_tokens") * unigram_mass).alias("base_score"),
         total["score"].alias("score"),
         F.pow(10.0, -total["score"] / F.col("n_tokens")).alias("perplexity"),
     )
 
 
-def _cluster(bigrams: np.ndarray, singles: np.ndarray, classes: int) -> Classes:
-    of_unit = exchange_classes(bigrams, classes)
-    pairs = class_bigrams(bigrams, of_unit, classes)
-    sizes, unseen = pairs.sum(axis=1), np.bincount(of_unit, singles, classes) + 1
-    # Witten-Bell: the more kinds of class have followed a class, the more is left for the classes' overall shares.
-    spare = np.maximum((pairs > 0).sum(axis=1), 1)
-    transitions = (pairs + np.outer(spare, (sizes + 1) / (sizes + 1).sum())) / (sizes + spare)[:, None]
-    return Classes(of_unit, transitions, sizes + unseen)
-
-
-def _tokens(texts: Texts) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct tokens, each token's number among them, and where the tokens of each text begin."""
-    parts, counts = [], []
-    for chunk in texts.chunks():
-        words = chunk.lower().words()
-        starts, lengths = (np.insert(values, words.offsets[1:], 0) for values in (words.starts, words.lengths))
-        parts.append(words.texts.excerpts(starts, lengths).to_arrow())
-        counts.append(np.diff(words.offsets) + 1)
-    encoded = pa.concat_arrays(parts).dictionary_encode()
-    return encoded.dictionary, encoded.indices.to_numpy().astype(np.int64), offsets_of(np.concatenate(counts))
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for words, numbers, _ in map(_tokens, Texts.of(batch["text"]).chunks(_CHUNK_BYTES)):
-            yield pa.record_batch([words, np.bincount(numbers)], ["word", "count"])
-
-
-def _bigram_cells(lexicon: Lexicon, texts: Texts) -> np.ndarray:
-    words, numbers, _ = _tokens(texts)
-    units = lexicon.look_up(words)[0][numbers]
-    # The end of one text is the boundary before the next, and that of the last serves for the first.
-    return np.roll(units, 1) * lexicon.size + units
-
-
-def _unit_cells(lexicon: Lexicon, words: Texts) -> np.ndarray:
-    return lexicon.look_up(words.to_arrow())[0]
-
-
-def _totals(frame: DataFrame, cells_of: partial, size: int) -> np.ndarray:
-    """How often ``cells_of`` names each of ``size`` cells, over the only column of ``frame``."""
+def _count_bigrams(texts: DataFrame, lexicon: Lexicon, labels: np.ndarray, size: int) -> np.ndarray:
+    """How often each of ``size`` labels (column) follows each (row), given the ``labels`` of the lexicon's entries."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size, np.int64)
-        for batch in batches:
-            for chunk in Texts.of(batch[0]).chunks(_CHUNK_BYTES):
-                np.add.at(counts, cells_of(chunk), 1)
+        counts = np.zeros(size * size, np.int64)
+        for first, second in lexicon.bigrams(batches):
+            np.add.at(counts, labels[first] * size + labels[second], 1)
         cells = np.flatnonzero(counts)
-        yield pa.record_batch([cells.astype(np.int32), counts[cells]], ["cell", "count"])
-
-    summed = frame.mapInArrow(tally, "cell int, count long").groupBy("cell").agg(F.sum("count").alias("count"))
-    totals = np.zeros(size)
-    for batch in summed.toArrow().to_batches():
-        totals[batch["cell"].to_numpy()] = batch["count"].to_numpy()
-    return totals
+        yield pa.record_batch([cells, counts[cells]], ["cell", "count"])
+
+    summed = texts.mapInArrow(tally, "cell long, count long").groupBy("cell").sum("count").toArrow()
+    totals = np.zeros(size * size)
+    totals[summed["cell"].to_numpy()] = summed["sum(count)"].to_numpy()
+    return totals.reshape(size, size)
+
+
+def _exchange_in_parallel(
+    texts: DataFrame, lexicon: Lexicon, of_entry: np.ndarray, pairs: np.ndarray, movers: range
+) -> np.ndarray:
+    """``of_entry`` after each of the ``movers`` has gone to the class that is best while all others stay."""
+    classes = len(pairs)
+    # A word's neighbours are counted by class after it, then by class ahead of it, and last where they are itself.
+    width = 2 * classes + 1
+
+    def count_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first, second in lexicon.bigrams(batches):
+            sides = first * width + of_entry[second], second * width + classes + of_entry[first]
+            cells = np.concatenate([*sides, first[first == second] * width + 2 * classes])
+            moving = (cells >= movers.start * width) & (cells < movers.stop * width)
+            cells, counts = np.unique(cells[moving], return_counts=True)
+            blocks, cells = np.divmod(cells, _WORDS_PER_BLOCK * width)
+            starts, lengths = runs(blocks)
+            lists = (pa.ListArray.from_arrays(offsets_of(lengths), side.astype(np.int32)) for side in (cells, counts))
+            yield pa.record_batch([blocks[starts], *lists], ["block", "cells", "counts"])
+
+    def choose(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((_WORDS_PER_BLOCK, width))
+        for batch in batches:
+            cells, counts = (batch[name].flatten().to_numpy() for name in ("cells", "counts"))
+            totals += np.bincount(cells, counts, totals.size).reshape(totals.shape)
+        rows = np.flatnonzero(totals.any(axis=1))
+        entries = key[0].as_py() * _WORDS_PER_BLOCK + rows
+        best = [
+            move_to_best_class(pairs.copy(), home, near[:classes], near[classes:-1], near[-1])
+            for home, near in zip(of_entry[entries], totals[rows])
+        ]
+        yield pa.record_batch([entries, best], ["entry", "best"])
+
+    neighbours = texts.mapInArrow(count_neighbours, "block long, cells array<int>, counts array<int>")
+    blocks = neighbours.repartition(shuffle_partitions(texts.sparkSession), "block").groupBy("block")
+    chosen = blocks.applyInArrow(choose, "entry long, best long").toArrow()
+    moved = of_entry.copy()
+    moved[chosen["entry"].to_numpy()] = chosen["best"].to_numpy()
+    return moved
 
 
 def _score(lexicon: Lexicon, classes: Classes, texts: Texts) -> list:
     """The sums of each text as far as the head decides them, and its other words."""
-    words, numbers, offsets = _tokens(texts)
-    units, counts = lexicon.look_up(words)
-    word_classes, in_head = classes.of_unit[units], counts > 0
-    token_classes = word_classes[numbers]
+    words, numbers, offsets = tokenize(texts)
+    entries = lexicon.entry_of(words)
+    word_classes, counts = classes.of_entry[entries], np.pad(lexicon.counts, (0, lexicon.endings))[entries]
+    token_classes, in_head = word_classes[numbers], (counts > 0)[numbers]
     emissions = np.log10(np.maximum(counts, 1) / classes.mass[word_classes])
     scores = np.log10(classes.transitions)[np.roll(token_classes, 1), token_classes] + emissions[numbers]
-    terms = (in_head.astype(np.int64)[numbers], np.log10(counts + 1)[numbers], scores)
+    terms = (in_head.astype(np.int64), np.log10(counts + 1)[numbers], scores)
 
-    places = np.flatnonzero(~in_head[numbers])
+    places = np.flatnonzero(~in_head)
     rare = pa.ListArray.from_arrays(np.searchsorted(places, offsets).astype(np.int32), words.take(numbers[places]))
     return [np.diff(offsets), *(reduce_each(np.add, term, offsets) for term in terms), rare]

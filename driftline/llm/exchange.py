@@ -15,41 +15,47 @@ def exchange_classes(bigrams: np.ndarray, classes: int, max_sweeps: int = 8) ->
     movers = 1 + np.argsort(-totals[1:], kind="stable")
     assigned = np.zeros(len(totals), np.int64)
     assigned[movers] = 1 + np.arange(len(movers)) % (classes - 1)
-    pairs, sizes = class_bigrams(bigrams, assigned, classes), np.bincount(assigned, totals, classes)
+    pairs = class_bigrams(bigrams, assigned, classes)
 
     for _ in range(max_sweeps):
         before = assigned.copy()
         for unit in movers[totals[movers] > 0]:
-            home, loops, total = assigned[unit], bigrams[unit, unit], totals[unit]
             after, ahead = (np.bincount(assigned, counts, classes) for counts in (bigrams[unit], bigrams[:, unit]))
-            after[home] -= loops
-            ahead[home] -= loops
-            _add(pairs, sizes, home, -after, -ahead, -loops, -total)
-
-            base, inner = _x_log_x(pairs), pairs.diagonal()
-            changes = _x_log_x(pairs + after) - base + _x_log_x(pairs.T + ahead) - base.T
-            np.fill_diagonal(changes, _x_log_x(inner + after + ahead + loops) - _x_log_x(inner))
-            gains = changes.sum(axis=1) - 2 * (_x_log_x(sizes + total) - _x_log_x(sizes))
-            assigned[unit] = 1 + gains[1:].argmax()
-            _add(pairs, sizes, assigned[unit], after, ahead, loops, total)
+            assigned[unit] = move_to_best_class(pairs, assigned[unit], after, ahead, bigrams[unit, unit])
         if np.array_equal(assigned, before):
             break
     return assigned
 
 
+def move_to_best_class(pairs: np.ndarray, home: int, after: np.ndarray, ahead: np.ndarray, loops: float) -> int:
+    """One exchange: move a word from ``home`` to the class where it is likeliest, update ``pairs``, and return that.
+
+    ``after`` and ``ahead`` count the classes of the word's neighbours, among them the ``loops`` times that it follows
+    itself. The log-likelihood is the sum of n log n over all pairs of classes, less twice that over all classes.
+    """
+    itself = loops * (np.arange(len(pairs)) == home)
+    after, ahead, total = after - itself, ahead - itself, after.sum()
+    _add(pairs, home, -after, -ahead, -loops)
+
+    base, inner, sizes = _x_log_x(pairs), pairs.diagonal(), pairs.sum(axis=1) + ahead
+    changes = _x_log_x(pairs + after) - base + _x_log_x(pairs.T + ahead) - base.T
+    np.fill_diagonal(changes, _x_log_x(inner + after + ahead + loops) - _x_log_x(inner))
+    gains = changes.sum(axis=1) - 2 * (_x_log_x(sizes + total) - _x_log_x(sizes))
+    best = 1 + int(gains[1:].argmax())
+    _add(pairs, best, after, ahead, loops)
+    return best
+
+
 def class_bigrams(bigrams: np.ndarray, assigned: np.ndarray, classes: int) -> np.ndarray:
     """How often each class follows each."""
     membership = np.eye(classes)[assigned]
     return membership.T @ bigrams @ membership
 
 
-def _add(
-    pairs: np.ndarray, sizes: np.ndarray, target: int, after: np.ndarray, ahead: np.ndarray, loops: float, total: float
-) -> None:
+def _add(pairs: np.ndarray, target: int, after: np.ndarray, ahead: np.ndarray, loops: float) -> None:
     pairs[target] += after
     pairs[:, target] += ahead
     pairs[target, target] += loops
-    sizes[target] += total
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:

@@ -58,7 +58,7 @@ def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under class bigrams and under unigrams, from six sevenths of the corpus."""
     docs = read(spark, data_dir, "documents")
     model = fit_class_model(docs.where(~held_out(7, 2)))
-    trained_on = F.lit(model.tokens).cast("long").alias("train_tokens")
+    trained_on = F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens")
     return score_documents(docs, model).select(
         "doc_id", held_out(7, 2), "n_tokens", "n_known", trained_on, "base_score", "score", "perplexity"
     )

@@ -21,7 +21,7 @@ GRAMMAR = ["the a one some".split(), "cat dog bird fox cow".split(), "runs sleep
 
 def sentences(seed: int) -> str:
     chance = random.Random(seed)
-    return " ".join(chance.choice(words) for _ in range(6) for words in GRAMMAR)
+    return " ".join(chance.choice(words[:-1] * 3 + words[-1:]) for _ in range(6) for words in GRAMMAR)
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -49,10 +49,12 @@ def test_exchange_ends_where_no_single_move_helps():
         assert likelihood(bigrams, moved, 4) <= likelihood(bigrams, assigned, 4) + 1e-6
 
 
-def test_parts_of_speech_become_classes_and_word_order_matters(spark):
-    model = fit_class_model(documents(spark, [(seed, sentences(seed)) for seed in range(60)]), classes=4)
-    units = [model.lexicon.look_up(pa.array(words, pa.binary()))[0] for words in GRAMMAR]
-    assert sorted(sorted(set(model.classes.of_unit[own].tolist())) for own in units) == [[1], [2], [3]]
+@pytest.mark.parametrize("first_words", [100, 9], ids=["all one by one", "some in parallel"])
+def test_parts_of_speech_become_classes_and_word_order_matters(spark, first_words):
+    docs = documents(spark, [(seed, sentences(seed)) for seed in range(60)])
+    model = fit_class_model(docs, classes=4, first_words=first_words, ending_bits=1, min_exchange_count=5)
+    entries = [model.lexicon.entry_of(pa.array(words, pa.binary())) for words in GRAMMAR]
+    assert sorted(sorted(set(model.classes.of_entry[own].tolist())) for own in entries) == [[1], [2], [3]]
     texts = [sentences(99), " ".join(reversed(sentences(99).split())), prose(1, 18)]
     scored = score_documents(documents(spark, enumerate(texts)), model).orderBy("doc_id")
     fluent, backwards, unknown = (value for (value,) in rows_of(scored.select("perplexity")))
@@ -62,15 +64,16 @@ def test_parts_of_speech_become_classes_and_word_order_matters(spark):
 @pytest.mark.parametrize("head_words", [40, 10**6])
 def test_scores_match_a_plain_loop_however_much_is_joined(spark, head_words):
     training = [(seed, prose(seed, 80)) for seed in range(30)] + odd_rows()[:5] * 2
-    model = fit_class_model(documents(spark, training), classes=6, word_units=20, ending_bits=4, head_words=head_words)
+    model = fit_class_model(documents(spark, training), 6, 9, 4, head_words, min_exchange_count=3)
     counts = Counter(token for _, text in training for token in tokens_of(text))
-    assert dict(rows_of(model.vocabulary)) == counts
+    assert dict(rows_of(model.vocabulary.table)) == counts
 
     def classes_of(tokens: list[bytes]) -> np.ndarray:
-        return model.classes.of_unit[model.lexicon.look_up(pa.array(tokens, pa.binary()))[0]]
+        return model.classes.of_entry[model.lexicon.entry_of(pa.array(tokens, pa.binary()))]
 
     assert np.allclose(model.classes.transitions.sum(axis=1), 1)
-    assert (np.bincount(classes_of(list(counts)), list(counts.values()), 6) < model.classes.mass).all()
+    shares = [count + (count == 1) for count in counts.values()]
+    assert (np.bincount(classes_of(list(counts)), shares, 6) + 1 == model.classes.mass).all()
     expected = []
     for doc_id, text in training + odd_rows():
         tokens = tokens_of(text)
