@@ -22,15 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftline.execution import stored
-from driftline.llm.arrays import offsets_of, reduce_each, runs
+from driftline.llm.arrays import reduce_each
 from driftline.llm.columns import annotate
-from driftline.llm.exchange import class_bigrams, exchange_classes, move_to_best_class
+from driftline.llm.exchange import ParallelExchange, class_bigrams, exchange_classes
 from driftline.llm.lexicon import TOKENIZED_BYTES, Lexicon, Vocabulary, tokenize
 from driftline.llm.texts import Texts
-from driftline.session import shuffle_partitions
 
 _MAX_UNKNOWN_COUNT = 0.5
-_WORDS_PER_BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -84,7 +82,7 @@ def fit_class_model(
     of_entry, pairs = of_unit[units], class_bigrams(bigrams, of_unit, classes)
 
     if movers := range(own, own + np.count_nonzero(lexicon.counts[own:] >= min_exchange_count)):
-        of_entry = _exchange_in_parallel(texts, lexicon, of_entry, pairs, movers)
+        of_entry = ParallelExchange(lexicon, of_entry, pairs, movers).run(texts)
         pairs = _count_bigrams(texts, lexicon, of_entry, classes)
 
     sizes = pairs.sum(axis=1)
@@ -147,46 +145,6 @@ def _count_bigrams(texts: DataFrame, lexicon: Lexicon, labels: np.ndarray, size:
     return totals.reshape(size, size)
 
 
-def _exchange_in_parallel(
-    texts: DataFrame, lexicon: Lexicon, of_entry: np.ndarray, pairs: np.ndarray, movers: range
-) -> np.ndarray:
-    """``of_entry`` after each of the ``movers`` has gone to the class that is best while all others stay."""
-    classes = len(pairs)
-    # A word's neighbours are counted by class after it, then by class ahead of it, and last where they are itself.
-    width = 2 * classes + 1
-
-    def count_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for first, second in lexicon.bigrams(batches):
-            sides = first * width + of_entry[second], second * width + classes + of_entry[first]
-            cells = np.concatenate([*sides, first[first == second] * width + 2 * classes])
-            moving = (cells >= movers.start * width) & (cells < movers.stop * width)
-            cells, counts = np.unique(cells[moving], return_counts=True)
-            blocks, cells = np.divmod(cells, _WORDS_PER_BLOCK * width)
-            starts, lengths = runs(blocks)
-            lists = (pa.ListArray.from_arrays(offsets_of(lengths), side.astype(np.int32)) for side in (cells, counts))
-            yield pa.record_batch([blocks[starts], *lists], ["block", "cells", "counts"])
-
-    def choose(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((_WORDS_PER_BLOCK, width))
-        for batch in batches:
-            cells, counts = (batch[name].flatten().to_numpy() for name in ("cells", "counts"))
-            totals += np.bincount(cells, counts, totals.size).reshape(totals.shape)
-        rows = np.flatnonzero(totals.any(axis=1))
-        entries = key[0].as_py() * _WORDS_PER_BLOCK + rows
-        best = [
-            move_to_best_class(pairs.copy(), home, near[:classes], near[classes:-1], near[-1])
-            for home, near in zip(of_entry[entries], totals[rows])
-        ]
-        yield pa.record_batch([entries, best], ["entry", "best"])
-
-    neighbours = texts.mapInArrow(count_neighbours, "block long, cells array<int>, counts array<int>")
-    blocks = neighbours.repartition(shuffle_partitions(texts.sparkSession), "block").groupBy("block")
-    chosen = blocks.applyInArrow(choose, "entry long, best long").toArrow()
-    moved = of_entry.copy()
-    moved[chosen["entry"].to_numpy()] = chosen["best"].to_numpy()
-    return moved
-
-
 def _score(lexicon: Lexicon, classes: Classes, texts: Texts) -> list:
     """The sums of each text as far as the head decides them, and its other words."""
     words, numbers, offsets = tokenize(texts)

@@ -2,7 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from driftline.llm.arrays import offsets_of, runs
+from driftline.llm.lexicon import Lexicon
+from driftline.session import shuffle_partitions
+
+_WORDS_PER_BLOCK = 256
 
 
 def exchange_classes(bigrams: np.ndarray, classes: int, max_sweeps: int = 8) -> np.ndarray:
@@ -52,6 +64,82 @@ def class_bigrams(bigrams: np.ndarray, assigned: np.ndarray, classes: int) -> np
     return membership.T @ bigrams @ membership
 
 
+@dataclass(frozen=True)
+class ParallelExchange:
+    """Moves each of the lexicon entries ``movers`` to the class that is best for it while all others stay.
+
+    Tasks count the words' neighbours: by class after a word, then by class ahead of it, and last where they are the
+    word itself. The counts travel as one row for each block of words, and every block mixes frequent and rare ones.
+    """
+
+    lexicon: Lexicon
+    of_entry: np.ndarray
+    pairs: np.ndarray
+    movers: range
+
+    def run(self, texts: DataFrame) -> np.ndarray:
+        """The class of every entry after the moves."""
+        tasks = shuffle_partitions(texts.sparkSession)
+        schema = "block long, cells array<int>, counts array<long>"
+        # The blocks are of a fixed number, so each is first added up in lanes, of which a larger cluster has more.
+        lane = (F.spark_partition_id() % (4 * tasks // self._blocks + 1)).alias("lane")
+        counted = texts.mapInArrow(self._count, schema).select("*", lane)
+        added = counted.groupBy("block", "lane").applyInArrow(self._on_totals(self._pass_on), schema)
+        blocks = added.repartition(tasks, "block").groupBy("block")
+        chosen = blocks.applyInArrow(self._on_totals(self._choose), "entry long, best long").toArrow()
+        moved = self.of_entry.copy()
+        moved[chosen["entry"].to_numpy()] = chosen["best"].to_numpy()
+        return moved
+
+    @property
+    def _blocks(self) -> int:
+        return self.movers.stop // _WORDS_PER_BLOCK + 1
+
+    @property
+    def _shape(self) -> tuple[int, int]:
+        return _WORDS_PER_BLOCK, 2 * len(self.pairs) + 1
+
+    def _count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes, (height, width) = len(self.pairs), self._shape
+        rows, blocks = np.divmod(np.array(self.movers), self._blocks)
+        first_cell = np.full(len(self.of_entry), -width)
+        first_cell[self.movers] = (blocks * height + rows) * width
+        for first, second in self.lexicon.bigrams(batches):
+            sides = first_cell[first] + self.of_entry[second], first_cell[second] + classes + self.of_entry[first]
+            cells = np.concatenate([*sides, first_cell[first[first == second]] + 2 * classes])
+            yield self._as_rows(*np.unique(cells[cells >= 0], return_counts=True))
+
+    def _on_totals(self, finish: Callable[[int, np.ndarray], pa.RecordBatch]) -> Callable:
+        """A function for a group of one block's rows, which adds them up as they stream by and calls ``finish``."""
+
+        def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = np.zeros(self._shape, np.int64)
+            for batch in batches:
+                np.add.at(totals.ravel(), *(batch[name].flatten().to_numpy() for name in ("cells", "counts")))
+            yield finish(key[0].as_py(), totals)
+
+        return add_up
+
+    def _pass_on(self, block: int, totals: np.ndarray) -> pa.RecordBatch:
+        cells = np.flatnonzero(totals)
+        return self._as_rows(block * totals.size + cells, totals.ravel()[cells])
+
+    def _choose(self, block: int, totals: np.ndarray) -> pa.RecordBatch:
+        classes, rows = len(self.pairs), np.flatnonzero(totals.any(axis=1))
+        entries = rows * self._blocks + block
+        best = [
+            move_to_best_class(self.pairs.copy(), home, near[:classes], near[classes:-1], near[-1])
+            for home, near in zip(self.of_entry[entries], totals[rows].astype(float))
+        ]
+        return pa.record_batch([entries, best], ["entry", "best"])
+
+    def _as_rows(self, cells: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        blocks, cells = np.divmod(cells, np.prod(self._shape))
+        starts, lengths = runs(blocks)
+        lists = (pa.ListArray.from_arrays(offsets_of(lengths), values) for values in (cells.astype(np.int32), counts))
+        return pa.record_batch([blocks[starts], *lists], ["block", "cells", "counts"])
+
+
 def _add(pairs: np.ndarray, target: int, after: np.ndarray, ahead: np.ndarray, loops: float) -> None:
     pairs[target] += after
     pairs[:, target] += ahead
