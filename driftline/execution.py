@@ -35,6 +35,12 @@ def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFram
     return materialize(observed), observation.get
 
 
+def stored_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``stored``, taking the named aggregates in the same pass."""
+    observed, observation = _observe(frame, measures)
+    return stored(observed), observation.get
+
+
 def measure(frame: DataFrame, **measures: Column) -> dict[str, Any]:
     """Take the named aggregates of ``frame``, without the further shuffle that ``agg`` would need."""
     observed, observation = _observe(frame, measures)

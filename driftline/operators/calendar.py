@@ -7,18 +7,21 @@ operators can give each symbol to one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftline.execution import measure
+from driftline.execution import measure, stored_measured
 from driftline.functions.times import DAY_MILLIS
 from driftline.operators.segments import number_rows
 from driftline.operators.series import BY_SYMBOL
 
 # At 24 bytes a time, a calendar of this length is 12 MB. A longer one is joined by shuffling.
 MAX_BROADCAST_TIMES = 500_000
+# Days are counted by their remainders over this, which bounds the count's memory. A longer span is numbered instead.
+_MAX_DAILY_SPAN = 65_536
 
 
 class Calendar:
@@ -28,24 +31,21 @@ class Calendar:
     arithmetic. Any other calendar is numbered once and joined.
     """
 
-    def __init__(self, panel: DataFrame) -> None:
-        times = panel.select("opentime").distinct()
-        shape = measure(
-            times.selectExpr("unix_millis(opentime) AS millis"),
-            length=F.expr("count(*)"),
-            first=F.expr("min(millis)"),
-            is_daily=F.expr(
-                f"min(pmod(millis, {DAY_MILLIS})) = max(pmod(millis, {DAY_MILLIS})) "
-                f"AND max(millis) - min(millis) = (count(*) - 1) * {DAY_MILLIS}"
-            ),
-        )
-        self.length: int = shape["length"]
+    def __init__(self, panel: DataFrame, shape: Mapping[str, Any] | None = None) -> None:
+        shape = shape or measure(panel.select("opentime"), **_shape())
+        self.length: int = shape["days"]
         self._first_millis: int | None = shape["first"]
         self._numbered: DataFrame | None = None
-        if not shape["is_daily"]:
-            numbered, _ = number_rows(times, F.col("opentime"), "_row")
+        if not shape["same_time_of_day"] or shape["last"] - shape["first"] != (self.length - 1) * DAY_MILLIS:
+            numbered, self.length = number_rows(panel.select("opentime").distinct(), F.col("opentime"), "_row")
             self._numbered = F.broadcast(numbered) if self.length <= MAX_BROADCAST_TIMES else numbered
 
+    @classmethod
+    def storing(cls, panel: DataFrame) -> tuple[DataFrame, Calendar]:
+        """Compute ``panel`` once into the shared folder, and find its calendar in the same pass."""
+        panel, shape = stored_measured(panel, **_shape())
+        return panel, cls(panel, shape)
+
     def align(self, panel: DataFrame) -> DataFrame:
         """One row per symbol and calendar time. Added rows have null values and ``has_bar`` false."""
         return self.pad(panel, lead_in=self.length).drop("_is_first")
@@ -104,3 +104,14 @@ class Calendar:
         if self._numbered is not None:
             return frame.join(self._numbered, "_row")
         return frame.selectExpr("*", f"timestamp_millis({self._first_millis} + (_row - 1) * {DAY_MILLIS}) AS opentime")
+
+
+def _shape() -> dict[str, Column]:
+    """The aggregates that tell whether a panel has exactly one time on every day of its span."""
+    millis = "unix_millis(opentime)"
+    return {
+        "first": F.expr(f"min({millis})"),
+        "last": F.expr(f"max({millis})"),
+        "same_time_of_day": F.expr(f"min(pmod({millis}, {DAY_MILLIS})) = max(pmod({millis}, {DAY_MILLIS}))"),
+        "days": F.expr(f"size(collect_set(pmod(floor({millis} / {DAY_MILLIS}), {_MAX_DAILY_SPAN})))"),
+    }

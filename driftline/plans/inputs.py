@@ -33,13 +33,12 @@ def daily_panel(
 ) -> tuple[DataFrame, Calendar]:
     """A panel of the universe, or of some of its ``symbols``, and the calendar of the whole universe.
 
-    The bars are scanned and joined once, and the calendar and all later steps read the stored panel. With
-    ``symbols``, the calendar takes a scan of its own that reads only ids and times.
+    The bars are scanned and joined once, and all later steps read the stored panel. With ``symbols``, the calendar
+    takes a scan of its own that reads only ids and times.
     """
     bars, instruments = universe(spark, data_dir, min_history)
     if symbols is None:
-        whole = stored(build(bars, instruments))
-        return whole, Calendar(whole)
+        return Calendar.storing(build(bars, instruments))
     chosen = stored(build(bars, instruments.where(F.col("symbol").isin(list(symbols)))))
     return chosen, Calendar(panel.panel_rows(bars, instruments))
 
