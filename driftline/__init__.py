@@ -6,6 +6,8 @@ The layers, each built on the ones before it:
 * ``operators``: transformations from DataFrame to DataFrame.
 * ``sources``: input folders, the store and databases.
 * ``plans`` and ``streaming``: runnable jobs, called as ``job(spark, data_dir)``.
+
+The optional package ``llm`` prepares text corpora. It uses these layers, and none of them uses it.
 """
 
 __version__ = "0.1.0"
