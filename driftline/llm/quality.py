@@ -2,7 +2,7 @@
 
 A document is the set of its n-grams: of words, and of word shapes, which let junk be known by its form whatever its
 vocabulary. Each indicator is scaled by the log-ratio of its counts in good and in bad documents, and a linear model
-with hinge loss is fitted to the scaled rows.
+with hinge loss is fitted to the scaled rows. A long text is scored passage by passage, so that most of it decides.
 """
 
 from __future__ import annotations
