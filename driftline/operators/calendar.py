@@ -32,7 +32,7 @@ class Calendar:
     """
 
     def __init__(self, panel: DataFrame, shape: Mapping[str, Any] | None = None) -> None:
-        shape = shape or measure(panel.select("opentime"), **_shape())
+        shape = shape or measure(panel.select("opentime").distinct(), **_shape())
         self.length: int = shape["days"]
         self._first_millis: int | None = shape["first"]
         self._numbered: DataFrame | None = None

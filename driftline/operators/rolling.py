@@ -11,19 +11,21 @@ import math
 from collections.abc import Mapping
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from driftline.operators.series import BY_SYMBOL, Series
 
 # Customary lookbacks are multiples of ten, so blocks of ten leave no remainder to summarize.
 _BLOCK_ROWS = 10
-_SMALLEST_DOUBLE = math.ulp(0.0)
+# Scaled to at most this power of two, a series' values can be squared and summed without overflow.
+_SCALED_EXPONENT = 490
 
 
 class Rolling(NamedTuple):
-    """A statistic of ``column`` over the last ``length`` rows. The deviation is the population's."""
+    """A statistic of ``column`` over the last ``length`` rows. Variance and deviation are the population's."""
 
-    statistic: Literal["min", "max", "mean", "deviation"]
+    statistic: Literal["min", "max", "mean", "variance", "deviation"]
     column: str
     length: int
 
@@ -35,6 +37,25 @@ def with_rolling(frame: DataFrame, outputs: Mapping[str, Rolling], series: Serie
     """
     if any(rolling.length < 1 for rolling in outputs.values()):
         raise ValueError("A rolling frame needs at least one row.")
+    spread = {rolling.column for rolling in outputs.values() if rolling.statistic == "deviation"}
+    scales = {f"_{column}_scale": _scale(column, series) for column in spread}
+    scaled = {f"_{column}_scaled": F.col(column) * F.col(f"_{column}_scale") for column in spread}
+    direct, restored = dict(outputs), {}
+    for name, (statistic, column, length) in outputs.items():
+        if column in spread and statistic in ("mean", "deviation"):
+            direct[name] = Rolling("mean" if statistic == "mean" else "variance", f"_{column}_scaled", length)
+            restored[name] = (F.col(name) if statistic == "mean" else F.sqrt(name)) / F.col(f"_{column}_scale")
+    computed = _with_frames(frame.withColumns(scales).withColumns(scaled), direct, series)
+    return computed.withColumns(restored).drop(*scales, *scaled)
+
+
+def _scale(column: str, series: Series) -> Column:
+    """A factor under which squares neither overflow nor vanish. As a power of two, it changes no digit of a result."""
+    exponent = F.ceil(F.log2(F.max(F.abs(column)).over(series.whole)))
+    return F.pow(2.0, _SCALED_EXPONENT - F.greatest(exponent, F.lit(-_SCALED_EXPONENT)))
+
+
+def _with_frames(frame: DataFrame, outputs: Mapping[str, Rolling], series: Series) -> DataFrame:
     block_rows = max(_BLOCK_ROWS, math.isqrt(max(rolling.length for rolling in outputs.values())))
     blocks = {
         _name(block): block
@@ -56,11 +77,9 @@ def _with_merged(frame: DataFrame, outputs: Mapping[str, Rolling], block_rows: i
         for block in _ingredients(part)
         if lag
     }
-    deviations = {name: rolling for name, rolling in outputs.items() if rolling.statistic == "deviation"}
-    units = (f"{_unit(rolling, block_rows)} AS `_unit_{name}`" for name, rolling in deviations.items())
     kept = (f"`{name}`" for name in frame.columns if name not in outputs)
-    merged = (f"{_merge(rolling, block_rows, f'`_unit_{name}`')} AS `{name}`" for name, rolling in outputs.items())
-    return frame.selectExpr("*", *lags).selectExpr("*", *units).selectExpr(*kept, *merged)
+    merged = (f"{_merge(rolling, block_rows)} AS `{name}`" for name, rolling in outputs.items())
+    return frame.selectExpr("*", *lags).selectExpr(*kept, *merged)
 
 
 def _parts(rolling: Rolling, block_rows: int) -> list[tuple[Rolling, int]]:
@@ -71,7 +90,7 @@ def _parts(rolling: Rolling, block_rows: int) -> list[tuple[Rolling, int]]:
 
 def _ingredients(block: Rolling) -> list[Rolling]:
     """What must be known of a block to merge its statistic with that of others."""
-    return [block, block._replace(statistic="mean")] if block.statistic == "deviation" else [block]
+    return [block, block._replace(statistic="mean")] if block.statistic == "variance" else [block]
 
 
 def _name(block: Rolling, lag: int = 0) -> str:
@@ -80,26 +99,8 @@ def _name(block: Rolling, lag: int = 0) -> str:
     return f"_{name}_lag_{lag}" if lag else name
 
 
-def _spreads(rolling: Rolling, block_rows: int) -> tuple[str, list[tuple[Rolling, str]], list[tuple[Rolling, str]]]:
-    """In SQL: the newest block's mean, the other means' distances from it, and the deviations within blocks.
-
-    The distances are small beside the means, so squaring them loses no digits.
-    """
-    parts = _parts(rolling, block_rows)
-    (_, anchor), *others = [(part, f"`{_name(part._replace(statistic='mean'), lag)}`") for part, lag in parts]
-    within = [(part, f"`{_name(part, lag)}`") for part, lag in parts if part.length > 1]
-    return anchor, [(part, f"({mean} - {anchor})") for part, mean in others], within
-
-
-def _unit(rolling: Rolling, block_rows: int) -> str:
-    """The largest term of a deviation. Measured in it, the terms' squares neither overflow nor all vanish."""
-    _, distances, within = _spreads(rolling, block_rows)
-    sizes = ", ".join(f"abs({term})" for _, term in distances + within)
-    return f"greatest({sizes or '0D'}, {_SMALLEST_DOUBLE}D)"
-
-
-def _merge(rolling: Rolling, block_rows: int, unit: str) -> str:
-    """The SQL for a frame's statistic, given the summaries of its blocks and the column with its ``_unit``."""
+def _merge(rolling: Rolling, block_rows: int) -> str:
+    """The SQL for a frame's statistic, given the summaries of its blocks."""
     parts = _parts(rolling, block_rows)
     if rolling.statistic in ("min", "max"):
         extremes = [f"`{_name(part, lag)}`" for part, lag in parts]
@@ -112,9 +113,13 @@ def _merge(rolling: Rolling, block_rows: int, unit: str) -> str:
         weighted = (term if weight == 1 else f"{term} * {weight}D" for weight, (_, term) in zip(weights, terms))
         return f"(({' + '.join(weighted) or f'0D * {anchor}'}) / {rolling.length / block_rows}D)"
 
-    anchor, distances, within = _spreads(rolling, block_rows)
+    # Distances from the newest block's mean are small, so squaring them loses no digits.
+    means = [(part, f"`{_name(part._replace(statistic='mean'), lag)}`") for part, lag in parts]
+    anchor = means[0][1]
+    distances = [(part, f"({mean} - {anchor})") for part, mean in means[1:]]
     shift = average(distances)
     if rolling.statistic == "mean":
-        return f"nanvl({anchor} + {shift}, NULL)"
-    squares = [(part, f"pow({term} / {unit}, 2)") for part, term in distances + within]
-    return f"nanvl({unit} * sqrt({average(squares)} - pow({shift} / {unit}, 2)), NULL)"
+        return f"{anchor} + {shift}"
+    between = [(part, f"{distance} * {distance}") for part, distance in distances]
+    within = [(part, f"`{_name(part, lag)}`") for part, lag in parts if part.length > 1]
+    return f"{average(between + within)} - {shift} * {shift}"

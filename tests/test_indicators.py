@@ -97,7 +97,8 @@ def test_averages_match_the_recursion_however_rows_are_batched(spark, batch_rows
 @pytest.mark.parametrize("lengths", [(1, 2, 10), (11, 37, 60), (150,)])
 def test_rolling_statistics_match_whole_frames(spark, lengths):
     closes = [1e6 + close for close in random_walk(5, 200)] + with_gaps(random_walk(6, 200), 6, 0.02)
-    kinds = {"min": min, "max": max, "mean": statistics.fmean, "deviation": statistics.pstdev}
+    kinds = {"min": min, "max": max, "mean": statistics.fmean}
+    kinds |= {"variance": statistics.pvariance, "deviation": statistics.pstdev}
     outputs = {f"{kind}_{length}": Rolling(kind, "close", length) for kind in kinds for length in lengths}
 
     def whole_frame(rolling: Rolling, end: int):
