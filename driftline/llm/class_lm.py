@@ -27,6 +27,7 @@ from driftline.llm.columns import annotate
 from driftline.llm.exchange import ParallelExchange, class_bigrams, exchange_classes
 from driftline.llm.lexicon import TOKENIZED_BYTES, Lexicon, Vocabulary, tokenize
 from driftline.llm.texts import Texts
+from driftline.session import shuffle_partitions
 
 _MAX_UNKNOWN_COUNT = 0.5
 
@@ -82,7 +83,7 @@ def fit_class_model(
     of_entry, pairs = of_unit[units], class_bigrams(bigrams, of_unit, classes)
 
     if movers := range(own, own + np.count_nonzero(lexicon.counts[own:] >= min_exchange_count)):
-        of_entry = ParallelExchange(lexicon, of_entry, pairs, movers).run(texts)
+        of_entry = ParallelExchange(lexicon, of_entry, pairs, movers).run(texts, shuffle_partitions(docs.sparkSession))
         pairs = _count_bigrams(texts, lexicon, of_entry, classes)
 
     sizes = pairs.sum(axis=1)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from driftline.llm.arrays import offsets_of, runs
 from driftline.llm.lexicon import Lexicon
-from driftline.session import shuffle_partitions
 
 _WORDS_PER_BLOCK = 256
 
@@ -77,9 +76,8 @@ class ParallelExchange:
     pairs: np.ndarray
     movers: range
 
-    def run(self, texts: DataFrame) -> np.ndarray:
-        """The class of every entry after the moves."""
-        tasks = shuffle_partitions(texts.sparkSession)
+    def run(self, texts: DataFrame, tasks: int) -> np.ndarray:
+        """The class of every entry after the moves, which are shared among so many ``tasks``."""
         schema = "block long, cells array<int>, counts array<long>"
         # The blocks are of a fixed number, so each is first added up in lanes, of which a larger cluster has more.
         lane = (F.spark_partition_id() % (4 * tasks // self._blocks + 1)).alias("lane")

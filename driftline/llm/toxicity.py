@@ -22,9 +22,9 @@ from driftline.llm.texts import NOT_ALPHANUMERIC, Texts, Words
 
 _HASH_BITS, _CAUSE_BITS = 21, 23
 _STEM_BYTES = 5
-# The noisy-or model behind inferred labels: its rounds, the chance of a toxic label without any cause in the text,
+# The noisy-or model behind inferred labels: its passes, the chance of a toxic label without any cause in the text,
 # the clean documents credited to every word in advance, and the strength from which a word counts as toxic.
-_ROUNDS, _LEAK, _CLEAN_CREDIT, _TOXIC_STRENGTH = 100, 1e-3, 1.0, 0.3
+_PASSES, _LEAK, _CLEAN_CREDIT, _TOXIC_STRENGTH = 100, 1e-3, 1.0, 0.3
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 6000, max_bytes: int = 16 << 20) -> ChainModel:
@@ -81,7 +81,7 @@ def _cause_strengths(parts: list[Words], toxic: np.ndarray) -> np.ndarray:
     document, cause = document[present].astype(np.int64), np.searchsorted(suspects, cause[present])
 
     strengths = np.full(len(suspects), _LEAK)
-    for _ in range(_ROUNDS):
+    for _ in range(_PASSES):
         spared = np.log1p(-_LEAK) + np.bincount(document, np.log1p(-strengths)[cause], len(toxic))
         blamed = strengths * np.bincount(cause, (-1 / np.expm1(spared))[document], len(suspects))
         strengths = blamed / (documents + _CLEAN_CREDIT)

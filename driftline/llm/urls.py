@@ -45,7 +45,7 @@ def apply_rules(pages: DataFrame, rules: Mapping[str, str]) -> DataFrame:
 
 
 def starter_labels(spark: SparkSession) -> DataFrame:
-    """A small table of ``url`` and ``verdict`` to train on until there is a reviewed one.
+    """A small table of ``url`` and ``verdict`` to train on until there is a curated one.
 
     Its addresses are written by hand, under the reserved example domains. It blocks gambling, pill and loan spam,
     adult sites, piracy and phishing, and allows ordinary sites.
