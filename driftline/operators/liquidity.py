@@ -27,15 +27,12 @@ def liquidity_quartiles(traded: DataFrame, among: Sequence[str] = ()) -> DataFra
     return with_quartile(average_quote_volume(traded, ["symbol", *among]), "avg_quote_volume", among)
 
 
-def point_in_time_universe(traded: DataFrame, min_rows: int = MIN_HISTORY_ROWS) -> DataFrame:
-    """At each time, the symbols with ``min_rows`` rows so far, tiered by their mean traded value so far."""
-
-    def daily_totals(rows: DataFrame) -> DataFrame:
-        totals = "count(*) AS rows", "count(quote_volume) AS valued", "sum(quote_volume) AS value"
-        return rows.groupBy("symbol", "opentime").agg(*map(F.expr, totals))
-
-    so_far = split(traded, BY_SYMBOL, daily_totals).with_running(
-        history_rows=("sum", F.col("rows")), valued_rows=("sum", F.col("valued")), total_value=("sum", F.col("value"))
+def point_in_time_universe(days: DataFrame, min_rows: int = MIN_HISTORY_ROWS) -> DataFrame:
+    """At each time of a ``trading_panel``, the symbols with ``min_rows`` rows so far, tiered by liquidity so far."""
+    so_far = split(days.drop("close"), BY_SYMBOL).with_running(
+        history_rows=("sum", F.col("row_count")),
+        valued_rows=("sum", F.col("valued_count")),
+        total_value=("sum", F.col("traded_value")),
     )
     members = so_far.rows.where(f"history_rows >= {min_rows} AND valued_rows > 0").selectExpr(
         "symbol", "opentime", "history_rows", "total_value / valued_rows AS avg_quote_volume"

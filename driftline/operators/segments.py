@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftline.execution import materialize, materialize_measured, measure, stored
+from driftline.execution import materialize_measured, measure, stored
 from driftline.operators.joins import salted_join
 from driftline.operators.series import Series, newest_rows
 from driftline.session import segment_rows, shuffle_partitions, task_rows
@@ -128,25 +128,20 @@ class Segmented:
 
 
 def split(
-    frame: DataFrame,
-    series: Series,
-    reduce: Transform = lambda rows: rows,
-    min_segment_rows: int = MIN_SEGMENT_ROWS,
-    is_stored: bool = False,
+    frame: DataFrame, series: Series, min_segment_rows: int = MIN_SEGMENT_ROWS, is_stored: bool = False
 ) -> Segmented:
     """Cut each series that would overfill a task into segments of about ``spark.driftline.segmentRows`` rows.
 
     The cuts are taken from marks, rows picked by a hash, so they follow the density of the data and come out
-    the same when a task is retried. ``reduce`` may merge or drop the rows that share a series and order value;
-    it runs after the parting, so that no row is shuffled for a part that it is not in. Long series are read
-    several times later on, so they are materialized unless ``frame`` already ``is_stored``.
+    the same when a task is retried. ``frame`` is read several times, so it is stored unless it already ``is_stored``.
     """
+    frame = frame if is_stored else stored(frame)
     spark, keys, order = frame.sparkSession, list(series.keys), series.order
     draw, spacing = F.xxhash64(*keys, order), max(segment_rows(spark) // min_segment_rows, 1)
-    marks = reduce(frame.where(F.pmod(draw, spacing) == 0)).select(*keys, order).distinct()
+    marks = frame.where(F.pmod(draw, spacing) == 0).select(*keys, order).distinct()
     marks, marked = materialize_measured(marks, count=F.count("*"))
     if marked["count"] <= min_segment_rows:
-        return Segmented(series, reduce(frame))
+        return Segmented(series, frame)
     limit = task_rows(spark, marked["count"] * spacing)
     if marked["count"] > MAX_MARKS_PER_SERIES:
         most_marks = measure(marks.groupBy(*keys).count(), most=F.max("count"))["most"]
@@ -163,19 +158,19 @@ def split(
         most_cuts=F.expr("max(size(_cuts))"),
     )
     if not counted["segments"]:
-        return Segmented(series, reduce(frame))
+        return Segmented(series, frame)
 
     if counted["segments"] <= MAX_BROADCAST_SEGMENTS:
-        short, long = (reduce(frame.join(F.broadcast(cuts), keys, how)) for how in ("left_anti", "left_semi"))
+        short, long = (frame.join(F.broadcast(cuts), keys, how) for how in ("left_anti", "left_semi"))
         long = _count_cuts(long.join(F.broadcast(cuts), keys), order, counted["most_cuts"], SEGMENT)
     else:
-        short, long = _part_by_pages(reduce(frame), cuts, series, counted["most_cuts"])
+        short, long = _part_by_pages(frame, cuts, series, counted["most_cuts"])
     long = long.withColumn(_IS_LAST, F.col(SEGMENT) == F.col("_cut_count")).drop("_cut_count")
-    return Segmented(series, short, long if is_stored else materialize(long), counted["segments"], min_segment_rows)
+    return Segmented(series, short, long, counted["segments"], min_segment_rows)
 
 
 def split_once_computed(frame: DataFrame, series: Series) -> tuple[Segmented, int]:
-    """``split`` a frame that is too costly to compute twice. Also returns its number of rows."""
+    """``split``, at no further cost for a frame that fits one task. Also returns its number of rows."""
     frame, measured = materialize_measured(frame, rows=F.count("*"))
     fits_one_task = measured["rows"] <= segment_rows(frame.sparkSession)
     return Segmented(series, frame) if fits_one_task else split(frame, series, is_stored=True), measured["rows"]

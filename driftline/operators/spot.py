@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftline.execution import stored
 from driftline.functions.numbers import quote_volume, text_to_number
 from driftline.functions.times import epoch_to_date
 from driftline.operators.segments import MIN_SEGMENT_ROWS, Segmented, split
@@ -49,8 +48,8 @@ def close_series(spot_bars: DataFrame, reach: int = 0) -> Segmented:
 
     The archive is scanned once, into a narrow table of closes that all later steps read.
     """
-    closes = stored(latest_numbers(spot_bars, ["close"]).drop("fetched_at").where("close IS NOT NULL"))
-    return split(closes, BY_PAIR_AND_INTERVAL, min_segment_rows=max(reach, MIN_SEGMENT_ROWS), is_stored=True)
+    closes = latest_numbers(spot_bars, ["close"]).drop("fetched_at").where("close IS NOT NULL")
+    return split(closes, BY_PAIR_AND_INTERVAL, max(reach, MIN_SEGMENT_ROWS))
 
 
 def last_bars(spot_bars: DataFrame, limit: int, end_time: int) -> DataFrame:

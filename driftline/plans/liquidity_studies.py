@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from driftline.functions.stats import sharpe_ratio
 from driftline.operators import liquidity
-from driftline.operators.panel import MIN_HISTORY_ROWS, traded_values
-from driftline.plans.crossover_studies import sharpe_forecast
-from driftline.plans.inputs import universe
+from driftline.operators.indicators import SLOW_SPAN
+from driftline.operators.panel import MIN_HISTORY_ROWS, traded_values, trading_panel
+from driftline.operators.quantiles import with_quartile
+from driftline.operators.strategies import with_crossover_strategy
+from driftline.plans.inputs import daily_panel, universe
 
 
 def avg_quote_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,9 +26,13 @@ def liquidity_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sharpe_by_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crossover's Sharpe ratios by liquidity quartile, which shows if thin markets trend better."""
-    return liquidity.sharpe_by_tier(liquidity_quartiles(spark, data_dir), sharpe_forecast(spark, data_dir))
+    days, calendar = daily_panel(spark, data_dir, trading_panel)
+    means = days.groupBy("symbol").agg(F.expr("try_divide(sum(traded_value), sum(valued_count)) AS mean")).dropna()
+    strategy = with_crossover_strategy(calendar.pad(days.select("symbol", "opentime", "close"), SLOW_SPAN))
+    ratios = strategy.groupBy("symbol").agg(sharpe_ratio(F.col("pnl")).alias("sharpe"))
+    return liquidity.sharpe_by_tier(with_quartile(means, "mean"), ratios)
 
 
 def point_in_time_universe(spark: SparkSession, data_dir: str, min_rows: int = MIN_HISTORY_ROWS) -> DataFrame:
     """Each day's universe as it could be known then: a year of rows so far, tiered by liquidity so far."""
-    return liquidity.point_in_time_universe(traded_values(*universe(spark, data_dir)), min_rows)
+    return liquidity.point_in_time_universe(trading_panel(*universe(spark, data_dir)), min_rows)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftline.execution import stored
 from driftline.functions.numbers import quote_volume, range_position, text_to_number
 from driftline.functions.times import epoch_to_timestamp
 from driftline.operators import panel
@@ -74,6 +75,6 @@ def select_series(spark: SparkSession, data_dir: str, symbol: str = DEFAULT_SYMB
 def pivot_closes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The wide matrix of closes, published as ``close_matrix`` with its symbols in ``close_matrix_header``."""
     store = Store(spark, store_dir)
-    header, matrix = panel.close_matrix(panel.close_panel(*universe(spark, data_dir)))
+    header, matrix = panel.close_matrix(stored(panel.close_panel(*universe(spark, data_dir))))
     store.publish("close_matrix_header", header.orderBy("position"))
     return store.publish("close_matrix", matrix.orderBy("opentime"))
