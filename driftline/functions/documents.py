@@ -45,8 +45,8 @@ def within_parser_limits(text: Column) -> Column:
 
     def step(state: Column, token: Column) -> Column:
         depth, part, outer = state["depth"], state["part"], state["outer"]
-        opens, closes = token.isin("[", "{"), token.isin("]", "}")
-        deeper, longer = depth + opens.cast("int") - closes.cast("int"), F.concat(part, token)
+        deeper, longer = depth + _nesting(token), F.concat(part, token)
+        opens, closes = deeper > depth, deeper < depth
         checked = F.concat(F.get(outer, 0), F.when(F.try_parse_json(longer).isNotNull(), " null "))
         return (
             F.when(opens & (deeper % _LEVELS_PER_PART == 0), state_of(deeper, token, F.array_prepend(outer, part)))
@@ -57,9 +57,14 @@ def within_parser_limits(text: Column) -> Column:
     def state_of(depth: Column, part: Column, outer: Column) -> Column:
         return F.struct(depth.alias("depth"), part.alias("part"), outer.alias("outer"))
 
-    tokens = F.regexp_extract_all(F.regexp_replace(text, _NEXT_OVERSIZED, "$1 0.5"), F.lit(_TOKEN), 0)
+    def until_deep(depth: Column, token: Column) -> Column:
+        return F.when(depth < _LEVELS_PER_PART, depth + _nesting(token)).otherwise(depth)
+
+    shortened = F.regexp_replace(text, _NEXT_OVERSIZED, "$1 0.5")
+    tokens = F.regexp_extract_all(shortened, F.lit(_TOKEN), 0)
     start = state_of(F.lit(0), F.lit(""), F.array().cast("array<string>"))
-    return F.aggregate(tokens, start, step, lambda state: F.when(state["depth"] == 0, state["part"]))
+    flattened = F.aggregate(tokens, start, step, lambda state: F.when(state["depth"] == 0, state["part"]))
+    return F.when(F.aggregate(tokens, F.lit(0), until_deep) < _LEVELS_PER_PART, shortened).otherwise(flattened)
 
 
 def may_exceed_parser_limits(text: Column) -> Column:
@@ -94,5 +99,9 @@ def integer_at(document: Column, path: str) -> Column:
     return F.when(is_integer_at(document, path), F.try_variant_get(document, path, "bigint"))
 
 
+def _nesting(token: Column) -> Column:
+    return F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+
+
 def _type_at(document: Column, path: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(document, path, "variant"))

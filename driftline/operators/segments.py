@@ -161,8 +161,8 @@ def split(
         return Segmented(series, frame)
 
     if counted["segments"] <= MAX_BROADCAST_SEGMENTS:
-        short, long = (frame.join(F.broadcast(cuts), keys, how) for how in ("left_anti", "left_semi"))
-        long = _count_cuts(long.join(F.broadcast(cuts), keys), order, counted["most_cuts"], SEGMENT)
+        short = frame.join(F.broadcast(cuts), keys, "left_anti")
+        long = _count_cuts(frame.join(F.broadcast(cuts), keys), order, counted["most_cuts"], SEGMENT)
     else:
         short, long = _part_by_pages(frame, cuts, series, counted["most_cuts"])
     long = long.withColumn(_IS_LAST, F.col(SEGMENT) == F.col("_cut_count")).drop("_cut_count")

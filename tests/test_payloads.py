@@ -80,6 +80,12 @@ def test_huge_numbers_and_deep_nesting_do_not_cost_a_page(spark):
     assert payloads.decode_bars(history_pages(spark, f'[[7,"1","1","1","1",{"9" * 1100}]]')).count() == 0
 
 
+def test_a_page_of_megabytes_is_read_and_a_cut_off_one_refused(spark):
+    whole = page(range(100_000))
+    elements = payloads.decode_slots(history_pages(spark, whole, whole[:-1]))
+    assert rows_of(elements.groupBy("page_id").count()) == [(0, 100_000)]
+
+
 def test_the_last_of_a_repeated_member_counts(spark):
     body = '{"symbols":[{"symbol":"A","status":"HALT","status":"TRADING","contractType":"PERPETUAL"}]}'
     snapshots = frame_of(spark, [(1, minute(0), 200, body)], "futures_info")
