@@ -3,6 +3,9 @@
 Words are what lies between ASCII characters other than letters and digits, with A to Z in lower case. The hashes of
 the benchmark's word n-grams are broadcast, every window of every document probes them in the scan, and a hit counts
 only once its words have been compared. Nothing but hits and one row for each document is shuffled.
+
+Of a benchmark too large for that, the hashes are broadcast as a Bloom filter of bounded size. Only the windows that
+pass it are shuffled to have their words compared, with frequent ones salted.
 """
 
 from __future__ import annotations
@@ -12,9 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftline.execution import materialize_measured
+from driftline.execution import materialize_measured, stored
+from driftline.llm.bloom import BloomFilter
 from driftline.llm.columns import DOCUMENT_KEY, document_key, keyed, lower_ascii, unpacked
-from driftline.operators.joins import lookup
+from driftline.operators.joins import lookup, salted_join
 
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _ROW_OVERHEAD_BYTES = 96
@@ -22,10 +26,23 @@ _ROW_OVERHEAD_BYTES = 96
 
 @dataclass(frozen=True)
 class BenchmarkIndex:
-    """The distinct n-grams of a benchmark with their hashes and items, and the numbers of words that they have."""
+    """The distinct n-grams of a benchmark with their hashes and items, and the numbers of words that they have.
+
+    ``bloom`` holds the hashes if the n-grams are too large to broadcast.
+    """
 
     grams: DataFrame
     widths: tuple[int, ...]
+    bloom: BloomFilter | None = None
+
+    def matches(self, windows: DataFrame, always: Column) -> DataFrame:
+        """The ``windows`` beside the n-grams of the same ``hash``. Those without any stay only where ``always``."""
+        if self.bloom is None:
+            joined = windows.join(F.broadcast(self.grams), "hash", "left")
+        else:
+            suspects = stored(self.bloom.probe(windows).where(always | F.col("suspect")).drop("suspect"))
+            joined = salted_join(suspects, self.grams, ["hash"], "left")
+        return joined.where(always | F.col("gram").isNotNull())
 
 
 def index_benchmark(items: DataFrame, window_words: int = 13, max_broadcast_bytes: int = 64 << 20) -> BenchmarkIndex:
@@ -33,7 +50,7 @@ def index_benchmark(items: DataFrame, window_words: int = 13, max_broadcast_byte
 
     An item of fewer words is one n-gram, and one without words has none. Rows with the same id are one item. An item
     without an id is searched for but never listed. The index is broadcast if its measured size is within
-    ``max_broadcast_bytes``; a larger one is joined by a shuffle, with the same results.
+    ``max_broadcast_bytes``. Of a larger one only a filter within that size is, with the same results.
     """
     worded = items.select("item_id", _words().alias("words")).where(F.size("words") > 0)
     windows = worded.select("*", F.explode(_starts(window_words)).alias("start"))
@@ -47,11 +64,13 @@ def index_benchmark(items: DataFrame, window_words: int = 13, max_broadcast_byte
             "items",
         ),
         size=F.sum(F.octet_length("gram") + 4 * F.octet_length(F.col("items").cast("string")) + _ROW_OVERHEAD_BYTES),
+        count=F.count("*"),
         widths=F.array_join(F.collect_set("gram_width").cast("array<string>"), " "),
     )
     fits = (measured["size"] or 0) <= max_broadcast_bytes
     widths = sorted(map(int, measured["widths"].split())) or [window_words]
-    return BenchmarkIndex(grams.hint("broadcast" if fits else "merge"), tuple(widths))
+    bloom = None if fits else BloomFilter.of(grams, measured["count"], max_broadcast_bytes)
+    return BenchmarkIndex(grams, tuple(widths), bloom)
 
 
 def contamination(docs: DataFrame, index: BenchmarkIndex, one_in: int = 20) -> DataFrame:
@@ -105,9 +124,8 @@ def _findings(docs: DataFrame, index: BenchmarkIndex, one_in: int) -> DataFrame:
     )
     # Each row's first window stays, hit or not, so that documents without hits need no second scan.
     is_first = (start == 0) & (F.col("width") == shortest)
-    candidates = probes.join(index.grams, "hash", "left").where(is_first | F.col("gram").isNotNull())
     verified = F.col("window") == F.col("gram")
-    hits = candidates.select(
+    hits = index.matches(probes, always=is_first).select(
         *document,
         is_first.alias("is_first"),
         F.when(verified, F.struct("start", (start + F.col("gram_width") - 1).alias("last"))).alias("span"),

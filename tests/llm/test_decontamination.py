@@ -7,6 +7,7 @@ import pytest
 from driftline.llm.decontamination import contamination, drop_contaminated, index_benchmark, remove_benchmark_spans
 from driftline.llm.definitions import BENCHMARK_OVERLAP_SQL
 from driftline.llm.queries import benchmark_overlap
+from driftline.session import session_settings
 from tests.llm.corpus import documents, odd_rows, prose, run_sql, split_words, with_clashes
 from tests.support import assert_same_rows, frame_of, plan_of, rows_of
 
@@ -53,9 +54,20 @@ def by_brute_force(doc_id: int | None, text: str | None) -> tuple:
 
 @pytest.mark.parametrize(("limit", "join"), [(1 << 20, "BroadcastHashJoin"), (10, "SortMergeJoin")])
 def test_hits_match_brute_force_whatever_the_size_of_the_index(spark, limit, join):
-    found = contamination(documents(spark, ROWS), index_of(spark, ITEMS, max_broadcast_bytes=limit))
-    assert re.findall(r"\w+Join", plan_of(found)) == [join]
-    assert_same_rows(found, [by_brute_force(*row) for row in ROWS])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = contamination(documents(spark, ROWS), index_of(spark, ITEMS, max_broadcast_bytes=limit))
+        # A salted join first tells both of its sides which keys are hot.
+        hot_keys = ["BroadcastHashJoin"] * 2 if join == "SortMergeJoin" else []
+        assert re.findall(r"\w+Join", plan_of(found)) == [join, *hot_keys]
+        assert_same_rows(found, [by_brute_force(*row) for row in ROWS])
+
+
+def test_a_large_benchmark_shuffles_only_suspect_windows(spark, short_segments):
+    rows = [(number, prose(number, 200) + (f" {QUESTION}" if number % 3 == 0 else "")) for number in range(450)]
+    found = contamination(documents(spark, rows), index_of(spark, ITEMS, max_broadcast_bytes=10))
+    assert_same_rows(found, [by_brute_force(*row) for row in rows])
+    first_windows, hits = len(rows), 150 * 18
+    assert first_windows + hits <= spark.read.parquet(*found.inputFiles()).count() < first_windows + hits + 100
 
 
 def test_a_twentieth_of_the_words_is_enough_to_go(spark):
@@ -73,6 +85,7 @@ def test_spans_are_cut_and_the_rest_is_left_as_written(spark):
 
 def test_empty_tables(spark):
     assert contamination(documents(spark, []), index_of(spark, ITEMS)).count() == 0
+    assert contamination(documents(spark, []), index_of(spark, ITEMS, max_broadcast_bytes=10)).count() == 0
     assert rows_of(contamination(documents(spark, [(1, "a b")]), index_of(spark, []))) == [(1, 2, [], [], False)]
 
 
