@@ -1,14 +1,18 @@
 """Exact top-k inner-product search with norm buckets (Teflioudi, Gemulla and Mykytiuk, 2015).
 
-Candidates are dealt into shards and queries into blocks, both of bounded size, and one task takes each block against
-each shard. It sorts the shard by length, cuts it into buckets of like length and takes the longest first. A query's
-k-th best score so far, over its own length and the bucket's, is the cosine that a candidate must reach: its *local
-threshold*. Above one, the query is finished. A high one is worth pruning by coordinates, and under a low one only
-lengths are compared. The products of what remains are computed exactly.
+Every query first meets a few of the longest candidates. Its k-th best score among them is a *floor* under its result,
+and so says how short a candidate may be and still count. Candidates are dealt into shards by their length, and queries
+into blocks by the length that they need. Both are of bounded size, and a shard goes only to blocks that it can serve.
+
+A task sorts its shard by length, cuts it into buckets of like length and takes the longest first. A query's k-th best
+score so far, over its own length and the bucket's, is the cosine that a candidate must reach: its *local threshold*.
+Above one, the query is finished. A high one is worth pruning by coordinates, and under a low one only lengths are
+compared. The products of what remains are computed exactly.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +29,9 @@ _LOWEST, _HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
 _QUERIES_AT_A_TIME = 1024
 _BUCKET_LENGTH_RATIO, _MIN_BUCKET, _MAX_BUCKET = 0.9, 32, 512
+# Lengths fall into bands, each shorter than the one before by the buckets' ratio. The last holds the zero vectors.
+_LONGEST, _SHORTEST = math.sqrt(_LONG_LIMIT), 0.5
+_BANDS = math.ceil(math.log(_SHORTEST / _LONGEST, _BUCKET_LENGTH_RATIO))
 # From this local threshold on, the bound from a query's largest coordinates rules out enough to repay its cost.
 _COORDINATE_COSINE, _FOCUS_COORDINATES = 0.75, 4
 # Bounds are widened by this share, so that rounding never rules out a tie.
@@ -42,7 +49,12 @@ def quantize(vector: Column | str, scale: int) -> Column:
 
 
 def top_inner_products(
-    queries: DataFrame, candidates: DataFrame, k: int, shard_rows: int = 16_384, block_rows: int = 8192
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    shard_rows: int = 16_384,
+    block_rows: int = 8192,
+    seed_rows: int = 1024,
 ) -> DataFrame:
     """Each query's ``k`` best candidates, or all if fewer: ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
 
@@ -51,42 +63,93 @@ def top_inner_products(
     part if their id, vector or any component is null, or their length is 2**31 or more, as scores could overflow.
     A repeated candidate is listed each time, a repeated query is answered once, and different queries under one id are
     each answered. If either input has no rows, neither has the result.
-    """
-    queries = stored(_usable(queries).distinct())
-    candidates = stored(_usable(candidates).groupBy("vec_id", "vector").count())
-    blocks, shards = queries.count() // block_rows + 1, candidates.count() // shard_rows + 1
 
-    def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-        marked = rows.withColumn("mark", F.xxhash64("vec_id", "vector"))
-        placed = marked.withColumn(own, F.pmod("mark", F.lit(own_count)).cast("int"))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
+    The three sizes affect only the cost. The submitting process gets the ``k + seed_rows`` longest candidates.
+    """
+    blocks, shards = meetings(queries, candidates, k, shard_rows, block_rows, seed_rows)
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_shard(block, shard, k)
 
-    found = (
-        dealt(queries, "block", blocks, "shard", shards)
-        .groupBy("block", "shard")
-        .cogroup(dealt(candidates, "shard", shards, "block", blocks).groupBy("block", "shard"))
-        .applyInArrow(search, "query_id long, mark long, vec_id long, score long")
-    )
+    tasks = blocks.groupBy("block", "shard").cogroup(shards.groupBy("block", "shard"))
+    found = tasks.applyInArrow(search, "query_id long, mark long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id", "mark").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def meetings(
+    queries: DataFrame, candidates: DataFrame, k: int, shard_rows: int, block_rows: int, seed_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """The distinct queries and candidates, each once for every pair of a ``block`` and a ``shard`` that needs it."""
+    candidates = _usable(candidates).groupBy("vec_id", "vector", "length").count()
+    candidates = stored(candidates.withColumn("band", _band(F.col("length"))))
+    seeds = candidates.orderBy(F.desc("length"), "vec_id").limit(k + seed_rows).select("vec_id", "vector").toArrow()
+
+    def kth_best_seed(ids: pa.Array, vectors: pa.Array) -> pa.Array:
+        block = pa.table({"vec_id": ids, "vector": vectors, "floor": np.full(len(ids), _LOWEST)})
+        return pa.array(_best_in_shard(block, seeds, k)[0][:, -1])
+
+    queries = _usable(queries).distinct().withColumn("floor", F.arrow_udf(kth_best_seed, "long")("vec_id", "vector"))
+    queries = stored(queries.withColumn("band", _band(F.try_divide("floor", "length") * (1 - _SLACK))))
+
+    # A query needs the bands up to its own. With the longest candidates and the least choosy queries first,
+    # whatever a row must meet is a beginning of the other side.
+    asking, offered = _band_sizes(queries), _band_sizes(candidates)
+    asking_from, offered_up_to = asking[::-1].cumsum()[::-1], offered.cumsum()
+    return (
+        _dealt(queries, "block", block_rows, asking, asking_from, "shard", -(-offered_up_to // shard_rows)),
+        _dealt(candidates, "shard", shard_rows, offered, offered_up_to, "block", -(-asking_from // block_rows)),
+    )
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     squared_length = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
-    return typed.where(F.col("vec_id").isNotNull() & (squared_length < _LONG_LIMIT))
+    usable = typed.where(F.col("vec_id").isNotNull() & (squared_length < _LONG_LIMIT))
+    return usable.withColumn("length", F.sqrt(squared_length))
+
+
+def _band(length: Column) -> Column:
+    share = F.least(F.greatest(length, F.lit(_SHORTEST)) / _LONGEST, F.lit(1.0))
+    return F.floor(F.log(_BUCKET_LENGTH_RATIO, share))
+
+
+def _band_sizes(rows: DataFrame) -> np.ndarray:
+    counted, sizes = rows.groupBy("band").count().toArrow(), np.zeros(_BANDS, np.int64)
+    sizes[counted["band"].to_numpy()] = counted["count"].to_numpy()
+    return sizes
+
+
+def _dealt(
+    rows: DataFrame, own: str, own_rows: int, sizes: np.ndarray, ends: np.ndarray, other: str, others: np.ndarray
+) -> DataFrame:
+    """Put each row into one ``own`` group of about ``own_rows``, and copy it to the first few ``other`` groups.
+
+    The ``sizes[band]`` rows of a band share the places before ``ends[band]``, and go to ``others[band]`` groups.
+    """
+    bands = pa.table({"band": np.arange(_BANDS), "size": sizes, "before": ends - sizes, "others": others})
+    placed = rows.join(F.broadcast(rows.sparkSession.createDataFrame(bands).where("others > 0")), "band")
+    return (
+        placed.withColumn("mark", F.xxhash64("vec_id", "vector"))
+        .withColumn(own, F.expr(f"(before + pmod(mark, size)) DIV {own_rows}"))
+        .withColumn(other, F.explode(F.sequence(F.lit(0), F.col("others") - 1)))
+        .drop("length", *bands.column_names)
+    )
+
+
+def _best_in_shard(block: pa.Table, shard: pa.Table, k: int) -> tuple[np.ndarray, ...]:
+    kind = block["vector"].type
+    both = _matrix(pa.chunked_array([*block["vector"].chunks, *shard["vector"].cast(kind).chunks], kind))
+    query_ids, floors, ids = block["vec_id"].to_numpy(), block["floor"].to_numpy(), shard["vec_id"].to_numpy()
+    turns = np.array_split(np.arange(len(block)), len(block) // _QUERIES_AT_A_TIME + 1)
+    found = (best_products(both[some], query_ids[some], both[len(block) :], ids, k, floors[some]) for some in turns)
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     shard = shard.sort_by("vec_id")
-    vectors = _matrix(pa.chunked_array([*block["vector"].chunks, *shard["vector"].chunks], block["vector"].type))
     query_ids, ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
-    turns = np.array_split(np.arange(len(block)), len(block) // _QUERIES_AT_A_TIME + 1)
-    found = (best_products(vectors[some], query_ids[some], vectors[len(block) :], ids, k) for some in turns)
-    scores, places = map(np.concatenate, zip(*found))
+    scores, places = _best_in_shard(block, shard, k)
     rows, ranks = np.nonzero(scores > _LOWEST)
     copies = np.minimum(shard["count"].to_numpy()[places[rows, ranks]], k - ranks)
     rows, ranks = rows.repeat(copies), ranks.repeat(copies)
@@ -103,16 +166,21 @@ def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
 
 
 def best_products(
-    queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int
+    queries: np.ndarray,
+    query_ids: np.ndarray,
+    vectors: np.ndarray,
+    ids: np.ndarray,
+    k: int,
+    floors: np.ndarray | int = _LOWEST,
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each query, its ``k`` highest scores and their rows in ``vectors``, ties to the earlier row.
 
-    Where there are fewer, the rest of the scores are the lowest 64-bit integer.
+    Where fewer reach the query's floor, the rest of the scores are the lowest 64-bit integer.
     """
     query_lengths, lengths = np.linalg.norm(queries, axis=1), np.linalg.norm(vectors, axis=1)
     if query_lengths.max(initial=0) * lengths.max(initial=0) < _DOUBLE_LIMIT:
         queries, vectors = queries.astype(float), vectors.astype(float)
-    scores, places = np.full((len(queries), k), _LOWEST), np.full((len(queries), k), _HIGHEST)
+    scores, places = np.full((len(queries), k), np.reshape(floors, (-1, 1))), np.full((len(queries), k), _HIGHEST)
     for bucket in _buckets(lengths):
         needed, reach = scores[:, -1], query_lengths * (1 + _SLACK)
         (rows,) = np.nonzero(reach * lengths[bucket[0]] >= needed)
@@ -127,7 +195,7 @@ def best_products(
         products = (queries[rows] @ vectors[bucket].T).astype(np.int64)
         products[query_ids[rows, None] == ids[bucket]] = _LOWEST
         _admit(scores, places, rows, bucket, products)
-    return scores, places
+    return np.where(places < _HIGHEST, scores, _LOWEST), places
 
 
 def _buckets(lengths: np.ndarray) -> Iterator[np.ndarray]:

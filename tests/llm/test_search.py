@@ -9,7 +9,7 @@ import pytest
 from driftline.llm import search
 from driftline.llm.definitions import NEAREST_VECTORS_SQL
 from driftline.llm.queries import nearest_vectors
-from driftline.llm.search import best_products, quantize, top_inner_products
+from driftline.llm.search import best_products, meetings, quantize, top_inner_products
 from tests.llm.corpus import run_sql, with_clashes
 from tests.support import assert_same_rows, frame_of, rows_of
 
@@ -24,6 +24,15 @@ SPACES = {
 }
 
 
+def by_brute_force(queries: list, candidates: list, k: int) -> list[tuple]:
+    best = []
+    for query_id, query in queries:
+        others = [(vec_id, vector) for vec_id, vector in candidates if vec_id != query_id]
+        scored = sorted((-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in others)
+        best += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(scored[:k], 1)]
+    return best
+
+
 @pytest.mark.parametrize("space", SPACES)
 def test_pruning_never_changes_the_best(space):
     vectors = SPACES[space]
@@ -46,14 +55,28 @@ def test_both_kinds_of_pruning_save_products():
     assert sum(call.args[-1].size for call in verified.call_args_list) < 20 * len(vectors) / 4
 
 
+def test_short_candidates_are_never_sent_to_a_task(spark):
+    rows = list(enumerate(SPACES["unlike lengths"].tolist()))
+    queries, candidates = frame_of(spark, rows[::10], VECTORS), frame_of(spark, rows, VECTORS)
+    sizes = {"shard_rows": 100, "block_rows": 30, "seed_rows": 40}
+    assert_same_rows(top_inner_products(queries, candidates, 5, **sizes), by_brute_force(rows[::10], rows, 5))
+    blocks, shards = meetings(queries, candidates, 5, **sizes)
+    assert blocks.count() < 150 * 15 / 3 and shards.count() < 1500 * 5 / 3
+
+
+def test_a_candidate_that_only_ties_with_the_floor_still_wins_by_its_id(spark):
+    # The long candidates set the floor. The short ones reach it exactly, or beat a negative one.
+    rows = [(1, [10, 0]), (2, [0, 0]), (3, [9, 0]), *((number, [10, 100 * number]) for number in range(4, 12))]
+    queries = [(20, [7, 0]), (21, [-1, -1]), (22, [0, 0])]
+    found = top_inner_products(frame_of(spark, queries, VECTORS), frame_of(spark, rows, VECTORS), 2, 1, 1, 1)
+    assert_same_rows(found, by_brute_force(queries, rows, 2))
+
+
 def test_blocks_and_shards_with_odd_rows(spark):
     usable = [*enumerate(SPACES["many ties"][:60].tolist()), (70, []), (71, [5]), *[(72, [1, 1, 1, 9])] * 2]
     rows = with_clashes(frame_of(spark, [*usable, (80, None), (81, [1, None]), (None, [9]), (82, [2**40])], VECTORS))
-    expected = []
-    for query_id, query in usable[:-1]:
-        scored = [(-sum(a * b for a, b in zip(query, other)), vec_id) for vec_id, other in usable if vec_id != query_id]
-        expected += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scored)[:12], 1)]
-    assert_same_rows(top_inner_products(rows, rows, 12, shard_rows=9, block_rows=25), expected)
+    found = top_inner_products(rows, rows, 12, shard_rows=9, block_rows=25, seed_rows=5)
+    assert_same_rows(found, by_brute_force(usable[:-1], usable, 12))
 
 
 def test_few_or_no_rows(spark):
