@@ -34,7 +34,9 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     mark = F.xxhash64("doc_id", "piece").alias("mark")
     # The input partition parts rows that are alike in all else. Once stored, it cannot change with a retry.
     salt = F.xxhash64("doc_id", "piece", F.spark_partition_id()).alias("salt")
-    rows = stored(pieces.select(F.col("length").cast("int"), mark, salt, F.struct("*").alias("row")))
+    # Pieces under one id would tie, and a task that is run again could swap their places.
+    serial = F.monotonically_increasing_id().alias("serial")
+    rows = stored(pieces.select(F.col("length").cast("int"), mark, salt, serial, F.struct("*").alias("row")))
     counts = dict(rows.groupBy("length").count().limit(capacity + 1).collect())
     if not all(length is not None and 0 < length <= capacity for length in counts):
         raise ValueError(f"Every piece must have a length from 1 to {capacity}.")
@@ -121,7 +123,7 @@ def _ranked(rows: DataFrame, counts: Mapping[int, int], capacity: int) -> DataFr
     # One row for each lane: at most the capacity plus a few for each task.
     sizes = laned.groupBy("length", "lane").count().toArrow().sort_by([("length", "descending"), ("lane", "ascending")])
     before = sizes.select(["length", "lane"]).append_column("before", [offsets_of(sizes["count"].to_numpy())[:-1]])
-    turn = F.row_number().over(Window.partitionBy("length", "lane").orderBy("mark")) - 1
+    turn = F.row_number().over(Window.partitionBy("length", "lane").orderBy("mark", "serial")) - 1
     lane_starts = F.broadcast(rows.sparkSession.createDataFrame(before))
     numbered = laned.withColumn("turn", turn).join(lane_starts, ["length", "lane"])
     return numbered.select("row", (F.col("before") + F.col("turn")).alias("rank"))

@@ -9,8 +9,11 @@ from collections import Counter, defaultdict
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from driftline.execution import stored
+from driftline.llm import packing
 from driftline.llm.packing import assemble, best_fit_plan, pack
 from driftline.llm.queries import TOKENIZER_FILE, packed_sequences
 from driftline.llm.tokens import token_pieces
@@ -95,6 +98,16 @@ def test_a_frequent_length_and_repeated_rows_are_packed_like_any_others(spark):
     assert_best_fit(rows_of(packed.select("sequence_id", "offset", "length")), 50)
 
 
+def test_pieces_without_an_id_keep_their_places_when_rows_arrive_in_another_order(spark, monkeypatch):
+    def stored_then_reversed(frame):
+        return stored(frame).sortWithinPartitions(F.desc(F.monotonically_increasing_id()))
+
+    pieces = frame_of(spark, [(None, 0, 7, number) for number in range(200)], f"{PIECES}, content int")
+    places = rows_of(pack(pieces, 50))
+    monkeypatch.setattr(packing, "stored", stored_then_reversed)
+    assert_same_rows(pack(pieces, 50), places)
+
+
 def test_assembled_sequences_give_back_every_piece(spark):
     rows = [(number, prose(number, number)) for number in range(40)]
     sequences = assemble(pack(token_pieces(documents(spark, rows), tokenizer_file(), 32, 1, True), 32))
