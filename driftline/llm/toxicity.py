@@ -6,7 +6,6 @@ the words that it takes to explain why the toxic documents are toxic.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -40,15 +39,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 6000, max_b
     return _fit(parts, blamed & np.repeat(sample.labels == 1, word_counts))
 
 
-def fit_toxic_spans(examples: Sequence[tuple[str, Sequence[tuple[int, int]]]]) -> ChainModel:
-    """Learn from texts whose toxic spans have been marked by hand, each as a start and an end in characters."""
-    words = _words(Texts.of(pa.array([text for text, _ in examples], pa.string())))
-    places = _characters_before(words.texts, words.starts, words.owners)
-    tags = np.zeros(len(places), bool)
-    for (_, spans), first, stop in zip(examples, words.offsets, words.offsets[1:]):
-        for start, end in spans:
-            tags[first:stop] |= (start <= places[first:stop]) & (places[first:stop] < end)
-    return _fit([words], tags)
+def fit_toxic_spans(marked: DataFrame, max_rows: int = 6000, max_bytes: int = 16 << 20) -> ChainModel:
+    """Learn from ``text`` and its toxic ``spans``, each a ``start`` and an ``end`` as ``tag_toxicity`` gives them.
+
+    The fit sees a ``labelled_sample`` within ``max_rows`` and ``max_bytes``. A word is toxic if it begins inside a span
+    of any copy of its text. No spans mean a clean text; a null text, list of spans or offset teaches nothing.
+    """
+    judged = marked.select("text", (F.array_size("spans") > 0).cast("int").alias("label"))
+    texts = labelled_sample(judged, None, max_rows, max_bytes).texts
+    words = _words(texts)
+    places = words.owners << 32 | _characters_before(texts, words.starts, words.owners)
+    entered, left = (np.searchsorted(np.sort(edge), places, "right") for edge in _span_edges(marked, texts))
+    return _fit([words], entered > left)
 
 
 def tag_toxicity(docs: DataFrame, model: ChainModel, threshold: float = 0.5) -> DataFrame:
@@ -64,6 +66,20 @@ def tag_toxicity(docs: DataFrame, model: ChainModel, threshold: float = 0.5) ->
     return tagged.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def _span_edges(marked: DataFrame, texts: Texts) -> list[np.ndarray]:
+    """The starts and the ends of the spans in the sampled ``texts``, with the text's number in the upper 32 bits.
+
+    Only the longest span from each character is fetched, so there are no more than the sample has bytes.
+    """
+    sampled = marked.sparkSession.createDataFrame(pa.table({"number": np.arange(len(texts)), "data": texts.to_arrow()}))
+    rows = marked.select(F.col("text").cast("binary").alias("data"), F.length("text").alias("size"), "spans")
+    spans = rows.join(F.broadcast(sampled), "data").select("number", "size", F.explode("spans").alias("span"))
+    inside = spans.where("span.start < span.end AND span.start < size AND span.end > 0")
+    start, end = F.greatest("span.start", F.lit(0)).alias("start"), F.max(F.least("span.end", "size")).alias("end")
+    found = inside.groupBy("number", start).agg(end).toArrow()
+    return [found["number"].to_numpy() << 32 | found[edge].to_numpy() for edge in ("start", "end")]
+
+
 def _cause_strengths(parts: list[Words], toxic: np.ndarray) -> np.ndarray:
     """For every one of the ``_causes``, the chance that it alone makes a document toxic.
 

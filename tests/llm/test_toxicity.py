@@ -9,8 +9,10 @@ import pytest
 from driftline.llm.crf import ChainModel
 from driftline.llm.queries import toxicity_scores
 from driftline.llm.toxicity import fit_toxic_spans, fit_toxicity, tag_toxicity
-from tests.llm.corpus import documents, labels, odd_rows, prose, run_sql
-from tests.support import rows_of
+from tests.llm.corpus import documents, labels, odd_rows, prose, run_sql, with_clashes
+from tests.support import frame_of, rows_of
+
+MARKED = "text string, spans array<struct<start: long, end: long>>"
 
 # Nonsense words, made up to stand in for insults.
 INSULTS = ["blorg", "snarfle", "quibzak"]
@@ -63,7 +65,10 @@ def test_marked_spans_teach_words_that_are_toxic_only_in_context(spark):
         opening = prose(seed, 9, "east")
         examples.append((f"{opening} blorg wombat {prose(seed, 5)}", [(len(opening) + 1, len(opening) + 13)]))
     texts = [f"{prose(70, 5)} blorg wombat {prose(71, 5)}", f"{prose(70, 5)} wombat"]
-    assert tagged(spark, fit_toxic_spans(examples), texts) == [["blorg wombat"], []]
+    odd = [(None, [(0, 3)]), ("", []), ("blorg wombat", None), ("wombat", [None, (None, 4), (5, 2), (9, 2**40)])]
+    marked = with_clashes(frame_of(spark, examples * 2 + odd, MARKED))
+    assert tagged(spark, fit_toxic_spans(marked), texts) == [["blorg wombat"], []]
+    assert tagged(spark, fit_toxic_spans(frame_of(spark, [], MARKED)), texts) == [[], []]
 
 
 def test_odd_rows_are_clean(spark, model):
