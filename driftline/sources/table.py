@@ -22,9 +22,13 @@ from driftline.sources.files import create_marker, matching_paths
 
 # A version holds the whole table, the whole of some of its parts, or changes to the versions before it.
 _WHOLE, _PARTS, _CHANGES = "whole", "parts", "changes"
+# A merged version adds nothing. It is a copy, in fewer files, of the appends from the version in its note on.
+_MERGED = "merged"
 
 # After this many upserts, the parts that they touched are rewritten, to keep reading them cheap.
 MAX_PENDING_UPSERTS = 16
+# So many appends are merged into one folder, so many of those into a larger one, and so on.
+APPENDS_PER_MERGE = 16
 
 
 class MissingTableError(RuntimeError):
@@ -88,14 +92,15 @@ class Table:
 
     def read(self, missing_ok: bool = False, near: DataFrame | None = None) -> DataFrame:
         """The rows as they are now, or only the parts that the rows ``near`` fall in. Later writes change nothing."""
-        settled, pending = self._settled_and_pending()
-        if not settled and not missing_ok:
+        commits = self._commits_to_read()
+        if not commits and not missing_ok:
             raise MissingTableError(f"There is no table at {self.path}.")
         wanted = F.lit(True)
         if near is not None and self.part is not None:
             wanted = F.col("part").isin(measure(near, parts=F.collect_set(self.part))["parts"])
         if not self.key:
-            return self._scan(settled + pending, wanted)
+            return self._scan([commit.version for commit in commits], wanted)
+        settled, pending = _settled_and_pending(commits)
         base = self._scan(settled, wanted & self._is_newest_of_part(settled))
         if not pending:
             return base
@@ -122,14 +127,17 @@ class Table:
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add ``rows``, all or none, and return them as read back."""
-        return self._write(rows, _CHANGES if self.exists() else _WHOLE)
+        written = self._write(rows, _CHANGES if self.exists() else _WHOLE)
+        if not self.key:
+            self._merge_appends()
+        return written
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace ``rows``, which have distinct keys, and return them as read back."""
         if not self.key:
             raise ValueError(f"The table at {self.path} has no key to upsert by.")
         written = self.append(rows)
-        _, pending = self._settled_and_pending()
+        _, pending = _settled_and_pending(self._commits_to_read())
         if len(pending) >= MAX_PENDING_UPSERTS:
             self._write(self.read(near=self._scan(pending)), _WHOLE if self.part is None else _PARTS)
         return written
@@ -144,11 +152,24 @@ class Table:
         create_marker(self.spark, f"{self.path}/commits/{version}-{kind}-{self.note}")
         return self._scan([version])
 
-    def _settled_and_pending(self) -> tuple[list[int], list[int]]:
-        """The versions that hold whole parts, and the changes since the last of them."""
-        commits = live_commits(self.spark, self.path)
-        settled = [commit.version for commit in commits if commit.kind != _CHANGES]
-        return settled, [commit.version for commit in commits if commit.version > settled[-1]]
+    def _merge_appends(self) -> None:
+        """Keep both the folders that a reader opens and the copies of a row to the logarithm of the appends."""
+        appends, span = self.versions()[1:], 1
+        while appends and len(appends) % (span * APPENDS_PER_MERGE) == 0:
+            span *= APPENDS_PER_MERGE
+        if span > 1:
+            first = appends[-span]
+            rows = self._scan([commit.version for commit in self._commits_to_read() if commit.version >= first])
+            self.noted(first)._write(rows.hint("rebalance"), _MERGED)
+
+    def _commits_to_read(self) -> list[Commit]:
+        """The live commits, with merged ones in place of those that they copy."""
+        commits: list[Commit] = []
+        for commit in live_commits(self.spark, self.path, merged=True):
+            if commit.kind == _MERGED:
+                commits = [earlier for earlier in commits if earlier.version < int(commit.note)]
+            commits.append(commit)
+        return commits
 
     def _is_newest_of_part(self, settled: Sequence[int]) -> Column:
         if len(settled) < 2:
@@ -166,11 +187,17 @@ class Table:
         return rows.where(wanted).select(*StructType.fromDDL(self.schema).fieldNames(), *also)
 
 
-def live_commits(spark: SparkSession, path: str) -> list[Commit]:
-    """The completed writes at ``path``, from the last whole one on."""
+def _settled_and_pending(commits: Sequence[Commit]) -> tuple[list[int], list[int]]:
+    """The versions that hold whole parts, and the changes since the last of them."""
+    settled = [commit.version for commit in commits if commit.kind != _CHANGES]
+    return settled, [commit.version for commit in commits if commit.version > settled[-1]]
+
+
+def live_commits(spark: SparkSession, path: str, merged: bool = False) -> list[Commit]:
+    """The completed writes at ``path``, from the last whole one on; the ``merged`` copies only if asked for."""
     commits = sorted(map(Commit.of, matching_paths(spark, f"{path}/commits/[0-9]*")))
     first = max((commit.version for commit in commits if commit.kind == _WHOLE), default=0)
-    return [commit for commit in commits if commit.version >= first]
+    return [commit for commit in commits if commit.version >= first and (merged or commit.kind != _MERGED)]
 
 
 def live_versions(spark: SparkSession, path: str) -> list[int]:

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from driftline.execution import materialize
 from driftline.operators.versions import overlay
@@ -56,6 +57,38 @@ def test_upserts_replace_by_key_and_are_compacted_without_deleting(spark, store_
     assert len(table.versions()) == 2
 
 
+def test_appends_are_merged_in_tiers_and_still_count_once(spark, store_dir, monkeypatch):
+    monkeypatch.setattr(table_module, "APPENDS_PER_MERGE", 2)
+    store, rows, folders_read = Store(spark, store_dir), [("a", number // 2) for number in range(7)], []
+    table = store.table("numbers", KEYED)
+    for count, row in enumerate(rows, 1):
+        assert_same_rows(table.append(frame_of(spark, [row], KEYED)), [row])
+        assert_same_rows(table.read(), rows[:count])
+        folders_read.append(len({Path(file).parent for file in table.read().inputFiles()}))
+    assert folders_read == [1, 2, 2, 3, 2, 3, 3]
+    markers = [marker.name for marker in Path(store_dir, "numbers", "commits").glob("[0-9]*")]
+    for whole in (table.read_marked(markers), table.read_own(), store.published("numbers")):
+        assert_same_rows(whole, rows)
+    assert_same_rows(table.read_added(after=table.versions()[3]), rows[4:])
+
+
+def test_a_stopped_merge_loses_nothing_and_is_made_up_for(spark, store_dir, monkeypatch):
+    monkeypatch.setattr(table_module, "APPENDS_PER_MERGE", 2)
+    table, rows = Store(spark, store_dir).table("numbers", KEYED, part=F.col("v") % 2), [("a", n) for n in range(5)]
+    create_marker = table_module.create_marker
+
+    def all_but_the_first_merge(session, location: str) -> None:
+        if not location.endswith("/4-merged-2"):
+            create_marker(session, location)
+
+    monkeypatch.setattr(table_module, "create_marker", all_but_the_first_merge)
+    for count, row in enumerate(rows, 1):
+        written = table.append(frame_of(spark, [row], KEYED))
+        assert_same_rows(table.read(), rows[:count])
+    assert [marker.name for marker in Path(store_dir).rglob("[0-9]*-merged-*")] == ["7-merged-2"]
+    assert_same_rows(table.read(near=written), rows[::2])
+
+
 def test_a_new_day_rewrites_no_older_month(spark, store_dir, monkeypatch):
     monkeypatch.setattr(table_module, "MAX_PENDING_UPSERTS", 2)
     archive, expected = Store(spark, store_dir).spot_bars, {}
