@@ -4,8 +4,9 @@ Words are what lies between ASCII characters other than letters and digits, with
 the benchmark's word n-grams are broadcast, every window of every document probes them in the scan, and a hit counts
 only once its words have been compared. Nothing but hits and one row for each document is shuffled.
 
-Of a benchmark too large for that, the hashes are broadcast as a Bloom filter of bounded size. Only the windows that
-pass it are shuffled to have their words compared, with frequent ones salted.
+Short items need shorter windows. Those are tried only at words that may open one, so they add one probe to each word
+however many lengths they have. Of a benchmark too large to broadcast, the hashes travel as a Bloom filter of bounded
+size. Only the windows that pass it are shuffled to have their words compared, with frequent ones salted.
 """
 
 from __future__ import annotations
@@ -15,26 +16,40 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftline.execution import materialize_measured, stored
+from driftline.execution import materialize, materialize_measured, stored
 from driftline.llm.bloom import BloomFilter
 from driftline.llm.columns import DOCUMENT_KEY, document_key, keyed, lower_ascii, unpacked
 from driftline.operators.joins import lookup, salted_join
 
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _ROW_OVERHEAD_BYTES = 96
+# Openings are hashed into this many slots, which bounds their table at about 100 bytes a slot.
+_OPENING_SLOTS = 1 << 18
 
 
 @dataclass(frozen=True)
 class BenchmarkIndex:
     """The distinct n-grams of a benchmark with their hashes and items, and the numbers of words that they have.
 
+    If there are several widths, ``openings`` has those worth trying after the first words of each shorter n-gram.
     ``bloom`` holds the hashes if the n-grams are too large to broadcast.
     """
 
     grams: DataFrame
     widths: tuple[int, ...]
+    openings: DataFrame | None = None
     bloom: BloomFilter | None = None
 
+    def windows(self, worded: DataFrame) -> DataFrame:
+        """Each ``start`` and ``width`` at which ``words`` may hold an n-gram. Every start has the largest width."""
+        shortest, longest = self.widths[0], F.lit(self.widths[-1])
+        starts = worded.select("*", F.explode(_starts(shortest)).alias("start"))
+        if self.openings is None:
+            return starts.withColumn("width", longest)
+        opened = starts.withColumn("opening", _opening(F.col("start"), shortest))
+        widths = F.coalesce("widths", F.array(longest))
+        return opened.join(F.broadcast(self.openings), "opening", "left").withColumn("width", F.explode(widths))
+
     def matches(self, windows: DataFrame, always: Column) -> DataFrame:
         """The ``windows`` beside the n-grams of the same ``hash``. Those without any stay only where ``always``."""
         if self.bloom is None:
@@ -70,7 +85,7 @@ def index_benchmark(items: DataFrame, window_words: int = 13, max_broadcast_byte
     fits = (measured["size"] or 0) <= max_broadcast_bytes
     widths = sorted(map(int, measured["widths"].split())) or [window_words]
     bloom = None if fits else BloomFilter.of(grams, measured["count"], max_broadcast_bytes)
-    return BenchmarkIndex(grams, tuple(widths), bloom)
+    return BenchmarkIndex(grams, tuple(widths), _openings(grams, widths) if len(widths) > 1 else None, bloom)
 
 
 def contamination(docs: DataFrame, index: BenchmarkIndex, one_in: int = 20) -> DataFrame:
@@ -105,25 +120,19 @@ def remove_benchmark_spans(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
 
 def _findings(docs: DataFrame, index: BenchmarkIndex, one_in: int) -> DataFrame:
     """One row for each distinct document, with its number of ``copies``."""
-    start, shortest = F.col("start"), index.widths[0]
-    worded = docs.select(*document_key(), "doc_id", _words().alias("words"))
-    windows = worded.select("*", F.explode(F.lit(list(index.widths))).alias("width"))
-    windows = windows.select("*", F.explode(_starts(F.col("width"))).alias("start"))
-    # The hash of several columns equals that of an array of them, and needs no copy of the words.
-    hashes = (
-        F.when(F.col("width") == width, F.xxhash64(*(F.get("words", start + step) for step in range(width))))
-        for width in index.widths
-    )
+    start, longest = F.col("start"), index.widths[-1]
+    windows = index.windows(docs.select(*document_key(), "doc_id", _words().alias("words")))
+    is_longest, window = F.col("width") == longest, F.slice("words", start + 1, F.col("width"))
     document = [*DOCUMENT_KEY, "doc_id", "n_words"]
     probes = windows.withColumn("n_words", F.size("words").cast("long")).select(
         *document,
         "start",
         "width",
-        F.coalesce(*hashes).alias("hash"),
-        F.array_join(F.slice("words", start + 1, F.col("width")), " ").alias("window"),
+        F.when(is_longest, _hash(start, longest)).otherwise(F.xxhash64(window)).alias("hash"),
+        F.array_join(window, " ").alias("window"),
     )
     # Each row's first window stays, hit or not, so that documents without hits need no second scan.
-    is_first = (start == 0) & (F.col("width") == shortest)
+    is_first = (start == 0) & is_longest
     verified = F.col("window") == F.col("gram")
     hits = index.matches(probes, always=is_first).select(
         *document,
@@ -141,11 +150,26 @@ def _findings(docs: DataFrame, index: BenchmarkIndex, one_in: int) -> DataFrame:
     return found.withColumn("contaminated", (n_hit > 0) & (n_hit * one_in >= F.col("n_words")))
 
 
+def _openings(grams: DataFrame, widths: list[int]) -> DataFrame:
+    short = grams.where(F.col("gram_width") < widths[-1]).withColumn("words", F.split("gram", " "))
+    worth_trying = F.array_append(F.collect_set("gram_width"), widths[-1]).alias("widths")
+    return materialize(short.groupBy(_opening(F.lit(0), widths[0]).alias("opening")).agg(worth_trying))
+
+
+def _opening(start: Column, width: int) -> Column:
+    return F.pmod(_hash(start, width), F.lit(_OPENING_SLOTS))
+
+
+def _hash(start: Column, width: int) -> Column:
+    """The hash of some of the ``words``. It equals that of an array of them, and needs no copy."""
+    return F.xxhash64(*(F.get("words", start + step) for step in range(width)))
+
+
 def _words() -> Column:
     return F.filter(F.split(lower_ascii(F.coalesce("text", F.lit(""))), f"[{_SEPARATORS}]+"), lambda word: word != "")
 
 
-def _starts(width: Column | int) -> Column:
+def _starts(width: int) -> Column:
     """Where the windows of ``words`` start. Too few words give one short window."""
     return F.sequence(F.lit(0), F.greatest(F.size("words") - width, F.lit(0)))
 

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 import re
 
 import pytest
@@ -39,9 +40,9 @@ def index_of(spark, items: list, **options):
     return index_benchmark(with_clashes(frame_of(spark, items, "item_id bigint, text string")), **options)
 
 
-def by_brute_force(doc_id: int | None, text: str | None) -> tuple:
+def by_brute_force(doc_id: int | None, text: str | None, items: list = ITEMS) -> tuple:
     words, hit, found = split_words(text, WORD), set(), set()
-    for item_id, item in ITEMS:
+    for item_id, item in items:
         own = split_words(item, WORD)
         width = min(len(own), 13)
         grams = {tuple(own[first : first + width]) for first in range(len(own) - width + 1)}
@@ -52,16 +53,28 @@ def by_brute_force(doc_id: int | None, text: str | None) -> tuple:
     return doc_id, len(words), sorted(hit), sorted(found - {None}), bool(hit) and 20 * len(hit) >= len(words)
 
 
-@pytest.mark.parametrize(("limit", "join"), [(1 << 20, "BroadcastHashJoin"), (10, "SortMergeJoin")])
-def test_hits_match_brute_force_whatever_the_size_of_the_index(spark, limit, join):
+@pytest.mark.parametrize(
+    ("limit", "joins"),
+    [(1 << 20, ["BroadcastHash"] * 2), (10, ["SortMerge"] + ["BroadcastHash"] * 2)],
+    ids=["n-grams and openings are broadcast", "suspects are shuffled and their hot keys broadcast"],
+)
+def test_hits_match_brute_force_whatever_the_size_of_the_index(spark, limit, joins):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         found = contamination(documents(spark, ROWS), index_of(spark, ITEMS, max_broadcast_bytes=limit))
-        # A salted join first tells both of its sides which keys are hot.
-        hot_keys = ["BroadcastHashJoin"] * 2 if join == "SortMergeJoin" else []
-        assert re.findall(r"\w+Join", plan_of(found)) == [join, *hot_keys]
+        assert re.findall(r"(\w+)Join", plan_of(found)) == joins
         assert_same_rows(found, [by_brute_force(*row) for row in ROWS])
 
 
+@pytest.mark.parametrize("widths", [range(1, 16), (4, 9, 14), (3, 5), (6,)])
+def test_items_of_any_lengths_are_found_up_to_the_last_word(spark, widths):
+    chance = random.Random(0)
+    items = [(number, " ".join(chance.choices("abc", k=width))) for number, width in enumerate([*widths] * 2)]
+    rows = [(number, " ".join(chance.choices("abcd", k=number))) for number in range(60)]
+    rows += [(100 + number, f"{'d ' * (number % 3)}{item}") for number, item in items]
+    found = contamination(documents(spark, rows), index_of(spark, items))
+    assert_same_rows(found, [by_brute_force(*row, items) for row in rows])
+
+
 def test_a_large_benchmark_shuffles_only_suspect_windows(spark, short_segments):
     rows = [(number, prose(number, 200) + (f" {QUESTION}" if number % 3 == 0 else "")) for number in range(450)]
     found = contamination(documents(spark, rows), index_of(spark, ITEMS, max_broadcast_bytes=10))
