@@ -16,8 +16,9 @@ from driftline.sources import table as table_module
 from driftline.sources.database import Database
 from driftline.sources.store import Store, read_table
 from driftline.sources.table import MissingTableError
+from driftline.streaming.runner import consume
 from tests.market import bar, day, history, minute, values
-from tests.support import assert_same_rows, frame_of, stopped_before_commit, write_tables
+from tests.support import assert_same_rows, frame_of, rows_of, stopped_before_commit, write_tables
 
 KEYED = "k string, v int"
 
@@ -89,6 +90,16 @@ def test_a_stopped_merge_loses_nothing_and_is_made_up_for(spark, store_dir, monk
     assert_same_rows(table.read(near=written), rows[::2])
 
 
+def test_a_stream_behind_merged_appends_gets_each_row_once(spark, store_dir, monkeypatch):
+    monkeypatch.setattr(table_module, "APPENDS_PER_MERGE", 2)
+    store, rows, seen = Store(spark, store_dir), [(number, "A") for number in range(4)], []
+    for arrivals in (rows[:2], rows[2:]):
+        for row in arrivals:
+            store.instruments.append(frame_of(spark, [row], "instruments"))
+        consume(store, "copy", store_dir, "instruments", lambda batch: seen.extend(rows_of(batch)), files_per_batch=1)
+    assert sorted(seen) == rows
+
+
 def test_a_new_day_rewrites_no_older_month(spark, store_dir, monkeypatch):
     monkeypatch.setattr(table_module, "MAX_PENDING_UPSERTS", 2)
     archive, expected = Store(spark, store_dir).spot_bars, {}
