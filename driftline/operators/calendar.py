@@ -7,7 +7,10 @@ operators can give each symbol to one task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
+from copy import copy
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -16,12 +19,18 @@ from pyspark.sql import functions as F
 from driftline.execution import measure, stored_measured
 from driftline.functions.times import DAY_MILLIS
 from driftline.operators.segments import number_rows
-from driftline.operators.series import BY_SYMBOL
+from driftline.operators.series import BY_SYMBOL, Series
+from driftline.session import segment_rows
 
 # At 24 bytes a time, a calendar of this length is 12 MB. A longer one is joined by shuffling.
 MAX_BROADCAST_TIMES = 500_000
 # Days are counted by their remainders over this, which bounds the count's memory. A longer span is numbered instead.
 _MAX_DAILY_SPAN = 65_536
+# A task gets about this many segments' worth of padded rows. A panel that cannot fill several tasks is not counted.
+_SEGMENTS_PER_TASK = 5
+_MAX_TASKS_UNCOUNTED = 4
+# The rows that the count allows for before each symbol's first bar.
+_USUAL_LEAD_IN = 64
 
 
 class Calendar:
@@ -29,11 +38,14 @@ class Calendar:
 
     A market that never closes has one time every day, and then times and row numbers convert by
     arithmetic. Any other calendar is numbered once and joined.
+
+    ``series`` describes the padded symbols to the operators that shuffle them again; see ``sized_for``.
     """
 
     def __init__(self, panel: DataFrame, shape: Mapping[str, Any] | None = None) -> None:
         shape = shape or measure(panel.select("opentime").distinct(), **_shape())
         self.length: int = shape["days"]
+        self.series: Series = BY_SYMBOL
         self._first_millis: int | None = shape["first"]
         self._numbered: DataFrame | None = None
         if not shape["same_time_of_day"] or shape["last"] - shape["first"] != (self.length - 1) * DAY_MILLIS:
@@ -43,8 +55,25 @@ class Calendar:
     @classmethod
     def storing(cls, panel: DataFrame) -> tuple[DataFrame, Calendar]:
         """Compute ``panel`` once into the shared folder, and find its calendar in the same pass."""
-        panel, shape = stored_measured(panel, **_shape())
-        return panel, cls(panel, shape)
+        panel, shape = stored_measured(panel, symbols=F.approx_count_distinct("symbol", 0.1), **_shape())
+        return panel, cls(panel, shape).sized_for(panel, shape["symbols"])
+
+    def sized_for(self, panel: DataFrame, symbol_count: int) -> Calendar:
+        """This calendar, with enough tasks in its ``series`` to pad a ``panel`` of about ``symbol_count`` symbols.
+
+        Spark sizes tasks by the compressed bytes that they read. But padding, windows and stacked signals multiply
+        those inside the task, and each of its sorts holds all of its rows. So the tasks follow the padded rows.
+        """
+        spark = panel.sparkSession
+        rows_per_task, cores = _SEGMENTS_PER_TASK * segment_rows(spark), spark.sparkContext.defaultParallelism
+        if symbol_count * self.length <= _MAX_TASKS_UNCOUNTED * rows_per_task:
+            return self
+        first_bars = self._with_row(panel.groupBy("symbol").agg(F.min("opentime").alias("opentime")))
+        padded = F.expr(f"sum({self.length + 1} - greatest(_row - {_USUAL_LEAD_IN}, 1))")
+        waves = math.ceil((measure(first_bars, rows=padded)["rows"] or 0) / (rows_per_task * cores))
+        sized = copy(self)
+        sized.series = replace(self.series, tasks=waves * cores)
+        return sized
 
     def align(self, panel: DataFrame) -> DataFrame:
         """One row per symbol and calendar time. Added rows have null values and ``has_bar`` false."""
@@ -58,7 +87,7 @@ class Calendar:
         Each bar expands into itself and the empty rows up to the next bar.
         """
         values = [f"`{name}`" for name in panel.columns if name not in ("symbol", "opentime")]
-        spans = self._with_row(panel).selectExpr(
+        spans = self.series.distribute(self._with_row(panel)).selectExpr(
             "symbol",
             *values,
             "_row AS _bar_row",

@@ -51,7 +51,8 @@ def continue_blend(closes: DataFrame, affected: DataFrame, calendar: Calendar) -
     remembered = affected.select("symbol", F.inline("recent"))
     days = with_blended_bands(calendar.pad(closes.unionByName(remembered), lead_in=SLOW_SPAN))
     days = days.join(affected.drop("recent"), "symbol").where("before IS NULL OR opentime > before.opentime")
-    smoothed = with_emas(days, _SPANS, starts={name: F.col(f"before.{name}") for name in _SPANS})
+    starts = {name: F.col(f"before.{name}") for name in _SPANS}
+    smoothed = calendar.series.distribute(with_emas(days, _SPANS, starts=starts))
 
     raw, so_far = F.expr("ema_fast - ema_slow"), BY_SYMBOL.so_far
     abs_raw_sum = F.sum(F.abs(raw)).over(so_far) + F.coalesce("before.abs_raw_sum", F.lit(0.0))

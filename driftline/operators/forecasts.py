@@ -38,7 +38,8 @@ def with_crossover(
     """
     raw = F.col("ema_fast") - F.col("ema_slow")
     mean_abs_raw = F.avg(F.abs(raw)).over(series.whole if look_ahead else series.so_far)
-    smoothed = with_emas(panel, {"ema_fast": fast, "ema_slow": slow}, series)
+    # Spark forgets how rows were partitioned once they pass through Python, so the windows shuffle them again.
+    smoothed = series.distribute(with_emas(panel, {"ema_fast": fast, "ema_slow": slow}, series))
     return _with_scaled(smoothed.withColumns({"raw": raw, "mean_abs_raw": mean_abs_raw}))
 
 
@@ -61,7 +62,8 @@ def with_crossovers(panel: DataFrame, spans: Mapping[str, tuple[int, int]], seri
     raws = {name: F.expr(f"_ema_{fast} - _ema_{slow}") for name, (fast, slow) in spans.items()}
     scaled = {name: signals.scale_forecast(raw, F.avg(F.abs(raw)).over(series.whole)) for name, raw in raws.items()}
     capped = {name: signals.clip_forecast(F.col(name)) for name in spans}
-    return with_emas(panel, averages, series).withColumns(scaled).withColumns(capped).drop(*averages)
+    smoothed = series.distribute(with_emas(panel, averages, series))
+    return smoothed.withColumns(scaled).withColumns(capped).drop(*averages)
 
 
 def with_breakout(panel: DataFrame, lookback: int = BREAKOUT_LOOKBACK, series: Series = BY_SYMBOL) -> DataFrame:

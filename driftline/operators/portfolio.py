@@ -27,15 +27,17 @@ class CostRates:
     impact: float = 0.05
 
 
-def trading_days(padded: DataFrame, capital: float, target: float, min_rows: int = MIN_HISTORY_ROWS) -> DataFrame:
+def trading_days(
+    padded: DataFrame, capital: float, target: float, min_rows: int = MIN_HISTORY_ROWS, series: Series = BY_SYMBOL
+) -> DataFrame:
     """From a padded ``trading_panel``, what is known of each symbol on each day.
 
     A ``member`` has ``min_rows`` stored rows and a ``liquidity`` (its mean traded value) so far, a positive close, a
     blended ``forecast`` and returns that have varied. ``sole_exposure`` is the money that it would hold if it were
     the only member, and ``price`` the latest positive close.
     """
-    so_far = BY_SYMBOL.so_far
-    known = with_returns(with_blend(padded)).withColumns(
+    so_far = series.so_far
+    known = with_returns(with_blend(padded, series), series).withColumns(
         {
             "history_rows": F.sum("row_count").over(so_far),
             "liquidity": F.try_divide(F.sum("traded_value").over(so_far), F.sum("valued_count").over(so_far)),

@@ -15,14 +15,20 @@ class Series:
 
     All windows of one ``Series`` share a single shuffle and sort, and each series goes through
     one task. Where one series may be far longer than the others, cut it with ``segments.split``.
+    ``tasks`` is how many tasks ``distribute`` shares the series among.
     """
 
     keys: tuple[str, ...]
     order: str = "opentime"
+    tasks: int | None = None
 
     def by(self, *keys: str) -> Series:
         """These series, divided further by ``keys``."""
-        return Series((*self.keys, *keys), self.order)
+        return Series((*self.keys, *keys), self.order, self.tasks)
+
+    def distribute(self, frame: DataFrame) -> DataFrame:
+        """Shuffle by series ahead of their windows, into ``tasks`` tasks. Without that number, Spark chooses."""
+        return frame.repartition(self.tasks, *self.keys) if self.tasks else frame
 
     @cached_property
     def ordered(self) -> WindowSpec:

@@ -19,6 +19,7 @@ from driftline.operators.forecasts import (
     with_crossovers,
 )
 from driftline.operators.indicators import BREAKOUT_LOOKBACK, FAST_SPAN, SLOW_SPAN, with_returns
+from driftline.operators.series import BY_SYMBOL, Series
 from driftline.operators.sizing import CAPITAL, VOLATILITY_TARGET, with_forecast_position
 
 _SWEEP_COLUMNS = ("symbol", "opentime", "next_ret")
@@ -30,10 +31,11 @@ def with_crossover_strategy(
     slow: int = SLOW_SPAN,
     capital: float = CAPITAL,
     target: float = VOLATILITY_TARGET,
+    series: Series = BY_SYMBOL,
 ) -> DataFrame:
     """Add the crossover scaled with look-ahead, the returns, the position, and ``pnl`` and ``equity``."""
-    crossover = with_returns(with_crossover(closes, fast, slow, look_ahead=True))
-    return with_equity(with_pnl(with_forecast_position(crossover, capital, target)))
+    crossover = with_returns(with_crossover(closes, fast, slow, look_ahead=True, series=series), series)
+    return with_equity(with_pnl(with_forecast_position(crossover, capital, target, series)), series=series)
 
 
 def breakout_strategy(closes: DataFrame, lookback: int = BREAKOUT_LOOKBACK) -> DataFrame:
@@ -50,8 +52,9 @@ def sweep_lookbacks(closes: DataFrame, signal: Literal["breakout", "bollinger"],
     return with_pnl(stack_forecasts(wide, labels, _SWEEP_COLUMNS))
 
 
-def sweep_spans(closes: DataFrame, spans: Sequence[tuple[int, int]]) -> DataFrame:
+def sweep_spans(closes: DataFrame, spans: Sequence[tuple[int, int]], series: Series = BY_SYMBOL) -> DataFrame:
     """One row per input row and pair of ``fast_span`` and ``slow_span``, with that ``forecast`` and its ``pnl``."""
     named = {f"forecast_{fast}_{slow}": (fast, slow) for fast, slow in spans}
     labels = {name: {"fast_span": fast, "slow_span": slow} for name, (fast, slow) in named.items()}
-    return with_pnl(stack_forecasts(with_returns(with_crossovers(closes, named)), labels, _SWEEP_COLUMNS))
+    wide = with_returns(with_crossovers(closes, named, series), series)
+    return with_pnl(stack_forecasts(wide, labels, _SWEEP_COLUMNS))

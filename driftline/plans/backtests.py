@@ -62,4 +62,4 @@ def portfolio_risk_monitor(
 
 def _trading_days(spark: SparkSession, data_dir: str, capital: float, target: float, lead_in: int = 0) -> DataFrame:
     panel, calendar = daily_panel(spark, data_dir, trading_panel)
-    return portfolio.trading_days(calendar.pad(panel, max(lead_in, SLOW_SPAN)), capital, target)
+    return portfolio.trading_days(calendar.pad(panel, max(lead_in, SLOW_SPAN)), capital, target, series=calendar.series)

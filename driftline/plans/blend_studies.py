@@ -59,7 +59,8 @@ def trading_cost_estimate(spark: SparkSession, data_dir: str, **model: float) ->
     ``model`` overrides fields of ``CostModel``.
     """
     bars, calendar = daily_panel(spark, data_dir, range_panel)
-    market = costs.with_market_conditions(with_returns(with_blend(calendar.pad(bars, lead_in=SLOW_SPAN))))
+    blend = with_blend(calendar.pad(bars, lead_in=SLOW_SPAN), calendar.series)
+    market = costs.with_market_conditions(with_returns(blend))
     kept = ["symbol", "opentime", "next_ret", "half_spread", "volatility", "traded_value"]
     signals = stack_signals(market.where("close IS NOT NULL"), kept)
     return costs.cost_summary(costs.with_trading_costs(signals, costs.CostModel(**model), _BY_SIGNAL), _BY_SIGNAL)

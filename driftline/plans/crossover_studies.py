@@ -72,7 +72,7 @@ def pearson_same_day(spark: SparkSession, data_dir: str, fast: int = FAST_SPAN,
 def equity_curve(spark: SparkSession, data_dir: str, fast: int = FAST_SPAN, slow: int = SLOW_SPAN) -> DataFrame:
     """The daily return of following the capped crossover, and its running sum."""
     closes, calendar = padded_closes(spark, data_dir, lead_in=max(fast, slow))
-    return calendar.complete(with_crossover_strategy(closes, fast, slow), ["pnl", "equity"])
+    return calendar.complete(with_crossover_strategy(closes, fast, slow, series=calendar.series), ["pnl", "equity"])
 
 
 def forecast_returns(spark: SparkSession, data_dir: str, fast: int = FAST_SPAN, slow: int = SLOW_SPAN) -> DataFrame:
@@ -115,8 +115,8 @@ def pooled_decile_returns(
 
 def ema_span_sweep(spark: SparkSession, data_dir: str, spans: Sequence[tuple[int, int]] = SPAN_PAIRS) -> DataFrame:
     """Each symbol's return and Sharpe ratio at several speeds of the crossover."""
-    closes, _ = padded_closes(spark, data_dir, lead_in=max(map(max, spans)))
-    return evaluation.performance(sweep_spans(closes, spans), ["symbol", "fast_span", "slow_span"])
+    closes, calendar = padded_closes(spark, data_dir, lead_in=max(map(max, spans)))
+    return evaluation.performance(sweep_spans(closes, spans, calendar.series), ["symbol", "fast_span", "slow_span"])
 
 
 def forecast_scalar_fit(spark: SparkSession, data_dir: str, fast: int = FAST_SPAN, slow: int = SLOW_SPAN) -> DataFrame:
@@ -125,10 +125,11 @@ def forecast_scalar_fit(spark: SparkSession, data_dir: str, fast: int = FAST_SPA
 
 
 def _crossover_days(spark: SparkSession, data_dir: str, fast: int, slow: int) -> DataFrame:
-    closes, _ = padded_closes(spark, data_dir, lead_in=max(fast, slow))
-    return with_crossover_strategy(closes, fast, slow)
+    closes, calendar = padded_closes(spark, data_dir, lead_in=max(fast, slow))
+    return with_crossover_strategy(closes, fast, slow, series=calendar.series)
 
 
 def _settled_days(closes: DataFrame, calendar: Calendar, fast: int, slow: int) -> DataFrame:
     """The strategy's days, with those that enter the correlation marked as ``settled``."""
-    return calendar.with_inner_flag(with_crossover_strategy(closes, fast, slow), "settled", SKIPPED_FIRST, SKIPPED_LAST)
+    days = with_crossover_strategy(closes, fast, slow, series=calendar.series)
+    return calendar.with_inner_flag(days, "settled", SKIPPED_FIRST, SKIPPED_LAST)

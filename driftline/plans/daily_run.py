@@ -32,8 +32,9 @@ def update_and_size(
     """Top up the bars, then publish each symbol's newest forecast and position as ``target_positions``."""
     store = _ready_store(spark, data_dir, store_dir)
     top_up_bars(store, read_table(spark, data_dir, "update_pages"))
-    closes, _ = padded_closes(spark, store.root, lead_in=SLOW_SPAN)
-    days = with_crossover_strategy(closes, capital=capital, target=target).where("close IS NOT NULL")
+    closes, calendar = padded_closes(spark, store.root, lead_in=SLOW_SPAN)
+    strategy = with_crossover_strategy(closes, capital=capital, target=target, series=calendar.series)
+    days = strategy.where("close IS NOT NULL")
     newest = (F.max_by(name, "opentime").alias(name) for name in ("opentime", "close", "forecast", "coins"))
     return store.publish("target_positions", days.groupBy("symbol").agg(*newest))
 
@@ -78,7 +79,8 @@ def _take_in_new_bars(store: Store, forecasts: Table, times: Table) -> None:
         histories = close_panel(bars, instruments.join(replayed, "symbol", "left_semi"))
         closes = closes.join(replayed, "symbol", "left_anti").unionByName(histories)
 
-    blend = stored(continuation.continue_blend(closes, affected, Calendar(all_times)))
+    calendar = Calendar(all_times).sized_for(closes, affected.count())
+    blend = stored(continuation.continue_blend(closes, affected, calendar))
     write = Table.upsert if seen else Table.replace
     write(forecasts, blend.where("is_changed"))
     write(states, continuation.end_states(blend, affected))

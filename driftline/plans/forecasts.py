@@ -48,14 +48,14 @@ def breakout_unit(spark: SparkSession, data_dir: str, lookback: int = BREAKOUT_L
 def ema_cross(spark: SparkSession, data_dir: str, fast: int = FAST_SPAN, slow: int = SLOW_SPAN) -> DataFrame:
     """The moving-average crossover forecast, scaled by the symbol's whole history and so looking ahead."""
     closes, calendar = padded_closes(spark, data_dir, lead_in=max(fast, slow))
-    crossover = with_crossover(closes, fast, slow, look_ahead=True)
+    crossover = with_crossover(closes, fast, slow, look_ahead=True, series=calendar.series)
     return calendar.complete(crossover, ["raw", "mean_abs_raw", "scaled", "forecast"], per_symbol=["mean_abs_raw"])
 
 
 def ema_cross_expanding(spark: SparkSession, data_dir: str, fast: int = FAST_SPAN, slow: int = SLOW_SPAN) -> DataFrame:
     """The crossover forecast scaled by the past alone, with the returns and both averages."""
     closes, calendar = padded_closes(spark, data_dir, lead_in=max(fast, slow))
-    crossover = with_returns(with_crossover(closes, fast, slow, look_ahead=False))
+    crossover = with_returns(with_crossover(closes, fast, slow, look_ahead=False, series=calendar.series))
     columns = ["close", "ret", "next_ret", "ema_fast", "ema_slow", "raw", "scaled", "forecast"]
     return calendar.complete(crossover, columns)
 
@@ -63,13 +63,14 @@ def ema_cross_expanding(spark: SparkSession, data_dir: str, fast: int = FAST_SPA
 def expanding_mean_abs(spark: SparkSession, data_dir: str, fast: int = FAST_SPAN, slow: int = SLOW_SPAN) -> DataFrame:
     """The mean size of the raw crossover up to each day, which scales it without look-ahead."""
     closes, calendar = padded_closes(spark, data_dir, lead_in=max(fast, slow))
-    return calendar.complete(with_crossover(closes, fast, slow, look_ahead=False), ["raw", "mean_abs_raw"])
+    crossover = with_crossover(closes, fast, slow, look_ahead=False, series=calendar.series)
+    return calendar.complete(crossover, ["raw", "mean_abs_raw"])
 
 
 def mean_abs_forecast(spark: SparkSession, data_dir: str, fast: int = FAST_SPAN, slow: int = SLOW_SPAN) -> DataFrame:
     """The mean size of each symbol's raw crossover over its whole history, in price units."""
-    closes, _ = padded_closes(spark, data_dir, lead_in=max(fast, slow))
-    crossover = with_crossover(closes, fast, slow, look_ahead=True)
+    closes, calendar = padded_closes(spark, data_dir, lead_in=max(fast, slow))
+    crossover = with_crossover(closes, fast, slow, look_ahead=True, series=calendar.series)
     return crossover.groupBy("symbol").agg(F.avg(F.abs("raw")).alias("mean_abs_raw"))
 
 

@@ -40,7 +40,7 @@ def daily_panel(
     if symbols is None:
         return Calendar.storing(build(bars, instruments))
     chosen = stored(build(bars, instruments.where(F.col("symbol").isin(list(symbols)))))
-    return chosen, Calendar(panel.panel_rows(bars, instruments))
+    return chosen, Calendar(panel.panel_rows(bars, instruments)).sized_for(chosen, len(symbols))
 
 
 def padded_closes(
@@ -53,5 +53,6 @@ def padded_closes(
 
 def blended_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three signals, their blend and the returns, on the rows that have a close."""
-    closes, _ = padded_closes(spark, data_dir, lead_in=SLOW_SPAN)
-    return with_returns(with_blend(closes.select("symbol", "opentime", "close"))).where("close IS NOT NULL")
+    closes, calendar = padded_closes(spark, data_dir, lead_in=SLOW_SPAN)
+    blend = with_blend(closes.select("symbol", "opentime", "close"), calendar.series)
+    return with_returns(blend).where("close IS NOT NULL")

@@ -28,7 +28,8 @@ def sharpe_by_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crossover's Sharpe ratios by liquidity quartile, which shows if thin markets trend better."""
     days, calendar = daily_panel(spark, data_dir, trading_panel)
     means = days.groupBy("symbol").agg(F.expr("try_divide(sum(traded_value), sum(valued_count)) AS mean")).dropna()
-    strategy = with_crossover_strategy(calendar.pad(days.select("symbol", "opentime", "close"), SLOW_SPAN))
+    closes = calendar.pad(days.select("symbol", "opentime", "close"), SLOW_SPAN)
+    strategy = with_crossover_strategy(closes, series=calendar.series)
     ratios = strategy.groupBy("symbol").agg(sharpe_ratio(F.col("pnl")).alias("sharpe"))
     return liquidity.sharpe_by_tier(with_quartile(means, "mean"), ratios)
 

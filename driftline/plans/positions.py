@@ -64,7 +64,8 @@ def forecast_position(
 ) -> DataFrame:
     """The signed daily position in coins that follows the crossover, and its next-day return."""
     closes, calendar = padded_closes(spark, data_dir, lead_in=SLOW_SPAN)
-    return calendar.complete(with_crossover_strategy(closes, capital=capital, target=target), ["coins", "position_ret"])
+    strategy = with_crossover_strategy(closes, capital=capital, target=target, series=calendar.series)
+    return calendar.complete(strategy, ["coins", "position_ret"])
 
 
 def position_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,12 +75,13 @@ def position_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sharpe_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's Sharpe ratio of the position that follows the crossover."""
-    closes, _ = padded_closes(spark, data_dir, lead_in=SLOW_SPAN)
-    return with_crossover_strategy(closes).groupBy("symbol").agg(sharpe_ratio(F.col("position_ret")).alias("sharpe"))
+    closes, calendar = padded_closes(spark, data_dir, lead_in=SLOW_SPAN)
+    strategy = with_crossover_strategy(closes, series=calendar.series)
+    return strategy.groupBy("symbol").agg(sharpe_ratio(F.col("position_ret")).alias("sharpe"))
 
 
 def portfolio_vol_target(spark: SparkSession, data_dir: str, target: float = VOLATILITY_TARGET) -> DataFrame:
     """The daily return and equity of one risk-weighted portfolio that follows every symbol's blended forecast."""
-    closes, _ = padded_closes(spark, data_dir, lead_in=SLOW_SPAN)
-    forecasts = sizing.with_annual_risk(with_returns(with_blend(closes)))
+    closes, calendar = padded_closes(spark, data_dir, lead_in=SLOW_SPAN)
+    forecasts = sizing.with_annual_risk(with_returns(with_blend(closes, calendar.series)))
     return sizing.portfolio_returns(forecasts.where("close IS NOT NULL"), target)
